@@ -18,6 +18,8 @@ from modelyard.sources.folders import Folder
 
 # Stands in for a value that is often missing. It is below all real ones, so a split can isolate it.
 MISSING_MARKER = -1e30
+# A smaller gain than this is rounding noise, on which no node should split.
+MIN_GAIN = 1e-9
 # Every tree level is a job, and a task with fewer rows than this is all overhead.
 MIN_TASK_ROWS = 4_000
 
@@ -37,7 +39,7 @@ class BoostingParams:
     feature_share: float = 0.6
     min_leaf_rows: int = 16
     max_bins: int = 32
-    stop_tolerance: float = 0.002
+    stop_tolerance: float = 0.01
 
     def __post_init__(self) -> None:
         for name in ("learning_rate", "row_share", "feature_share"):
@@ -73,6 +75,7 @@ class BoostedClassifier:
             subsamplingRate=params.row_share,
             featureSubsetStrategy=str(float(params.feature_share)),
             minInstancesPerNode=params.min_leaf_rows,
+            minInfoGain=MIN_GAIN,
             maxBins=params.max_bins,
             validationTol=params.stop_tolerance,
             seed=seed,

@@ -107,7 +107,7 @@ def _cut_into_cells(
             signatures = sides.reshape(-1, SIGNATURE_BITS) @ (1 << np.arange(SIGNATURE_BITS))
             yield batch.drop_columns("point").append_column("_all", to_lists(signatures, len(batch)))
 
-    signed = points.mapInArrow(sign, points.drop("point").schema.add("_all", "array<bigint>"))
+    signed = points.mapInArrow(sign, f"{points.drop('point').schema.toDDL()}, _all array<bigint>")
     signed = signed.select(*keys, id_column, F.posexplode("_all").alias("_ordering", "_signature"))
     ordered = OrderedGroups.of(signed, [*keys, "_ordering"], ["_signature", id_column])
     places = ordered.accumulate("_place", totals={"_rows": (F.sum, F.lit(1))}).rows

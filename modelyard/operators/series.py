@@ -50,6 +50,10 @@ class SeriesLayout:
             return F.date_trunc("hour", moment).cast("timestamp_ntz")
         return moment.cast("date") if self.step == "day" else F.trunc(moment, self.step)
 
+    def last_step(self, day: date) -> Column:
+        """The step in which a day ends."""
+        return self.snapped(F.lit(f"{day} 23:59:59").cast("timestamp_ntz"))
+
     def shifted(self, start: Column | str, steps: Column) -> Column:
         """The time so many steps later."""
         if self.step == "hour":
@@ -86,7 +90,7 @@ def fill_gaps(settled: DataFrame, layout: SeriesLayout, end: date) -> DataFrame:
     Gaps are interpolated linearly and the last value is carried on. Each observation emits the
     steps up to the next one, so no calendar has to be built and joined.
     """
-    time, value, last = F.col(layout.time), F.col(layout.value), layout.snapped(F.lit(end))
+    time, value, last = F.col(layout.time), F.col(layout.value), layout.last_step(end)
     in_order = Window.partitionBy(layout.key).orderBy(layout.time)
     to_next = layout.steps_between(time, F.lead(time).over(in_order))
     stretches = (
@@ -138,7 +142,7 @@ def from_unit_range(scaled: Column) -> Column:
 
 def linear_trend(filled: DataFrame, layout: SeriesLayout, end: date, horizon: int) -> DataFrame:
     """Each series' least-squares line: ``slope``, ``level`` at ``end`` and ``projected`` beyond."""
-    x, y = layout.steps_between(layout.snapped(F.lit(end)), layout.time), F.col(layout.value)
+    x, y = layout.steps_between(layout.last_step(end), layout.time), F.col(layout.value)
     constant = F.min(y) == F.max(y)
     lines = filled.groupBy(layout.key).agg(
         F.count("*").cast("int").alias("n_days"),

@@ -14,7 +14,7 @@ from modelyard.sources.imports import days_query
 from modelyard.sources.tables import PAYMENT_FEATURES
 
 # Every tree level is a pass over the data, and daily runs gain no AUC from deeper trees.
-DAILY_BOOSTING = BoostingParams(max_depth=4)
+DAILY_TREE_DEPTH = 4
 
 # How much the drift of each payment feature matters, for v1 to v28 in order.
 PAYMENT_WEIGHTS = (
@@ -29,7 +29,7 @@ FRAUD = ClassifierSettings(
     features=PAYMENT_FEATURES,
     categorical=(),
     drift=DriftPolicy(weights=dict(zip(PAYMENT_FEATURES, PAYMENT_WEIGHTS, strict=True))),
-    boosting=DAILY_BOOSTING,
+    boosting=BoostingParams(max_depth=DAILY_TREE_DEPTH),
 )
 
 # The income features, and how much the drift of each matters.
@@ -63,7 +63,8 @@ INCOME = ClassifierSettings(
     features=tuple(INCOME_WEIGHTS),
     categorical=tuple(name for name in INCOME_WEIGHTS if name not in INCOME_NUMBERS),
     drift=DriftPolicy(weights=INCOME_WEIGHTS, category_threshold=50),
-    boosting=DAILY_BOOSTING,
+    # Most of this target's loss is noise, so a useful tree removes a smaller share of it.
+    boosting=BoostingParams(max_depth=DAILY_TREE_DEPTH, stop_tolerance=0.003),
 )
 
 # The name of a monitored warehouse table; null if any of its parts is.
