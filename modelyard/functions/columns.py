@@ -1,4 +1,8 @@
-"""Scalar expressions shared by the operators. All of them stay inside the JVM."""
+"""Scalar expressions shared by the operators. All of them stay inside the JVM.
+
+Those that are repeated for every column of a wide table are SQL text, which is one call into the
+JVM instead of hundreds.
+"""
 
 from __future__ import annotations
 
@@ -36,14 +40,18 @@ def all_finite(names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"abs({quoted(name)}) < double('inf')" for name in names) or "true")
 
 
-def finite_number_sql(name: str, data_type: str = "double") -> str:
-    """SQL for a column as a double, null unless finite. Dates count days, timestamps seconds."""
-    column = quoted(name)
+def number_sql(name: str, data_type: str = "double") -> str:
+    """SQL for a column as a double. Dates count days, timestamps seconds."""
     if data_type == "date":
-        return f"double(unix_date({column}))"
+        return f"double(unix_date({quoted(name)}))"
     if data_type.startswith("timestamp"):
-        return f"double(timestamp({column}))"
-    return f"if(abs(double({column})) < double('inf'), double({column}), NULL)"
+        return f"double(timestamp({quoted(name)}))"
+    return f"double({quoted(name)})"
+
+
+def finite_number_sql(name: str) -> str:
+    """SQL for a numeric column as a double, null unless finite."""
+    return f"if(abs({number_sql(name)}) < double('inf'), {number_sql(name)}, NULL)"
 
 
 def missing_cells(rows: DataFrame, names: Sequence[str]) -> Column:
@@ -91,7 +99,14 @@ def parse_string_list(text: Column | str) -> Column:
     return F.coalesce(parsed, F.array().cast("array<string>"))
 
 
-def inner_product(left: str, right: str, dimension: int) -> Column:
-    """The inner product of two array columns in doubles, unrolled so that it is code-generated."""
-    terms = (f"double({quoted(left)}[{i}]) * {quoted(right)}[{i}]" for i in range(dimension))
-    return F.expr(" + ".join(terms))
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles, in the array's order."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def inner_product(left: str, right: str) -> Column:
+    """The inner product of two array columns, in doubles.
+
+    A loop, because the code generated for the unrolled sum is too long for the JIT compiler.
+    """
+    return array_sum(F.zip_with(left, right, lambda a, b: a.cast("double") * b))

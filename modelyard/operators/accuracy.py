@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import is_finite
+from modelyard.functions.columns import array_sum, is_finite
 from modelyard.operators.series import SeriesLayout
 
 ERROR_METRICS = ("mape", "mape_on_forecast", "wmape", "wmape_plain")
@@ -39,9 +39,7 @@ def _errors(total: Callable[[Term], Column]) -> dict[str, Column]:
 
 def array_errors(actuals: Column, forecasts: Column) -> dict[str, Column]:
     """The error metrics of two equally long arrays."""
-    return _errors(
-        lambda term: F.aggregate(F.zip_with(actuals, forecasts, term), F.lit(0.0), lambda s, x: s + x)
-    )
+    return _errors(lambda term: array_sum(F.zip_with(actuals, forecasts, term)))
 
 
 def usable_forecasts(forecasts: DataFrame, layout: SeriesLayout) -> DataFrame:

@@ -8,18 +8,26 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import finite_number_sql, quoted, text_literal
+from modelyard.functions.columns import finite_number_sql, number_sql, quoted, text_literal
 from modelyard.functions.dates import as_date, day_before
-from modelyard.operators.ordered import largest_group_size
 from modelyard.runtime import literal_rows
 
 IS_CURRENT = "_is_current"
 
 
+class Extent(NamedTuple):
+    """The rows of the largest check, and whether any check may have rows on both sides."""
+
+    largest: int
+    two_sided: bool
+
+
 @dataclass(frozen=True)
 class Comparison:
     """The rows of both sides, for any number of checks told apart by ``keys``.
@@ -40,28 +48,40 @@ class Comparison:
         """The columns that identify one feature in one check."""
         return [*self.keys, "feature"]
 
-    def group_bound(self) -> int:
-        """The most rows that one check has, counted unless it is known."""
-        return self.row_bound or largest_group_size(self.rows, self.keys)
+    @cached_property
+    def extent(self) -> Extent:
+        """How large the checks are; counted once, unless ``row_bound`` says so."""
+        if self.row_bound:
+            return Extent(self.row_bound, two_sided=True)
+        sizes = self.rows.groupBy(*self.keys).agg(*_side_counts())
+        rows, two_sided = sizes.selectExpr("max(p + q)", "bool_or(p > 0 AND q > 0)").first()
+        return Extent(rows or 0, bool(two_sided))
 
     def text_counts(self) -> DataFrame:
         """Rows per side (``p``, ``q``) for each feature and ``value`` as exact text, or null."""
-        return self._counts([f"string({quoted(name)})" for name in self.features])
+        return self._counts([f"string({quoted(name)})" for name in self.features], "value")
 
     def number_counts(self) -> DataFrame:
         """Rows per side (``p``, ``q``) for each feature and finite ``value``, else null."""
+        return self._counts(self._numbers(), finite_number_sql("value"))
+
+    def presence_counts(self) -> DataFrame:
+        """Like ``number_counts`` with all finite values taken as one, so nothing big is shuffled."""
+        return self._counts(self._numbers(), f"0 * {finite_number_sql('value')}")
+
+    def _numbers(self) -> list[str]:
         types = dict(self.rows.dtypes)
-        return self._counts([finite_number_sql(name, types[name]) for name in self.features])
+        return [number_sql(name, types[name]) for name in self.features]
 
-    def _counts(self, values: Sequence[str]) -> DataFrame:
+    def _counts(self, columns: Sequence[str], value: str) -> DataFrame:
         """One scan for all features; equal values are merged before the shuffle."""
-        cells = ", ".join(f"{text_literal(n)}, {v}" for n, v in zip(self.features, values))
-        stacked = F.expr(f"stack({len(values)}, {cells}) AS (feature, value)")
-        return (
-            self.rows.select(*self.keys, IS_CURRENT, stacked)
-            .groupBy(*self.feature_keys, "value")
-            .agg(F.count_if(IS_CURRENT).alias("p"), F.count_if(~F.col(IS_CURRENT)).alias("q"))
-        )
+        named = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in zip(self.features, columns)]
+        cells = self.rows.unpivot([*self.keys, IS_CURRENT], named, "feature", "value")
+        return cells.groupBy(*self.feature_keys, F.expr(value).alias("value")).agg(*_side_counts())
+
+
+def _side_counts() -> list[Column]:
+    return [F.count_if(IS_CURRENT).alias("p"), F.count_if(~F.col(IS_CURRENT)).alias("q")]
 
 
 def compare(

@@ -73,13 +73,14 @@ def category_shares(comparison: Comparison) -> DataFrame:
     )
 
 
-def ranked_values(comparison: Comparison) -> OrderedGroups:
-    """Number counts in rising order, each with its ``position`` among the ``n_distinct`` values."""
+def ranked_values(comparison: Comparison, counts: DataFrame | None = None) -> OrderedGroups:
+    """Number counts in rising order, each with its ``position`` among ``n_distinct`` values."""
     values = OrderedGroups.of(
-        comparison.number_counts(),
+        comparison.number_counts() if counts is None else counts,
         comparison.feature_keys,
         [F.asc_nulls_last("value")],
-        comparison.group_bound(),
+        group_bound=comparison.extent.largest,
+        n_groups=len(comparison.features),
     )
     present = F.col("value").isNotNull().cast("int")
     return values.accumulate("position", totals={"n_distinct": (F.sum, present)})
@@ -112,7 +113,9 @@ def numeric_distances(comparison: Comparison) -> DataFrame:
     adds its place in the range times how much it narrows the gap between the distributions.
     """
     p, q = _if_kept("p", "0"), _if_kept("q", "0")
-    values = ranked_values(comparison).accumulate(
+    # On a cold start there is no distance to find, and counting the values is enough.
+    counts = None if comparison.extent.two_sided else comparison.presence_counts()
+    values = ranked_values(comparison, counts).accumulate(
         running={"p_so_far": F.expr(p), "q_so_far": F.expr(q)},
         totals={"p_kept": (F.sum, F.expr(p)), "q_kept": (F.sum, F.expr(q)), **_bounds()},
     )

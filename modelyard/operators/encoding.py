@@ -46,7 +46,8 @@ def new_codes(mapping: DataFrame, seen: DataFrame) -> DataFrame:
 
 def codes_by_first_day(seen: DataFrame) -> DataFrame:
     """The mapping, with ``first_dt``, that daily runs would build from each ``dt``'s categories."""
-    debuts = seen.groupBy(*MAPPING_KEY).agg(F.min("dt").alias("first_dt"))
+    # As a date, because a minimum of text would make Spark sort the rows instead of hashing them.
+    debuts = seen.groupBy(*MAPPING_KEY).agg(F.expr("string(min(date(dt))) AS first_dt"))
     numbered = _numbered(debuts, "feature", "first_dt", "category")
     return numbered.selectExpr(*MAPPING_KEY, "int(position - 1) AS code", "first_dt")
 

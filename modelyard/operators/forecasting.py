@@ -104,9 +104,9 @@ def _with_fits(
     return requests.mapInArrow(fit, f"{series.schema.toDDL()}, fits {_FITS}")
 
 
-def spread(packed: DataFrame, layout: SeriesLayout) -> DataFrame:
+def spread(packed: DataFrame) -> DataFrame:
     """Deal packed series out evenly. They are few bytes but much work."""
-    return packed.repartition(task_count(packed.sparkSession), layout.key)
+    return packed.repartition(task_count(packed.sparkSession))
 
 
 def backtest(
@@ -120,7 +120,7 @@ def backtest(
     history, n_train = F.col("history"), F.col("n_train")
     n_val = F.size(history) - n_train
     fitted = _with_fits(
-        spread(packed, layout).withColumn("n_train", training_length(F.size(history), train_size)),
+        spread(packed).withColumn("n_train", training_length(F.size(history), train_size)),
         bind_models(models, layout),
         F.lit(sorted(models)),
         F.slice(history, 1, n_train),

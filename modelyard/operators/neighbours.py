@@ -57,10 +57,12 @@ def _nearest_in_cell(points: pa.StructArray, k: int) -> tuple[np.ndarray, np.nda
     codes = [np.unique(column, return_inverse=True)[1].astype(np.int16) for column in hashes.T]
     penalty = mismatch[0] ** 2
     centred = np.clip(numbers - np.median(numbers, axis=0), -1e150, 1e150)
-    squares = (centred**2).sum(axis=1)
+    # One product gives 2 a.b - b.b, which falls as the distance from a to b rises.
+    queries = np.column_stack([2 * centred, -np.ones(len(points))])
+    targets = np.column_stack([centred, (centred**2).sum(axis=1)]).T.copy()
     picks = np.empty((len(points), k), dtype=np.int64)
     for block in row_blocks(len(points), len(points)):
-        closeness = 2 * centred[block] @ centred.T - squares
+        closeness = queries[block] @ targets
         if codes:
             closeness -= penalty * sum((code[block, None] != code).view(np.uint8) for code in codes)
         np.fill_diagonal(closeness[:, block], -np.inf)
@@ -136,7 +138,7 @@ def nearest_neighbours(
         return nearest(_search_cells(points, [*keys, "_cell"], id_column, k)).drop("_cell")
 
     pair = [*keys, id_column, "neighbour_id", "distance"]
-    orderings = 2 + 2 * math.ceil(math.log2(largest / CELL_ROWS))
+    orderings = 2 + math.ceil(math.log2(largest / CELL_ROWS))
     best = None
     for attempt in itertools.count():
         cells = _cut_into_cells(points, keys, id_column, orderings, seed + attempt)

@@ -47,13 +47,16 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[Column | str],
         group_bound: int | None = None,
+        n_groups: int = 1,
     ) -> OrderedGroups:
         """Arrange rows whose ``order`` has no ties within a group.
 
         ``group_bound`` is a proven upper bound on a group's rows. Where it fits one task, plain
-        windows do the work and the slicing is saved.
+        windows do the work and the slicing is saved. A task may take ten times as many rows if
+        there are enough such groups, ``n_groups``, to keep every other task just as busy.
         """
-        if group_bound is not None and group_bound <= runtime.TASK_ROWS:
+        all_busy = n_groups >= runtime.task_count(rows.sparkSession)
+        if group_bound is not None and group_bound <= runtime.TASK_ROWS * (10 if all_busy else 1):
             return cls(rows, keys, order, False)
         arranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
         places = {_SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}

@@ -123,7 +123,7 @@ class ExactSearch:
 
 def catalog_vectors(model: Embeddings, catalog: DataFrame) -> DataFrame:
     """The distinct items that may be recommended, with the model's ``embedding`` for each."""
-    return model.items.of_distinct(catalog).drop("known")
+    return model.items.of_distinct(catalog, spread=False).drop("known")
 
 
 def ranked_rows(found: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def hit_counts(
     )
     return (
         model.items.attach(pairs, "_item")
-        .withColumn("_own", inner_product("_user", "_item", model.users.dimension))
+        .withColumn("_own", inner_product("_user", "_item"))
         .groupBy(*keys)
         .agg(F.expr("coalesce(sum(_n), 0) AS n_ratings"), F.expr(f"array({hits}) AS hits"))
     )

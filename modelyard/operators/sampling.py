@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import random_draw
 from modelyard.operators.ordered import OrderedGroups, largest_group_size
 from modelyard.operators.skew import repeat_rows
+from modelyard.runtime import materialize
 
 TRAIN, VALIDATION = "train", "val"
 
@@ -59,11 +60,12 @@ def undersample(
     tickets = repeat_rows(ids, [id_column], F.col("_copies"), "_copy")
     tickets = tickets.withColumn("_draw", random_draw(seed, "undersample", id_column, "_copy"))
     order = ["_draw", id_column, "_copy"]
-    drawn = (
+    drawn = materialize(
         OrderedGroups.of(tickets, strata, order, largest_group_size(rows, strata))
         .accumulate("sample_no")
         .rows.join(quotas, strata)
         .where("sample_no <= _quota")
         .select(id_column, "sample_no")
     )
-    return rows.dropDuplicates([id_column]).join(drawn, id_column).select(*rows.columns, "sample_no")
+    originals = rows.join(drawn, id_column, "left_semi").distinct()
+    return originals.join(drawn, id_column).select(*rows.columns, "sample_no")

@@ -184,7 +184,7 @@ class ForecastRun(Run):
         chosen = forecasting.backtest(refit, layout, models, settings.train_size, settings.metric)
         if self._earlier_runs:
             reused = due.where(F.col("action") == REUSED)
-            chosen = union_all([chosen, forecasting.spread(reused, layout)])
+            chosen = union_all([chosen, forecasting.spread(reused)])
         forecast = forecasting.extrapolate(chosen, layout, models, settings.horizon)
         return forecast.withColumn("attempt", F.lit(self.attempt))
 

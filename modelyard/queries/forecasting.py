@@ -153,7 +153,7 @@ def forecast_from_registry(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(serving.selectExpr("sku AS table_name", "model"), "table_name", "left")
         .fillna({"model": DEFAULT_MODEL})
     )
-    spread = forecasting.spread(assigned, LAYOUT)
+    spread = forecasting.spread(assigned)
     forecast = forecasting.extrapolate(spread, LAYOUT, STATISTICAL_MODELS, GROWTH.horizon)
     predictions = forecasting.prediction_rows(forecast, LAYOUT)
     names = GROWTH.table_name("prediction", FORECAST_START), GROWTH.table_name("prediction")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from modelyard.functions.columns import finite_number_sql
+from modelyard.functions.columns import is_finite
 from modelyard.operators.comparison import describe
 from modelyard.operators.distances import count_overlap, hellinger, histogram_bin, trim_bounds
 from modelyard.operators.quality import missing_value_counts
@@ -63,12 +63,11 @@ def monitor_histograms(stream: DataFrame, baseline: DataFrame, report: Table) ->
     Columns that are constant in the baseline have no bins and are left out.
     """
     bounds = materialize(trim_bounds(describe(baseline)).where("lo < hi"))
-    numbers = [F.expr(finite_number_sql(name)).alias(name) for name in baseline.columns]
     bin_number = histogram_bin(F.col("value"), F.col("lo"), F.col("hi")).alias("bin")
     # The bounds are one row per column of the baseline.
     counts = (
-        stream.unpivot("dt", numbers, "feature", "value")
-        .dropna()
+        stream.unpivot("dt", baseline.columns, "feature", "value")
+        .where(F.col("dt").isNotNull() & is_finite("value"))
         .join(F.broadcast(bounds), "feature")
         .groupBy("dt", "feature", bin_number)
         .agg(F.count("*").alias("n_values"))

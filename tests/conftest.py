@@ -53,7 +53,7 @@ def store(spark):
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small inputs take the sliced, salted and sharded plans that large ones take."""
-    monkeypatch.setattr(runtime, "TASK_ROWS", 40)
+    monkeypatch.setattr(runtime, "TASK_ROWS", 20)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 2_000)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
