@@ -107,7 +107,7 @@ def block_network(
     blocks = _blocks(architecture, lookback, chunk, season)
     for block in blocks:
         sizes = (block.pooling.shape[1], *[width] * depth, len(block.basis))
-        first = [random.normal(0, a**-0.5, (a + 1, b)).astype(np.float32) for a, b in pairwise(sizes)]
+        first = [np.float32(random.normal(0, a**-0.5, (a + 1, b))) for a, b in pairwise(sizes)]
         first[-1][:] = 0
         weights.append([np.tile(layer, (len(history), 1, 1)) for layer in first])
     layers = [layer for block_layers in weights for layer in block_layers]

@@ -132,7 +132,8 @@ def trend_season(
     columns = [bends, np.ones_like(steps), steps / n]
     for period in (season, long_season):
         if n >= 2 * period:
-            angles = 2 * np.pi * steps * np.arange(1, min(harmonics, (period - 1) // 2) + 1) / period
+            orders = np.arange(1, min(harmonics, (period - 1) // 2) + 1)
+            angles = 2 * np.pi * steps * orders / period
             columns += [np.sin(angles), np.cos(angles)]
     design = np.hstack(columns)
     penalty = np.diag(stiffness * (np.arange(design.shape[1]) < changepoints))
@@ -151,7 +152,9 @@ def _regress(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
     return np.linalg.solve(gram + 1e-3 * np.eye(gram.shape[1]), moments)
 
 
-def arima(history: np.ndarray, horizon: int, season: int, max_ar: int = 8, max_ma: int = 8) -> Forecast:
+def arima(
+    history: np.ndarray, horizon: int, season: int, max_ar: int = 8, max_ma: int = 8
+) -> Forecast:
     """ARIMA(p, 1, q) with drift, by Hannan and Rissanen's two regressions (1982).
 
     A long autoregression estimates the shocks. Every pair of orders is then one small linear

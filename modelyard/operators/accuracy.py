@@ -34,7 +34,7 @@ def _errors(total: Callable[[Term], Column]) -> dict[str, Column]:
         F.try_divide(total(lambda a, f: F.abs(a) * F.abs(a - f)), total(lambda a, f: a * a)),
         F.try_divide(total(lambda a, f: F.abs(a - f)), total(lambda a, f: F.abs(a))),
     )
-    return {name: F.round(100 * share, ERROR_DECIMALS) for name, share in zip(ERROR_METRICS, shares)}
+    return dict(zip(ERROR_METRICS, (F.round(100 * share, ERROR_DECIMALS) for share in shares)))
 
 
 def array_errors(actuals: Column, forecasts: Column) -> dict[str, Column]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,8 +19,8 @@ from modelyard.sources.folders import Folder
 MISSING_MARKER = -1e30
 # A smaller gain than this is rounding noise, on which no node should split.
 MIN_GAIN = 1e-9
-# Every tree level is a job, and a task with fewer rows than this is all overhead.
-MIN_TASK_ROWS = 4_000
+# The fewest and the most rows per task. Every tree level is a job, so small tasks are all overhead.
+TASK_ROW_RANGE = (10_000, 1_000_000)
 
 
 @dataclass(frozen=True)
@@ -29,7 +28,8 @@ class BoostingParams:
     """How the trees are grown.
 
     Each level of each tree is one pass over the data. Boosting ends with the first tree that lowers
-    the validation loss by less than the share ``stop_tolerance``.
+    the validation loss by less than the share ``stop_tolerance``, or after ``blind_trees`` if there
+    are no validation rows.
     """
 
     learning_rate: float = 0.1
@@ -40,12 +40,13 @@ class BoostingParams:
     min_leaf_rows: int = 16
     max_bins: int = 32
     stop_tolerance: float = 0.01
+    blind_trees: int = 20
 
     def __post_init__(self) -> None:
         for name in ("learning_rate", "row_share", "feature_share"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must lie in (0, 1], not {getattr(self, name)}")
-        for name in ("max_depth", "max_trees", "min_leaf_rows", "max_bins"):
+        for name in ("max_depth", "max_trees", "blind_trees", "min_leaf_rows", "max_bins"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}")
 
@@ -71,7 +72,7 @@ class BoostedClassifier:
             weightCol="_copies",
             stepSize=params.learning_rate,
             maxDepth=params.max_depth,
-            maxIter=params.max_trees,
+            maxIter=params.max_trees if n_held_out else min(params.max_trees, params.blind_trees),
             subsamplingRate=params.row_share,
             featureSubsetStrategy=str(float(params.feature_share)),
             minInstancesPerNode=params.min_leaf_rows,
@@ -82,14 +83,10 @@ class BoostedClassifier:
         )
         if n_held_out:
             estimator.setValidationIndicatorCol("_held_out")
-        # MLlib checkpoints its running predictions once the session has a folder for that.
-        runtime.shared_folder(rows.sparkSession)
         examples = rows.select(_feature_array(fill_values), "_label", "_held_out")
-        examples = _laid_out(examples, n_train + n_held_out).persist()
-        try:
-            trees = estimator.fit(examples.withColumn("_features", array_to_vector("_features")))
-        finally:
-            examples.unpersist()
+        examples = _laid_out(examples, n_train + n_held_out)
+        vectors = examples.withColumn("_features", array_to_vector("_features"))
+        trees = estimator.fit(runtime.materialize(vectors))
         trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
         return cls(trees, fill_values)
 
@@ -133,7 +130,7 @@ class BoostedClassifier:
 
 
 def _feature_array(fill_values: Mapping[str, float]) -> Column:
-    cells = (f"coalesce({finite_number_sql(name)}, {fill!r}D)" for name, fill in fill_values.items())
+    cells = (f"coalesce({finite_number_sql(n)}, {fill!r}D)" for n, fill in fill_values.items())
     return F.expr(f"array({', '.join(cells)})").alias("_features")
 
 
@@ -166,7 +163,6 @@ def _laid_out(examples: DataFrame, n_rows: int) -> DataFrame:
     MLlib samples rows by their position, so the same data must lie the same way to give the same
     model. Merging first keeps a heap of equal rows from landing on one task.
     """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, n_rows // MIN_TASK_ROWS), math.ceil(n_rows / (10 * runtime.TASK_ROWS)))
+    tasks = runtime.partitions_for(examples.sparkSession, n_rows, *TASK_ROW_RANGE)
     copies = examples.groupBy(*examples.columns).agg(F.count("*").alias("_copies"))
     return copies.repartition(tasks, "_features").sortWithinPartitions(*examples.columns)

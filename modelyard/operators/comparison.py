@@ -66,7 +66,7 @@ class Comparison:
         return self._counts(self._numbers(), finite_number_sql("value"))
 
     def presence_counts(self) -> DataFrame:
-        """Like ``number_counts`` with all finite values taken as one, so nothing big is shuffled."""
+        """Like ``number_counts`` with all finite values taken as one, which shuffles little."""
         return self._counts(self._numbers(), f"0 * {finite_number_sql('value')}")
 
     def _numbers(self) -> list[str]:

@@ -141,9 +141,9 @@ def retrain_decision(report: DataFrame, keys: Sequence[str], policy: DriftPolicy
     )
     cold_start = F.least("p_rows", "q_rows") == 0
     rules = [F.when(~cold_start & holds, rule) for rule, holds in zip(RETRAIN_RULES, conditions)]
-    decided = totals.withColumns({"rules": F.array_compact(F.array(*rules)), "cold_start": cold_start})
-    decided = decided.withColumn("retrain", F.col("cold_start") | (F.size("rules") > 0))
-    return judge_quality(decided, policy.max_row_gap)
+    decided = totals.withColumn("rules", F.array_compact(F.array(*rules)))
+    verdict = {"cold_start": cold_start, "retrain": cold_start | (F.size("rules") > 0)}
+    return judge_quality(decided.withColumns(verdict), policy.max_row_gap)
 
 
 def replay_gate(

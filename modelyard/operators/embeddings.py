@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import inner_product
 from modelyard.operators.skew import lookup
-from modelyard.runtime import concurrently, task_count
+from modelyard.runtime import concurrently, spread
 from modelyard.sources.store import Table
 
 # The id of the vector that stands for every id a model lacks.
@@ -32,14 +32,9 @@ class EmbeddingTable:
         """The name of the id column."""
         return self.rows.columns[0]
 
-    def of_distinct(self, rows: DataFrame, spread: bool = True) -> DataFrame:
-        """The rows' distinct non-null ids, with ``embedding`` and whether each is ``known``.
-
-        ``spread`` deals them out to all cores: ids are few bytes, but a search is much work.
-        """
-        ids = rows.select(self.id_column).dropna().distinct()
-        if spread:
-            ids = ids.repartition(task_count(rows.sparkSession))
+    def of_distinct(self, rows: DataFrame) -> DataFrame:
+        """The rows' distinct non-null ids, with ``embedding`` and whether each is ``known``."""
+        ids = spread(rows.select(self.id_column).dropna().distinct())
         added = {"known": F.col("embedding").isNotNull(), "embedding": self._filled}
         return ids.join(self._usable, self.id_column, "left").withColumns(added)
 

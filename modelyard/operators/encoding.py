@@ -23,7 +23,9 @@ def _numbered(values: DataFrame, group: str, *order: str) -> DataFrame:
     return OrderedGroups.of(values, [group], order, values.count()).accumulate("position").rows
 
 
-def seen_categories(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def seen_categories(
+    rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
     """The distinct (``feature``, ``category``) pairs of the rows, per value of ``keys``."""
     texts = [category_text(name).alias(name) for name in features]
     return rows.unpivot(list(keys), texts, *MAPPING_KEY).distinct()
@@ -63,7 +65,7 @@ def encode(rows: DataFrame, mapping: DataFrame, features: Sequence[str]) -> Data
     for name in features:
         codes = mapping.where(F.col("feature") == name).select("category", "code")
         keyed = rows.withColumn(name, category_text(name))
-        coded = lookup(keyed, codes.toDF(name, "_code"), name, fits)
+        coded = lookup(keyed, codes.toDF(name, "_code"), name, known_to_fit=fits)
         rows = coded.drop(name).withColumnRenamed("_code", name)
     return rows.select(*columns)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
@@ -12,10 +11,12 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import is_finite
 from modelyard.operators.embeddings import UNKNOWN_ID, Embeddings
 from modelyard.operators.encoding import build_vocabularies, vocabulary_of
-from modelyard.runtime import literal_rows, materialize
+from modelyard.operators.skew import lookup
+from modelyard.runtime import literal_rows, materialize, partitions_for
 
-# ALS holds a block's pairs in memory, and sends every vector to each block that needs it.
-MIN_BLOCK_PAIRS, MAX_BLOCK_PAIRS = 50_000, 5_000_000
+# The fewest and the most pairs per block. ALS sends each vector to every block that needs it, and
+# holds a block's pairs in memory.
+BLOCK_PAIR_RANGE = (50_000, 5_000_000)
 # A bias is an average over the id's ratings and this many imaginary neutral ones.
 BIAS_DAMPING = 3.0
 # Retrieval weights are multiples of 1 / this. Their inner products are then exact in doubles, so
@@ -55,8 +56,7 @@ def _factorize(
         return pairs.select(user, no_features), pairs.select(item, no_features)
     vocabularies = materialize(build_vocabularies({user: pairs, item: pairs}))
     users, items = vocabulary_of(vocabularies, user, "_u"), vocabulary_of(vocabularies, item, "_i")
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
-    blocks = max(2, min(cores, n_pairs // MIN_BLOCK_PAIRS), math.ceil(n_pairs / MAX_BLOCK_PAIRS))
+    blocks = partitions_for(pairs.sparkSession, n_pairs, *BLOCK_PAIR_RANGE)
     model = ALS(
         userCol="_u",
         itemCol="_i",
@@ -69,7 +69,7 @@ def _factorize(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    ).fit(pairs.join(users, user).join(items, item))
+    ).fit(lookup(lookup(pairs, users, user), items, item))
     return (
         users.join(model.userFactors.toDF("_u", "features"), "_u").drop("_u"),
         items.join(model.itemFactors.toDF("_i", "features"), "_i").drop("_i"),
@@ -94,9 +94,10 @@ def fit_retrieval(
 
     Unknown users get the mean user's taste, and unknown items a score of 0.
     """
-    pairs = _with_ids(ratings, user, item).select(user, item, F.lit(1.0).alias("target")).distinct()
-    listed = materialize(pairs.join(catalog, item, "left_semi").select(*pairs.columns))
-    users, items = _factorize(listed, dimension, params, seed, implicit=True)
+    rated = _with_ids(ratings, user, item).select(user, item)
+    listed = catalog.select(item, F.lit(1.0).alias("target")).distinct()
+    pairs = lookup(rated, listed, item).select(user, item, "target").dropna().distinct()
+    users, items = _factorize(materialize(pairs), dimension, params, seed, implicit=True)
     means = ", ".join(f"float(coalesce(avg(features[{i}]), 0))" for i in range(dimension))
     users = users.union(users.agg(F.lit(UNKNOWN_ID), F.expr(f"array({means})")))
     stepped = f"transform(features, x -> float(rint(x * {WEIGHT_STEPS}D) / {WEIGHT_STEPS}))"
@@ -127,7 +128,7 @@ def fit_rating_model(
         damped = F.sum("target") / (F.count("*") + BIAS_DAMPING)
         biases[side] = materialize(residuals.groupBy(side).agg(damped.alias("bias")))
         rest = (F.col("target") - F.col("bias")).alias("target")
-        residuals = residuals.join(biases[side], side, "left").select(user, item, rest)
+        residuals = lookup(residuals, biases[side], side).select(user, item, rest)
     users, items = _factorize(materialize(residuals), dimension - 2, params, seed, implicit=False)
 
     def vectors(factors: DataFrame, side: str, tail: str, unknown_tail: list[float]) -> DataFrame:

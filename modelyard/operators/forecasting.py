@@ -25,7 +25,7 @@ from modelyard.functions.forecasters import Forecast
 from modelyard.functions.matrices import to_matrix
 from modelyard.operators.accuracy import ERROR_METRICS, array_errors
 from modelyard.operators.series import SEASON_LENGTHS, SeriesLayout, training_length
-from modelyard.runtime import task_count
+from modelyard.runtime import spread
 
 FORECASTERS: Mapping[str, Callable[..., Forecast]] = {
     "smoothing": forecasters.smoothing,
@@ -104,11 +104,6 @@ def _with_fits(
     return requests.mapInArrow(fit, f"{series.schema.toDDL()}, fits {_FITS}")
 
 
-def spread(packed: DataFrame) -> DataFrame:
-    """Deal packed series out evenly. They are few bytes but much work."""
-    return packed.repartition(task_count(packed.sparkSession))
-
-
 def backtest(
     packed: DataFrame, layout: SeriesLayout, models: Models, train_size: float, metric: str = "mape"
 ) -> DataFrame:
@@ -184,13 +179,14 @@ def validation_rows(tested: DataFrame, layout: SeriesLayout, models: Models) ->
     """The validation steps of a back-test, with one forecast column per model."""
     none = F.array().cast("array<double>")
     forecasts = {
-        name: F.coalesce(F.col("trials")[i]["forecast"], none) for i, name in enumerate(sorted(models))
+        name: F.coalesce(F.col("trials")[place]["forecast"], none)
+        for place, name in enumerate(sorted(models))
     }
     return _held_out_steps(tested, layout, [], forecasts)
 
 
 def trial_rows(tested: DataFrame, layout: SeriesLayout) -> DataFrame:
-    """One row per fitted model and validation step, with ``actual``, ``forecast`` and ``orders``."""
+    """One row per model and validation step, with ``actual``, ``forecast`` and ``orders``."""
     trials = tested.select(layout.key, "start", "history", "n_train", F.inline("trials"))
     steps = _held_out_steps(trials, layout, ["model", "orders"], {"forecast": F.col("forecast")})
     return steps.withColumnRenamed(layout.value, "actual")
@@ -198,10 +194,9 @@ def trial_rows(tested: DataFrame, layout: SeriesLayout) -> DataFrame:
 
 def prediction_rows(forecast: DataFrame, layout: SeriesLayout) -> DataFrame:
     """Each series' past values and then its forecasts; the model's name is carried along."""
-    steps = F.posexplode(F.flatten(F.array_compact(F.array("history", "future"))))
-    rows = forecast.select(
-        layout.key, "start", "model", F.size("history").alias("_known"), steps.alias("_step", "_value")
-    )
+    values = F.flatten(F.array_compact(F.array("history", "future")))
+    steps = F.posexplode(values).alias("_step", "_value")
+    rows = forecast.select(layout.key, "start", "model", F.size("history").alias("_known"), steps)
     is_past = F.col("_step") < F.col("_known")
     return rows.select(
         layout.key,

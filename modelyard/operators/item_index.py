@@ -69,8 +69,7 @@ class ItemIndex:
         of their true best items.
         """
         spark = items.sparkSession
-        clustered = _clustered(runtime.materialize(items), seed)
-        members = Table(spark, f"{path}/items").replace(clustered)
+        members = Table(spark, f"{path}/items").replace(_clustered(items, seed))
         described = runtime.materialize(_describe(members))
         probes = _probes_needed(members, Cells.of(described), users, k, seed, recall)
         # No cell is empty, so k cells always hold k items.

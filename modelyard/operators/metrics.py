@@ -140,7 +140,9 @@ def evaluate(
     return _with_precision_recall(totals).withColumn("gini", 2 * F.col("auc") - 1)
 
 
-def compact_roc_curve(scored: DataFrame, keys: Sequence[str], auc_error: float = 0.005) -> DataFrame:
+def compact_roc_curve(
+    scored: DataFrame, keys: Sequence[str], auc_error: float = 0.005
+) -> DataFrame:
     """Exact ROC points at thresholds 0, 0.01, ... 1 and an ``auc`` within ``auc_error``.
 
     Only a histogram of bounded size per model is shuffled. Pairs that share a bin count as ties,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import quoted, random_draw
 from modelyard.functions.matrices import best_columns, row_blocks, to_lists, to_matrix
 from modelyard.operators.ordered import OrderedGroups, largest_group_size
-from modelyard.runtime import materialize, task_count
+from modelyard.runtime import materialize, spread
 
 CELL_ROWS = 4096
 SIGNATURE_BITS = 62
@@ -36,7 +36,7 @@ SINGLE_FIND_SHARE = 0.25
 def as_point(
     numeric: Sequence[str], categorical: Sequence[str] = (), mismatch: Column | None = None
 ) -> Column:
-    """The ``point`` column of a search. A differing category counts like ``mismatch`` on an axis."""
+    """The ``point`` column of a search. Differing categories lie ``mismatch`` apart."""
     numbers = ", ".join(quoted(name) for name in numeric)
     categories = ", ".join(f"xxhash64({quoted(name)})" for name in categorical)
     return F.struct(
@@ -68,7 +68,8 @@ def _nearest_in_cell(points: pa.StructArray, k: int) -> tuple[np.ndarray, np.nda
         np.fill_diagonal(closeness[:, block], -np.inf)
         picks[block] = best_columns(closeness, k)
     differing = (hashes[picks] != hashes[:, None]).sum(axis=2)
-    return picks, np.sqrt(((numbers[picks] - numbers[:, None]) ** 2).sum(axis=2) + penalty * differing)
+    squares = ((numbers[picks] - numbers[:, None]) ** 2).sum(axis=2)
+    return picks, np.sqrt(squares + penalty * differing)
 
 
 def _search_cells(points: DataFrame, cell: Sequence[str], id_column: str, k: int) -> DataFrame:
@@ -82,8 +83,7 @@ def _search_cells(points: DataFrame, cell: Sequence[str], id_column: str, k: int
     points = points.select(*cell, id_column, "point")
     id_type = points.schema[id_column].dataType
     schema = points.drop("point").schema.add("neighbour_id", id_type).add("distance", "double")
-    spread = points.repartition(task_count(points.sparkSession), *cell)
-    return spread.groupBy(*cell).applyInArrow(search, schema)
+    return spread(points, *cell).groupBy(*cell).applyInArrow(search, schema)
 
 
 def _coordinates(points: pa.StructArray) -> np.ndarray:
@@ -107,7 +107,8 @@ def _cut_into_cells(
         for batch in batches:
             sides = _coordinates(batch["point"]) @ planes > offsets
             signatures = sides.reshape(-1, SIGNATURE_BITS) @ (1 << np.arange(SIGNATURE_BITS))
-            yield batch.drop_columns("point").append_column("_all", to_lists(signatures, len(batch)))
+            per_point = to_lists(signatures, len(batch))
+            yield batch.drop_columns("point").append_column("_all", per_point)
 
     signed = points.mapInArrow(sign, f"{points.drop('point').schema.toDDL()}, _all array<bigint>")
     signed = signed.select(*keys, id_column, F.posexplode("_all").alias("_ordering", "_signature"))
@@ -119,12 +120,18 @@ def _cut_into_cells(
 
 
 def nearest_neighbours(
-    points: DataFrame, id_column: str, k: int, seed: int, keys: Sequence[str] = ()
+    points: DataFrame,
+    id_column: str,
+    k: int,
+    seed: int,
+    keys: Sequence[str] = (),
+    group_bound: int | None = None,
 ) -> DataFrame:
     """Each row's ``k`` nearest others of its group: ``neighbour_id``, ``distance`` and ``rank``.
 
     ``points`` has one row per id and a column made by ``as_point``. It is read several times, so
     it should be stored or materialized. Distances are true ones, and ties go to the smaller id.
+    A known ``group_bound`` on a group's rows saves counting them.
     """
 
     def nearest(found: DataFrame) -> DataFrame:
@@ -132,7 +139,7 @@ def nearest_neighbours(
         return found.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k)
 
     points = points.select(*keys, id_column, "point")
-    largest = largest_group_size(points, keys)
+    largest = group_bound or largest_group_size(points, keys)
     if largest <= CELL_ROWS:
         points = points.withColumn("_cell", F.lit(0))
         return nearest(_search_cells(points, [*keys, "_cell"], id_column, k)).drop("_cell")
@@ -145,7 +152,7 @@ def nearest_neighbours(
         found = _search_cells(cells, [*keys, "_ordering", "_cell"], id_column, k)
         found = found.select(*pair, F.lit(1).cast("long").alias("_finds"))
         found = found if best is None else found.unionByName(best)
-        merged = found.repartition(id_column).groupBy(*pair).agg(F.sum("_finds").alias("_finds"))
+        merged = spread(found, id_column).groupBy(*pair).agg(F.sum("_finds").alias("_finds"))
         best = materialize(nearest(merged)).drop("rank")
         doubt = best.groupBy(*keys).agg(F.expr("avg(int(_finds = 1 AND distance > 0)) AS share"))
         if doubt.where(F.col("share") > SINGLE_FIND_SHARE).isEmpty():

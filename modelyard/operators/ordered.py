@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard import runtime
+from modelyard.operators.skew import fits_broadcast
 
 Running = Mapping[str, Column]
 Totals = Mapping[str, tuple[Callable[[Column], Column], Column]]
@@ -55,9 +56,9 @@ class OrderedGroups:
         windows do the work and the slicing is saved. A task may take ten times as many rows if
         there are enough such groups, ``n_groups``, to keep every other task just as busy.
         """
-        all_busy = n_groups >= runtime.task_count(rows.sparkSession)
+        all_busy = bool(keys) and n_groups >= runtime.task_count(rows.sparkSession)
         if group_bound is not None and group_bound <= runtime.TASK_ROWS * (10 if all_busy else 1):
-            return cls(rows, keys, order, False)
+            return cls(runtime.spread(rows, *keys) if all_busy else rows, keys, order, False)
         arranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
         places = {_SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
         # Range borders come from a sample; written down once, every reader sees the same slices.
@@ -111,6 +112,9 @@ class OrderedGroups:
             *(F.col(name).alias(f"_of_{name}") for name in place),
             *(offset.alias(name) for name, offset in offsets.items()),
         )
+        slices = runtime.materialize(slices)
+        if fits_broadcast(slices):
+            slices = F.broadcast(slices)
         same_place = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in place]
         rows = self._rows.join(slices, same_place, "left").drop(*(f"_of_{n}" for n in place))
 

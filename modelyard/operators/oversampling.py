@@ -15,8 +15,8 @@ from modelyard.functions.columns import all_finite, quoted, random_draw
 from modelyard.operators.neighbours import as_point, nearest_neighbours
 from modelyard.operators.ordered import OrderedGroups, largest_group_size
 from modelyard.operators.sampling import class_distribution
-from modelyard.operators.skew import repeat_rows
-from modelyard.runtime import materialize
+from modelyard.operators.skew import lookup, repeat_rows
+from modelyard.runtime import materialize, spread
 
 PROVENANCE = ("sample_no", "base_id", "neighbour_ids", "neighbour_id", "gap")
 
@@ -47,7 +47,8 @@ class Oversampler:
         Numbers lie ``gap`` of the way from the base to one of its neighbours. Each category is the
         most frequent among all of the base's neighbours, the nearest one's on a tie.
         """
-        bases = self._bases(self._donors(rows))
+        classes = materialize(class_distribution(rows, self.label, self.keys))
+        bases = self._bases(self._donors(rows, classes))
         turns = F.expr("(_wanted - _turn + _donors) DIV _donors")
         samples = repeat_rows(bases, ["base_id"], turns, "_lap")
         samples = samples.withColumn("sample_no", F.expr("_turn + _lap * _donors"))
@@ -74,22 +75,20 @@ class Oversampler:
     def _draw(self, purpose: str) -> Column:
         return random_draw(self.seed, purpose, *self._strata, "sample_no")
 
-    def _donors(self, rows: DataFrame) -> DataFrame:
+    def _donors(self, rows: DataFrame, classes: DataFrame) -> DataFrame:
         """The usable rows of the classes that are short, as points, with the shortfall."""
-        short = class_distribution(rows, self.label, self.keys).where("rows_to_add > 0")
-        donors = materialize(
-            rows.select(*self._strata, self.id_column, *self.numeric, *self.categorical)
-            .where(all_finite(self.numeric))
-            .join(short.select(*self._strata, F.col("rows_to_add").alias("_wanted")), self._strata)
-            .dropDuplicates([self.id_column])
-        )
+        strata, n = self._strata, len(self.numeric)
+        shortfalls = classes.select(*strata, F.col("rows_to_add").alias("_wanted"))
+        usable = rows.select(*strata, self.id_column, *self.numeric, *self.categorical)
+        usable = lookup(usable.where(all_finite(self.numeric)), shortfalls, *strata)
+        donors = materialize(usable.where("_wanted > 0").distinct())
         if not (self.numeric and self.categorical):
             return donors.select("*", as_point(self.numeric, self.categorical))
-        spreads = F.sort_array(F.array(*map(F.stddev_pop, self.numeric)))
-        median = (spreads[len(self.numeric) // 2] + spreads[(len(self.numeric) - 1) // 2]) / 2
-        costs = materialize(donors.groupBy(*self._strata).agg(median.alias("_mismatch")))
+        deviations = F.sort_array(F.array(*map(F.stddev_pop, self.numeric)))
+        median = (deviations[n // 2] + deviations[(n - 1) // 2]) / 2
+        costs = materialize(donors.groupBy(*strata).agg(median.alias("_mismatch")))
         point = as_point(self.numeric, self.categorical, F.col("_mismatch"))
-        return donors.join(costs, self._strata).select("*", point)
+        return lookup(donors, costs, *strata).select("*", point)
 
     def _bases(self, donors: DataFrame) -> DataFrame:
         """Each donor with its turn and all that a synthetic row takes from its neighbours.
@@ -98,24 +97,25 @@ class Oversampler:
         huge shortfall makes no hot join key.
         """
         base_id = F.col(self.id_column).alias("base_id")
-        pairs = nearest_neighbours(donors, self.id_column, self.n_neighbours, self.seed, self._strata)
+        strata, bound = self._strata, largest_group_size(donors, self._strata)
+        k = self.n_neighbours
+        pairs = nearest_neighbours(donors, self.id_column, k, self.seed, strata, bound)
         others = donors.select(
             F.col(self.id_column).alias("id"),
             "point.numbers",
             *(F.col(name).alias(f"c{i}") for i, name in enumerate(self.categorical)),
         )
+        pairs = pairs.select(base_id, "rank", F.col("neighbour_id").alias("id"))
         neighbourhoods = (
-            pairs.select(base_id, "rank", F.col("neighbour_id").alias("id"))
-            .join(others, "id")
+            spread(pairs.join(others, "id"), "base_id")
             .groupBy("base_id")
             .agg(F.sort_array(F.collect_list(F.struct("rank", *others.columns))).alias("_near"))
             .withColumns({n: _most_frequent(f"_near.c{i}") for i, n in enumerate(self.categorical)})
         )
-        own = donors.select(*self._strata, base_id, "_wanted", F.col("point.numbers").alias("_numbers"))
+        own = donors.select(*strata, base_id, "_wanted", F.col("point.numbers").alias("_numbers"))
         own = own.withColumn("_draw", random_draw(self.seed, "base", "base_id"))
-        bound = largest_group_size(donors, self._strata)
         return (
-            OrderedGroups.of(own, self._strata, ["_draw", "base_id"], bound)
+            OrderedGroups.of(own, strata, ["_draw", "base_id"], bound)
             .accumulate("_turn", totals={"_donors": (F.sum, F.lit(1))})
             .rows.join(neighbourhoods, "base_id")
         )
@@ -123,5 +123,5 @@ class Oversampler:
 
 def _most_frequent(values: str) -> Column:
     """The most frequent element of a short array, the first on a tie."""
-    votes = f"transform({values}, (v, i) -> struct(size(filter({values}, w -> w <=> v)), -i, v AS v))"
-    return F.expr(f"array_max({votes}).v")
+    votes = f"size(filter({values}, w -> w <=> v))"
+    return F.expr(f"array_max(transform({values}, (v, i) -> struct({votes}, -i, v AS v))).v")

@@ -59,7 +59,8 @@ def estimate_cardinality(rows: DataFrame, features: Sequence[str], threshold: in
     profiles = []
     for name in features:
         value = f"nanvl({quoted(name)}, NULL)" if name in floating else quoted(name)
-        sketch = f"theta_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_LOG_SIZE})"
+        digest = f"if({value} IS NULL, NULL, xxhash64({value}))"
+        sketch = f"theta_sketch_agg({digest}, {SKETCH_LOG_SIZE})"
         profiles.append(f"{text_literal(name)}, count({value}), theta_sketch_estimate({sketch})")
     stacked = f"stack({len(features)}, {', '.join(profiles)}) AS (feature, n_present, n_distinct)"
     feature_type = preprocess_type(F.col("n_distinct"), threshold)

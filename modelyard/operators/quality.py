@@ -26,22 +26,20 @@ def quality_check(comparison: Comparison, max_row_gap: float) -> DataFrame:
 
 def judge_quality(counts: DataFrame, max_row_gap: float) -> DataFrame:
     """Add ``row_gap``, in percent of the larger side, the failed ``reasons`` and ``passed``."""
-    difference = F.abs(F.col("p_rows") - F.col("q_rows"))
+    smaller, larger = F.least("p_rows", "q_rows"), F.greatest("p_rows", "q_rows")
     reasons = F.array(
         F.when(F.col("row_gap") > max_row_gap, "row_count"),
         F.when(F.col("p_missing") > 0, "p_nulls"),
         F.when(F.col("q_missing") > 0, "q_nulls"),
     )
     return (
-        counts.withColumn("row_gap", ratio_or_zero(100 * difference, F.greatest("p_rows", "q_rows")))
+        counts.withColumn("row_gap", ratio_or_zero(100 * (larger - smaller), larger))
         .withColumn("reasons", F.array_compact(reasons))
         .withColumn("passed", F.size("reasons") == 0)
     )
 
 
-def missing_value_counts(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
+def missing_value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Count each group's rows, missing cells and rows with one. Works on streams too."""
     return (
         rows.select(*keys, missing_cells(rows, columns).alias("missing"))

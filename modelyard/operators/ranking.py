@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import is_finite
 from modelyard.operators.embeddings import Embeddings
+from modelyard.runtime import materialize
 
 
 def rerank(candidates: DataFrame, model: Embeddings) -> DataFrame:
@@ -52,13 +53,14 @@ def running_mean_errors(ratings: DataFrame, item: str, rating: str, day: str) ->
         return F.sum("total").over(earlier) / F.sum("n").over(earlier)
 
     usable = ratings.where(is_finite(rating)).dropna(subset=[item, day])
-    sums = (F.count("*").alias("n"), F.sum(rating).alias("total"))
-    days = usable.groupBy(day).agg(*sums).select(day, earlier_mean().alias("overall_mean"))
+    sums = (F.count(rating).alias("n"), F.sum(rating).alias("total"))
+    variance = F.var_pop(rating).alias("variance")
+    items = materialize(usable.groupBy(item, day).agg(*sums, variance))
+    days = items.groupBy(day).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    days = days.select(day, earlier_mean().alias("overall_mean"))
     offset = F.col("total") / F.col("n") - F.coalesce("item_mean", "overall_mean")
     return (
-        usable.groupBy(item, day)
-        .agg(*sums, F.var_pop(rating).alias("variance"))
-        .withColumn("item_mean", earlier_mean(item))
+        items.withColumn("item_mean", earlier_mean(item))
         .join(days.dropna(), day)
         .groupBy(day)
         .agg(

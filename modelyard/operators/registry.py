@@ -80,7 +80,7 @@ def dataset_sizes(datasets: DataFrame, tables: Mapping[str, tuple[DataFrame, str
     ``tables`` maps table names to their rows and id column. An unknown path is an empty dataset.
     """
     addressed = (
-        rows.select(F.concat(F.lit(f"{name}/dt="), "dt").alias("path"), F.col(id_column).alias("id"))
+        rows.select(F.concat(F.lit(f"{name}/dt="), "dt"), id_column).toDF("path", "id")
         for name, (rows, id_column) in tables.items()
     )
     sizes = (
@@ -112,7 +112,8 @@ def apply_training_runs(registry: DataFrame, runs: DataFrame) -> DataFrame:
         fresh.groupBy(project)
         .agg(F.max(F.when(F.col("won"), turn)).alias("last_win"), F.min(turn).alias("first_run"))
         .join(known, project, "left")
-        .selectExpr(project, "coalesce(last_win, if(known, NULL, first_run)).train_job_id AS promoted")
+        .withColumn("run", F.expr("coalesce(last_win, if(known, NULL, first_run))"))
+        .select(project, F.col("run.train_job_id").alias("promoted"))
     )
     entries = fresh.drop("won").withColumn("tag", F.lit(ARCHIVED))
     for name in set(HISTORIES).intersection(registry.columns):
@@ -131,8 +132,8 @@ def record_prediction(registry: DataFrame, path: Column, job_id: Column) -> Data
     changes = {}
     for latest, history, value in zip(("pred_bq_path", "pred_job_id"), HISTORIES, (path, job_id)):
         changes[latest] = F.when(_in_production(), value).otherwise(F.col(latest))
-        extended = F.when(_in_production(), F.array_append(history, value)).otherwise(F.col(history))
-        changes[history] = F.sort_array(F.array_distinct(extended))
+        appended = F.when(_in_production(), F.array_append(history, value))
+        changes[history] = F.sort_array(F.array_distinct(appended.otherwise(F.col(history))))
     return registry.withColumns(changes)
 
 

@@ -83,8 +83,7 @@ def search_shards(users: DataFrame, items: DataFrame, k: int, n_users: int) -> D
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search(block.drop_columns(tile), in_tie_order(shard.drop_columns(tile)), k)
 
-    tasks = runtime.task_count(users.sparkSession)
-    blocks, shards = (side.repartition(tasks, *tile).groupBy(*tile) for side in (users, items))
+    blocks, shards = (runtime.spread(side, *tile).groupBy(*tile) for side in (users, items))
     short_lists = blocks.cogroup(shards).applyInArrow(search, schema)
     merged = F.slice(best_first("flatten(collect_list(best))"), 1, k)
     return short_lists.groupBy(*schema.names[:-1]).agg(merged.alias("best"))
@@ -123,7 +122,7 @@ class ExactSearch:
 
 def catalog_vectors(model: Embeddings, catalog: DataFrame) -> DataFrame:
     """The distinct items that may be recommended, with the model's ``embedding`` for each."""
-    return model.items.of_distinct(catalog, spread=False).drop("known")
+    return runtime.materialize(model.items.of_distinct(catalog).drop("known"))
 
 
 def ranked_rows(found: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import random_draw
-from modelyard.operators.ordered import OrderedGroups, largest_group_size
-from modelyard.operators.skew import repeat_rows
+from modelyard.operators.ordered import OrderedGroups
+from modelyard.operators.skew import lookup, repeat_rows
 from modelyard.runtime import materialize
 
 TRAIN, VALIDATION = "train", "val"
@@ -54,18 +54,15 @@ def undersample(
     drawn rows afterwards. ``sample_no`` numbers a class's rows from 1.
     """
     strata = [*keys, label]
-    quotas = class_distribution(rows, label, keys)
-    quotas = quotas.select(*strata, F.expr("n_rows - rows_to_drop AS _quota"))
+    classes = materialize(class_distribution(rows, label, keys))
     ids = rows.groupBy(*strata, id_column).agg(F.count("*").alias("_copies"))
     tickets = repeat_rows(ids, [id_column], F.col("_copies"), "_copy")
     tickets = tickets.withColumn("_draw", random_draw(seed, "undersample", id_column, "_copy"))
     order = ["_draw", id_column, "_copy"]
-    drawn = materialize(
-        OrderedGroups.of(tickets, strata, order, largest_group_size(rows, strata))
-        .accumulate("sample_no")
-        .rows.join(quotas, strata)
-        .where("sample_no <= _quota")
-        .select(id_column, "sample_no")
-    )
-    originals = rows.join(drawn, id_column, "left_semi").distinct()
-    return originals.join(drawn, id_column).select(*rows.columns, "sample_no")
+    largest = classes.agg(F.max("n_rows")).first()[0]
+    numbered = OrderedGroups.of(tickets, strata, order, largest).accumulate("sample_no").rows
+    drawn = lookup(numbered, classes, *strata).where("sample_no <= n_rows - rows_to_drop")
+    drawn = materialize(drawn.select(id_column, "sample_no"))
+    marked = lookup(rows, drawn.dropDuplicates([id_column]), id_column)
+    originals = materialize(marked.where("sample_no IS NOT NULL").drop("sample_no").distinct())
+    return lookup(drawn, originals, id_column).select(*rows.columns, "sample_no")

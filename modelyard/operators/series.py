@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import is_finite, ratio_or_zero
 from modelyard.functions.dates import Period
 from modelyard.operators.sampling import TRAIN, VALIDATION
+from modelyard.runtime import spread
 
 # The supported calendar steps, and how many of them make one season.
 SEASON_LENGTHS = {"hour": 24, "day": 7, "week": 52, "month": 12}
@@ -94,7 +95,7 @@ def fill_gaps(settled: DataFrame, layout: SeriesLayout, end: date) -> DataFrame:
     in_order = Window.partitionBy(layout.key).orderBy(layout.time)
     to_next = layout.steps_between(time, F.lead(time).over(in_order))
     stretches = (
-        settled.where(time <= last)
+        spread(settled.where(time <= last), layout.key)
         .withColumn(layout.value, value.cast("double"))
         .select(
             *layout.columns,

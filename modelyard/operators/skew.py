@@ -30,21 +30,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return measured_bytes(table) <= runtime.BROADCAST_BYTES
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, known_to_fit: bool = False) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, *keys: str, known_to_fit: bool = False) -> DataFrame:
     """Left-join a table with one row per key to rows in which some keys may be very frequent.
 
     The table is broadcast if it fits. Otherwise the rows of frequent keys are dealt out over many
     tasks, each of which gets its own copy of those keys' entries.
     """
     if known_to_fit or fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, "left")
-    frequent = rows.select(key).dropna().freqItems([key], HOT_SHARE).first()[0]
-    hot = F.col(key).isNull() | F.col(key).isin(frequent)
+        return rows.join(F.broadcast(table), list(keys), "left")
+    digest = F.xxhash64(*keys)
+    hot = digest.isin(rows.select(digest.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
     salts = runtime.task_count(rows.sparkSession)
     dealt = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(hot, salts - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return dealt.join(copied, [key, "_salt"], "left").drop("_salt")
+    return dealt.join(copied, [*keys, "_salt"], "left").drop("_salt")
 
 
 def repeat_rows(rows: DataFrame, identity: Sequence[str], times: Column, number: str) -> DataFrame:
@@ -52,7 +52,6 @@ def repeat_rows(rows: DataFrame, identity: Sequence[str], times: Column, number:
     step = F.lit(runtime.TASK_ROWS).cast("long")
     counted = rows.withColumn("_times", times.cast("long")).where("_times > 0")
     starts = F.sequence(F.lit(0).cast("long"), F.col("_times") - 1, step)
-    blocks = counted.withColumn("_start", F.explode(starts))
-    blocks = blocks.repartition(runtime.task_count(rows.sparkSession), *identity, "_start")
+    blocks = runtime.spread(counted.withColumn("_start", F.explode(starts)), *identity, "_start")
     copies = F.sequence("_start", F.least(F.col("_start") + step, "_times") - 1)
     return blocks.withColumn(number, F.explode(copies)).drop("_times", "_start")

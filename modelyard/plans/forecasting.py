@@ -12,6 +12,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.columns import is_date_sharded
 from modelyard.functions.dates import Period, months_up_to
 from modelyard.operators import forecasting, series
 from modelyard.operators.comparison import compare
@@ -20,7 +21,7 @@ from modelyard.operators.forecasting import Models
 from modelyard.operators.registry import SERIES_SCHEMA, apply_series_winners, champions
 from modelyard.operators.series import SeriesLayout
 from modelyard.plans.runs import JobSettings, Result, Run
-from modelyard.runtime import concurrently, union_all
+from modelyard.runtime import concurrently, spread, union_all
 from modelyard.sources.imports import import_dataset
 from modelyard.sources.store import Table
 
@@ -34,13 +35,15 @@ class ForecastSettings(JobSettings):
     """A forecasting project.
 
     After ``preprocess`` the rows have the ``layout``'s columns and those of ``precedence``, which
-    settle repeated observations. ``models`` maps each allowed model to its settings. The series are
-    fitted in ``waves`` equal parts, each stored on its own, so a stop loses one part at most.
+    settle repeated observations. ``skip_date_shards`` leaves out series whose name ends in a date.
+    ``models`` maps each allowed model to its settings. The series are fitted in ``waves`` equal
+    parts, each stored on its own, so that a stop loses one part at most.
     """
 
     import_query: str
     layout: SeriesLayout = SeriesLayout()
     precedence: Sequence[str] = ()
+    skip_date_shards: bool = False
     history_months: int = 12
     horizon: int = 180
     min_length: int = 38
@@ -105,6 +108,8 @@ class ForecastRun(Run):
         settings, layout = self.settings, self.settings.layout
         rows = settings.preprocess(self.output("import").read())
         named = rows.withColumn(layout.key, F.col(layout.key).cast("string"))
+        if settings.skip_date_shards:
+            named = named.where(~is_date_sharded(layout.key))
         settled = series.settle(named.where(F.col(layout.key) != ""), layout, settings.precedence)
         filled = series.fill_gaps(settled, layout, self.run_date)
         self.output("series").replace(series.pack(filled, layout, settings.min_length))
@@ -184,7 +189,7 @@ class ForecastRun(Run):
         chosen = forecasting.backtest(refit, layout, models, settings.train_size, settings.metric)
         if self._earlier_runs:
             reused = due.where(F.col("action") == REUSED)
-            chosen = union_all([chosen, forecasting.spread(reused)])
+            chosen = union_all([chosen, spread(reused)])
         forecast = forecasting.extrapolate(chosen, layout, models, settings.horizon)
         return forecast.withColumn("attempt", F.lit(self.attempt))
 

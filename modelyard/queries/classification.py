@@ -24,8 +24,6 @@ from modelyard.sources.tables import read_table
 
 MODEL_KEYS = (*RUN_KEYS, "role")
 METRIC_DECIMALS = 9
-# The size of a model that is fitted on all rows, and so has no validation to stop it.
-TREES_WITHOUT_VALIDATION = 20
 
 
 def split_payments(payments: DataFrame) -> DataFrame:
@@ -59,8 +57,7 @@ def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the payment features by their share of the gain of trees fitted on all payments."""
-    params = replace(FRAUD.boosting, max_trees=TREES_WITHOUT_VALIDATION)
-    model = fit_fraud_model(_distinct_payments(spark, data_dir).drop("side"), params)
+    model = fit_fraud_model(_distinct_payments(spark, data_dir).drop("side"))
     return explanations.gain_importance(spark, model)
 
 

@@ -13,7 +13,7 @@ from modelyard.functions.dates import as_date
 from modelyard.operators.accuracy import usable_forecasts
 from modelyard.plans.projects import FRAUD, GROWTH, INCOME, MOVIES
 from modelyard.queries import inputs
-from modelyard.runtime import concurrently, union_all
+from modelyard.runtime import concurrently, materialize, union_all
 from modelyard.sources.exports import FileExport
 from modelyard.sources.imports import build_datamodel, import_dataset, run_query, store_by_day
 from modelyard.sources.store import Store
@@ -60,7 +60,7 @@ def series_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List and count the series worth forecasting, which the daily copies of a table are not."""
     sources = inputs.snapshot_sources(spark, data_dir)
-    inventory = (
+    inventory = materialize(
         run_query(spark, GROWTH.import_query, sources, inputs.SERIES_PERIOD)
         .where(~is_date_sharded("table_name"))
         .groupBy("table_name")
@@ -71,7 +71,7 @@ def series_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("snapshot_date").alias("last_day"),
         )
     )
-    return inventory.withColumn("total_series", inventory.agg(F.count("*")).scalar())
+    return inventory.withColumn("total_series", F.lit(inventory.count()).cast("long"))
 
 
 def ratings_import(spark: SparkSession, data_dir: str) -> DataFrame:

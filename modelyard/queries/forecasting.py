@@ -15,7 +15,7 @@ from modelyard.plans.forecasting import WINNER_METRICS, ForecastRun
 from modelyard.plans.projects import GROWTH
 from modelyard.queries import inputs
 from modelyard.queries.inputs import FORECAST_START, SERIES_PERIOD, filled_series
-from modelyard.runtime import concurrently, materialize
+from modelyard.runtime import concurrently, materialize, spread
 from modelyard.sources.exports import FileExport
 from modelyard.sources.store import Store
 from modelyard.sources.tables import read_table
@@ -153,8 +153,7 @@ def forecast_from_registry(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(serving.selectExpr("sku AS table_name", "model"), "table_name", "left")
         .fillna({"model": DEFAULT_MODEL})
     )
-    spread = forecasting.spread(assigned)
-    forecast = forecasting.extrapolate(spread, LAYOUT, STATISTICAL_MODELS, GROWTH.horizon)
+    forecast = forecasting.extrapolate(spread(assigned), LAYOUT, STATISTICAL_MODELS, GROWTH.horizon)
     predictions = forecasting.prediction_rows(forecast, LAYOUT)
     names = GROWTH.table_name("prediction", FORECAST_START), GROWTH.table_name("prediction")
     return Store.scratch(spark).publish(predictions, *names).read()

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -49,14 +51,15 @@ def shared_folder(spark: SparkSession) -> str:
     cluster without it is an error, because a machine's own disk is lost with the machine.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if context.master.split("[")[0] != "local":
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="modelyard-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named and not (in_use and urlparse(named).path in in_use):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        own_folder = tempfile.mkdtemp(prefix="modelyard-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -67,9 +70,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage that is heavy in CPU, which should not be coalesced by its bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """The configured number of shuffle partitions, but at least one per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return max(spark.sparkContext.defaultParallelism, configured)
+
+
+def partitions_for(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
+    """Partitions for an iterative fit: one per core, as far as their rows stay within the range."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // fewest_rows)
+    return max(2, worthwhile, math.ceil(n_rows / most_rows))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are few bytes but much work out to all cores, by key or else evenly.
+
+    Before a window or grouping on the same keys, this is the shuffle that it needs anyway.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def literal_rows(

@@ -69,4 +69,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 def read_folder(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Every ``<name>.parquet`` of a folder by its name, with the schema that its files have."""
     files = [name for name in Folder(spark, data_dir).names() if name.endswith(".parquet")]
-    return {name.removesuffix(".parquet"): spark.read.parquet(f"{data_dir}/{name}") for name in files}
+    return {f.removesuffix(".parquet"): spark.read.parquet(f"{data_dir}/{f}") for f in files}

@@ -31,7 +31,7 @@ IDENTITY = {
 WITHOUT_REPEATS = ("category_codes", "user_vectors", "title_vectors")
 
 TEXTS = ["", " ", "None", "<unknown>", 'a "b", c\r\nd\\ ', "it's", "～", "\U0001f600", "12345678\n"]
-JSON_TEXTS = ["[1, 2]", '["a", null]', '["b"] x', "['a']", '{"a": "b"}', '"a"', '[ "b", "\\u00e9" ]']
+JSON_TEXTS = ["[1]", '["a", null]', '["b"] x', "['a']", '{"a": "b"}', '"a"', '[ "b", "\\u00e9" ]']
 STAMPS = ["2022-02-30T02_00_00", "2022-7-9T2_00_00", "2022-07-09T02:00:00", "soon"]
 
 

@@ -41,7 +41,8 @@ def test_split_depends_on_the_seed_but_not_on_the_layout(spark):
 def test_undersampling_draws_the_smallest_class_size(spark, awkward_dir, either_size):
     payments = read_pandas(awkward_dir, "card_transactions")
     payments = payments[payments["dt"].isin(PAYMENT_DAYS) & payments["class_label"].isin([0, 1])]
-    kept = features.undersample_classes(spark, awkward_dir).toPandas().groupby(["dt", "class_label"])
+    sampled = features.undersample_classes(spark, awkward_dir).toPandas()
+    kept = sampled.groupby(["dt", "class_label"])
     for (day, label), rows in payments.groupby(["dt", "class_label"]):
         size = payments[payments["dt"] == day]["class_label"].value_counts().min()
         drawn = kept.get_group((day, label))
@@ -141,7 +142,8 @@ def test_mixed_smote_takes_the_neighbours_most_frequent_categories(spark, data_d
 def test_smote_with_tiny_classes_gaps_and_repeats(spark, either_size):
     rows = [("two", i, 0, 0.0) for i in range(200)]
     rows += [("two", 200, 1, 1.0)] * 2 + [("two", 201, 1, 3.0), ("two", 202, 1, math.nan)]
-    rows += [("one", 300, 0, 0.0), ("one", 301, 0, 0.0), ("one", 302, 1, 5.0), ("pure", 400, 0, 1.0)]
+    rows += [("one", 300, 0, 0.0), ("one", 301, 0, 0.0), ("one", 302, 1, 5.0)]
+    rows += [("pure", 400, 0, 1.0)]
     table = literal_rows(spark, rows, "g string, id int, y int, x double")
     sampler = Oversampler("id", "y", ["x"], keys=["g"])
     made = tuples(sampler.synthesize(table), "g", "sample_no", "x")

@@ -46,7 +46,8 @@ def test_saved_and_refitted_models_score_alike(spark, store, planted, model):
     path = store.new_folder("models")
     model.save(spark, path)
     expected = tuples(model.score(planted), "id", "pred_score")
-    assert tuples(BoostedClassifier.load(spark, path).score(planted), "id", "pred_score") == expected
+    loaded = BoostedClassifier.load(spark, path)
+    assert tuples(loaded.score(planted), "id", "pred_score") == expected
     refitted = BoostedClassifier.fit(planted.repartition(5), FEATURES, "y", FEW_TREES, 0)
     assert np.allclose(tuples(refitted.score(planted), "id", "pred_score"), expected)
 
@@ -74,7 +75,8 @@ def test_shapley_values_equal_the_average_over_all_orders(spark, store, model):
         total = 0.0
         for leaf in leaves:
             passes = (row[leaf.features] > leaf.above) & (row[leaf.features] <= leaf.up_to)
-            total += leaf.log_odds * np.where(np.isin(leaf.features, known), passes, leaf.shares).prod()
+            reached = np.where(np.isin(leaf.features, known), passes, leaf.shares).prod()
+            total += leaf.log_odds * reached
         return total
 
     rows = np.random.default_rng(0).normal(size=(3, 4))
@@ -116,7 +118,8 @@ def test_compact_curve_has_exact_points_and_a_close_auc(spark, awkward_dir):
     scores = read_pandas(awkward_dir, "validation_scores")
     result = classification.roc_curve_approx(spark, awkward_dir).toPandas().sort_values("point")
     curves = dict(list(result.groupby(list(classification.MODEL_KEYS))))
-    for run, rows in scores[scores["class_label"].isin([0, 1])].groupby(["project_name", "run_stamp"]):
+    labelled = scores[scores["class_label"].isin([0, 1])]
+    for run, rows in labelled.groupby(["project_name", "run_stamp"]):
         for role in metrics.ROLES:
             usable = rows[np.isfinite(rows[f"{role}_score"])]
             labels, values = usable["class_label"], usable[f"{role}_score"]
@@ -130,5 +133,6 @@ def test_compact_curve_has_exact_points_and_a_close_auc(spark, awkward_dir):
 
 
 def test_compact_curve_falls_back_to_the_exact_auc_for_crowded_scores(spark):
-    rows = spark.range(200).selectExpr("'m' AS m", "int(id >= 100) AS label", "0.5 + id * 1e-9 AS score")
+    columns = ("'m' AS m", "int(id >= 100) AS label", "0.5 + id * 1e-9 AS score")
+    rows = spark.range(200).selectExpr(*columns)
     assert tuples(metrics.compact_roc_curve(rows, ["m"]).select("auc").distinct()) == [(1.0,)]

@@ -3,7 +3,6 @@
 import math
 from datetime import datetime
 
-import numpy as np
 import pytest
 
 from modelyard.operators import distances, drift, profile, summaries

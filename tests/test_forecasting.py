@@ -33,7 +33,8 @@ def test_gaps_are_filled_on_every_calendar(spark, step, later, end, expected):
     first = datetime(2022, 1, 3, 20)
     rows = [("a", first, 0.0), ("a", first, -1.0), ("a", later, 6.0), ("a", later, None)]
     rows += [("a", datetime(2023, 1, 1), 99.0), ("a", None, 1.0), (None, first, 1.0)]
-    settled = series.settle(literal_rows(spark, rows, "k string, t timestamp_ntz, v double"), layout)
+    table = literal_rows(spark, rows, "k string, t timestamp_ntz, v double")
+    settled = series.settle(table, layout)
     assert [row[1] for row in tuples(series.fill_gaps(settled, layout, end), "t", "v")] == expected
 
 
@@ -58,7 +59,8 @@ def test_arima_finds_the_order_of_an_autoregression():
     random, changes = np.random.default_rng(1), [0.0, 0.0]
     for _ in range(600):
         changes.append(0.5 * changes[-1] - 0.6 * changes[-2] + random.normal())
-    assert FORECASTERS["arima"](np.cumsum([changes], axis=1), 5, season=7).orders.tolist() == [[2, 0]]
+    fitted = FORECASTERS["arima"](np.cumsum([changes], axis=1), 5, season=7)
+    assert fitted.orders.tolist() == [[2, 0]]
 
 
 @pytest.mark.parametrize("architecture", ["generic", "interpretable", "hierarchical"])
@@ -139,6 +141,7 @@ def test_registered_models_forecast_the_horizon(spark, data_dir, histories):
     for name, days in result.groupby("table_name"):
         past, future = days[:-180], days[-180:]
         assert set(days["model"]) == {serving.get(name, "smoothing")}
-        assert list(days["snapshot_date"]) == list(pd.date_range(end="2022-11-08", periods=len(days)).date)
+        calendar = pd.date_range(end="2022-11-08", periods=len(days)).date
+        assert list(days["snapshot_date"]) == list(calendar)
         assert np.allclose(past["row_count"], histories[name]) and past["forecast"].isna().all()
         assert np.isfinite(future["forecast"]).all() and future["row_count"].isna().all()

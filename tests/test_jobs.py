@@ -75,7 +75,7 @@ def test_life_of_a_classifier_project(spark, store, awkward_dir, balance):
     )
     first = TrainingRun(store, sources, settings, "2022-07-05", at(1))
     assert tuples(first.execute(), "cold_start", "retrained", "tag") == [(True, True, "production")]
-    assert len(set(tuples(store.published("prod_train_income").groupBy("label").count(), "count"))) == 1
+    assert store.published("prod_train_income").agg(F.avg("label")).first()[0] == 0.5
     assert first.output("feature_importance").read().count() == len(INCOME.features)
 
     registered = first.registry.version()
@@ -96,7 +96,8 @@ def test_life_of_a_classifier_project(spark, store, awkward_dir, balance):
 
 
 @pytest.mark.parametrize(
-    ("table", "version"), [("split", 1), (FRAUD.table_name("train", at(1)), 1), ("prod_registry_fraud", 2)]
+    ("table", "version"),
+    [("split", 1), (FRAUD.table_name("train", at(1)), 1), ("prod_registry_fraud", 2)],
 )
 def test_a_stopped_training_run_registers_once(spark, store, small_dir, table, version):
     settings = replace(FRAUD, balance=None, boosting=TWO_TREES)
@@ -147,14 +148,16 @@ def test_fraud_prediction(spark, data_dir):
 def test_income_prediction_extends_the_mapping_day_by_day(spark, data_dir):
     scored = classification.income_prediction_run(spark, data_dir).toPandas()
     assert pairwise_auc(scored["label"], scored["pred_score"]) > 0.7
-    records, stored = read_pandas(data_dir, "income_records"), read_pandas(data_dir, "category_codes")
+    records = read_pandas(data_dir, "income_records")
+    stored = read_pandas(data_dir, "category_codes")
     for feature in ("workclass", "occupation", "native_country"):
         codes = stored[stored["feature"] == feature].set_index("category")["code"].to_dict()
         for day in ("2022-07-07", "2022-07-08"):
             values = records[records["dt"] == day].set_index("record_id")[feature].fillna("None")
             for value in sorted(set(values) - set(codes)):
                 codes[value] = max(codes.values()) + 1
-        assert sorted(zip(scored["record_id"], scored[f"{feature}_code"])) == sorted(values.map(codes).items())
+        given = zip(scored["record_id"], scored[f"{feature}_code"])
+        assert sorted(given) == sorted(values.map(codes).items())
 
 
 def test_training_drill(spark, small_dir):
@@ -222,7 +225,8 @@ def test_reused_series_keep_their_rows_across_runs(spark, store):
 
 def test_forecast_drill(spark, data_dir):
     history = long_series(data_dir)
-    result = recovery.forecast_run_restart(spark, data_dir).toPandas().set_index("table_name").sort_index()
+    counted = recovery.forecast_run_restart(spark, data_dir).toPandas()
+    result = counted.set_index("table_name").sort_index()
     assert list(result["train_rows"]) == list(history.size() * 4 // 5)
     assert list(result["train_rows"] + result["val_rows"]) == list(history.size())
     assert np.allclose(result["value_sum"], history.sum())
@@ -233,10 +237,12 @@ def test_forecast_drill(spark, data_dir):
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_every_active_user_gets_five_catalog_titles(spark, request, folder):
     sample, folder = folder == "data_dir", request.getfixturevalue(folder)
-    ratings, lists = read_pandas(folder, "movie_ratings"), recommendation.recommender_run(spark, folder).toPandas()
-    assert set(lists["user_id"]) == set(ratings[ratings["rating_date"] == date(2022, 6, 28)]["user_id"].dropna())
+    ratings = read_pandas(folder, "movie_ratings")
+    lists = recommendation.recommender_run(spark, folder).toPandas()
+    active = ratings[ratings["rating_date"] == date(2022, 6, 28)]["user_id"].dropna()
+    assert set(lists["user_id"]) == set(active)
     for column in ("rank", "retrieval_rank"):
-        assert set(lists.groupby("user_id")[column].agg(lambda r: tuple(sorted(r)))) == {(1, 2, 3, 4, 5)}
+        assert all(sorted(r) == [1, 2, 3, 4, 5] for _, r in lists.groupby("user_id")[column])
     assert lists["movie_title"].isin(read_pandas(folder, "movie_catalog")["movie_title"]).all()
     assert np.isfinite(lists["r_score"]).all()
     if sample:
@@ -246,9 +252,11 @@ def test_every_active_user_gets_five_catalog_titles(spark, request, folder):
 
 def test_the_recommender_retrains_only_when_its_users_change(spark, data_dir):
     first, repeated, later = recommendation.recommender_daily_runs(spark, data_dir).collect()
-    assert (first["user_drift"], first["champion_hits"], first["tag"]) == (None, [0] * 5, "production")
+    assert (first["user_drift"], first["tag"]) == (None, "production")
+    assert first["champion_hits"] == [0] * 5
     assert (repeated["user_drift"], repeated["retrained"], repeated["tag"]) == (0, False, None)
-    users = read_pandas(data_dir, "movie_ratings").dropna(subset="user_id").groupby("rating_date")["user_id"].agg(set)
+    ratings = read_pandas(data_dir, "movie_ratings").dropna(subset="user_id")
+    users = ratings.groupby("rating_date")["user_id"].agg(set)
     before, after = users[date(2022, 6, 27)], users[date(2022, 6, 28)]
     overlap = len(before & after) / (len(before) * len(after)) ** 0.5
     assert later["user_drift"] == pytest.approx((1 - overlap) ** 0.5, abs=1e-6)
@@ -268,7 +276,7 @@ def test_the_command_line_runs_a_job(spark, small_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "arguments",
-    ["train growth", "train nobody", "train fraud --set boosting.depth=3", "train fraud --run-date soon"],
+    ["train growth", "train nobody", "train fraud --set drift.x=3", "train fraud --run-date soon"],
 )
 def test_the_command_line_rejects_bad_arguments(arguments):
     with pytest.raises(SystemExit):

@@ -18,7 +18,8 @@ def largest_task_share(rows):
 def test_accumulating_equals_pandas(spark, either_size):
     random = np.random.default_rng(0)
     keys = random.choice(np.array(["hot"] * 7 + ["a", "b", None]), 900)
-    table = pd.DataFrame({"k": keys, "x": random.permutation(900), "w": random.integers(9, size=900)})
+    weights = random.integers(9, size=900)
+    table = pd.DataFrame({"k": keys, "x": random.permutation(900), "w": weights})
     rows = spark.createDataFrame(table).repartition(5)
     result = (
         OrderedGroups.of(rows, ["k"], [F.desc("x")], largest_group_size(rows, ["k"]))

@@ -63,7 +63,8 @@ def test_indexed_titles_are_mostly_the_true_best(spark, request, folder):
 
 def test_learned_retrieval_beats_popularity_on_the_next_day(spark, data_dir):
     ratings = read_pandas(data_dir, "movie_ratings").dropna(subset=["user_id", "rating_date"])
-    earlier, last = ratings[ratings["rating_date"] < LAST_DAY], ratings[ratings["rating_date"] == LAST_DAY]
+    earlier = ratings[ratings["rating_date"] < LAST_DAY]
+    last = ratings[ratings["rating_date"] == LAST_DAY]
     lists = recommendation.retrieval_model(spark, data_dir).toPandas()
     assert lists["user_id"].value_counts().to_dict() == dict.fromkeys(last["user_id"], 10)
     popular = earlier["movie_title"].value_counts().index[:10]
@@ -100,7 +101,8 @@ def test_the_rating_model_beats_the_mean_on_the_next_day(spark, data_dir):
 def test_reranking_keeps_the_candidates_and_follows_the_stars(spark, data_dir):
     ranked = recommendation.rerank_candidates(spark, data_dir).toPandas()
     retrieved = sql_frame(data_dir, TOP_CANDIDATES).rename(columns={"rank": "retrieval_rank"})
-    assert len(ranked.merge(retrieved, on=[*PAIR, "retrieval_rank"])) == len(ranked) == len(retrieved)
+    matched = ranked.merge(retrieved, on=[*PAIR, "retrieval_rank"])
+    assert len(matched) == len(ranked) == len(retrieved)
     in_order = ranked.sort_values(["r_score", "movie_title"], ascending=[False, True])
     assert (in_order.groupby("user_id").cumcount() + 1 == in_order["rank"]).all()
     rated = ranked.merge(read_pandas(data_dir, "movie_ratings"), on=PAIR)

@@ -15,7 +15,8 @@ ENTRY = "project_name string, src_run_dt timestamp_ntz, train_job_id string"
 def test_training_runs_apply_as_if_in_order_and_only_once(spark):
     entries, runs, expected = [], [], []
     starts = ([], ["archived"], ["production"], ["production", "production", "Production"])
-    for number, (tags, wins) in enumerate(itertools.product(starts, itertools.product(*[(0, 1)] * 3))):
+    outcomes = itertools.product((0, 1), repeat=3)
+    for number, (tags, wins) in enumerate(itertools.product(starts, outcomes)):
         project = f"p{number}"
         state = {f"old{i}": tag for i, tag in enumerate(tags)}
         entries += [(project, datetime(2021, 1, 1), job, tag, ["x"]) for job, tag in state.items()]
@@ -33,8 +34,12 @@ def test_training_runs_apply_as_if_in_order_and_only_once(spark):
 
 
 def test_a_prediction_is_recorded_once_and_on_production_only(spark):
-    schema = "tag string, pred_bq_path string, pred_bq_paths string, pred_job_id string, pred_job_ids string"
-    rows = [("production", "z", '["z", "z"]', None, None), ("archived", "b", '["b", "a"]', "j", "[")]
+    columns = ("tag", "pred_bq_path", "pred_bq_paths", "pred_job_id", "pred_job_ids")
+    schema = ", ".join(f"{name} string" for name in columns)
+    rows = [
+        ("production", "z", '["z", "z"]', None, None),
+        ("archived", "b", '["b", "a"]', "j", "["),
+    ]
     entries = registry.parse_histories(literal_rows(spark, rows, schema))
     for _ in range(2):
         entries = registry.record_prediction(entries, F.lit("new"), F.lit("job"))

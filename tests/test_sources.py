@@ -69,7 +69,8 @@ def test_reading_a_missing_table_fails_clearly(store):
 
 def test_published_names_share_files_and_are_replaced_one_by_one(spark, store):
     store.publish(spark.range(2), "set_2022-07-05T02_00_00", "set")
-    store.publish(spark.range(3).selectExpr("id", "'new' AS extra"), "set_2022-07-06T02_00_00", "set")
+    wider = spark.range(3).selectExpr("id", "'new' AS extra")
+    store.publish(wider, "set_2022-07-06T02_00_00", "set")
     latest, dated = store.published("set"), store.published("set_2022-07-06T02_00_00")
     assert sorted(latest.inputFiles()) == sorted(dated.inputFiles())
     assert latest.columns == ["id", "extra"]
@@ -103,7 +104,8 @@ def test_statements_build_tables_that_imports_can_read(spark, store):
     view = store.catalog_name("large")
     statement = f"CREATE VIEW {view} AS SELECT * FROM {store.catalog_name('doubled')} WHERE x > 0"
     imports.run_statement(spark, statement, {})
-    assert tuples(imports.run_query(spark, f"SELECT * FROM {view}", {}, same_day(DAY))) == [(2,), (4,)]
+    imported = imports.run_query(spark, f"SELECT * FROM {view}", {}, same_day(DAY))
+    assert tuples(imported) == [(2,), (4,)]
 
 
 def test_result_files_are_collected_by_column_name(spark, store):

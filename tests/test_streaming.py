@@ -41,9 +41,11 @@ def test_counts_resume_after_a_stop(spark, store):
 
 def test_codes_resume_after_a_stop(spark, store):
     def job(stream, target):
-        return upkeep.encode_arrivals(stream, ["colour"], target.table("codes"), target.table("rows"))
+        mapping, encoded = target.table("codes"), target.table("rows")
+        return upkeep.encode_arrivals(stream, ["colour"], mapping, encoded)
 
-    assert run_with_a_stop(spark, store, job, "rows") == [(None, 0), ("d1", 1), ("d1", 2), ("d2", 1)]
+    expected = [(None, 0), ("d1", 1), ("d1", 2), ("d2", 1)]
+    assert run_with_a_stop(spark, store, job, "rows") == expected
     codes = tuples(store.table("codes").read(), "code", "category")
     assert codes == [(0, "None"), (1, "red"), (2, "blue")]
 
