@@ -18,8 +18,7 @@ UNKNOWN_INDEX = 0
 
 
 def _numbered(values: DataFrame, group: str, *order: str) -> DataFrame:
-    """Add ``position``: each distinct value's place in its group, from 1."""
-    values = materialize(values)
+    """Add ``position`` to materialized, distinct values: their place in their group, from 1."""
     return OrderedGroups.of(values, [group], order, values.count()).accumulate("position").rows
 
 
@@ -31,15 +30,17 @@ def seen_categories(
     return rows.unpivot(list(keys), texts, *MAPPING_KEY).distinct()
 
 
-def new_codes(mapping: DataFrame, seen: DataFrame) -> DataFrame:
-    """Codes for the seen categories that the mapping lacks.
+def extend_mapping(mapping: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The mapping with a code for every category of the rows; the same frame if it has them all.
 
-    They follow their feature's highest code in code point order, so that they depend neither on
+    New codes follow their feature's highest in code point order, so that they depend neither on
     row order nor on partitioning, and no model trained on the old codes is invalidated.
     """
-    unseen = seen.select(*MAPPING_KEY).join(mapping, MAPPING_KEY, "left_anti")
+    unseen = materialize(seen_categories(rows, features).join(mapping, MAPPING_KEY, "left_anti"))
+    if unseen.isEmpty():
+        return mapping
     highest = mapping.groupBy("feature").agg(F.max("code").alias("highest"))
-    return (
+    return mapping.unionByName(
         _numbered(unseen, *MAPPING_KEY)
         .join(highest, "feature", "left")
         .selectExpr(*MAPPING_KEY, "int(coalesce(highest, -1) + position) AS code")
@@ -50,15 +51,10 @@ def codes_by_first_day(seen: DataFrame) -> DataFrame:
     """The mapping, with ``first_dt``, that daily runs would build from each ``dt``'s categories."""
     # As a date, because a minimum of text would make Spark sort the rows instead of hashing them.
     debuts = seen.groupBy(*MAPPING_KEY).agg(F.expr("string(min(date(dt))) AS first_dt"))
-    numbered = _numbered(debuts, "feature", "first_dt", "category")
+    numbered = _numbered(materialize(debuts), "feature", "first_dt", "category")
     return numbered.selectExpr(*MAPPING_KEY, "int(position - 1) AS code", "first_dt")
 
 
-def extend_mapping(mapping: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The mapping with a code for every category of the rows."""
-    return mapping.unionByName(new_codes(mapping, seen_categories(rows, features)))
-
-
 def encode(rows: DataFrame, mapping: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace the features' values by their codes; null where the mapping has none."""
     fits, columns = fits_broadcast(mapping), rows.columns
@@ -79,7 +75,7 @@ def build_vocabularies(ids: Mapping[str, DataFrame]) -> DataFrame:
         rows.select(F.lit(name).alias("vocabulary"), F.col(name).alias("id"))
         for name, rows in ids.items()
     )
-    distinct = union_all(values).dropna().distinct()
+    distinct = materialize(union_all(values).dropna().distinct())
     return _numbered(distinct, "vocabulary", "id").withColumnRenamed("position", "index")
 
 

@@ -28,10 +28,10 @@ from modelyard.sources.store import Table
 
 DATASETS = ("history", "users", "catalog")
 
+METRICS_SCHEMA = "challenger_hits array<double>, champion_hits array<double>, rmse double"
 OUTCOME_SCHEMA = (
     "run_date date, n_users bigint, user_drift double, catalog_drift double, retrained boolean, "
-    "challenger_hits array<double>, champion_hits array<double>, rmse double, best_model string, "
-    "tag string"
+    f"{METRICS_SCHEMA}, best_model string, tag string"
 )
 
 
@@ -166,6 +166,7 @@ class RecommenderRun(ContestRun):
             return scored.agg(root_mean_squared_error(rating, "predicted")).first().asDict()
 
         contest, error = concurrently(self.spark, hit_rates, rating_error)
+        self.output("metrics").replace(self.outcome(contest | error, METRICS_SCHEMA))
         winner = paths if contest["best_model"] == CHALLENGER else serving
         return contest | error | {"winner_path": winner["retrieval_model_path"]}
 

@@ -30,9 +30,10 @@ def category_codes_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the income category mapping with codes for all new categories, marked ``is_new``."""
     known = read_table(spark, data_dir, "category_codes")
     records = read_table(spark, data_dir, "income_records")
-    added = encoding.new_codes(known, encoding.seen_categories(records, INCOME.categorical))
-    merged = known.selectExpr("*", "false AS is_new").union(added.selectExpr("*", "true"))
-    return INCOME.mapping_table(Store.scratch(spark)).replace(merged)
+    extended = encoding.extend_mapping(known, records, INCOME.categorical)
+    stored = INCOME.mapping_table(Store.scratch(spark)).replace(extended)
+    old = known.select(*encoding.MAPPING_KEY, F.lit(False).alias("is_new"))
+    return stored.join(old, encoding.MAPPING_KEY, "left").fillna({"is_new": True})
 
 
 def category_encode(spark: SparkSession, data_dir: str) -> DataFrame:

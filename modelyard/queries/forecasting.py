@@ -32,6 +32,13 @@ def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled_series(spark, data_dir)
 
 
+def series_weekly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series on a calendar of weeks from Monday, each with its last observed count."""
+    weekly = replace(LAYOUT, step="week")
+    settled = series.settle(inputs.imported_series(spark, data_dir), weekly, GROWTH.precedence)
+    return series.fill_gaps(settled, weekly, RUN_DATE)
+
+
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.split_in_time(filled_series(spark, data_dir), LAYOUT, GROWTH.train_size)
 

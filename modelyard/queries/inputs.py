@@ -56,10 +56,15 @@ def snapshot_sources(spark: SparkSession, data_dir: str, with_late_rows: bool =
     return {"table_snapshots": rows if with_late_rows else rows.where(on_time)}
 
 
+def imported_series(spark: SparkSession, data_dir: str, with_late_rows: bool = True) -> DataFrame:
+    """The period's row counts under their table's full name."""
+    snapshots = snapshot_sources(spark, data_dir, with_late_rows)
+    return run_query(spark, GROWTH.import_query, snapshots, SERIES_PERIOD)
+
+
 def settled_series(spark: SparkSession, data_dir: str, with_late_rows: bool = True) -> DataFrame:
     """One row count per monitored table and observed day of the period."""
-    snapshots = snapshot_sources(spark, data_dir, with_late_rows)
-    imported = run_query(spark, GROWTH.import_query, snapshots, SERIES_PERIOD)
+    imported = imported_series(spark, data_dir, with_late_rows)
     return series.settle(imported, GROWTH.layout, GROWTH.precedence)
 
 

@@ -25,26 +25,26 @@ def cells(table: str, kept: str, columns: str, data_type: str) -> str:
     )
 
 
-def filled_series(name: str, condition: str = "true") -> str:
+def filled_series(name: str, condition: str = "true", step: str = "day") -> str:
     """Common table expressions that end in the gap-filled series of the matching rows."""
     return f"""
     {name}_days AS (
-        SELECT {TABLE_NAME} AS table_name, snapshot_date, row_count::DOUBLE AS v
+        SELECT {TABLE_NAME} AS table_name, row_count::DOUBLE AS v,
+               date_trunc('{step}', snapshot_date)::DATE AS day
         FROM table_snapshots
         WHERE snapshot_date BETWEEN DATE '2021-05-12' AND DATE '2022-05-12'
           AND table_name IS NOT NULL AND row_count IS NOT NULL AND {condition}
-        QUALIFY row_number() OVER (
-            PARTITION BY table_name, snapshot_date ORDER BY loaded_at DESC, row_count DESC) = 1
+        QUALIFY row_number() OVER (PARTITION BY table_name, day
+            ORDER BY snapshot_date DESC, loaded_at DESC, row_count DESC) = 1
     ), {name}_calendar AS (
         SELECT table_name,
-               unnest(generate_series(first_day, DATE '2022-05-12', INTERVAL 1 DAY))::DATE AS day
-        FROM (SELECT table_name, min(snapshot_date) AS first_day FROM {name}_days GROUP BY 1)
+               unnest(generate_series(first_day, DATE '2022-05-12', INTERVAL 1 {step}))::DATE AS day
+        FROM (SELECT table_name, min(day) AS first_day FROM {name}_days GROUP BY 1)
     ), {name} AS (
         SELECT c.table_name, c.day AS snapshot_date,
-               coalesce(a.v + (b.v - a.v) * (c.day - a.snapshot_date)
-                                          / (b.snapshot_date - a.snapshot_date), a.v) AS row_count,
-               c.day = a.snapshot_date AS observed
+               coalesce(a.v + (b.v - a.v) * (c.day - a.day) / (b.day - a.day), a.v) AS row_count,
+               c.day = a.day AS observed
         FROM {name}_calendar c
-        ASOF JOIN {name}_days a ON c.table_name = a.table_name AND c.day >= a.snapshot_date
-        ASOF LEFT JOIN {name}_days b ON c.table_name = b.table_name AND c.day < b.snapshot_date
+        ASOF JOIN {name}_days a ON c.table_name = a.table_name AND c.day >= a.day
+        ASOF LEFT JOIN {name}_days b ON c.table_name = b.table_name AND c.day < b.day
     )"""

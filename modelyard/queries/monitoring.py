@@ -90,18 +90,27 @@ def mixed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     days = day_over_day(_income(spark, data_dir), INCOME.features, INCOME_DAYS[1:], ["education"])
     report = drift.drift_report(days, INCOME.drift)
     report = materialize(report.select("dt", "feature", "feature_type", "drift", "reason"))
-    return Store.scratch(spark).table("drift_report").replace(report.orderBy(F.desc("drift")))
+    return Store.scratch(spark).table("drift_report").replace(report.orderBy("dt", F.desc("drift")))
+
+
+def _income_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    days = day_over_day(_income(spark, data_dir), INCOME.features, INCOME_DAYS[1:])
+    return drift.drift_report(days, INCOME.drift)
 
 
 def drift_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each income feature in a quadrant per day, and store each quadrant's list."""
     store = Store.scratch(spark)
-    days = day_over_day(_income(spark, data_dir), INCOME.features, INCOME_DAYS[1:])
-    report = store.table("drift_report").replace(drift.drift_report(days, INCOME.drift))
+    report = store.table("drift_report").replace(_income_report(spark, data_dir))
     store.table("quadrant_lists").replace(drift.quadrant_lists(report, ["dt"]))
     return report.select("dt", "feature", "feature_type", "drift", "importance", "quadrant")
 
 
+def quadrant_feature_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of the income features in each quadrant, per day and feature type."""
+    return drift.quadrant_lists(_income_report(spark, data_dir), ["dt"])
+
+
 def retrain_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each day of payments whether drift calls for retraining, and by which rules."""
     days = day_over_day(_payments(spark, data_dir), FRAUD.features, PAYMENT_DAYS)
@@ -136,16 +145,27 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def series_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide per series whether late and corrected rows changed its values or its days."""
+def _series_with_and_without_late_rows(spark: SparkSession, data_dir: str) -> Comparison:
     layout = GROWTH.layout
-    comparison = compare(
+    return compare(
         inputs.filled_series(spark, data_dir),
         inputs.filled_series(spark, data_dir, with_late_rows=False).select(*layout.columns),
         keys=[layout.key],
         row_bound=2 * layout.most_steps(inputs.SERIES_PERIOD),
     )
 
+
+def series_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check per series whether late rows made its number of days jump."""
+    comparison = _series_with_and_without_late_rows(spark, data_dir)
+    checks = quality.quality_check(comparison, GROWTH.drift.max_row_gap)
+    return checks.select("table_name", "p_rows", "q_rows", "row_gap", "passed")
+
+
+def series_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide per series whether late and corrected rows changed its values or its days."""
+    layout, comparison = GROWTH.layout, _series_with_and_without_late_rows(spark, data_dir)
+
     def drift_of(feature: str) -> Column:
         return F.max(F.when(F.col("feature") == feature, F.col("earth_mover")))
 

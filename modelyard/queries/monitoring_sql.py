@@ -204,6 +204,11 @@ DRIFT_QUADRANTS = f"""
     FROM judged
 """
 
+QUADRANT_FEATURE_LISTS = f"""
+    SELECT dt, feature_type, quadrant, list(feature ORDER BY feature) AS features
+    FROM ({DRIFT_QUADRANTS}) WHERE quadrant IS NOT NULL GROUP BY ALL
+"""
+
 RETRAIN_DECISION = f"""
     WITH {_day_over_day(PAYMENT_DAYS)}, {_PAYMENT_DECISIONS}
     SELECT check_id AS dt, num_drift, cat_drift, num_importance, cat_importance, rules, cold_start,
@@ -271,6 +276,12 @@ SERIES_DRIFT = f"""
     LEFT JOIN (FROM earth_mover WHERE feature = 'date') d USING (check_id)
 """
 
+SERIES_QUALITY_CHECK = f"""
+    SELECT table_name, p_days::BIGINT AS p_rows, q_days::BIGINT AS q_rows,
+           100 * (p_days - q_days) / p_days AS row_gap, row_gap <= 10 AS passed
+    FROM ({SERIES_DRIFT})
+"""
+
 RECOMMENDER_DRIFT_GATE = f"""
     WITH sides AS (
         SELECT unnest(['champion', 'challenger']) AS check_id, feature, 'p' AS side, value

@@ -68,6 +68,15 @@ def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store.scratch(spark).table("candidates").replace(lists)
 
 
+def top_candidates_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's five best titles under the saved champion, as one row for serving."""
+    ratings, catalog = _ratings_and_catalog(spark, data_dir)
+    model = saved_embeddings(spark, data_dir, CHAMPION)
+    search = retrieval.ExactSearch(retrieval.catalog_vectors(model, catalog), MOVIES.top_n)
+    found = search.best(model.users.of_distinct(ratings).drop("known"))
+    return retrieval.wide_rows(found, TITLE, MOVIES.top_n)
+
+
 def top_candidates_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the saved challenger's titles, and answer every user from the saved index."""
     ratings, catalog = _ratings_and_catalog(spark, data_dir)

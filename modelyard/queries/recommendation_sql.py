@@ -49,6 +49,13 @@ TOP_CANDIDATES = f"""
     FROM scores WHERE model = 'champion' QUALIFY rank <= 5
 """
 
+_PRODUCTS = ", ".join(f"max(movie_title) FILTER (rank = {i}) AS product_{i}" for i in range(1, 6))
+TOP_CANDIDATES_WIDE = f"""
+    SELECT user_id, {_PRODUCTS}
+    FROM (SELECT DISTINCT user_id FROM movie_ratings WHERE user_id IS NOT NULL)
+    LEFT JOIN ({TOP_CANDIDATES}) USING (user_id) GROUP BY user_id
+"""
+
 RETRIEVAL_HIT_RATES = f"""
     WITH {_PLACES}
     SELECT model, k, count(n_better) AS n_ratings, count(*) FILTER (n_better < k) AS hits,

@@ -2,7 +2,7 @@
 
 from modelyard.queries.inputs_sql import INCOME_CATEGORIES, MISSING_PAYMENT_CELLS, TABLE_NAME, cells
 from modelyard.queries.monitoring_sql import HELLINGER, PAYMENT_CELLS, sides_of_checks
-from modelyard.queries.recommendation_sql import TOP_CANDIDATES
+from modelyard.queries.recommendation_sql import TOP_CANDIDATES_WIDE
 
 STREAM_QUALITY_COUNTS = f"""
     SELECT coalesce(dt, '') AS dt, count(*) AS n_rows, sum(missing)::BIGINT AS n_missing,
@@ -43,9 +43,4 @@ STREAM_SERIES_UPSERT = f"""
         PARTITION BY table_name, snapshot_date ORDER BY loaded_at DESC, row_count DESC) = 1
 """
 
-_PRODUCTS = ", ".join(f"max(movie_title) FILTER (rank = {i}) AS product_{i}" for i in range(1, 6))
-STREAM_USER_CANDIDATES = f"""
-    SELECT user_id, {_PRODUCTS}
-    FROM (SELECT DISTINCT user_id FROM movie_ratings WHERE user_id IS NOT NULL)
-    LEFT JOIN ({TOP_CANDIDATES}) USING (user_id) GROUP BY user_id
-"""
+STREAM_USER_CANDIDATES = TOP_CANDIDATES_WIDE

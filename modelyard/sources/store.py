@@ -80,10 +80,14 @@ class Table:
     def update(
         self, change: Callable[[DataFrame], DataFrame], schema: StructType | str, **notes: Any
     ) -> DataFrame:
-        """Store ``change`` of the current rows, which are none of ``schema`` for a new table."""
+        """Store ``change`` of the current rows, which are none of ``schema`` for a new table.
+
+        If ``change`` hands back the very frame it was given, there is nothing to write.
+        """
         base = self._newest_number()
         current = self.read(base) if base else literal_rows(self.spark, [], schema)
-        return self._replace(base, change(current), (), notes)
+        changed = change(current)
+        return current if base and changed is current else self._replace(base, changed, (), notes)
 
     def clear(self, schema: str) -> None:
         """Commit a version without rows."""

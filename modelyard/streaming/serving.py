@@ -20,15 +20,35 @@ from modelyard.sources.store import Table
 from modelyard.streaming.inbox import each_batch
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, in the batch in which it first appears. Needs the update output mode.
+
+    ``dropDuplicates`` would send every copy of a hot key to one task. An aggregate merges them
+    before the shuffle, and a key is new while its first and its latest batch are the same.
+    """
+    others = (F.first(name).alias(name) for name in stream.columns if name not in keys)
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(*others, (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def score_arrivals(
     stream: DataFrame, model_path: str, id_column: str, kept: Sequence[str], scores: Table
 ) -> DataStreamWriter:
     """Append each new id's ``kept`` columns, ``pred_score`` and ``flagged`` to ``scores``."""
     model = BoostedClassifier.load(stream.sparkSession, model_path)
     # Scoring comes first, so that the shuffle for repeats moves a score instead of all features.
-    scored = model.score(stream).select(id_column, *kept, "pred_score").dropDuplicates([id_column])
-    flagged = scored.withColumn("flagged", F.col("pred_score") >= SCORE_THRESHOLD)
-    return each_batch(flagged, scores, lambda rows, batch: scores.append(rows, str(batch)))
+    scored = model.score(stream).select(id_column, *kept, "pred_score")
+
+    def write(fresh: DataFrame, batch: int) -> None:
+        flagged = F.col("pred_score") >= SCORE_THRESHOLD
+        scores.append(fresh.withColumn("flagged", flagged), str(batch))
+
+    return each_batch(first_sightings(scored, [id_column, *kept]), scores, write, "update")
 
 
 def recommend_to_newcomers(
@@ -42,4 +62,5 @@ def recommend_to_newcomers(
         found = search.best(model.users.of_distinct(newcomers).drop("known"))
         candidates.append(wide_rows(found, model.items.id_column, k), str(batch))
 
-    return each_batch(stream.select(user).dropna().dropDuplicates(), candidates, write)
+    users = first_sightings(stream.select(user).dropna(), [user])
+    return each_batch(users, candidates, write, "update")

@@ -10,8 +10,8 @@ from modelyard.queries import streams
 from modelyard.queries.features_sql import CATEGORY_CODES_EXTEND
 from modelyard.queries.recovery import stopping_at
 from modelyard.runtime import literal_rows
-from modelyard.streaming import monitors, upkeep
-from modelyard.streaming.inbox import catch_up, read_inbox
+from modelyard.streaming import monitors, serving, upkeep
+from modelyard.streaming.inbox import catch_up, each_batch, read_inbox
 from tests.helpers import pairwise_auc, read_pandas, sql_frame, tuples
 
 SCHEMA = "dt string, colour string"
@@ -50,6 +50,15 @@ def test_codes_resume_after_a_stop(spark, store):
     assert codes == [(0, "None"), (1, "red"), (2, "blue")]
 
 
+def test_first_sightings_resume_after_a_stop(spark, store):
+    def job(stream, target):
+        seen = target.table("seen")
+        fresh = serving.first_sightings(stream.dropna(), ["colour"])
+        return each_batch(fresh, seen, lambda rows, batch: seen.append(rows, str(batch)), "update")
+
+    assert run_with_a_stop(spark, store, job, "seen") == [("blue", "d1"), ("red", "d1")]
+
+
 def test_upserts_ignore_stale_and_repeated_batches_and_spare_other_months(spark, store):
     current, january, march = store.table("current"), date(2022, 1, 5), date(2022, 3, 5)
 
