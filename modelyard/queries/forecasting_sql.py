@@ -13,6 +13,8 @@ _FORECASTS = "forecasts AS (SELECT DISTINCT * FROM series_forecasts WHERE isfini
 
 SERIES_GAP_FILL = f"WITH {_FILLED} SELECT * FROM filled"
 
+SERIES_WEEKLY_GAP_FILL = f"WITH {filled_series('weeks', step='week')} SELECT * FROM weeks"
+
 SERIES_SPLIT = f"""
     WITH {_SPLIT}
     SELECT table_name, (count(*) FILTER (training))::INT AS n_train,
