@@ -85,7 +85,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("modelyard").setLevel(logging.INFO)
     spark = build_session()
-    store, sources = Store(spark, options.store), read_folder(spark, options.data)
+    store = Store(spark, options.store)
+    sources = read_folder(spark, options.data)
     run = JOBS[options.job][0](store, sources, settings, options.run_date, options.resume)
     if options.reset_registry:
         run.reset_registry()

@@ -31,7 +31,8 @@ def _interpolation(length: int, stride: int) -> np.ndarray:
 
 
 def _blocks(architecture: str, lookback: int, chunk: int, season: int) -> list[Block]:
-    whole, steps = np.eye(lookback), np.arange(lookback + chunk) - lookback
+    whole = np.eye(lookback)
+    steps = np.arange(lookback + chunk) - lookback
     if architecture == "generic":
         pairs = [(whole, np.eye(len(steps)))] * 3
     elif architecture == "interpretable":
@@ -48,13 +49,16 @@ def _blocks(architecture: str, lookback: int, chunk: int, season: int) -> list[B
 
 def _forward(blocks: Sequence[Block], weights: list, window: np.ndarray) -> tuple[np.ndarray, list]:
     """The forecast chunk, and every layer's input for the backward pass. Last rows are biases."""
-    lookback, forecast, inputs = window.shape[2], 0, []
+    lookback = window.shape[2]
+    forecast = 0
+    inputs = []
     for block, layers in zip(blocks, weights):
         seen = [window @ block.pooling]
         for layer in layers[:-1]:
             seen.append(np.maximum(seen[-1] @ layer[:, :-1] + layer[:, -1:], 0))
         curve = (seen[-1] @ layers[-1][:, :-1] + layers[-1][:, -1:]) @ block.basis
-        window, forecast = window - curve[..., :lookback], forecast + curve[..., lookback:]
+        window = window - curve[..., :lookback]
+        forecast = forecast + curve[..., lookback:]
         inputs.append(seen)
     return forecast, inputs
 
@@ -95,7 +99,8 @@ def block_network(
     lookback = min(lookback, (history.shape[1] - chunk) // 2)
     if lookback < 2:
         raise ValueError("the series is too short for its chunks")
-    low, span = history.min(axis=1, keepdims=True), np.ptp(history, axis=1, keepdims=True)
+    low = history.min(axis=1, keepdims=True)
+    span = np.ptp(history, axis=1, keepdims=True)
     scaled = (history - low) / np.where(span > 0, span, 1.0)
     # The networks see changes from a window's last value, in units of the typical change.
     windows = sliding_window_view(scaled, lookback + chunk, axis=1)
@@ -103,7 +108,8 @@ def block_network(
     unit = np.abs(windows).mean(axis=(1, 2))[:, None] + 1e-12
     windows = (windows / unit[:, :, None]).astype(np.float32)
 
-    random, weights = np.random.default_rng(0), []
+    random = np.random.default_rng(0)
+    weights = []
     blocks = _blocks(architecture, lookback, chunk, season)
     for block in blocks:
         sizes = (block.pooling.shape[1], *[width] * depth, len(block.basis))

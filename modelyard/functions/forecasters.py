@@ -49,7 +49,8 @@ def _line(history: np.ndarray, horizon: int) -> np.ndarray:
 
 def smoothing(history: np.ndarray, horizon: int, season: int) -> Forecast:
     """Holt-Winters with additive trend and season, with the weights of least one-step error."""
-    n, rows = history.shape[1], np.arange(len(history))
+    n = history.shape[1]
+    rows = np.arange(len(history))
     alpha, beta, gamma = np.array(list(product(LEVEL_WEIGHTS, TREND_WEIGHTS, SEASON_WEIGHTS))).T
     average, centres = _local_level(history, season)
     pattern = _by_phase(centres - average, season, season // 2)
@@ -95,7 +96,8 @@ def _smoothed_level(history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def theta(history: np.ndarray, horizon: int, season: int) -> Forecast:
     """A smoothed level plus half the linear trend (Hyndman and Billah, 2003)."""
-    n, factors = history.shape[1], _season_factors(history, horizon, season)
+    n = history.shape[1]
+    factors = _season_factors(history, horizon, season)
     adjusted = history / factors[:, :n]
     level, alpha = _smoothed_level(adjusted)
     slope = np.diff(_line(adjusted, 0)[:, :2])
@@ -105,7 +107,8 @@ def theta(history: np.ndarray, horizon: int, season: int) -> Forecast:
 
 def four_theta(history: np.ndarray, horizon: int, season: int) -> Forecast:
     """The mean of the trend line and the smoothed line of doubled curvature."""
-    n, factors = history.shape[1], _season_factors(history, horizon, season)
+    n = history.shape[1]
+    factors = _season_factors(history, horizon, season)
     adjusted = history / factors[:, :n]
     line = _line(adjusted, horizon)
     level, _ = _smoothed_level(2 * adjusted - line[:, :n])
@@ -163,15 +166,18 @@ def arima(
     if history.shape[1] < 30:
         raise ValueError("ARIMA needs at least 30 steps")
     changes = np.diff(history)
-    drift, scale = changes.mean(axis=1, keepdims=True), changes.std(axis=1, keepdims=True)
+    drift = changes.mean(axis=1, keepdims=True)
+    scale = changes.std(axis=1, keepdims=True)
     values = (changes - drift) / np.where(scale > 0, scale, 1.0)
     n, target = values.shape[1], values[:, :, None]
     long = _lags(values, min(2 * max(max_ar, max_ma, season), n // 4))[:, :n].copy()
     shocks = values - (long @ _regress(long.mT @ long, long.mT @ target))[:, :, 0]
     lagged = np.concatenate([_lags(values, max_ar), _lags(shocks, max_ma)], axis=2)
-    gram, moments = lagged[:, :n].mT @ lagged[:, :n], lagged[:, :n].mT @ target
+    gram = lagged[:, :n].mT @ lagged[:, :n]
+    moments = lagged[:, :n].mT @ target
 
-    lowest, orders = np.full(len(values), np.inf), np.zeros((len(values), 2), dtype=np.int32)
+    lowest = np.full(len(values), np.inf)
+    orders = np.zeros((len(values), 2), dtype=np.int32)
     weights = np.zeros((len(values), max_ar + max_ma))
     for p, q in product(range(max_ar + 1), range(max_ma + 1)):
         if p + q > n // 4:
@@ -185,11 +191,13 @@ def arima(
         better = better[_is_stationary(fitted[better, :p])]
         lowest[better], orders[better], weights[better] = bic[better], (p, q), fitted[better]
 
-    state, path = lagged[:, n], np.empty((len(values), horizon))
+    state = lagged[:, n]
+    path = np.empty((len(values), horizon))
     for step in range(horizon):
         path[:, step] = (state * weights).sum(axis=1)
         state = np.roll(state, 1, axis=1)
-        state[:, :1], state[:, max_ar : max_ar + 1] = path[:, [step]], 0
+        state[:, :1] = path[:, [step]]
+        state[:, max_ar : max_ar + 1] = 0
     return Forecast(history[:, [-1]] + (drift + scale * path).cumsum(axis=1), orders)
 
 

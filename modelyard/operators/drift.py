@@ -85,7 +85,8 @@ def drift_report(comparison: Comparison, policy: DriftPolicy) -> DataFrame:
     importance_limit = F.when(numerical, policy.numerical_importance).otherwise(
         policy.categorical_importance
     )
-    drifted, important = F.col("drift") >= drift_limit, F.col("importance") >= importance_limit
+    drifted = F.col("drift") >= drift_limit
+    important = F.col("importance") >= importance_limit
     quadrant = F.when(drifted & important, 1).when(drifted, 2).when(~drifted & ~important, 3)
     reason = F.when(F.col("feature").isin(list(comparison.absent)), "missing_column")
     return (
@@ -98,7 +99,7 @@ def drift_report(comparison: Comparison, policy: DriftPolicy) -> DataFrame:
             "importance",
             quadrant.when(~drifted, 4).alias("quadrant"),
             reason.when(F.col("drift").isNull(), "no_values").alias("reason"),
-            *("p_rows", "q_rows", "p_values", "q_values"),
+            "p_rows", "q_rows", "p_values", "q_values",
         )
     )
 
@@ -154,7 +155,8 @@ def replay_gate(
     Every verdict picks the next baseline. The days therefore run in turn, each reading only
     itself and its baseline.
     """
-    verdicts, baseline = [], None
+    verdicts = []
+    baseline = None
     for day in days:
         report = drift_report(compare_days(rows, features, {day: (day, baseline)}), policy)
         verdict = retrain_decision(report, ["dt"], policy).first()

@@ -57,7 +57,8 @@ def codes_by_first_day(seen: DataFrame) -> DataFrame:
 
 def encode(rows: DataFrame, mapping: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace the features' values by their codes; null where the mapping has none."""
-    fits, columns = fits_broadcast(mapping), rows.columns
+    fits = fits_broadcast(mapping)
+    columns = rows.columns
     for name in features:
         codes = mapping.where(F.col("feature") == name).select("category", "code")
         keyed = rows.withColumn(name, category_text(name))

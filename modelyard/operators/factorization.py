@@ -55,7 +55,8 @@ def _factorize(
         no_features = F.array().cast("array<float>").alias("features")
         return pairs.select(user, no_features), pairs.select(item, no_features)
     vocabularies = materialize(build_vocabularies({user: pairs, item: pairs}))
-    users, items = vocabulary_of(vocabularies, user, "_u"), vocabulary_of(vocabularies, item, "_i")
+    users = vocabulary_of(vocabularies, user, "_u")
+    items = vocabulary_of(vocabularies, item, "_i")
     blocks = partitions_for(pairs.sparkSession, n_pairs, *BLOCK_PAIR_RANGE)
     model = ALS(
         userCol="_u",
@@ -123,7 +124,8 @@ def fit_rating_model(
     usable = _with_ids(ratings, user, item).where(is_finite(rating))
     pairs = materialize(usable.groupBy(user, item).agg(F.avg(rating).alias("target")))
     mean = pairs.agg(F.avg("target")).first()[0] or 0.0
-    residuals, biases = pairs.withColumn("target", F.col("target") - mean), {}
+    residuals = pairs.withColumn("target", F.col("target") - mean)
+    biases = {}
     for side in (item, user):
         damped = F.sum("target") / (F.count("*") + BIAS_DAMPING)
         biases[side] = materialize(residuals.groupBy(side).agg(damped.alias("bias")))

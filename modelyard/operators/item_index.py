@@ -96,7 +96,8 @@ class ItemIndex:
         shared = users.sparkSession.sparkContext.broadcast(members)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            homes, items = shared.value["cell"].to_numpy(), shared.value.drop_columns("cell")
+            homes = shared.value["cell"].to_numpy()
+            items = shared.value.drop_columns("cell")
             vectors = to_matrix(items["embedding"])
             for batch in batches:
                 queries = to_matrix(batch["embedding"])
@@ -154,7 +155,8 @@ def _probes_needed(
     members: DataFrame, cells: Cells, users: DataFrame, k: int, seed: int, recall: float
 ) -> int:
     """How deep in their ranking of the cells sampled users must go to reach ``recall``."""
-    user, discerning = users.columns[0], users.where(F.exists("embedding", lambda x: x != 0))
+    user = users.columns[0]
+    discerning = users.where(F.exists("embedding", lambda x: x != 0))
     sample = discerning.orderBy(random_draw(seed, "tuning", user)).limit(TUNING_USERS)
     sample = sample.select(user, "embedding", F.col("embedding").alias("query"))
     truth = retrieval.ExactSearch(members, k).best(sample).select("query", "best.cell").toArrow()
@@ -169,9 +171,11 @@ def _search_cells(
     queries: np.ndarray, probed: np.ndarray, vectors: np.ndarray, homes: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's best ``k`` vectors and their scores, among those at home in a cell it probes."""
-    picks, scores = np.zeros((len(queries), k), dtype=np.int64), np.full((len(queries), k), -np.inf)
+    picks = np.zeros((len(queries), k), dtype=np.int64)
+    scores = np.full((len(queries), k), -np.inf)
     for cell in np.unique(probed):
-        members, visitors = np.flatnonzero(homes == cell), np.nonzero(probed == cell)[0]
+        members = np.flatnonzero(homes == cell)
+        visitors = np.nonzero(probed == cell)[0]
         for block in row_blocks(len(visitors), len(members)):
             who = visitors[block]
             offers = np.hstack([scores[who], queries[who] @ vectors[members].T])

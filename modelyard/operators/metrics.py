@@ -51,7 +51,8 @@ def _class_sums() -> list[Column]:
 
 def _sweep(counts: DataFrame, keys: Sequence[str], group_bound: int) -> DataFrame:
     """Lower the threshold over distinct scores, adding ``tp``, ``fp`` and the class totals."""
-    positives, negatives = F.col("positives"), F.col("negatives")
+    positives = F.col("positives")
+    negatives = F.col("negatives")
     return (
         OrderedGroups.of(counts, keys, [F.desc_nulls_last("score")], group_bound)
         .accumulate(
@@ -91,7 +92,8 @@ def _confusion(threshold: float) -> list[Column]:
 
 def _with_precision_recall(confusion: DataFrame) -> DataFrame:
     tp = F.col("tp")
-    precision, recall = ratio_or_zero(tp, tp + F.col("fp")), ratio_or_zero(tp, tp + F.col("fn"))
+    precision = ratio_or_zero(tp, tp + F.col("fp"))
+    recall = ratio_or_zero(tp, tp + F.col("fn"))
     return confusion.withColumns({"precision": precision, "recall": recall})
 
 
@@ -110,7 +112,7 @@ def roc_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         .select(
             *keys,
             F.col("score").alias("threshold"),
-            *("tp", "fp"),
+            "tp", "fp",
             F.try_divide("tp", "n_positive").alias("tpr"),
             F.try_divide("fp", "n_negative").alias("fpr"),
         )

@@ -21,7 +21,8 @@ Totals = Mapping[str, tuple[Callable[[Column], Column], Column]]
 
 _SLICE = "_slice"
 _SERIAL = "_serial"
-_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+_FIRST = Window.unboundedPreceding
+_LAST = Window.unboundedFollowing
 
 
 def largest_group_size(rows: DataFrame, keys: Sequence[str]) -> int:
@@ -86,7 +87,8 @@ class OrderedGroups:
 
     def _within_task(self, number: str | None, running: Running, totals: Totals) -> DataFrame:
         group = Window.partitionBy(*self._keys).orderBy(*self._order)
-        so_far, whole = group.rowsBetween(_FIRST, 0), group.rowsBetween(_FIRST, _LAST)
+        so_far = group.rowsBetween(_FIRST, 0)
+        whole = group.rowsBetween(_FIRST, _LAST)
         added = {name: F.sum(value).over(so_far) for name, value in running.items()}
         added |= {name: total(value).over(whole) for name, (total, value) in totals.items()}
         if number:
@@ -103,7 +105,8 @@ class OrderedGroups:
         )
         # This window sees at most one row per shuffle partition of each group.
         group = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        so_far, whole = group.rowsBetween(_FIRST, 0), group.rowsBetween(_FIRST, _LAST)
+        so_far = group.rowsBetween(_FIRST, 0)
+        whole = group.rowsBetween(_FIRST, _LAST)
         offsets = {name: F.sum(name).over(so_far) - F.col(name) for name in running}
         offsets |= {name: total(F.col(name)).over(whole) for name, (total, _) in totals.items()}
         if number:

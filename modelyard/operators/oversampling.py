@@ -77,7 +77,8 @@ class Oversampler:
 
     def _donors(self, rows: DataFrame, classes: DataFrame) -> DataFrame:
         """The usable rows of the classes that are short, as points, with the shortfall."""
-        strata, n = self._strata, len(self.numeric)
+        strata = self._strata
+        n = len(self.numeric)
         shortfalls = classes.select(*strata, F.col("rows_to_add").alias("_wanted"))
         usable = rows.select(*strata, self.id_column, *self.numeric, *self.categorical)
         usable = lookup(usable.where(all_finite(self.numeric)), shortfalls, *strata)
@@ -97,7 +98,8 @@ class Oversampler:
         huge shortfall makes no hot join key.
         """
         base_id = F.col(self.id_column).alias("base_id")
-        strata, bound = self._strata, largest_group_size(donors, self._strata)
+        strata = self._strata
+        bound = largest_group_size(donors, self._strata)
         k = self.n_neighbours
         pairs = nearest_neighbours(donors, self.id_column, k, self.seed, strata, bound)
         others = donors.select(

@@ -26,7 +26,8 @@ def quality_check(comparison: Comparison, max_row_gap: float) -> DataFrame:
 
 def judge_quality(counts: DataFrame, max_row_gap: float) -> DataFrame:
     """Add ``row_gap``, in percent of the larger side, the failed ``reasons`` and ``passed``."""
-    smaller, larger = F.least("p_rows", "q_rows"), F.greatest("p_rows", "q_rows")
+    smaller = F.least("p_rows", "q_rows")
+    larger = F.greatest("p_rows", "q_rows")
     reasons = F.array(
         F.when(F.col("row_gap") > max_row_gap, "row_count"),
         F.when(F.col("p_missing") > 0, "p_nulls"),

@@ -58,7 +58,8 @@ def in_tie_order(items: pa.Table) -> pa.Table:
 
 
 def _search(users: ArrowRows, items: pa.Table, k: int) -> ArrowRows:
-    queries, vectors = to_matrix(users["embedding"]), to_matrix(items["embedding"])
+    queries = to_matrix(users["embedding"])
+    vectors = to_matrix(items["embedding"])
     picks = np.empty((len(users), min(k, len(items))), dtype=np.int64)
     scores = np.empty(picks.shape)
     for block in row_blocks(len(users), len(items)) if picks.size else ():
@@ -185,7 +186,8 @@ def judge_retrieval(
     if champion:
         rival = hit_counts(champion, ratings, catalog, keys)
         counts = counts.unionByName(rival.withColumn("role", F.lit(CHAMPION)))
-    depths, no_hits = range(len(HIT_DEPTHS)), f"array_repeat(0L, {len(HIT_DEPTHS)})"
+    depths = range(len(HIT_DEPTHS))
+    no_hits = f"array_repeat(0L, {len(HIT_DEPTHS)})"
     contests = counts.groupBy(*keys, "n_ratings").agg(
         *(F.expr(f"max(if(role = '{role}', hits, {no_hits})) AS {role}_hits") for role in ROLES)
     )

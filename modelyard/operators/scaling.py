@@ -24,6 +24,7 @@ def standard_scale(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     scaled = {}
     for name, (mean, deviation, lowest, highest) in zip(columns, moments):
         if lowest == highest:
-            mean, deviation = lowest, 1.0
+            mean = lowest
+            deviation = 1.0
         scaled[name] = (F.col(name) - F.lit(mean).cast("double")) / deviation
     return rows.withColumns(scaled)

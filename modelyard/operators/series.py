@@ -91,7 +91,9 @@ def fill_gaps(settled: DataFrame, layout: SeriesLayout, end: date) -> DataFrame:
     Gaps are interpolated linearly and the last value is carried on. Each observation emits the
     steps up to the next one, so no calendar has to be built and joined.
     """
-    time, value, last = F.col(layout.time), F.col(layout.value), layout.last_step(end)
+    time = F.col(layout.time)
+    value = F.col(layout.value)
+    last = layout.last_step(end)
     in_order = Window.partitionBy(layout.key).orderBy(layout.time)
     to_next = layout.steps_between(time, F.lead(time).over(in_order))
     stretches = (
@@ -143,7 +145,8 @@ def from_unit_range(scaled: Column) -> Column:
 
 def linear_trend(filled: DataFrame, layout: SeriesLayout, end: date, horizon: int) -> DataFrame:
     """Each series' least-squares line: ``slope``, ``level`` at ``end`` and ``projected`` beyond."""
-    x, y = layout.steps_between(layout.last_step(end), layout.time), F.col(layout.value)
+    x = layout.steps_between(layout.last_step(end), layout.time)
+    y = F.col(layout.value)
     constant = F.min(y) == F.max(y)
     lines = filled.groupBy(layout.key).agg(
         F.count("*").cast("int").alias("n_days"),

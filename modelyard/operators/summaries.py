@@ -52,7 +52,7 @@ def summarize(days: Comparison, resolution: int = RESOLUTION) -> DataFrame:
         .select(
             *days.feature_keys,
             "n_values",
-            *("knot.value", "knot.position", "knot.so_far", "sample.draw", "sample.value"),
+            "knot.value", "knot.position", "knot.so_far", "sample.draw", "sample.value",
         )
         .toDF(*days.feature_keys, "n_values", *_ARRAYS)
     )
@@ -71,7 +71,8 @@ def _estimate(p: Mapping[str, np.ndarray], q: Mapping[str, np.ndarray]) -> float
     grid = np.union1d(p["knots"], q["knots"])
     coverage = min(1.0 if len(s["draws"]) == s["ranks"][-1] else s["draws"][-1] for s in (p, q))
     common = np.searchsorted(np.intersect1d(p["sampled"], q["sampled"]), grid, side="right")
-    p_ranks, q_ranks = _up_to(p, "ranks", grid), _up_to(q, "ranks", grid)
+    p_ranks = _up_to(p, "ranks", grid)
+    q_ranks = _up_to(q, "ranks", grid)
     shared = np.minimum(common / coverage, np.minimum(p_ranks, q_ranks))
     pooled = np.maximum.accumulate(p_ranks + q_ranks - shared)
     positions = [pooled[-1] * percent // 100 for percent in TRIM_PERCENTILES]

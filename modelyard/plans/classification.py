@@ -149,7 +149,9 @@ class TrainingRun(_ClassifierRun):
     def _split(self, categorical: Sequence[str]) -> None:
         """Only the training side is balanced, so no synthetic row flatters the validation."""
         settings = self.settings
-        id_column, label, seed = settings.id_column, settings.label, settings.seed
+        id_column = settings.id_column
+        label = settings.label
+        seed = settings.seed
         rows = self.output("preprocess").read()
         sided = with_side(rows, [id_column], settings.train_size, seed)
         training = side_of(sided, TRAIN)
@@ -172,7 +174,9 @@ class TrainingRun(_ClassifierRun):
         return {"train_bq_path": self.publish("train", self._side(TRAIN))}
 
     def _train(self) -> Result:
-        settings, rows, path = self.settings, self.output("split").read(), self.new_model_path()
+        settings = self.settings
+        rows = self.output("split").read()
+        path = self.new_model_path()
         self._challenger = model = BoostedClassifier.fit(
             rows, settings.features, settings.label, settings.boosting, settings.seed
         )

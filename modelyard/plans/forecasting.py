@@ -137,7 +137,8 @@ class ForecastRun(Run):
 
     def _previous(self, kinds: Sequence[str], wanted: DataFrame) -> DataFrame:
         """The wanted series' rows in the tables of the run that put each one's model in place."""
-        key, origin = self.settings.layout.key, "train_bq_path"
+        key = self.settings.layout.key
+        origin = "train_bq_path"
         stored = (
             run[kind].read().withColumn(origin, F.lit(run["train"].path))
             for run in self._earlier_runs
@@ -149,7 +150,8 @@ class ForecastRun(Run):
     def _check(self) -> None:
         """Reuse a back-test if the series spans the same steps, is stable and keeps its model."""
         layout, policy = self.settings.layout, self.settings.drift
-        key, packed = layout.key, self.output("series").read()
+        key = layout.key
+        packed = self.output("series").read()
         report = packed.select(key, "start")
         if not self._earlier_runs:
             cold = {"action": F.lit(REFIT), "model": F.lit(None).cast("string")}
@@ -172,8 +174,10 @@ class ForecastRun(Run):
 
     def _fit(self) -> None:
         """Fit the series without a stored result, in equal waves that are committed one by one."""
-        key, n_waves = self.settings.layout.key, self.settings.waves
-        results, ticket = self.output("results"), F.hash(key).alias("ticket")
+        key = self.settings.layout.key
+        n_waves = self.settings.waves
+        results = self.output("results")
+        ticket = F.hash(key).alias("ticket")
         pending = self.output("drift_report").read().select(key, "action", "model")
         if results.exists():
             pending = pending.join(results.read(), key, "left_anti")
@@ -184,7 +188,9 @@ class ForecastRun(Run):
             results.append(self._results(due.join(pending, key)), part=f"{self.attempt}.{wave}")
 
     def _results(self, due: DataFrame) -> DataFrame:
-        settings, layout, models = self.settings, self.settings.layout, self.settings.models
+        settings = self.settings
+        layout = self.settings.layout
+        models = self.settings.models
         refit = due.where(F.col("action") == REFIT).drop("model")
         chosen = forecasting.backtest(refit, layout, models, settings.train_size, settings.metric)
         if self._earlier_runs:
@@ -194,7 +200,8 @@ class ForecastRun(Run):
         return forecast.withColumn("attempt", F.lit(self.attempt))
 
     def _publish(self) -> Result:
-        layout, results = self.settings.layout, self.output("results").read()
+        layout = self.settings.layout
+        results = self.output("results").read()
         tested, reused = (results.where(F.col("action") == action) for action in (REFIT, REUSED))
         tables = {
             "board": forecasting.board_rows(tested, layout),

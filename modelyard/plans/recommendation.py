@@ -93,7 +93,8 @@ class RecommenderRun(ContestRun):
         return self.output(name).read()
 
     def _import(self) -> None:
-        period, queries = self.settings.period(self.run_date), self.settings.import_queries
+        period = self.settings.period(self.run_date)
+        queries = self.settings.import_queries
         imports = (
             partial(import_dataset, self.output(name), query, self.sources, period)
             for name, query in queries.items()
@@ -101,7 +102,8 @@ class RecommenderRun(ContestRun):
         concurrently(self.spark, *imports)
 
     def _gate(self) -> Result:
-        settings, champion = self.settings, self.champion()
+        settings = self.settings
+        champion = self.champion()
         users = self._read("users").select(settings.user).dropna()
         current = {"user": users, "catalog": self._read("catalog").select(settings.item)}
         checks = {}
@@ -130,9 +132,13 @@ class RecommenderRun(ContestRun):
 
     def _train(self) -> Result:
         settings = self.settings
-        ratings, catalog = side_of(self._read("split"), TRAIN), self._read("catalog")
-        ids, dimension, seed = (settings.user, settings.item), settings.dimension, settings.seed
-        retrieval_path, ranking_path = self.new_model_path(), self.new_model_path()
+        ratings = side_of(self._read("split"), TRAIN)
+        catalog = self._read("catalog")
+        ids = (settings.user, settings.item)
+        dimension = settings.dimension
+        seed = settings.seed
+        retrieval_path = self.new_model_path()
+        ranking_path = self.new_model_path()
 
         def train_retrieval() -> None:
             model = fit_retrieval(ratings, catalog, *ids, dimension, seed, settings.retrieval)
@@ -148,7 +154,8 @@ class RecommenderRun(ContestRun):
 
     def _judge(self, paths: Result) -> Result:
         """Measure both retrieval models and the ranking model on the held-out ratings."""
-        rating, serving = self.settings.rating, self.champion()
+        rating = self.settings.rating
+        serving = self.champion()
         ids = [self.settings.user, self.settings.item]
         held_out = side_of(self._read("split"), VALIDATION).dropna(subset=ids)
 
@@ -171,7 +178,8 @@ class RecommenderRun(ContestRun):
         return contest | error | {"winner_path": winner["retrieval_model_path"]}
 
     def _recommend(self, winner_path: str, paths: Result) -> Result:
-        winner, top_n = Embeddings.load(self.spark, winner_path), self.settings.top_n
+        winner = Embeddings.load(self.spark, winner_path)
+        top_n = self.settings.top_n
         candidates = top_candidates(winner, self._read("users"), self._read("catalog"), top_n)
         candidates = self.output("candidates").replace(candidates)
         ranked = rerank(candidates, Embeddings.load(self.spark, paths["ranking_model_path"]))

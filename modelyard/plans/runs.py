@@ -85,7 +85,10 @@ class Run:
         run_date: date | str,
         started_at: datetime | None = None,
     ) -> None:
-        self.store, self.spark, self.sources, self.settings = store, store.spark, sources, settings
+        self.store = store
+        self.spark = store.spark
+        self.sources = sources
+        self.settings = settings
         self.run_date = as_date(run_date)
         start = started_at or datetime.now(timezone.utc)
         self.started_at = start.replace(microsecond=0, tzinfo=None)
@@ -99,7 +102,8 @@ class Run:
 
     def _begin_attempt(self) -> int:
         attempts = Folder(self.spark, f"{self.store.root}/{self._home}/log/attempts")
-        record, number = {"run_date": str(self.run_date)}, len(attempts.names()) + 1
+        record = {"run_date": str(self.run_date)}
+        number = len(attempts.names()) + 1
         if number > 1 and attempts.read_record("1.json") != record:
             raise ValueError(f"{self.job_id} was started for another run date than {self.run_date}")
         attempts.add_record(f"{number}.json", record)
@@ -149,7 +153,8 @@ class Run:
 
     def outcome(self, results: Result, schema: str) -> DataFrame:
         """The run date and the steps' results as one row, null where a step did not run."""
-        struct, known = StructType.fromDDL(schema), {**results, "run_date": self.run_date}
+        struct = StructType.fromDDL(schema)
+        known = {**results, "run_date": self.run_date}
         return literal_rows(self.spark, [[known.get(name) for name in struct.names]], struct)
 
 

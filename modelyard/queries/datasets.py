@@ -29,7 +29,8 @@ TITLED_RATINGS_STATEMENT = """
 
 def dated_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """File the payments by day, then import the last run date's training and prediction sets."""
-    store, run_date = Store.scratch(spark), as_date(inputs.PAYMENT_DAYS[-1])
+    store = Store.scratch(spark)
+    run_date = as_date(inputs.PAYMENT_DAYS[-1])
     payments = read_table(spark, data_dir, "card_transactions")
     filed = store_by_day(store.table("payments"), payments)
     sources = {"card_transactions": filed.select(*payments.columns)}
@@ -52,7 +53,8 @@ def income_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import and store twelve months of row counts, keyed by the full table name."""
-    table, sources = Store.scratch(spark).table("series"), inputs.snapshot_sources(spark, data_dir)
+    table = Store.scratch(spark).table("series")
+    sources = inputs.snapshot_sources(spark, data_dir)
     imported = import_dataset(table, GROWTH.import_query, sources, inputs.SERIES_PERIOD)
     return imported.select(*GROWTH.layout.columns)
 
@@ -107,7 +109,8 @@ def datamodel_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each income day, dated and as latest copy, the last twice; describe every table."""
-    store, records = Store.scratch(spark), read_table(spark, data_dir, "income_records")
+    store = Store.scratch(spark)
+    records = read_table(spark, data_dir, "income_records")
     latest = INCOME.table_name("train")
     dated = {
         day: INCOME.table_name("train", inputs.nightly_start(as_date(day) + timedelta(1)))
@@ -128,7 +131,8 @@ def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the usable forecasts in every format, twice, and describe what the files hold."""
-    run_date, forecasts = inputs.SERIES_PERIOD.end, read_table(spark, data_dir, "series_forecasts")
+    run_date = inputs.SERIES_PERIOD.end
+    forecasts = read_table(spark, data_dir, "series_forecasts")
     export = FileExport(
         Store.scratch(spark).new_folder("exports"),
         formats=("parquet", "csv", "json"),

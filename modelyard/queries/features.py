@@ -38,7 +38,8 @@ def category_codes_extend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the mapping and store all income records with codes in place of categories."""
-    store, records = Store.scratch(spark), read_table(spark, data_dir, "income_records")
+    store = Store.scratch(spark)
+    records = read_table(spark, data_dir, "income_records")
     known = read_table(spark, data_dir, "category_codes")
     extended = encoding.extend_mapping(known, records, INCOME.categorical)
     mapping = INCOME.mapping_table(store).replace(extended)
@@ -91,7 +92,7 @@ def _stored_synthetic_rows(rows: DataFrame, sampler: Oversampler) -> DataFrame:
     balanced = sampler.balance(materialize(rows))
     stored = Store.scratch(rows.sparkSession).table("balanced").replace(balanced)
     return stored.where("sample_no IS NOT NULL").select(
-        *("dt", "sample_no", sampler.label, "base_id", "neighbour_ids", "neighbour_id", "gap"),
+        "dt", "sample_no", sampler.label, "base_id", "neighbour_ids", "neighbour_id", "gap",
         *sampler.numeric,
         *sampler.categorical,
     )
@@ -106,7 +107,8 @@ def oversample_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversample_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance each income day with SMOTE-NC; returns the synthetic rows."""
-    numeric, categorical = INCOME_NUMBERS, INCOME.categorical
+    numeric = INCOME_NUMBERS
+    categorical = INCOME.categorical
     texts = (category_text(name).alias(name) for name in categorical)
     records = _income_days(spark, data_dir).select("record_id", "dt", "label", *numeric, *texts)
     sampler = Oversampler("record_id", "label", numeric, categorical, ["dt"], INCOME.seed)

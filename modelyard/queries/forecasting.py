@@ -45,7 +45,8 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every series' training and validation days, and describe the split."""
-    table, training = Store.scratch(spark).table("split"), F.col("side") == TRAIN
+    table = Store.scratch(spark).table("split")
+    training = F.col("side") == TRAIN
     stored = table.replace(_split(spark, data_dir), folders_by=["side"])
     return stored.groupBy("table_name").agg(
         F.count_if(training).cast("int").alias("n_train"),
@@ -138,7 +139,8 @@ def forecast_neural(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-test the statistical models, store both sides' days, and publish the board."""
-    store, models = Store.scratch(spark), STATISTICAL_MODELS
+    store = Store.scratch(spark)
+    models = STATISTICAL_MODELS
     tested = forecasting.backtest(_packed(spark, data_dir), LAYOUT, models, GROWTH.train_size)
     tested = store.table("results").replace(tested)
     concurrently(
@@ -172,7 +174,8 @@ def _winners(store: Store, started_at: datetime) -> DataFrame:
 
 def forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the forecasting job from an empty registry; each forecast day with its model's error."""
-    store, sources = Store.scratch(spark), inputs.snapshot_sources(spark, data_dir)
+    store = Store.scratch(spark)
+    sources = inputs.snapshot_sources(spark, data_dir)
     settings = replace(GROWTH, export=FileExport(store.new_folder("exports")))
     predictions = ForecastRun(store, sources, settings, RUN_DATE, FORECAST_START).execute()
     return (
@@ -185,7 +188,8 @@ def forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_rerun_with_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the forecasting job before and after the late rows; what the rerun did to each series."""
-    store, rerun_start = Store.scratch(spark), FORECAST_START + timedelta(weeks=2)
+    store = Store.scratch(spark)
+    rerun_start = FORECAST_START + timedelta(weeks=2)
     on_time = inputs.snapshot_sources(spark, data_dir, with_late_rows=False)
     ForecastRun(store, on_time, GROWTH, RUN_DATE, FORECAST_START).execute()
     complete = inputs.snapshot_sources(spark, data_dir)

@@ -51,7 +51,8 @@ def feature_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type all payment columns from sketches of their distinct values."""
-    payments, threshold = _payments(spark, data_dir), FRAUD.drift.category_threshold
+    payments = _payments(spark, data_dir)
+    threshold = FRAUD.drift.category_threshold
     return profile.estimate_cardinality(payments, [*FRAUD.features, FRAUD.label], threshold)
 
 
@@ -164,7 +165,8 @@ def series_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide per series whether late and corrected rows changed its values or its days."""
-    layout, comparison = GROWTH.layout, _series_with_and_without_late_rows(spark, data_dir)
+    layout = GROWTH.layout
+    comparison = _series_with_and_without_late_rows(spark, data_dir)
 
     def drift_of(feature: str) -> Column:
         return F.max(F.when(F.col("feature") == feature, F.col("earth_mover")))

@@ -19,7 +19,9 @@ from modelyard.runtime import materialize, union_all
 from modelyard.sources.store import Store
 from modelyard.sources.tables import read_table
 
-USER, TITLE, STARS = MOVIES.user, MOVIES.item, MOVIES.rating
+USER = MOVIES.user
+TITLE = MOVIES.item
+STARS = MOVIES.rating
 
 
 def _ratings_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -156,7 +158,8 @@ def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommender_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the recommender job on the last day from an empty registry; returns the ranked lists."""
-    store, day = Store.scratch(spark), RATING_PERIOD.end
+    store = Store.scratch(spark)
+    day = RATING_PERIOD.end
     sources = inputs.sources(spark, data_dir, "movie_ratings", "movie_catalog")
     RecommenderRun(store, sources, MOVIES, day, inputs.nightly_start(day)).execute()
     lists = store.published(MOVIES.table_name("prediction"))
@@ -165,7 +168,8 @@ def recommender_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommender_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the recommender job twice on one day and once on the next; one outcome per run."""
-    store, outcomes = Store.scratch(spark), []
+    store = Store.scratch(spark)
+    outcomes = []
     sources = inputs.sources(spark, data_dir, "movie_ratings", "movie_catalog")
     for run_no, day in enumerate(("2022-06-27", "2022-06-27", "2022-06-28"), start=1):
         run = RecommenderRun(store, sources, MOVIES, day, inputs.nightly_start(day, hour=run_no))

@@ -33,8 +33,10 @@ def stopping_at(store: Store, table_name: str, version_number: int = 1) -> Store
 
 def training_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a fraud training run in its snapshot and start it twice more; one row per step."""
-    store, sources = Store.scratch(spark), inputs.sources(spark, data_dir, "card_transactions")
-    settings, run_date = replace(FRAUD, balance=None), "2022-06-16"
+    store = Store.scratch(spark)
+    sources = inputs.sources(spark, data_dir, "card_transactions")
+    settings = replace(FRAUD, balance=None)
+    run_date = "2022-06-16"
     started_at = inputs.nightly_start(run_date)
     stopping = stopping_at(store, settings.table_name("train", started_at))
     for attempt_store in (stopping, store, store):
@@ -56,9 +58,11 @@ def training_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a forecasting run after its first wave, resume it, and count each series' rows."""
-    store, sources = Store.scratch(spark), inputs.snapshot_sources(spark, data_dir)
+    store = Store.scratch(spark)
+    sources = inputs.snapshot_sources(spark, data_dir)
     with suppress(Stopped):
-        stopping, in_waves = stopping_at(store, "results", 2), replace(GROWTH, waves=2)
+        stopping = stopping_at(store, "results", 2)
+        in_waves = replace(GROWTH, waves=2)
         ForecastRun(stopping, sources, in_waves, SERIES_PERIOD.end, FORECAST_START).execute()
     run = ForecastRun(store, sources, GROWTH, SERIES_PERIOD.end, FORECAST_START)
     run.execute()

@@ -72,8 +72,8 @@ def registry_prediction_update(spark: SparkSession, data_dir: str) -> DataFrame:
     path = path.otherwise(f"income_records/dt={INCOME_DAYS[-1]}")
     job_id = F.concat("project_name", F.lit(f"-pred-{PREDICTION_STAMP}"))
     return _stored(registry.record_prediction(_classifiers(spark, data_dir), path, job_id)).select(
-        *("project_name", "src_run_dt", "train_job_id", "tag"),
-        *("pred_bq_path", "pred_bq_paths", "pred_job_id", "pred_job_ids"),
+        "project_name", "src_run_dt", "train_job_id", "tag",
+        "pred_bq_path", "pred_bq_paths", "pred_job_id", "pred_job_ids",
     )
 
 

@@ -20,17 +20,21 @@ from modelyard.streaming.inbox import replay
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's row count and missing values, kept up as payments arrive."""
-    store, payments = Store.scratch(spark), read_table(spark, data_dir, "card_transactions")
-    report, columns = store.table("quality"), [*FRAUD.features, FRAUD.label]
+    store = Store.scratch(spark)
+    payments = read_table(spark, data_dir, "card_transactions")
+    report = store.table("quality")
+    columns = [*FRAUD.features, FRAUD.label]
     replay(store, payments, lambda stream: monitors.monitor_quality(stream, columns, report))
     return report.read_or_empty(monitors.QUALITY_SCHEMA)
 
 
 def stream_categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's categorical drift from the first income day, kept up as records arrive."""
-    store, is_baseline = Store.scratch(spark), on_days(INCOME_DAYS[:1])
+    store = Store.scratch(spark)
+    is_baseline = on_days(INCOME_DAYS[:1])
     records = read_table(spark, data_dir, "income_records").select("dt", *INCOME.categorical)
-    report, baseline = store.table("drift"), records.where(is_baseline).drop("dt")
+    report = store.table("drift")
+    baseline = records.where(is_baseline).drop("dt")
 
     def job(stream: DataFrame) -> DataStreamWriter:
         limit = INCOME.drift.categorical_drift
@@ -42,7 +46,8 @@ def stream_categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drift_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's histograms on the first day's bins, kept up as payments arrive."""
-    store, payments = Store.scratch(spark), read_table(spark, data_dir, "card_transactions")
+    store = Store.scratch(spark)
+    payments = read_table(spark, data_dir, "card_transactions")
     report = store.table("histograms")
     baseline = payments.where(on_days(PAYMENT_DAYS[:1])).select(*FRAUD.features)
     replay(store, payments, lambda stream: monitors.monitor_histograms(stream, baseline, report))
@@ -51,8 +56,10 @@ def stream_drift_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapping after encoding arriving income records, and how many stored rows use a code."""
-    store, features = Store.scratch(spark), INCOME.categorical
-    mapping, encoded = INCOME.mapping_table(store), store.table("encoded")
+    store = Store.scratch(spark)
+    features = INCOME.categorical
+    mapping = INCOME.mapping_table(store)
+    encoded = store.table("encoded")
     before = mapping.replace(read_table(spark, data_dir, "category_codes"))
     records = read_table(spark, data_dir, "income_records").select("record_id", *INCOME.features)
     replay(store, records, lambda rows: upkeep.encode_arrivals(rows, features, mapping, encoded))
@@ -72,8 +79,11 @@ def stream_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving payment scored once by a saved model of the first day."""
-    store, payments = Store.scratch(spark), read_table(spark, data_dir, "card_transactions")
-    path, scores, kept = store.new_folder("models"), store.table("scores"), ["dt", FRAUD.label]
+    store = Store.scratch(spark)
+    payments = read_table(spark, data_dir, "card_transactions")
+    path = store.new_folder("models")
+    scores = store.table("scores")
+    kept = ["dt", FRAUD.label]
     first_day = inputs.labelled_payments(spark, data_dir).where(on_days(PAYMENT_DAYS[:1]))
     fit_fraud_model(split_payments(first_day)).save(spark, path)
     replay(store, payments, lambda rows: serving.score_arrivals(rows, path, "txn_id", kept, scores))
@@ -96,8 +106,10 @@ def stream_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row of the champion's five titles for every user who shows up in the ratings."""
-    store, k = Store.scratch(spark), MOVIES.top_n
-    model, lists = inputs.saved_embeddings(spark, data_dir, CHAMPION), store.table("candidates")
+    store = Store.scratch(spark)
+    k = MOVIES.top_n
+    model = inputs.saved_embeddings(spark, data_dir, CHAMPION)
+    lists = store.table("candidates")
     users = read_table(spark, data_dir, "movie_ratings").select("user_id")
     titles = read_table(spark, data_dir, "movie_catalog")
     replay(store, users, lambda rows: serving.recommend_to_newcomers(rows, model, titles, k, lists))

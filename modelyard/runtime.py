@@ -56,7 +56,8 @@ def shared_folder(spark: SparkSession) -> str:
     cluster without it is an error, because a machine's own disk is lost with the machine.
     """
     context = spark.sparkContext
-    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir()
     if named and not (in_use and urlparse(named).path in in_use):
         context.setCheckpointDir(named)
     elif not in_use:

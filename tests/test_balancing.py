@@ -79,7 +79,8 @@ def test_neighbours_of_fraud_cases_are_the_true_ones(spark, data_dir):
     assert len(found) == 5 * payments["class_label"].sum()
     for _, frauds in payments[payments["class_label"] == 1].groupby("dt"):
         for txn_id, to_others in distance_table(frauds, V).iterrows():
-            own, nearest = found[found["txn_id"] == txn_id], to_others.nsmallest(5)
+            own = found[found["txn_id"] == txn_id]
+            nearest = to_others.nsmallest(5)
             assert list(own["neighbour_id"]) == list(nearest.index)
             assert list(own["distance"]) == pytest.approx(list(nearest))
 
@@ -111,7 +112,8 @@ def test_smote_fills_the_minority_between_near_neighbours(spark, request, folder
     synthetic = features.oversample_numeric(spark, folder).toPandas()
     assert 0.45 < synthetic["gap"].mean() < 0.55
     for day, rows in complete_payments(folder).groupby("dt"):
-        made, minority = synthetic[synthetic["dt"] == day], rows[rows["class_label"] == 1]
+        made = synthetic[synthetic["dt"] == day]
+        minority = rows[rows["class_label"] == 1]
         assert sorted(made["sample_no"]) == list(range(1, len(rows) - 2 * len(minority) + 1))
         assert np.ptp(made["base_id"].value_counts().reindex(minority.index, fill_value=0)) <= 1
         assert_between_base_and_neighbour(made, minority, V)
@@ -120,20 +122,23 @@ def test_smote_fills_the_minority_between_near_neighbours(spark, request, folder
 
 
 def test_mixed_smote_takes_the_neighbours_most_frequent_categories(spark, data_dir):
-    numeric, categorical = list(INCOME_NUMBERS), list(INCOME.categorical)
+    numeric = list(INCOME_NUMBERS)
+    categorical = list(INCOME.categorical)
     records = read_pandas(data_dir, "income_records").drop_duplicates("record_id")
     records = records.dropna(subset=[*numeric, "income_bracket"]).set_index("record_id")
     records["education_num"] = records["education_num"].astype("Int64").astype("string")
     records[categorical] = records[categorical].fillna("None")
     synthetic = features.oversample_mixed(spark, data_dir).toPandas()
     for day in INCOME_DAYS:
-        rows, made = records[records["dt"] == day], synthetic[synthetic["dt"] == day]
+        rows = records[records["dt"] == day]
+        made = synthetic[synthetic["dt"] == day]
         minority = rows[rows["income_bracket"].str.strip() == ">50K"]
         assert sorted(made["sample_no"]) == list(range(1, len(rows) - 2 * len(minority) + 1))
         assert_between_base_and_neighbour(made, minority, numeric)
         table = distance_table(minority, numeric, categorical)
         for row in made.itertuples():
-            to_others, near = table[row.base_id], minority.loc[row.neighbour_ids]
+            to_others = table[row.base_id]
+            near = minority.loc[row.neighbour_ids]
             assert row.neighbour_id in near.index
             assert list(to_others[near.index]) == pytest.approx(list(to_others.nsmallest(5)))
             assert all(getattr(row, name) in set(near[name].mode()) for name in categorical)

@@ -122,7 +122,8 @@ def test_compact_curve_has_exact_points_and_a_close_auc(spark, awkward_dir):
     for run, rows in labelled.groupby(["project_name", "run_stamp"]):
         for role in metrics.ROLES:
             usable = rows[np.isfinite(rows[f"{role}_score"])]
-            labels, values = usable["class_label"], usable[f"{role}_score"]
+            labels = usable["class_label"]
+            values = usable[f"{role}_score"]
             if labels.nunique() == 2:
                 curve = curves.pop((*run, role))
                 for rate, label in (("tpr", 1), ("fpr", 0)):

@@ -56,7 +56,8 @@ def test_a_planted_trend_and_week_are_continued(name):
 
 
 def test_arima_finds_the_order_of_an_autoregression():
-    random, changes = np.random.default_rng(1), [0.0, 0.0]
+    random = np.random.default_rng(1)
+    changes = [0.0, 0.0]
     for _ in range(600):
         changes.append(0.5 * changes[-1] - 0.6 * changes[-2] + random.normal())
     fitted = FORECASTERS["arima"](np.cumsum([changes], axis=1), 5, season=7)
@@ -65,10 +66,12 @@ def test_arima_finds_the_order_of_an_autoregression():
 
 @pytest.mark.parametrize("architecture", ["generic", "interpretable", "hierarchical"])
 def test_network_gradients_equal_finite_differences(architecture):
-    random, blocks = np.random.default_rng(0), block_networks._blocks(architecture, 8, 3, 7)
+    random = np.random.default_rng(0)
+    blocks = block_networks._blocks(architecture, 8, 3, 7)
     shapes = [[(1, b.pooling.shape[1] + 1, 5), (1, 6, len(b.basis))] for b in blocks]
     weights = [[random.normal(size=shape) for shape in layers] for layers in shapes]
-    window, slope = random.normal(size=(1, 4, 8)), random.normal(size=(1, 4, 3))
+    window = random.normal(size=(1, 4, 8))
+    slope = random.normal(size=(1, 4, 3))
     before, inputs = block_networks._forward(blocks, weights, window)
     gradients = block_networks._gradients(blocks, weights, inputs, slope)
     for layer, gradient in zip(sum(weights, []), gradients, strict=True):
@@ -82,7 +85,8 @@ def test_network_gradients_equal_finite_differences(architecture):
 def test_a_failing_fit_stops_no_other(spark):
     rows = [("short", date(2022, 1, 1), [0.0] * 20), ("long", date(2022, 1, 1), WEEKLY.tolist())]
     packed = literal_rows(spark, rows, "table_name string, start date, history array<double>")
-    layout, models = SeriesLayout(), {"arima": {}, "trend_season": {"harmonics": 2}}
+    layout = SeriesLayout()
+    models = {"arima": {}, "trend_season": {"harmonics": 2}}
     tested = forecasting.backtest(packed, layout, models, 0.8)
     assert dict(tuples(tested, "table_name", "model"))["short"] == "trend_season"
     days = forecasting.validation_rows(tested, layout, models).toPandas().groupby("table_name")
@@ -125,7 +129,8 @@ def test_the_board_scores_the_same_forecasts_and_marks_the_best(spark, data_dir,
     assert best["mape"].median() < 2 and best["model"].nunique() > 1
     scored = board[board["model"] == "smoothing"].set_index("table_name")
     for name, days in queries.forecast_smoothing(spark, data_dir).toPandas().groupby("table_name"):
-        actual, error = days["actual"].abs(), (days["actual"] - days["forecast"]).abs()
+        actual = days["actual"].abs()
+        error = (days["actual"] - days["forecast"]).abs()
         mape = 100 * (error / actual).mean() if actual.all() else np.nan
         wmape = 100 * (actual * error).sum() / (actual**2).sum() if actual.any() else np.nan
         expected = pytest.approx([mape, wmape], abs=0.0051, nan_ok=True)

@@ -65,7 +65,8 @@ def test_scoring_without_a_production_model_fails_clearly(store):
 
 @pytest.mark.parametrize("balance", ["over_sampling", "under_sampling"])
 def test_life_of_a_classifier_project(spark, store, awkward_dir, balance):
-    sources, exported = inputs.sources(spark, awkward_dir, "income_records"), []
+    sources = inputs.sources(spark, awkward_dir, "income_records")
+    exported = []
     settings = replace(
         INCOME,
         categorical=None,
@@ -182,7 +183,8 @@ def long_series(folder):
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_forecast_run(spark, request, folder):
-    sample, folder = folder == "data_dir", request.getfixturevalue(folder)
+    sample = folder == "data_dir"
+    folder = request.getfixturevalue(folder)
     history = long_series(folder)
     result = forecasting.forecast_run(spark, folder).toPandas().sort_values("snapshot_date")
     by_series = result.groupby("table_name")
@@ -236,7 +238,8 @@ def test_forecast_drill(spark, data_dir):
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_every_active_user_gets_five_catalog_titles(spark, request, folder):
-    sample, folder = folder == "data_dir", request.getfixturevalue(folder)
+    sample = folder == "data_dir"
+    folder = request.getfixturevalue(folder)
     ratings = read_pandas(folder, "movie_ratings")
     lists = recommendation.recommender_run(spark, folder).toPandas()
     active = ratings[ratings["rating_date"] == date(2022, 6, 28)]["user_id"].dropna()
@@ -257,7 +260,8 @@ def test_the_recommender_retrains_only_when_its_users_change(spark, data_dir):
     assert (repeated["user_drift"], repeated["retrained"], repeated["tag"]) == (0, False, None)
     ratings = read_pandas(data_dir, "movie_ratings").dropna(subset="user_id")
     users = ratings.groupby("rating_date")["user_id"].agg(set)
-    before, after = users[date(2022, 6, 27)], users[date(2022, 6, 28)]
+    before = users[date(2022, 6, 27)]
+    after = users[date(2022, 6, 28)]
     overlap = len(before & after) / (len(before) * len(after)) ** 0.5
     assert later["user_drift"] == pytest.approx((1 - overlap) ** 0.5, abs=1e-6)
     assert later["n_users"] == len(after) and later["challenger_hits"][-1] > 0.1

@@ -31,16 +31,20 @@ def picks_and_scores(found):
 @pytest.mark.parametrize(("n_items", "k"), [(200, 5), (200, 30), (3, 5), (0, 5)])
 def test_exact_search_breaks_ties_by_item(spark, either_size, n_items, k):
     random = np.random.default_rng(0)
-    users, items = random.integers(-1, 2, (90, 4)), random.integers(-1, 2, (n_items, 4))
+    users = random.integers(-1, 2, (90, 4))
+    items = random.integers(-1, 2, (n_items, 4))
     search = retrieval.ExactSearch(vectors(spark, "item", items).repartition(3), k)
     picks, _ = picks_and_scores(search.best(vectors(spark, "user", users)))
     assert picks.tolist() == np.argsort(-users @ items.T, axis=1, kind="stable")[:, :k].tolist()
 
 
 def test_the_index_finds_most_best_items_in_few_cells(spark, store, either_size):
-    random, path = np.random.default_rng(0), store.new_folder("index")
-    users, items = random.integers(-9, 10, (150, 6)), random.integers(-9, 10, (900, 6))
-    items[:300], users[0] = items[0], 0
+    random = np.random.default_rng(0)
+    path = store.new_folder("index")
+    users = random.integers(-9, 10, (150, 6))
+    items = random.integers(-9, 10, (900, 6))
+    items[:300] = items[0]
+    users[0] = 0
     ItemIndex.build(path, vectors(spark, "item", items), vectors(spark, "user", users), 5, seed=0)
     index = ItemIndex.load(spark, path)
     assert index.probes < len(index.cells.ids) / 2

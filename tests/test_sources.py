@@ -71,7 +71,8 @@ def test_published_names_share_files_and_are_replaced_one_by_one(spark, store):
     store.publish(spark.range(2), "set_2022-07-05T02_00_00", "set")
     wider = spark.range(3).selectExpr("id", "'new' AS extra")
     store.publish(wider, "set_2022-07-06T02_00_00", "set")
-    latest, dated = store.published("set"), store.published("set_2022-07-06T02_00_00")
+    latest = store.published("set")
+    dated = store.published("set_2022-07-06T02_00_00")
     assert sorted(latest.inputFiles()) == sorted(dated.inputFiles())
     assert latest.columns == ["id", "extra"]
     assert store.published("set_2022-07-05T02_00_00").count() == 2
@@ -91,7 +92,8 @@ def test_an_import_reads_only_its_folders_and_keeps_its_query(spark, store):
     filed = imports.store_by_day(store.table("filed"), rows)
     assert tuples(filed.selectExpr("id", "coalesce(dt, malformed_dt)")) == tuples(rows)
 
-    query, period = imports.days_query("filed", ["malformed_dt"]), Period(date(2022, 6, 17), DAY)
+    query = imports.days_query("filed", ["malformed_dt"])
+    period = Period(date(2022, 6, 17), DAY)
     imported = imports.import_dataset(store.table("imported"), query, {"filed": filed}, period)
     assert tuples(imported) == [(0, "2022-06-17"), (1, "2022-06-18")]
     assert store.table("imported").version().notes["query"] == query

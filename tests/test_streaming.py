@@ -41,7 +41,8 @@ def test_counts_resume_after_a_stop(spark, store):
 
 def test_codes_resume_after_a_stop(spark, store):
     def job(stream, target):
-        mapping, encoded = target.table("codes"), target.table("rows")
+        mapping = target.table("codes")
+        encoded = target.table("rows")
         return upkeep.encode_arrivals(stream, ["colour"], mapping, encoded)
 
     expected = [(None, 0), ("d1", 1), ("d1", 2), ("d2", 1)]
@@ -60,7 +61,9 @@ def test_first_sightings_resume_after_a_stop(spark, store):
 
 
 def test_upserts_ignore_stale_and_repeated_batches_and_spare_other_months(spark, store):
-    current, january, march = store.table("current"), date(2022, 1, 5), date(2022, 3, 5)
+    current = store.table("current")
+    january = date(2022, 1, 5)
+    march = date(2022, 3, 5)
 
     def upsert(*rows):
         batch = literal_rows(spark, rows, "k string, t date, v bigint, loaded int")
