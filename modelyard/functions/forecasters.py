@@ -16,6 +16,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 LEVEL_WEIGHTS = (0.05, 0.2, 0.4, 0.6, 0.8, 1.0)
 TREND_WEIGHTS = (0.0, 0.01, 0.05)
 SEASON_WEIGHTS = (0.0, 0.1, 0.3)
+# Days also follow the year, and hours the week.
+LONG_SEASONS = {7: 365.25, 24: 168}
 
 
 class Forecast(NamedTuple):
@@ -25,6 +27,13 @@ class Forecast(NamedTuple):
     orders: np.ndarray | None = None
 
 
+def _usable_season(history: np.ndarray, season: int) -> int:
+    """A season that the history does not cover twice cannot be told from the trend."""
+    if history.shape[1] < 3:
+        raise ValueError("a trend needs at least 3 steps")
+    return season if history.shape[1] >= 2 * season else 1
+
+
 def _by_phase(values: np.ndarray, season: int, offset: int = 0) -> np.ndarray:
     """Each row's median per phase of the season, for values that begin at step ``offset``."""
     phases = (values[:, (phase - offset) % season :: season] for phase in range(season))
@@ -33,8 +42,6 @@ def _by_phase(values: np.ndarray, season: int, offset: int = 0) -> np.ndarray:
 
 def _local_level(history: np.ndarray, season: int) -> tuple[np.ndarray, np.ndarray]:
     """The moving average over one season, and the values at its centres."""
-    if history.shape[1] < 2 * season:
-        raise ValueError("a seasonal model needs two full seasons")
     level = sliding_window_view(history, season, axis=1).mean(axis=2)
     return level, history[:, season // 2 : season // 2 + level.shape[1]]
 
@@ -52,6 +59,7 @@ def smoothing(history: np.ndarray, horizon: int, season: int) -> Forecast:
     n = history.shape[1]
     rows = np.arange(len(history))
     alpha, beta, gamma = np.array(list(product(LEVEL_WEIGHTS, TREND_WEIGHTS, SEASON_WEIGHTS))).T
+    season = _usable_season(history, season)
     average, centres = _local_level(history, season)
     pattern = _by_phase(centres - average, season, season // 2)
     each_weight = np.ones_like(alpha)
@@ -72,6 +80,7 @@ def smoothing(history: np.ndarray, horizon: int, season: int) -> Forecast:
 
 def _season_factors(history: np.ndarray, horizon: int, season: int) -> np.ndarray:
     """Multiplicative factors over history and horizon; 1 unless positive and clearly seasonal."""
+    season = _usable_season(history, season)
     positive = np.where((history > 0).all(axis=1, keepdims=True), history, 1.0)
     average, centres = _local_level(positive, season)
     pattern = _by_phase(centres / average, season, season // 2)
@@ -122,7 +131,6 @@ def trend_season(
     changepoints: int = 25,
     stiffness: float = 0.01,
     harmonics: int = 3,
-    long_season: float = 365.25,
 ) -> Forecast:
     """A piecewise linear trend plus Fourier seasons, by ridge regression.
 
@@ -133,7 +141,7 @@ def trend_season(
     steps = np.arange(n + horizon)[:, None]
     bends = np.maximum(steps / n - np.linspace(0, 0.8, changepoints + 1)[1:], 0)
     columns = [bends, np.ones_like(steps), steps / n]
-    for period in (season, long_season):
+    for period in (season, LONG_SEASONS.get(season, np.inf)):
         if n >= 2 * period:
             orders = np.arange(1, min(harmonics, (period - 1) // 2) + 1)
             angles = 2 * np.pi * steps * orders / period

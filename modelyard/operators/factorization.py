@@ -1,22 +1,19 @@
-"""Learning embeddings from ratings with MLlib's alternating least squares."""
+"""The two recommendation models: retrieval from who rated what, and ranking from the ratings."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import is_finite
+from modelyard.operators.als import FactorParams, factorize
 from modelyard.operators.embeddings import UNKNOWN_ID, Embeddings
-from modelyard.operators.encoding import build_vocabularies, vocabulary_of
 from modelyard.operators.skew import lookup
-from modelyard.runtime import literal_rows, materialize, partitions_for
+from modelyard.runtime import literal_rows, materialize
+
+RETRIEVAL_PARAMS = FactorParams(regularization=2.0, confidence=5.0)
+RATING_PARAMS = FactorParams(regularization=0.15)
 
-# The fewest and the most pairs per block. ALS sends each vector to every block that needs it, and
-# holds a block's pairs in memory.
-BLOCK_PAIR_RANGE = (50_000, 5_000_000)
 # A bias is an average over the id's ratings and this many imaginary neutral ones.
 BIAS_DAMPING = 3.0
 # Retrieval weights are multiples of 1 / this. Their inner products are then exact in doubles, so
@@ -24,59 +21,10 @@ BIAS_DAMPING = 3.0
 WEIGHT_STEPS = 2**20
 
 
-@dataclass(frozen=True)
-class FactorParams:
-    """Settings of one factorization. ``confidence`` is an observed pair's extra weight."""
-
-    regularization: float
-    iterations: int = 4
-    confidence: float = 5.0
-
-    def __post_init__(self) -> None:
-        if self.regularization <= 0 or self.iterations < 1 or self.confidence < 0:
-            raise ValueError(f"invalid factorization settings: {self}")
-
-
-RETRIEVAL_PARAMS = FactorParams(regularization=2.0)
-RATING_PARAMS = FactorParams(regularization=0.15)
-
-
 def _with_ids(ratings: DataFrame, user: str, item: str) -> DataFrame:
     return ratings.where((F.col(user) != UNKNOWN_ID) & (F.col(item) != UNKNOWN_ID))
 
 
-def _factorize(
-    pairs: DataFrame, rank: int, params: FactorParams, seed: int, implicit: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Each side's ids and ``features`` for materialized, distinct (user, item, ``target``) rows."""
-    user, item, _ = pairs.columns
-    n_pairs = pairs.count()
-    if not n_pairs:
-        no_features = F.array().cast("array<float>").alias("features")
-        return pairs.select(user, no_features), pairs.select(item, no_features)
-    vocabularies = materialize(build_vocabularies({user: pairs, item: pairs}))
-    users = vocabulary_of(vocabularies, user, "_u")
-    items = vocabulary_of(vocabularies, item, "_i")
-    blocks = partitions_for(pairs.sparkSession, n_pairs, *BLOCK_PAIR_RANGE)
-    model = ALS(
-        userCol="_u",
-        itemCol="_i",
-        ratingCol="target",
-        rank=rank,
-        implicitPrefs=implicit,
-        regParam=params.regularization,
-        maxIter=params.iterations,
-        alpha=params.confidence,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).fit(lookup(lookup(pairs, users, user), items, item))
-    return (
-        users.join(model.userFactors.toDF("_u", "features"), "_u").drop("_u"),
-        items.join(model.itemFactors.toDF("_i", "features"), "_i").drop("_i"),
-    )
-
-
 def _with_unknown(vectors: DataFrame, embedding: list[float]) -> DataFrame:
     schema = "id string, embedding array<float>"
     return vectors.union(literal_rows(vectors.sparkSession, [(UNKNOWN_ID, embedding)], schema))
@@ -98,13 +46,16 @@ def fit_retrieval(
     rated = _with_ids(ratings, user, item).select(user, item)
     listed = catalog.select(item, F.lit(1.0).alias("target")).distinct()
     pairs = lookup(rated, listed, item).select(user, item, "target").dropna().distinct()
-    users, items = _factorize(materialize(pairs), dimension, params, seed, implicit=True)
-    means = ", ".join(f"float(coalesce(avg(features[{i}]), 0))" for i in range(dimension))
-    users = users.union(users.agg(F.lit(UNKNOWN_ID), F.expr(f"array({means})")))
+    users, items = factorize(materialize(pairs), dimension, params, seed)
+    users = materialize(users)
+    means = users.selectExpr(*(f"avg(get(features, {i}))" for i in range(dimension))).first()
     stepped = f"transform(features, x -> float(rint(x * {WEIGHT_STEPS}D) / {WEIGHT_STEPS}))"
     embedding = F.expr(stepped).alias("embedding")
-    items = _with_unknown(items.select(item, embedding), [0.0] * dimension)
-    return Embeddings.of(users.select(user, embedding), items, dimension)
+    return Embeddings.of(
+        _with_unknown(users, [mean or 0.0 for mean in means]).select(user, embedding),
+        _with_unknown(items, [0.0] * dimension).select(item, embedding),
+        dimension,
+    )
 
 
 def fit_rating_model(
@@ -131,11 +82,11 @@ def fit_rating_model(
         biases[side] = materialize(residuals.groupBy(side).agg(damped.alias("bias")))
         rest = (F.col("target") - F.col("bias")).alias("target")
         residuals = lookup(residuals, biases[side], side).select(user, item, rest)
-    users, items = _factorize(materialize(residuals), dimension - 2, params, seed, implicit=False)
+    users, items = factorize(residuals, dimension - 2, params, seed)
 
     def vectors(factors: DataFrame, side: str, tail: str, unknown_tail: list[float]) -> DataFrame:
         embedding = F.expr(f"concat(features, CAST(array({tail}) AS array<float>)) AS embedding")
-        known = factors.join(biases[side], side).select(side, embedding)
+        known = factors.join(biases[side], side, "left").select(side, embedding)
         return _with_unknown(known, [0.0] * (dimension - 2) + unknown_tail)
 
     return Embeddings.of(

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard import runtime
-from modelyard.functions.columns import random_draw
 from modelyard.functions.matrices import best_columns, row_blocks, to_lists, to_matrix
 from modelyard.operators import retrieval
+from modelyard.operators.sampling import sample_for_tuning
 from modelyard.operators.skew import fits_broadcast
 from modelyard.sources.store import Table
 
@@ -157,7 +157,7 @@ def _probes_needed(
     """How deep in their ranking of the cells sampled users must go to reach ``recall``."""
     user = users.columns[0]
     discerning = users.where(F.exists("embedding", lambda x: x != 0))
-    sample = discerning.orderBy(random_draw(seed, "tuning", user)).limit(TUNING_USERS)
+    sample = sample_for_tuning(discerning, user, TUNING_USERS, seed)
     sample = sample.select(user, "embedding", F.col("embedding").alias("query"))
     truth = retrieval.ExactSearch(members, k).best(sample).select("query", "best.cell").toArrow()
     if not (len(truth) and len(cells.ids)):

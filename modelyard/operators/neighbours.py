@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import quoted, random_draw
+from modelyard.functions.columns import quoted
 from modelyard.functions.matrices import best_columns, row_blocks, to_lists, to_matrix
 from modelyard.operators.ordered import OrderedGroups, largest_group_size
+from modelyard.operators.sampling import sample_for_tuning
 from modelyard.runtime import materialize, spread
 
 CELL_ROWS = 4096
@@ -97,7 +98,7 @@ def _cut_into_cells(
     points: DataFrame, keys: Sequence[str], id_column: str, orderings: int, seed: int
 ) -> DataFrame:
     """Each point once per ``_ordering``, with its ``_cell`` there."""
-    drawn = points.orderBy(random_draw(seed, "planes", id_column)).limit(PLANE_SAMPLE)
+    drawn = sample_for_tuning(points, id_column, PLANE_SAMPLE, seed)
     sample = _coordinates(drawn.select("point").toArrow()["point"].combine_chunks())
     ends = np.random.default_rng(seed).integers(len(sample), size=(2, orderings * SIGNATURE_BITS))
     planes = (sample[ends[0]] - sample[ends[1]]).T
@@ -134,8 +135,8 @@ def nearest_neighbours(
     A known ``group_bound`` on a group's rows saves counting them.
     """
 
-    def nearest(found: DataFrame) -> DataFrame:
-        by_distance = Window.partitionBy(id_column).orderBy("distance", "neighbour_id")
+    def nearest(found: DataFrame, *tie_break: str) -> DataFrame:
+        by_distance = Window.partitionBy(id_column).orderBy("distance", *tie_break, "neighbour_id")
         return found.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k)
 
     points = points.select(*keys, id_column, "point")
@@ -150,11 +151,15 @@ def nearest_neighbours(
     for attempt in itertools.count():
         cells = _cut_into_cells(points, keys, id_column, orderings, seed + attempt)
         found = _search_cells(cells, [*keys, "_ordering", "_cell"], id_column, k)
-        found = found.select(*pair, F.lit(1).cast("long").alias("_finds"))
+        found = found.select(*pair, F.expr("1L AS _finds"), F.lit(attempt).alias("_since"))
         found = found if best is None else found.unionByName(best)
-        merged = spread(found, id_column).groupBy(*pair).agg(F.sum("_finds").alias("_finds"))
-        best = materialize(nearest(merged)).drop("rank")
-        doubt = best.groupBy(*keys).agg(F.expr("avg(int(_finds = 1 AND distance > 0)) AS share"))
+        tally = F.sum("_finds").alias("_finds"), F.min("_since").alias("_since")
+        merged = spread(found, id_column).groupBy(*pair).agg(*tally)
+        best = materialize(nearest(merged, "_since")).drop("rank")
+        # Single finds fall evenly on the attempts, so the last one's stand for all. Among them are
+        # none that merely tie with an earlier find, of which there could be no end.
+        single = F.expr(f"int(_finds = 1 AND _since = {attempt} AND distance > 0)")
+        doubt = best.groupBy(*keys).agg((F.avg(single) * (attempt + 1)).alias("share"))
         if doubt.where(F.col("share") > SINGLE_FIND_SHARE).isEmpty():
             break
-    return nearest(best.drop("_finds"))
+    return nearest(best.select(*pair))

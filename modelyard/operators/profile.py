@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import quoted, text_literal
 from modelyard.operators.comparison import Comparison
 from modelyard.operators.distances import categorical_distances
+from modelyard.runtime import literal_rows, task_count
 
 CATEGORICAL = "categorical"
 NUMERICAL = "numerical"
@@ -56,15 +57,25 @@ def estimate_cardinality(rows: DataFrame, features: Sequence[str], threshold: in
     if threshold >= 2**SKETCH_LOG_SIZE:
         raise ValueError(f"a category threshold of {threshold} is beyond exact counting")
     floating = {name for name, data_type in rows.dtypes if data_type in ("float", "double")}
-    profiles = []
+    sketches = []
     for name in features:
         value = f"nanvl({quoted(name)}, NULL)" if name in floating else quoted(name)
         digest = f"if({value} IS NULL, NULL, xxhash64({value}))"
         sketch = f"theta_sketch_agg({digest}, {SKETCH_LOG_SIZE})"
-        profiles.append(f"{text_literal(name)}, count({value}), theta_sketch_estimate({sketch})")
-    stacked = f"stack({len(features)}, {', '.join(profiles)}) AS (feature, n_present, n_distinct)"
-    feature_type = preprocess_type(F.col("n_distinct"), threshold)
-    return rows.groupBy().agg(F.expr(stacked)).withColumn("feature_type", feature_type)
+        sketches.append(f"{text_literal(name)}, count({value}), {sketch}")
+    per_feature = F.expr(f"stack({len(features)}, {', '.join(sketches)}) AS (feature, n, sketch)")
+    n_distinct = F.expr(f"theta_sketch_estimate(theta_union_agg(sketch, {SKETCH_LOG_SIZE}))")
+    # Two levels of merging, or a single task would receive every sketch of every input split.
+    return (
+        rows.withColumn("_batch", F.spark_partition_id() % task_count(rows.sparkSession))
+        .groupBy("_batch")
+        .agg(per_feature)
+        .groupBy("feature")
+        .agg(F.sum("n").alias("n_present"), n_distinct.alias("n_distinct"))
+        .join(literal_rows(rows.sparkSession, zip(features), "feature string"), "feature", "right")
+        .fillna(0)
+        .withColumn("feature_type", preprocess_type(F.col("n_distinct"), threshold))
+    )
 
 
 def categorical_features(rows: DataFrame, features: Sequence[str], threshold: int) -> list[str]:

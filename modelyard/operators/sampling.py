@@ -32,6 +32,15 @@ def side_of(rows: DataFrame, side: str) -> DataFrame:
     return rows.where(F.col("side") == side).drop("side")
 
 
+def sample_for_tuning(rows: DataFrame, id_column: str, size: int, seed: int) -> DataFrame:
+    """At most ``size`` random rows with distinct ids, to fit a search's own settings to.
+
+    Few more than that leave their tasks, however many tasks there are.
+    """
+    draw = random_draw(seed, "tuning", id_column)
+    return rows.where(draw * rows.count() < 2 * size).orderBy(draw).limit(size)
+
+
 def class_distribution(rows: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFrame:
     """Per group and class: its rows, its share, and the rows that balancing adds or drops."""
     classes = rows.where(F.col(label).isNotNull()).groupBy(*keys, label)

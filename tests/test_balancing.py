@@ -101,6 +101,13 @@ def test_large_groups_are_searched_in_cells_with_high_recall(spark, monkeypatch)
     assert near_enough[found["index"] >= 1_000].mean() > 0.85
 
 
+def test_the_search_ends_when_all_rows_are_equally_far_apart(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 20)
+    points = spark.range(2_000).select("id", neighbours.as_point([], ["id"]))
+    found = neighbours.nearest_neighbours(points, "id", 5, 0)
+    assert tuples(found.groupBy("distance").count()) == [(1.0, 10_000)]
+
+
 def assert_between_base_and_neighbour(made, minority, numeric):
     base, other = (minority.loc[made[c], numeric].to_numpy() for c in ("base_id", "neighbour_id"))
     assert np.allclose(made[numeric], base + made[["gap"]].to_numpy() * (other - base))

@@ -55,6 +55,12 @@ def test_a_planted_trend_and_week_are_continued(name):
     assert np.mean(np.abs(forecast / WEEKLY[212:] - 1)) < tolerance
 
 
+@pytest.mark.parametrize("name", FORECASTERS)
+def test_a_history_shorter_than_its_season_still_gives_a_rising_trend(name):
+    forecast = FORECASTERS[name](100.0 + STEPS[None, :40], 10, season=52).values[0]
+    assert 139 < forecast[0] < forecast[-1] < 151
+
+
 def test_arima_finds_the_order_of_an_autoregression():
     random = np.random.default_rng(1)
     changes = [0.0, 0.0]

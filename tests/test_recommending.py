@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from modelyard.operators import retrieval
+from modelyard.operators.als import FactorParams, factorize
 from modelyard.operators.factorization import fit_rating_model, fit_retrieval
 from modelyard.operators.item_index import ItemIndex
 from modelyard.queries import recommendation
@@ -75,6 +76,24 @@ def test_learned_retrieval_beats_popularity_on_the_next_day(spark, data_dir):
     assert len(last.merge(lists, on=PAIR)) > 1.5 * last["movie_title"].isin(popular).sum()
 
 
+@pytest.mark.parametrize("confidence", [None, 3.0])
+def test_both_ways_to_factorize_reach_a_minimum_of_the_same_loss(spark, either_size, confidence):
+    random = np.random.default_rng(0)
+    present = random.random((40, 120)) < 0.3
+    present[0] = present[:, 0] = True
+    stars = np.outer(random.normal(size=40), np.arange(120) % 3)
+    targets = present * (1.0 if confidence else stars)
+    rows = [(f"{u:03}", f"{i:03}", targets[u, i]) for u, i in zip(*present.nonzero())]
+    pairs = literal_rows(spark, rows, "u string, i string, target double")
+    factors = factorize(pairs, 4, FactorParams(0.3, 30, confidence), seed=0)
+    users, items = (np.array([row[1] for row in tuples(side)]) for side in factors)
+    weights = 1 + confidence * present if confidence else present
+    errors = weights * (targets - users @ items.T)
+    for own, pull, axis in ((users, errors @ items, 1), (items, errors.T @ users, 0)):
+        penalty = 0.3 * present.sum(axis)[:, None] * own
+        assert np.linalg.norm(pull - penalty) < 0.02 * np.linalg.norm(penalty)
+
+
 def test_unseen_ids_get_the_shared_slots(spark):
     rows = [(f"u{u}", f"t{t}", 1.0 + t) for u in range(6) for t in range(4) if (u + t) % 3]
     rows += [(None, "t0", 5.0), ("u0", None, 5.0), ("u0", "t0", np.nan), ("<unknown>", "t1", 5.0)]

@@ -29,6 +29,7 @@ def test_a_table_can_be_rebuilt_from_itself_and_keeps_its_versions(spark, store)
     table.replace(spark.range(2))
     for _ in range(5):
         table.update(lambda rows: rows.selectExpr("id + 10 AS id"), "id bigint")
+    table.update(lambda rows: rows, "id bigint")
     assert table.version().number == 6
     assert tuples(table.read()) == [(50,), (51,)]
     assert tuples(table.read(2)) == [(10,), (11,)]
@@ -47,7 +48,7 @@ def test_an_update_fails_rather_than_lose_another_writers_change(spark, store):
 
     def overtaken(rows):
         table.replace(spark.range(3))
-        return rows
+        return rows.union(rows)
 
     with pytest.raises(FileExistsError):
         table.update(overtaken, "id bigint")
