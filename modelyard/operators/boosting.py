@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ MIN_GAIN = 1e-9
 # The fewest and the most rows per task. Every tree level is a job, so small tasks are all overhead.
 TASK_ROW_RANGE = (10_000, 1_000_000)
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -66,6 +69,9 @@ class BoostedClassifier:
         held_out = F.col("side") == VALIDATION if "side" in rows.columns else F.lit(False)
         rows = rows.select(*features, F.col(label).alias("_label"), held_out.alias("_held_out"))
         n_train, n_held_out, fill_values = _profile(rows, features, params)
+        if not n_train:
+            _log.warning("no labelled rows to train on; the model will score every row 0.5")
+            return cls(_for_scoring(_undecided(rows.sparkSession, len(features))), fill_values)
         estimator = GBTClassifier(
             featuresCol="_features",
             labelCol="_label",
@@ -86,9 +92,7 @@ class BoostedClassifier:
         examples = rows.select(_feature_array(fill_values), "_label", "_held_out")
         examples = _laid_out(examples, n_train + n_held_out)
         vectors = examples.withColumn("_features", array_to_vector("_features"))
-        trees = estimator.fit(runtime.materialize(vectors))
-        trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
-        return cls(trees, fill_values)
+        return cls(_for_scoring(estimator.fit(runtime.materialize(vectors))), fill_values)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedClassifier:
@@ -129,6 +133,17 @@ class BoostedClassifier:
         return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
 
 
+def _for_scoring(trees: GBTClassificationModel) -> GBTClassificationModel:
+    return trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
+
+
+def _undecided(spark: SparkSession, n_features: int) -> GBTClassificationModel:
+    """A single leaf with even odds. As a challenger it can beat no champion."""
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), n_features))
+    one_of_each = spark.range(2).select(F.col("id").alias("label"), zeros.alias("_features"))
+    return GBTClassifier(featuresCol="_features", maxIter=1, maxDepth=0).fit(one_of_each)
+
+
 def _feature_array(fill_values: Mapping[str, float]) -> Column:
     cells = (f"coalesce({finite_number_sql(n)}, {fill!r}D)" for n, fill in fill_values.items())
     return F.expr(f"array({', '.join(cells)})").alias("_features")
@@ -149,8 +164,6 @@ def _profile(
         f"array({', '.join(f'count({value})' for value in values)})",
         f"array({', '.join(f'avg({value})' for value in values)})",
     ).first()
-    if not n_train:
-        raise ValueError("there are no labelled rows to train on")
     enough = n_train * (1 - 1 / params.max_bins)
     # Six digits of the mean do not depend on the order in which tasks finish.
     fills = [float(f"{m:.6g}") if n > enough else MISSING_MARKER for n, m in zip(present, means)]

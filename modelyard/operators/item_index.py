@@ -129,12 +129,16 @@ class ItemIndex:
 
 
 def _clustered(items: DataFrame, seed: int) -> DataFrame:
-    n_cells = min(2 * math.isqrt(items.count()), MAX_CELLS)
-    if not n_cells:
+    """Cells are fitted to the distinct vectors, since all unknown items share a single one."""
+    features = array_to_vector("embedding").alias("features")
+    distinct = runtime.materialize(items.select("embedding").distinct().select(features))
+    n_vectors = distinct.count()
+    n_cells = min(2 * math.isqrt(n_vectors), MAX_CELLS)
+    if n_cells >= n_vectors:
         return items.withColumn("cell", F.lit(0))
-    vectors = items.withColumn("features", array_to_vector("embedding"))
     means = KMeans(k=n_cells, initMode="random", maxIter=KMEANS_ITERATIONS, seed=seed)
-    return means.setPredictionCol("cell").fit(vectors).transform(vectors).drop("features")
+    model = means.setPredictionCol("cell").fit(distinct)
+    return model.transform(items.select("*", features)).drop("features")
 
 
 def _describe(members: DataFrame) -> DataFrame:

@@ -87,7 +87,8 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     first_day = inputs.labelled_payments(spark, data_dir).where(on_days(PAYMENT_DAYS[:1]))
     fit_fraud_model(split_payments(first_day)).save(spark, path)
     replay(store, payments, lambda rows: serving.score_arrivals(rows, path, "txn_id", kept, scores))
-    return scores.read()
+    schema = "txn_id bigint, dt string, class_label int, pred_score double, flagged boolean"
+    return scores.read_or_empty(schema)
 
 
 def stream_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,10 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        """The path with its file system, which means the same in any working directory."""
+        return self._files.makeQualified(self._root).toString()
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._root)

@@ -163,6 +163,10 @@ class Store:
     database: str = "modelyard"
     audit: Audit | None = None
 
+    def __post_init__(self) -> None:
+        # Paths go into the catalog and the registries, which would misread a relative one.
+        object.__setattr__(self, "root", Folder(self.spark, self.root).absolute_path())
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
         """A new, empty store in the session's shared folder."""

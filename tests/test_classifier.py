@@ -52,11 +52,11 @@ def test_saved_and_refitted_models_score_alike(spark, store, planted, model):
     assert np.allclose(tuples(refitted.score(planted), "id", "pred_score"), expected)
 
 
-def test_one_class_gives_no_splits_and_no_rows_an_error(planted):
+def test_one_class_gives_no_splits_and_no_rows_even_odds(planted):
     flat = BoostedClassifier.fit(planted.where("y = 0"), FEATURES, "y", FEW_TREES, 0)
     assert set(flat.importances().values()) == {0.0}
-    with pytest.raises(ValueError, match="no labelled rows"):
-        BoostedClassifier.fit(planted.limit(0), FEATURES, "y", FEW_TREES, 0)
+    blank = BoostedClassifier.fit(planted.limit(0), FEATURES, "y", FEW_TREES, 0)
+    assert tuples(blank.score(planted).select("pred_score").distinct()) == [(0.5,)]
 
 
 def test_shuffling_an_unused_feature_costs_nothing(planted, model):

@@ -56,6 +56,14 @@ def test_the_index_finds_most_best_items_in_few_cells(spark, store, either_size)
     assert (scores >= np.sort(truth)[:, [-5]]).mean() > 0.85
 
 
+@pytest.mark.parametrize("n_items", [0, 1, 30])
+def test_the_index_copes_with_items_that_share_one_vector(spark, store, n_items):
+    users, path = vectors(spark, "user", np.ones((2, 3))), store.new_folder("index")
+    ItemIndex.build(path, vectors(spark, "item", np.ones((n_items, 3))), users, 5, seed=0)
+    picks, _ = picks_and_scores(ItemIndex.load(spark, path).best(users))
+    assert picks.tolist() == [list(range(min(n_items, 5)))] * 2
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_indexed_titles_are_mostly_the_true_best(spark, request, folder):
     folder = request.getfixturevalue(folder)

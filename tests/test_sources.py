@@ -12,6 +12,7 @@ from modelyard.queries.recovery import Stopped, stopping_at
 from modelyard.runtime import literal_rows
 from modelyard.sources import imports
 from modelyard.sources.exports import FileExport
+from modelyard.sources.store import Store
 from tests.helpers import tuples
 
 DAY = date(2022, 6, 18)
@@ -79,6 +80,10 @@ def test_published_names_share_files_and_are_replaced_one_by_one(spark, store):
     assert store.published("set_2022-07-05T02_00_00").count() == 2
 
 
+def test_a_relative_store_root_is_made_absolute(spark):
+    assert Store(spark, "some/folder").root.startswith("file:/")
+
+
 def test_publishing_never_drops_a_managed_table(spark, store):
     store.publish(spark.range(1), "first")
     spark.range(4).write.saveAsTable(store.catalog_name("owned"))
