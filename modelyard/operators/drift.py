@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import text_literal
+from modelyard.operators import distances
 from modelyard.operators.comparison import Comparison, compare, compare_days
-from modelyard.operators.distances import categorical_distances, numeric_distances
 from modelyard.operators.profile import CATEGORICAL, NUMERICAL, drift_type, text_columns
 from modelyard.operators.quality import judge_quality
 from modelyard.runtime import literal_rows, union_all
@@ -55,20 +55,23 @@ class DriftPolicy:
         return {name: self.weights.get(name, 0) / norm for name in features}
 
 
-def _score_features(comparison: Comparison, threshold: int) -> DataFrame:
-    """Text needs counts only; numbers are also sorted, and typed by what that pass finds."""
+def _by_kind(comparison: Comparison) -> tuple[Comparison, Comparison]:
+    """The comparison of the text features, and that of all others."""
     text = text_columns(comparison.rows, comparison.features)
     numbers = [name for name in comparison.features if name not in text]
-    parts = [
-        measure(replace(comparison, features=features))
-        for measure, features in ((categorical_distances, text), (numeric_distances, numbers))
-        if features
-    ]
-    distances = union_all(parts)
-    typed = distances.withColumn("feature_type", drift_type(F.col("feature").isin(text), threshold))
+    return replace(comparison, features=text), replace(comparison, features=numbers)
+
+
+def _score_features(comparison: Comparison, threshold: int) -> DataFrame:
+    """Text needs counts only; numbers are also sorted, and typed by what that pass finds."""
+    text, numbers = _by_kind(comparison)
+    parts = [distances.categorical_distances(text)] if text.features else []
     drift = F.col("hellinger")
-    if numbers:
+    if numbers.features:
+        parts.append(distances.numeric_distances(numbers))
         drift = F.when(F.col("feature_type") == NUMERICAL, F.col("earth_mover")).otherwise(drift)
+    is_text = F.col("feature").isin(text.features)
+    typed = union_all(parts).withColumn("feature_type", drift_type(is_text, threshold))
     return typed.withColumn("drift", drift)
 
 
@@ -113,6 +116,17 @@ def quadrant_lists(report: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def report_details(comparison: Comparison, report: DataFrame) -> dict[str, DataFrame]:
+    """The tables that show where a report's drift comes from, by name."""
+    text, numbers = _by_kind(comparison)
+    details = {"quadrant_lists": quadrant_lists(report, comparison.keys)}
+    if text.features:
+        details["category_shares"] = distances.category_shares(text)
+    if numbers.features:
+        details["histograms"] = distances.histograms(numbers)
+    return details
+
+
 def retrain_decision(report: DataFrame, keys: Sequence[str], policy: DriftPolicy) -> DataFrame:
     """Sum a drift report up to one row per check: the ``RETRAIN_RULES`` that hold and ``retrain``.
 
@@ -192,8 +206,8 @@ def combined_gate(checks: Mapping[str, tuple[DataFrame, DataFrame]], limit: floa
     pair of current and baseline ids. A check with an empty side has no drift and fails.
     """
     measured = [
-        categorical_distances(compare(current, baseline)).withColumn("check", F.lit(name))
-        for name, (current, baseline) in checks.items()
+        distances.categorical_distances(compare(*sides)).withColumn("check", F.lit(name))
+        for name, sides in checks.items()
     ]
     figures = {
         "drift": F.col("hellinger"),

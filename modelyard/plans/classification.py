@@ -13,17 +13,23 @@ from pyspark.sql import functions as F
 from modelyard.functions.dates import Period, day_before, same_day
 from modelyard.operators.boosting import BoostedClassifier, BoostingParams
 from modelyard.operators.comparison import compare
-from modelyard.operators.drift import DriftPolicy, drift_report, retrain_decision
+from modelyard.operators.drift import DriftPolicy, drift_report, report_details, retrain_decision
 from modelyard.operators.encoding import MAPPING_SCHEMA, encode, extend_mapping
-from modelyard.operators.explanations import gain_importance
-from modelyard.operators.metrics import CHALLENGER, METRICS, ROLES, judge_challenger
+from modelyard.operators.explanations import attribute_scores, gain_importance
+from modelyard.operators.metrics import (
+    CHALLENGER,
+    METRICS,
+    ROLES,
+    compact_roc_curve,
+    judge_challenger,
+    scores_by_role,
+)
 from modelyard.operators.oversampling import Oversampler
 from modelyard.operators.profile import categorical_features
 from modelyard.operators.registry import CLASSIFIER_SCHEMA, record_prediction
 from modelyard.operators.sampling import TRAIN, VALIDATION, side_of, undersample, with_side
 from modelyard.plans.runs import ContestRun, JobSettings, Result
 from modelyard.runtime import concurrently, literal_rows
-from modelyard.sources.imports import import_dataset
 from modelyard.sources.store import Store, Table
 
 BALANCING = (None, "over_sampling", "under_sampling")
@@ -45,7 +51,8 @@ class ClassifierSettings(JobSettings):
 
     After ``preprocess`` the rows have ``id_column``, the ``features`` and, to train on, a ``label``
     of 0 or 1. The ``categorical`` features are encoded; None lets the project's first run choose
-    them by the drift policy's category threshold.
+    them by the drift policy's category threshold. With ``diagnostics`` a run also stores the tables
+    to draw charts from: histograms, category shares, quadrants, ROC curves and Shapley values.
     """
 
     import_query: str
@@ -57,6 +64,7 @@ class ClassifierSettings(JobSettings):
     seed: int = 0
     drift: DriftPolicy = DriftPolicy()
     boosting: BoostingParams = BoostingParams()
+    diagnostics: bool = False
     training_period: Callable[[date], Period] = day_before
     prediction_period: Callable[[date], Period] = same_day
 
@@ -81,8 +89,7 @@ class _ClassifierRun(ContestRun):
     settings: ClassifierSettings
 
     def _import(self, period: Callable[[date], Period]) -> None:
-        query = self.settings.import_query
-        import_dataset(self.output("import"), query, self.sources, period(self.run_date))
+        self.import_datasets({"import": self.settings.import_query}, period(self.run_date))
 
     def _prepared(self) -> tuple[DataFrame, list[str]]:
         """The imported rows, preprocessed and encoded, and the names of the encoded features."""
@@ -114,8 +121,11 @@ class _ClassifierRun(ContestRun):
             return rows.select(*(F.col(n).cast("string") if n in coded else n for n in names))
 
         previous = self.read_or_like(previous_path, current)
-        report = drift_report(compare(features_of(current), features_of(previous)), policy)
-        report = self.output("drift_report").replace(report)
+        comparison = compare(features_of(current), features_of(previous))
+        report = self.output("drift_report").replace(drift_report(comparison, policy))
+        if self.settings.diagnostics:
+            for name, rows in report_details(comparison, report).items():
+                self.output(name).replace(rows)
         return self.output("verdict").replace(retrain_decision(report, [], policy)).first().asDict()
 
 
@@ -133,6 +143,8 @@ class TrainingRun(_ClassifierRun):
         if results["retrained"]:
             paths = self.step("snapshot", self._snapshot) | self.step("train", self._train)
             results |= self.step("register", lambda: self._register(paths))
+            if self.settings.diagnostics:
+                self.step("explain", lambda: self._explain(paths["model_path"]))
         return self.outcome(results, OUTCOME_SCHEMA)
 
     def _side(self, side: str) -> DataFrame:
@@ -207,6 +219,13 @@ class TrainingRun(_ClassifierRun):
         columns = self.settings.id_column, self.settings.label, "challenger_score", "champion_score"
         return self.output("validation_scores").replace(scored.select(*columns))
 
+    def _explain(self, model_path: str) -> None:
+        scores = scores_by_role(self.output("validation_scores").read(), [], self.settings.label)
+        self.output("roc_curves").replace(compact_roc_curve(scores, ["role"]))
+        held_out = self._side(VALIDATION).distinct()
+        attributions = attribute_scores(held_out, self.settings.id_column, model_path)
+        self.output("attributions").replace(attributions)
+
 
 class PredictionRun(_ClassifierRun):
     """Import, preprocess, report drift, score, record the run and export. Drift stops nothing."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import is_date_sharded
 from modelyard.functions.dates import Period, months_up_to
 from modelyard.operators import forecasting, series
+from modelyard.operators.accuracy import ERROR_METRICS
 from modelyard.operators.comparison import compare
 from modelyard.operators.drift import DriftPolicy, drift_report, retrain_decision
 from modelyard.operators.forecasting import Models
@@ -22,10 +23,9 @@ from modelyard.operators.registry import SERIES_SCHEMA, apply_series_winners, ch
 from modelyard.operators.series import SeriesLayout
 from modelyard.plans.runs import JobSettings, Result, Run
 from modelyard.runtime import concurrently, spread, union_all
-from modelyard.sources.imports import import_dataset
 from modelyard.sources.store import Table
 
-WINNER_METRICS = ("mape", "wmape")
+REGISTERED_METRICS = ("mape", "wmape")
 REGISTERED_TABLES = ("train", "val", "prediction")
 REFIT, REUSED = "refit", "reused"
 
@@ -56,8 +56,8 @@ class ForecastSettings(JobSettings):
     def __post_init__(self) -> None:
         super().__post_init__()
         forecasting.bind_models(self.models, self.layout)
-        if self.metric not in WINNER_METRICS:
-            raise ValueError(f"metric must be one of {WINNER_METRICS}, not {self.metric!r}")
+        if self.metric not in ERROR_METRICS:
+            raise ValueError(f"metric must be one of {ERROR_METRICS}, not {self.metric!r}")
         for name in ("history_months", "horizon", "min_length", "registry_rows", "waves"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}")
@@ -72,7 +72,7 @@ def series_entries(
         F.lit(str(started_at)).cast("timestamp_ntz").alias("src_run_dt"),
         F.lit(settings.commit).alias("commit_short_sha"),
         "model",
-        *WINNER_METRICS,
+        *REGISTERED_METRICS,
         *(F.lit(paths[kind]).alias(f"{kind}_bq_path") for kind in REGISTERED_TABLES),
         F.lit(settings.job_id(started_at)).alias("job_id"),
     )
@@ -102,7 +102,7 @@ class ForecastRun(Run):
         return months_up_to(self.run_date, self.settings.history_months)
 
     def _import(self) -> None:
-        import_dataset(self.output("import"), self.settings.import_query, self.sources, self.period)
+        self.import_datasets({"import": self.settings.import_query}, self.period)
 
     def _prepare(self) -> None:
         settings, layout = self.settings, self.settings.layout

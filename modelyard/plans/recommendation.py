@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from modelyard.functions.columns import is_finite
 from modelyard.functions.dates import Period, same_day
 from modelyard.operators import factorization
+from modelyard.operators.als import FactorParams
 from modelyard.operators.drift import combined_gate
 from modelyard.operators.embeddings import Embeddings
-from modelyard.operators.factorization import FactorParams, fit_rating_model, fit_retrieval
+from modelyard.operators.factorization import fit_rating_model, fit_retrieval
 from modelyard.operators.metrics import CHALLENGER, ROLES
 from modelyard.operators.ranking import rerank, root_mean_squared_error
 from modelyard.operators.registry import RECOMMENDER_SCHEMA
@@ -23,7 +24,6 @@ from modelyard.operators.sampling import TRAIN, VALIDATION, side_of, with_side
 from modelyard.operators.scaling import standard_scale
 from modelyard.plans.runs import ContestRun, JobSettings, Result
 from modelyard.runtime import concurrently
-from modelyard.sources.imports import import_dataset
 from modelyard.sources.store import Table
 
 DATASETS = ("history", "users", "catalog")
@@ -93,13 +93,7 @@ class RecommenderRun(ContestRun):
         return self.output(name).read()
 
     def _import(self) -> None:
-        period = self.settings.period(self.run_date)
-        queries = self.settings.import_queries
-        imports = (
-            partial(import_dataset, self.output(name), query, self.sources, period)
-            for name, query in queries.items()
-        )
-        concurrently(self.spark, *imports)
+        self.import_datasets(self.settings.import_queries, self.settings.period(self.run_date))
 
     def _gate(self) -> Result:
         settings = self.settings

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelyard.functions.dates import as_date, format_stamp
+from modelyard.functions.dates import Period, as_date, format_stamp
 from modelyard.operators.registry import PRODUCTION, apply_training_runs
-from modelyard.runtime import literal_rows
+from modelyard.runtime import concurrently, literal_rows
 from modelyard.sources.exports import Export
 from modelyard.sources.folders import Folder
-from modelyard.sources.imports import Sources
+from modelyard.sources.imports import Sources, import_dataset, run_statement
 from modelyard.sources.store import Store, Table
 
 RUNNERS = ("prod", "dev")
@@ -37,14 +38,16 @@ def unchanged(rows: DataFrame) -> DataFrame:
 class JobSettings:
     """Settings of every job.
 
-    ``runner`` keeps the tables of trial runs apart from production's. ``preprocess`` is the user's
-    own step after the import, and ``export`` gets the predictions and the run date at the end.
+    ``runner`` keeps the tables of trial runs apart from production's. The ``statements`` are SQL
+    that prepares tables before the import, and ``preprocess`` is the user's own step after it.
+    ``export`` gets the predictions and the run date at the end.
     """
 
     project: str
     runner: str = "prod"
     commit: str = ""
     train_size: float = 0.8
+    statements: Sequence[str] = ()
     preprocess: Callable[[DataFrame], DataFrame] = unchanged
     export: Export | None = None
 
@@ -131,6 +134,16 @@ class Run:
         """One of this run's own tables."""
         return self.store.table(f"{self._home}/{name}")
 
+    def import_datasets(self, queries: Mapping[str, str], period: Period) -> None:
+        """Run the project's statements, then store each query's rows as the output of its name."""
+        for statement in self.settings.statements:
+            run_statement(self.spark, statement, self.sources)
+        imports = (
+            partial(import_dataset, self.output(name), query, self.sources, period)
+            for name, query in queries.items()
+        )
+        concurrently(self.spark, *imports)
+
     def new_model_path(self) -> str:
         """A fresh folder for a model, so that a half-saved one is never picked up."""
         return self.store.new_folder(f"models/{self.job_id}")

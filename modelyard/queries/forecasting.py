@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from modelyard.operators import accuracy, forecasting, series
 from modelyard.operators.registry import champions
 from modelyard.operators.sampling import TRAIN, VALIDATION, side_of
-from modelyard.plans.forecasting import WINNER_METRICS, ForecastRun
+from modelyard.plans.forecasting import REGISTERED_METRICS, ForecastRun
 from modelyard.plans.projects import GROWTH
 from modelyard.queries import inputs
 from modelyard.queries.inputs import FORECAST_START, SERIES_PERIOD, filled_series
@@ -96,7 +96,7 @@ def accuracy_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_model_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning outside model of every series, by each metric."""
-    winners = accuracy.best_models(outside_board(spark, data_dir), "table_name", WINNER_METRICS)
+    winners = accuracy.best_models(outside_board(spark, data_dir), "table_name", REGISTERED_METRICS)
     return winners.select("table_name", "metric", "model", "best_error", "n_tied")
 
 
@@ -150,7 +150,7 @@ def series_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: store.table("val").replace(forecasting.validation_rows(tested, LAYOUT, models)),
     )
     board = store.published(GROWTH.table_name("board"))
-    return board.select("table_name", "model", "n_train", "n_val", *WINNER_METRICS, "is_best")
+    return board.select("table_name", "model", "n_train", "n_val", *REGISTERED_METRICS, "is_best")
 
 
 def forecast_from_registry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from modelyard.plans.projects import MOVIES
 from modelyard.plans.recommendation import RecommenderRun
 from modelyard.queries import inputs
 from modelyard.queries.inputs import RATING_PERIOD, saved_embeddings
-from modelyard.runtime import materialize, union_all
+from modelyard.runtime import concurrently, materialize, union_all
 from modelyard.sources.store import Store
 from modelyard.sources.tables import read_table
 
@@ -151,9 +151,12 @@ def rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the champion's candidates, re-ordered by a rating model learned from all ratings."""
     store = Store.scratch(spark)
-    model = _saved_rating_model(store, read_table(spark, data_dir, "movie_ratings"))
-    ranked = ranking.rerank(_champion_candidates(spark, data_dir), model)
-    return store.table("ranked").replace(ranked)
+    candidates, model = concurrently(
+        spark,
+        lambda: store.table("candidates").replace(_champion_candidates(spark, data_dir)),
+        lambda: _saved_rating_model(store, read_table(spark, data_dir, "movie_ratings")),
+    )
+    return store.table("ranked").replace(ranking.rerank(candidates, model))
 
 
 def recommender_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,6 +96,23 @@ def test_life_of_a_classifier_project(spark, store, awkward_dir, balance):
     assert scoring.champion() is None
 
 
+def test_statements_run_first_and_diagnostics_are_stored(spark, store, small_dir):
+    store.publish(inputs.sources(spark, small_dir, "income_records")["income_records"], "records")
+    view = store.catalog_name("prepared")
+    settings = replace(
+        INCOME,
+        statements=[f"CREATE VIEW {view} AS SELECT * FROM {store.catalog_name('records')}"],
+        import_query=f"SELECT * FROM {view} WHERE dt = :end",
+        balance=None,
+        boosting=TWO_TREES,
+        diagnostics=True,
+    )
+    run = TrainingRun(store, {}, settings, "2022-07-05", at(1))
+    run.execute()
+    for name in ("histograms", "category_shares", "roc_curves", "attributions"):
+        assert not run.output(name).read().isEmpty()
+
+
 @pytest.mark.parametrize(
     ("table", "version"),
     [("split", 1), (FRAUD.table_name("train", at(1)), 1), ("prod_registry_fraud", 2)],
