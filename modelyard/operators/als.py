@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard import runtime
+from modelyard.functions.columns import quoted
 from modelyard.functions.matrices import to_lists, to_matrix
 from modelyard.operators.encoding import build_vocabularies, vocabulary_of
 from modelyard.operators.skew import lookup
@@ -120,7 +121,7 @@ def _fit_by_user(
 
     features = to_lists(items.astype(np.float32).ravel(), len(items))
     return (
-        histories.mapInArrow(solve_users, f"`{user}` string, features array<float>"),
+        histories.mapInArrow(solve_users, f"{quoted(user)} string, features array<float>"),
         spark.createDataFrame(pa.table({"_item": np.arange(len(items)), "features": features})),
     )
 

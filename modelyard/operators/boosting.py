@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from modelyard import runtime
 from modelyard.functions.columns import finite_number_sql
 from modelyard.operators.sampling import VALIDATION
+from modelyard.operators.skew import repeat_rows
 from modelyard.sources.folders import Folder
 
 # Stands in for a value that is often missing. It is below all real ones, so a split can isolate it.
@@ -75,7 +76,6 @@ class BoostedClassifier:
         estimator = GBTClassifier(
             featuresCol="_features",
             labelCol="_label",
-            weightCol="_copies",
             stepSize=params.learning_rate,
             maxDepth=params.max_depth,
             maxIter=params.max_trees if n_held_out else min(params.max_trees, params.blind_trees),
@@ -171,11 +171,13 @@ def _profile(
 
 
 def _laid_out(examples: DataFrame, n_rows: int) -> DataFrame:
-    """Merge equal rows into one weighted row, then partition and sort by content.
+    """Partition and sort the rows by their content.
 
     MLlib samples rows by their position, so the same data must lie the same way to give the same
-    model. Merging first keeps a heap of equal rows from landing on one task.
+    model. Equal rows are numbered first, which keeps a heap of them from landing on one task.
     """
     tasks = runtime.partitions_for(examples.sparkSession, n_rows, *TASK_ROW_RANGE)
-    copies = examples.groupBy(*examples.columns).agg(F.count("*").alias("_copies"))
-    return copies.repartition(tasks, "_features").sortWithinPartitions(*examples.columns)
+    heaps = examples.groupBy(*examples.columns).count()
+    numbered = repeat_rows(heaps, examples.columns, F.col("count"), "_copy")
+    dealt = numbered.repartition(tasks, "_features", "_copy").select(*examples.columns)
+    return dealt.sortWithinPartitions(*examples.columns)

@@ -18,8 +18,6 @@ from modelyard.operators.sampling import class_distribution
 from modelyard.operators.skew import lookup, repeat_rows
 from modelyard.runtime import materialize, spread
 
-PROVENANCE = ("sample_no", "base_id", "neighbour_ids", "neighbour_id", "gap")
-
 
 @dataclass(frozen=True)
 class Oversampler:
@@ -38,11 +36,11 @@ class Oversampler:
     n_neighbours: int = 5
 
     def balance(self, rows: DataFrame) -> DataFrame:
-        """The original rows and the synthetic ones. Only the latter have ``PROVENANCE``."""
+        """The original rows and the synthetic ones. Only the latter have a ``sample_no``."""
         return rows.unionByName(self.synthesize(rows), allowMissingColumns=True)
 
     def synthesize(self, rows: DataFrame) -> DataFrame:
-        """The synthetic rows: group, class, ``PROVENANCE`` and features.
+        """The synthetic rows: group, class, number, the ids they were made from, and features.
 
         Numbers lie ``gap`` of the way from the base to one of its neighbours. Each category is the
         most frequent among all of the base's neighbours, the nearest one's on a tie.
@@ -61,10 +59,7 @@ class Oversampler:
             "_near.id AS neighbour_ids",
             "_other.id AS neighbour_id",
             "gap",
-            *(
-                f"_numbers[{i}] + gap * (_other.numbers[{i}] - _numbers[{i}]) AS {quoted(name)}"
-                for i, name in enumerate(self.numeric)
-            ),
+            *(f"{_interpolated(i)} AS {quoted(name)}" for i, name in enumerate(self.numeric)),
             *map(quoted, self.categorical),
         )
 
@@ -97,30 +92,42 @@ class Oversampler:
         The neighbours are attached before the rows are multiplied, so that a tiny class with a
         huge shortfall makes no hot join key.
         """
-        base_id = F.col(self.id_column).alias("base_id")
-        strata = self._strata
         bound = largest_group_size(donors, self._strata)
-        k = self.n_neighbours
-        pairs = nearest_neighbours(donors, self.id_column, k, self.seed, strata, bound)
+        bases = donors.select(
+            *self._strata,
+            "_wanted",
+            F.col(self.id_column).alias("base_id"),
+            F.col("point.numbers").alias("_numbers"),
+            random_draw(self.seed, "base", self.id_column).alias("_draw"),
+        )
+        return (
+            OrderedGroups.of(bases, self._strata, ["_draw", "base_id"], bound)
+            .accumulate("_turn", totals={"_donors": (F.sum, F.lit(1))})
+            .rows.join(self._neighbourhoods(donors, bound), "base_id")
+        )
+
+    def _neighbourhoods(self, donors: DataFrame, group_bound: int) -> DataFrame:
+        """Per base: its neighbours in ``_near``, nearest first, and their commonest categories."""
+        pairs = nearest_neighbours(
+            donors, self.id_column, self.n_neighbours, self.seed, self._strata, group_bound
+        ).select(F.col(self.id_column).alias("base_id"), "rank", F.col("neighbour_id").alias("id"))
         others = donors.select(
             F.col(self.id_column).alias("id"),
             "point.numbers",
             *(F.col(name).alias(f"c{i}") for i, name in enumerate(self.categorical)),
         )
-        pairs = pairs.select(base_id, "rank", F.col("neighbour_id").alias("id"))
-        neighbourhoods = (
+        return (
             spread(pairs.join(others, "id"), "base_id")
             .groupBy("base_id")
             .agg(F.sort_array(F.collect_list(F.struct("rank", *others.columns))).alias("_near"))
             .withColumns({n: _most_frequent(f"_near.c{i}") for i, n in enumerate(self.categorical)})
         )
-        own = donors.select(*strata, base_id, "_wanted", F.col("point.numbers").alias("_numbers"))
-        own = own.withColumn("_draw", random_draw(self.seed, "base", "base_id"))
-        return (
-            OrderedGroups.of(own, strata, ["_draw", "base_id"], bound)
-            .accumulate("_turn", totals={"_donors": (F.sum, F.lit(1))})
-            .rows.join(neighbourhoods, "base_id")
-        )
+
+
+def _interpolated(axis: int) -> str:
+    """SQL for one number of a synthetic row."""
+    base, other = f"get(_numbers, {axis})", f"get(_other.numbers, {axis})"
+    return f"{base} + gap * ({other} - {base})"
 
 
 def _most_frequent(values: str) -> Column:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import is_finite
+from modelyard.functions.columns import is_finite, quoted
 from modelyard.operators.embeddings import Embeddings
-from modelyard.runtime import materialize
+from modelyard.runtime import literal_rows, materialize
 
 
 def rerank(candidates: DataFrame, model: Embeddings) -> DataFrame:
@@ -45,23 +45,21 @@ def running_mean_errors(ratings: DataFrame, item: str, rating: str, day: str) ->
 
     This is the baseline that a rating model has to beat. An item without earlier ratings, counted
     in ``n_unseen``, gets the mean of all earlier ones. The errors follow from each item and day's
-    count, mean and variance, so the ratings are never joined and the windows span only days.
+    count, mean and variance, so the ratings are never joined and the window spans only days.
     """
-
-    def earlier_mean(*keys: str) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-        return F.sum("total").over(earlier) / F.sum("n").over(earlier)
-
     usable = ratings.where(is_finite(rating)).dropna(subset=[item, day])
-    sums = (F.count(rating).alias("n"), F.sum(rating).alias("total"))
-    variance = F.var_pop(rating).alias("variance")
-    items = materialize(usable.groupBy(item, day).agg(*sums, variance))
-    days = items.groupBy(day).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    days = days.select(day, earlier_mean().alias("overall_mean"))
+    items = materialize(
+        usable.groupBy(item, day).agg(
+            F.count("*").alias("n"),
+            F.sum(rating).alias("total"),
+            F.var_pop(rating).alias("variance"),
+        )
+    )
+    earlier = Window.partitionBy(item).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     offset = F.col("total") / F.col("n") - F.coalesce("item_mean", "overall_mean")
     return (
-        items.withColumn("item_mean", earlier_mean(item))
-        .join(days.dropna(), day)
+        items.withColumn("item_mean", F.sum("total").over(earlier) / F.sum("n").over(earlier))
+        .join(_overall_means(items, day), day)
         .groupBy(day)
         .agg(
             F.sum("n").alias("n_ratings"),
@@ -70,3 +68,14 @@ def running_mean_errors(ratings: DataFrame, item: str, rating: str, day: str) ->
         )
         .withColumn("rmse", F.sqrt("mse"))
     )
+
+
+def _overall_means(items: DataFrame, day: str) -> DataFrame:
+    """For each day but the first, the mean of all earlier ratings; one row per calendar day."""
+    means, count, total = [], 0, 0.0
+    for when, n, day_total in sorted(items.groupBy(day).sum("n", "total").collect()):
+        if count:
+            means.append((when, total / count))
+        count += n
+        total += day_total
+    return literal_rows(items.sparkSession, means, f"{quoted(day)} date, overall_mean double")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import random_draw
@@ -44,13 +44,18 @@ def sample_for_tuning(rows: DataFrame, id_column: str, size: int, seed: int) ->
 def class_distribution(rows: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFrame:
     """Per group and class: its rows, its share, and the rows that balancing adds or drops."""
     classes = rows.where(F.col(label).isNotNull()).groupBy(*keys, label)
-    size, group = F.col("n_rows"), Window.partitionBy(*keys)
-    return classes.agg(F.count("*").alias("n_rows")).withColumns(
-        {
-            "share": size / F.sum(size).over(group),
-            "rows_to_add": F.max(size).over(group) - size,
-            "rows_to_drop": size - F.min(size).over(group),
-        }
+    sizes = classes.agg(F.count("*").alias("n_rows"))
+    groups = sizes.groupBy(*keys).agg(
+        F.collect_list(F.struct(label, "n_rows")).alias("_classes"),
+        F.sum("n_rows").alias("_all"),
+        F.max("n_rows").alias("_most"),
+        F.min("n_rows").alias("_fewest"),
+    )
+    return groups.select("*", F.inline("_classes")).select(
+        *sizes.columns,
+        F.expr("n_rows / _all AS share"),
+        F.expr("_most - n_rows AS rows_to_add"),
+        F.expr("n_rows - _fewest AS rows_to_drop"),
     )
 
 

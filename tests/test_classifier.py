@@ -59,6 +59,12 @@ def test_one_class_gives_no_splits_and_no_rows_even_odds(planted):
     assert tuples(blank.score(planted).select("pred_score").distinct()) == [(0.5,)]
 
 
+def test_rows_that_are_mostly_equal_can_still_be_split(spark):
+    rows = spark.range(400).selectExpr("id % 2 AS x", "int(id % 2) AS y")
+    scored = BoostedClassifier.fit(rows, ["x"], "y", FEW_TREES, 0).score(rows).toPandas()
+    assert pairwise_auc(scored["y"], scored["pred_score"]) == 1
+
+
 def test_shuffling_an_unused_feature_costs_nothing(planted, model):
     ranked = explanations.permutation_importance(model, planted, "id", "y", 0)
     drops = dict(tuples(ranked, "feature", "auc_drop"))
