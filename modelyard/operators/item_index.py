@@ -59,9 +59,9 @@ class ItemIndex:
     probes: int
     k: int
 
-    @classmethod
+    @staticmethod
     def build(
-        cls, path: str, items: DataFrame, users: DataFrame, k: int, seed: int, recall: float = 0.92
+        path: str, items: DataFrame, users: DataFrame, k: int, seed: int, recall: float = 0.92
     ) -> None:
         """Index items, an id and its ``embedding``, and save the index at ``path``.
 
