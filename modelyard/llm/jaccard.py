@@ -92,7 +92,8 @@ def jaccard_join(
         records = _mark_connected(records, similarity.fraction)
     links = _links(records, similarity.fraction)
 
-    groups = lookup(sets, connected_components(links.select("node", "root")), "node")
+    edges = links.select("node", "root").union(records.select("node", "connected"))
+    groups = lookup(sets, connected_components(edges), "node")
     columns = [F.col("size").alias("n_shingles")]
     columns.append(F.coalesce("component", "node", "doc_id").alias("component_id"))
     if count_links:
