@@ -40,6 +40,8 @@ BLOCK_SHINGLES = 256 * 1024
 
 # A shingle's place in the order: the binary logarithm of its frequency, above 57 bits of its hash.
 _RARITY_SHIFT = 57
+# A set is known by the sum of its shingles' hashes.
+_SET_SCHEMA = "set_id long, size long"
 
 
 @dataclass(frozen=True)
@@ -79,15 +81,15 @@ def jaccard_join(
     """
     width = similarity.shingle_words
     texts = docs.select(named(doc_id).cast("long"), named(text).cast("string")).toDF("doc_id", "text")
-    digest = from_texts(partial(_describe_sets, width), "owner long, size long", F.col("text"))
+    digest = from_texts(partial(_describe_sets, width), _SET_SCHEMA, F.col("text"))
     members = settle(with_fields(texts, digest).drop("text").distinct())
     takes_part = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    sets = members.where(takes_part).groupBy("owner")
+    sets = members.where(takes_part).groupBy("set_id")
     sets = settle(
         sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.max("size").alias("size"))
     )
 
-    records = _rare_first(_shared_shingles(texts, sets, similarity), similarity.fraction)
+    records = _rare_first(_shared_shingles(texts, sets, similarity), sets, similarity.fraction)
     if not count_links:
         records = _mark_connected(records, similarity.fraction)
     links = _links(records, similarity.fraction)
@@ -100,8 +102,8 @@ def jaccard_join(
         partners = settle(links.groupBy("node").agg(F.sum("partners").alias("partners")))
         groups = lookup(groups, partners, "node")
         columns.append(F.expr("coalesce(partners, 0) + coalesce(copies - 1, 0) AS n_links"))
-    members = members.withColumn("owner", F.when(takes_part, F.col("owner")))
-    return lookup(members, settle(groups.drop("size")), "owner").select("doc_id", *columns)
+    members = members.withColumn("set_id", F.when(takes_part, F.col("set_id")))
+    return lookup(members, settle(groups.drop("size")), "set_id").select("doc_id", *columns)
 
 
 def drop_near_duplicates(
@@ -133,14 +135,15 @@ def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _describe_sets(width: int, texts: pa.Array) -> pa.Array:
     bounds, shingles = _shingle_sets(width, texts)
-    return arrow_structs(owner=list_sums(shingles, bounds), size=np.diff(bounds))
+    return arrow_structs(set_id=list_sums(shingles, bounds), size=np.diff(bounds))
 
 
 def _set_postings(width: int, batch: pa.RecordBatch) -> Postings:
     bounds, shingles = _shingle_sets(width, batch["text"])
-    owners, firsts = np.unique(list_sums(shingles, bounds), return_index=True)
+    set_ids, firsts = np.unique(list_sums(shingles, bounds), return_index=True)
     sizes = np.diff(bounds)[firsts]
-    return {"owner": np.repeat(owners, sizes), "key": shingles[ranges(bounds[firsts], sizes)]}
+    keys = shingles[ranges(bounds[firsts], sizes)]
+    return Postings(arrow_structs(set_id=set_ids, size=sizes), bounds_of(sizes), {"key": keys})
 
 
 def _least_overlap(threshold: Fraction) -> Column:
@@ -151,24 +154,23 @@ def _shared_shingles(texts: DataFrame, sets: DataFrame, similarity: Similarity)
     """The sets that share enough shingles with others to link, with those as ``tokens``."""
     n_postings = sets.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
     extract = partial(_set_postings, similarity.shingle_words)
-    postings = repeated_postings(texts.select("text"), extract, n_postings)
-    tokens = F.array_distinct(F.flatten(F.collect_list("key"))).alias("tokens")
-    shared = postings.groupBy("owner").agg(tokens).join(sets.hint("shuffle_hash"), "owner")
-    return settle(shared.where(F.size("tokens") >= _least_overlap(similarity.fraction)))
+    shared = repeated_postings(texts.select("text"), extract, n_postings, _SET_SCHEMA)
+    shared = shared.where(F.size("key") >= _least_overlap(similarity.fraction))
+    return settle(shared.groupBy("set_id").agg(F.first("key").alias("tokens")))
 
 
-def _rare_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _rare_first(shared: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Order ``tokens`` by how many of these sets hold each; add ``n_prefix`` and ``home``.
 
     The home is the first of the most common tokens in a set's prefix. Sets with one home are
     candidates for each other, and near copies nearly always have the same.
     """
-    held = sets.withColumn("token", F.explode("tokens")).drop("tokens")
+    held = shared.select("set_id", F.explode("tokens").alias("token"))
     counts = settle(held.groupBy("token").count().where("count > 1"))
     rarity = F.shiftleft(F.ceil(F.log2("count")), _RARITY_SHIFT)
     place = rarity + F.shiftrightunsigned("token", 64 - _RARITY_SHIFT)
-    records = lookup(held, counts, "token").groupBy("owner", "node", "copies", "size")
-    records = records.agg(F.sort_array(F.collect_list(place)).alias("tokens"))
+    records = lookup(held, counts, "token").groupBy("set_id")
+    records = records.agg(F.sort_array(F.collect_list(place)).alias("tokens")).join(sets, "set_id")
     n_prefix = (F.size("tokens") - _least_overlap(threshold) + 1).cast("int")
     records = records.withColumn("n_prefix", n_prefix).where("n_prefix > 0")
 
@@ -204,7 +206,7 @@ def _links(records: DataFrame, threshold: Fraction, neighbours_only: bool = Fals
     """Per pair of blocks and linked set: its ``node``, a ``root`` it reaches, and its ``partners``."""
     homes = _homes(records)
     dealt = lookup(records, homes, "home")
-    block = F.struct("home", F.pmod(F.xxhash64("owner"), "n_blocks").alias("number"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "n_blocks"))
     blocks = dealt.groupBy(block.alias("block"))
     blocks = settle(blocks.agg(F.collect_list(F.struct("node", "copies", "size", "tokens"))))
 
@@ -245,10 +247,8 @@ def _neighbouring_blocks(homes: DataFrame) -> DataFrame:
 
 
 def _block_pairs(rows: DataFrame, y_numbers: str) -> DataFrame:
-    return rows.selectExpr("*", f"explode({y_numbers}) AS y_number").selectExpr(
-        "struct(x_home AS home, x_number AS number) AS x",
-        "struct(y_home AS home, y_number AS number) AS y",
-    )
+    pairs = rows.selectExpr("*", f"explode({y_numbers}) AS y_number")
+    return pairs.selectExpr("xxhash64(x_home, x_number) AS x", "xxhash64(y_home, y_number) AS y")
 
 
 def _verify(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

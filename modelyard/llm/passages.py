@@ -122,8 +122,8 @@ def _window_leads(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Leads from colliding windows, and with a null source the stretches that are crowded."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_windows = n_bytes // _WORD_BYTES * 2 * rule.n_hashes // (rule.width + 1)
-    shared = settle(repeated_postings(texts, partial(_windows, rule), n_windows, _WINDOW))
-    windows = shared.select(F.col("owner").alias("doc_id"), F.inline(F.arrays_zip("key", *_WINDOW)))
+    shared = repeated_postings(texts, partial(_windows, rule), n_windows, "doc_id long", _WINDOW)
+    windows = settle(shared).select("doc_id", F.inline(F.arrays_zip("key", *_WINDOW)))
     # Tied minima leave the alignment open, so such a window is a crowd by itself.
     matched = _with_earliest(windows, crowded="count(*) > 2 OR bool_or(tied)")
     own = F.collect_list(F.struct("source", "shift", "start", "end", "crowded")).alias("windows")
@@ -181,16 +181,15 @@ def _windows(rule: PassageRule, batch: pa.RecordBatch) -> Postings:
     windows, factor = np.hstack(found), np.repeat(factors, [own.shape[1] for own in found])
     order = np.argsort(windows[1], kind="stable")
     left, first, last, right = windows[:, order]
-    number = words.text_numbers[first]
-    origin = words.bounds[number]
-    return {
-        "owner": batch["doc_id"].to_numpy()[number],
+    origin = words.bounds[words.text_numbers[first]]
+    values = {
         "key": (shingles[first] * factor[order]).view(np.int64),
         "centre": (first - origin).astype(np.int32),
         "start": (np.maximum(left, first - rule.width + 1) - origin).astype(np.int32),
         "end": (np.minimum(last, right - rule.width) + 1 - origin).astype(np.int32),
         "tied": last > first,
     }
+    return Postings(arrow_structs(doc_id=batch["doc_id"]), np.searchsorted(first, words.bounds), values)
 
 
 def _join_intervals(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,96 +2,147 @@
 
 A corpus yields about one key per word, and nearly all are unique. As one row each they would cost
 many times the corpus to shuffle. Here they travel packed in arrays, one row per chunk of text and
-bucket of keys, and only the repeated ones come back for ordinary joins and aggregates.
+bucket of keys, and name their owner only by its place in the chunk. The repeated ones then return
+to their chunk, where they meet their owners again.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelyard import runtime
-from modelyard.llm.arrays import arrow_lists, closes_run, opens_run, scramble
-from modelyard.llm.words import text_chunks
-
-Postings = dict[str, np.ndarray]
+from modelyard.llm.arrays import (
+    arrow_lists,
+    bounds_of,
+    chunks,
+    closes_run,
+    opens_run,
+    owners_of,
+    scramble,
+    unpack_lists,
+)
 
 # The postings that one task sorts in memory; there are as many buckets as this calls for.
 BUCKET_POSTINGS = 3_000_000
 _CHUNK_BYTES = 4 << 20
+# Every text counts as at least this long, so that a place in a chunk fits 16 bits.
+_LEAST_TEXT_BYTES = 256
+
+Batches = Iterator[pa.RecordBatch]
+
+
+class Postings(NamedTuple):
+    """A struct per owner, and within ``bounds`` each one's 64-bit ``key`` and payload ``values``."""
+
+    owners: pa.StructArray
+    bounds: np.ndarray
+    values: Mapping[str, np.ndarray]
 
 
 def repeated_postings(
     docs: DataFrame,
     extract: Callable[[pa.RecordBatch], Postings],
     n_postings: int,
+    owner_schema: str,
     payload: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The postings whose key also occurs in another one, as rows of ``owner`` and parallel arrays.
+    """Each owner's fields, and as parallel arrays its postings whose key occurs more than once.
 
-    ``extract`` turns rows with a ``text`` into 64-bit ``owner`` and ``key`` arrays, and those that
-    ``payload`` gives the SQL types of. ``n_postings`` is about how many it yields in all. An owner
-    may have many rows, and a posting may be listed twice.
+    ``extract`` turns rows with a ``text`` into at most one owner each, and yields about
+    ``n_postings`` in all. ``payload`` gives the SQL types of its values other than ``key``.
 
     Of equal keys in a chunk only one goes to the key's bucket. The others are known to be repeated
     and are dealt out over all buckets, so a key in a third of the documents overloads no task.
     """
     types = {"key": "long", **(payload or {})}
+    values = ", ".join(f"{name} array<{data_type}>" for name, data_type in types.items())
+    packed = f"chunk long, owners array<struct<{owner_schema}>>, place array<smallint>, {values}"
     n_buckets = max(runtime.task_count(docs.sparkSession), math.ceil(n_postings / BUCKET_POSTINGS))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_chunks(batch["text"], _CHUNK_BYTES):
-                postings = extract(batch[chunk])
-                repeated, follows = _repeats(postings["key"])
-                route = postings["key"] + follows * (postings["owner"] + 1)
-                bucket = (scramble(route.view(np.uint64)) >> 32) * n_buckets >> 32
-                order = np.sort(bucket.astype(np.int64) << 32 | np.arange(len(bucket)))
-                packed = _take(postings | {"repeated": repeated}, order & 0xFFFFFFFF)
-                yield _rows_by("bucket", (order >> 32).astype(np.int32), packed)
-
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if postings := _repeated_only(_unpack(list(batches))):
-            identity = [*types, "owner"]
-            order = np.lexsort([~postings["repeated"], *(postings[name] for name in identity)])
-            distinct = order[opens_run(*(postings[name][order] for name in identity))]
-            postings = _repeated_only(_take(postings, distinct))
-            yield _rows_by("owner", postings["owner"], {name: postings[name] for name in types})
-
-    arrays = ", ".join(f"{name} array<{data_type}>" for name, data_type in types.items())
-    dealt = docs.mapInArrow(deal, f"bucket int, owner array<long>, {arrays}, repeated array<boolean>")
-    return dealt.repartitionById(n_buckets, "bucket").mapInArrow(sift, f"owner long, {arrays}")
+    return (
+        # A task that is run again must make the same chunks, however its rows reach it.
+        docs.sortWithinPartitions(F.xxhash64(*docs.columns))
+        .mapInArrow(partial(_deal, extract, n_buckets), f"{packed}, known array<boolean>, bucket int")
+        .repartitionById(n_buckets, "bucket")
+        .mapInArrow(_sift, packed)
+        .repartition(n_buckets, "chunk")
+        .groupBy("chunk")
+        .applyInArrow(_gather, f"{owner_schema}, {values}")
+    )
+
+
+def _deal(extract: Callable[[pa.RecordBatch], Postings], n_buckets: int, batches: Batches) -> Batches:
+    chunk = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        for rows in chunks(np.maximum(sizes, _LEAST_TEXT_BYTES), _CHUNK_BYTES):
+            chunk += 1
+            if (postings := extract(batch[rows])).bounds[-1]:
+                yield _by_bucket(postings, chunk, n_buckets)
+
+
+def _by_bucket(postings: Postings, chunk: int, n_buckets: int) -> pa.RecordBatch:
+    keys = postings.values["key"]
+    known, follows = _repeats(keys)
+    serial = np.arange(len(keys))
+    route = scramble((keys + follows * (chunk + (serial << 12))).view(np.uint64))
+    ordered = np.sort(((route >> 32) * n_buckets >> 32).astype(np.int64) << 32 | serial)
+    order, buckets = ordered & 0xFFFFFFFF, (ordered >> 32).astype(np.int32)
+    starts = np.flatnonzero(opens_run(buckets))
+    places = owners_of(postings.bounds).astype(np.int16)
+    values = {"place": places, **postings.values, "known": known}
+    # The owners ride along with any one of the chunk's rows.
+    carries = np.arange(len(starts)) == np.random.default_rng(chunk).integers(len(starts))
+    return pa.record_batch(
+        {
+            "chunk": np.full(len(starts), chunk),
+            "owners": arrow_lists(bounds_of(carries * len(postings.owners)), postings.owners),
+            **{n: arrow_lists(np.append(starts, len(keys)), v[order]) for n, v in values.items()},
+            "bucket": buckets[starts],
+        }
+    )
+
+
+def _sift(batches: Batches) -> Batches:
+    batches = list(batches)
+    keys = [batch["key"].flatten().to_numpy() for batch in batches]
+    repeated = _repeats(np.concatenate([np.zeros(0, np.int64), *keys]))[0]
+    for batch, first in zip(batches, bounds_of([len(own) for own in keys])):
+        bounds, known = unpack_lists(batch["known"])
+        keep = np.asarray(known) | repeated[first : first + len(known)]
+        bounds = bounds_of(keep)[bounds]
+        columns = {name: batch[name] for name in ("chunk", "owners")}
+        for name in batch.drop_columns([*columns, "known", "bucket"]).schema.names:
+            columns[name] = arrow_lists(bounds, batch[name].flatten().filter(keep))
+        in_use = np.diff(bounds) + batch["owners"].value_lengths().to_numpy() > 0
+        yield pa.record_batch(columns).filter(in_use)
+
+
+def _gather(rows: pa.Table) -> pa.Table:
+    owners, places, *values = (pc.list_flatten(c).combine_chunks() for c in rows.columns[1:])
+    order = np.argsort(places, kind="stable")
+    present, counts = np.unique(places, return_counts=True)
+    lists = [arrow_lists(bounds_of(counts), own.take(order)) for own in values]
+    names = [*owners.type.names, *rows.column_names[3:]]
+    return pa.table([*owners.take(present).flatten(), *lists], names)
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys occur more than once, and the same without one of each."""
+    """Which keys occur more than once, and the same without the first of each."""
     order = np.argsort(keys)
     opens = opens_run(keys[order])
-    repeated, follows = np.zeros((2, len(keys)), bool)
-    repeated[order[~(opens & closes_run(opens))]] = True
-    follows[order[~opens]] = True
+    repeated = np.zeros(len(keys), bool)
+    in_runs = ~(opens & closes_run(opens))
+    repeated[order[in_runs]] = True
+    follows = repeated.copy()
+    follows[np.minimum.reduceat(order[in_runs], np.flatnonzero(opens[in_runs]))] = False
     return repeated, follows
-
-
-def _repeated_only(postings: Postings) -> Postings:
-    return postings and _take(postings, postings["repeated"] | _repeats(postings["key"])[0])
-
-
-def _take(postings: Postings, chosen: np.ndarray) -> Postings:
-    return {name: values[chosen] for name, values in postings.items()}
-
-
-def _rows_by(name: str, groups: np.ndarray, postings: Postings) -> pa.RecordBatch:
-    starts = np.flatnonzero(opens_run(groups))
-    bounds = np.append(starts, len(groups))
-    lists = {column: arrow_lists(bounds, values) for column, values in postings.items()}
-    return pa.record_batch({name: groups[starts], **lists})
-
-
-def _unpack(batches: list[pa.RecordBatch]) -> Postings:
-    names = batches[0].schema.names[1:] if batches else []
-    return {name: np.concatenate([batch[name].flatten() for batch in batches]) for name in names}
