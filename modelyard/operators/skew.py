@@ -6,23 +6,38 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from modelyard import runtime
-from modelyard.functions.columns import quoted
 
 # Keys above this share of the rows are salted, so there are at most a thousand of them.
 HOT_SHARE = 0.001
 
+_INDEX_BYTES = 48
+
 
 def measured_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table of scalars, strings and numeric arrays."""
-    widths = [f"{16 * len(table.columns)}L"]
-    for name, data_type in table.dtypes:
-        if data_type == "string":
-            widths.append(f"coalesce(octet_length({quoted(name)}), 0)")
-        elif data_type.startswith("array"):
-            widths.append(f"8L * coalesce(array_size({quoted(name)}), 0)")
-    return table.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0
+    """The size of a table in memory, with nested values and an index entry per row."""
+    row = _content_bytes(F.struct("*"), table.schema) + _INDEX_BYTES
+    return table.agg(F.sum(F.lit(row))).first()[0] or 0
+
+
+def _content_bytes(value: Column, data_type: DataType) -> Column | int:
+    """What a value takes beyond its eight-byte slot; a plain number if that never varies."""
+    if isinstance(data_type, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value).cast("long"), F.lit(0))
+    if isinstance(data_type, StructType):
+        fields = (_content_bytes(value[field.name], field.dataType) for field in data_type)
+        return sum(fields, 8 + 8 * len(data_type))
+    if not isinstance(data_type, ArrayType):
+        return 0
+    each = _content_bytes(value[0], data_type.elementType)
+    if isinstance(each, int):
+        total = F.array_size(value).cast("long") * (8 + each)
+    else:
+        sizes = F.transform(value, lambda element: _content_bytes(element, data_type.elementType))
+        total = F.aggregate(sizes, F.lit(0).cast("long"), lambda so_far, size: so_far + 8 + size)
+    return F.coalesce(total + 16, F.lit(0))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
