@@ -7,11 +7,14 @@ meets aggregates that combine before the shuffle and joins that are salted.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.frames import settle
 from modelyard.operators.skew import lookup
+from modelyard.runtime import shared_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,9 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("a", "b").where("a != b")
     edges = edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        edges = settle(edges.distinct())
+        edges = _stored(edges.distinct())
         ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
-        nodes = ends.groupBy("node").agg(F.min("other").alias("least"), F.max("other").alias("most"))
+        extremes = F.min("other").alias("least"), F.max("other").alias("most")
+        nodes = ends.groupBy("node").agg(*extremes)
         nodes = settle(nodes.withColumn("component", F.least("node", "least")))
         # Only stars are left once every node with a smaller neighbour has no other.
         if nodes.where("least < node AND most > least").count() == 0:
@@ -34,3 +38,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         centres = settle(large.groupBy("high").agg(F.min("low").alias("centre")))
         others = lookup(large, centres, "high").where("low != centre").select("low", "centre")
         edges = centres.union(others).toDF("high", "low")
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """A table, not a checkpoint: that would keep the size estimate, which every join squares."""
+    path = f"{shared_folder(rows.sparkSession)}/edges-{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
