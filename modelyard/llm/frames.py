@@ -34,6 +34,12 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def ids_and_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Just ``doc_id`` and ``text``, whatever the caller calls them and whatever else there is."""
+    chosen = docs.select(named(doc_id).cast("long"), named(text).cast("string"))
+    return chosen.toDF("doc_id", "text")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

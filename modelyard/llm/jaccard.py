@@ -1,21 +1,18 @@
 """An exact Jaccard self-join on word shingles by rare-first prefix filtering.
 
 1. Documents with the same shingles become one set, so exact copies are never compared.
-2. Shingles that only one set holds are counted but not kept. Most sets end here, because too few
-   of their shingles are left to reach the threshold.
+2. Shingles that occur only once are counted but not kept. Most sets end here, because too few of
+   their shingles are left to reach the threshold.
 3. The other sets' shingles are ordered from rare to common. Two similar sets must share one of the
    first few, their prefix.
-4. Sets with a prefix shingle in common are packed into blocks of bounded size. Blocks, not sets,
-   are joined on prefix shingles, so a large group of near copies yields no pair rows.
-5. Each pair of blocks is one row of work, in which pairs are filtered and verified. A set lies in
-   one block, so no pair is verified twice. Only link counts and a spanning forest leave the task.
+4. ``crowds`` settles the pairs inside large groups of near copies without comparing them.
+5. ``blocks`` joins on prefix shingles, and filters and verifies each remaining pair once.
 
 Shingles and sets are known by their hashes, of 57 and 64 bits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -25,28 +22,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard import runtime
-from modelyard.llm.arrays import arrow_structs, bounds_of, list_sums, opens_run, ranges, unpack_lists
+from modelyard.llm import blocks
+from modelyard.llm.arrays import arrow_structs, bounds_of, list_sums, opens_run, ranges
 from modelyard.llm.components import connected_components
-from modelyard.llm.frames import from_texts, let, named, settle, unused_name, with_fields
-from modelyard.llm.overlaps import SortedSets, similar_pairs, smallest_reachable
+from modelyard.llm.crowds import settle_crowds
+from modelyard.llm.frames import from_texts, ids_and_texts, named, settle, unused_name, with_fields
 from modelyard.llm.postings import Postings, repeated_postings
 from modelyard.llm.words import Words
 from modelyard.operators.skew import lookup
 
-# A block holds about this many sets or this many shingles, whichever is reached first.
-BLOCK_SETS = 256
-BLOCK_SHINGLES = 256 * 1024
-
-# A shingle's place in the order: the binary logarithm of its frequency, above 57 bits of its hash.
-_RARITY_SHIFT = 57
 # A set is known by the sum of its shingles' hashes.
 _SET_SCHEMA = "set_id long, size long"
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """Documents link if their sets of shingles have a Jaccard similarity of ``threshold`` or more."""
+    """Documents link if the Jaccard similarity of their shingles is ``threshold`` or more."""
 
     shingle_words: int = 5
     threshold: float = 0.8
@@ -57,7 +48,7 @@ class Similarity:
 
     @property
     def fraction(self) -> Fraction:
-        """The threshold in whole numbers, so that a pair exactly on it is never lost to rounding."""
+        """The threshold in whole numbers, so that rounding loses no pair that lies on it."""
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
@@ -71,43 +62,40 @@ def jaccard_join(
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and, if asked, ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, and ``n_links`` the number of documents
-    linked directly. Counting them means verifying every pair within a group of distinct near
-    copies. Without it, members of a large group that are already connected are not compared.
+    linked directly. In a large group of copies so loose that some pairs link and some do not,
+    counting means verifying each pair; without it, the group only has to be connected.
 
     Ids are integers. A to Z are lower-cased, and a text with fewer words than a shingle is one
     shingle. Null and blank texts have none and link with nothing. Long texts are read whole.
     Repeated rows count once. A row without an id links with nothing and has a null component.
     Other columns are ignored, and no rows give no rows.
     """
-    width = similarity.shingle_words
-    texts = docs.select(named(doc_id).cast("long"), named(text).cast("string")).toDF("doc_id", "text")
-    digest = from_texts(partial(_describe_sets, width), _SET_SCHEMA, F.col("text"))
-    members = settle(with_fields(texts, digest).drop("text").distinct())
+    texts, threshold = ids_and_texts(docs, doc_id, text), similarity.fraction
+    describe = partial(_describe_sets, similarity.shingle_words)
+    members = with_fields(texts, from_texts(describe, _SET_SCHEMA, F.col("text"))).drop("text")
     takes_part = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    sets = members.where(takes_part).groupBy("set_id")
-    sets = settle(
-        sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.max("size").alias("size"))
-    )
-
-    records = _rare_first(_shared_shingles(texts, sets, similarity), sets, similarity.fraction)
-    if not count_links:
-        records = _mark_connected(records, similarity.fraction)
-    links = _links(records, similarity.fraction)
-
-    edges = links.select("node", "root").union(records.select("node", "connected"))
-    groups = lookup(sets, connected_components(edges), "node")
-    columns = [F.col("size").alias("n_shingles")]
-    columns.append(F.coalesce("component", "node", "doc_id").alias("component_id"))
+    members = settle(members.withColumn("set_id", F.when(takes_part, F.col("set_id"))).distinct())
+    sets = members.dropna().groupBy("set_id", "size")
+    sets = settle(sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
+
+    records = _rare_first(_shared_shingles(texts, sets, similarity), sets, threshold)
+    records, crowd_links = settle_crowds(records, threshold, count_links)
+    links = blocks.links(records, threshold).union(crowd_links)
+
+    groups = lookup(sets.drop("size"), connected_components(links.select("node", "root")), "node")
+    columns = ["doc_id", "size AS n_shingles", "coalesce(component, node, doc_id) AS component_id"]
     if count_links:
         partners = settle(links.groupBy("node").agg(F.sum("partners").alias("partners")))
         groups = lookup(groups, partners, "node")
-        columns.append(F.expr("coalesce(partners, 0) + coalesce(copies - 1, 0) AS n_links"))
-    members = members.withColumn("set_id", F.when(takes_part, F.col("set_id")))
-    return lookup(members, settle(groups.drop("size")), "set_id").select("doc_id", *columns)
+        columns.append("coalesce(partners, 0) + coalesce(copies - 1, 0) AS n_links")
+    return lookup(members, settle(groups), "set_id").selectExpr(*columns)
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Keep, with all its columns, one row of the document with the smallest id in each group.
 
@@ -120,6 +108,30 @@ def drop_near_duplicates(
     return kept.union(docs.where(named(doc_id).isNull()))
 
 
+def _shared_shingles(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that share enough shingles with others to link, with those as ``tokens``."""
+    n_postings = sets.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
+    extract = partial(_set_postings, similarity.shingle_words)
+    shared = repeated_postings(texts.dropna().select("text"), extract, n_postings, _SET_SCHEMA)
+    shared = shared.where(F.size("key") >= _least_overlap(similarity.fraction))
+    return settle(shared.groupBy("set_id").agg(F.first("key").alias("tokens")))
+
+
+def _rare_first(shared: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Order each set's ``tokens`` by how many of these sets hold them, and find its prefix."""
+    held = shared.select("set_id", F.explode("tokens").alias("token"))
+    counts = settle(held.groupBy("token").count().where("count > 1"))
+    ranked = F.collect_list(blocks.ranked_token(F.col("token"), F.col("count")))
+    records = lookup(held, counts, "token").groupBy("set_id")
+    records = records.agg(F.sort_array(ranked).alias("tokens")).join(sets, "set_id")
+    n_prefix = (F.size("tokens") - _least_overlap(threshold) + 1).cast("int")
+    return settle(blocks.with_homes(records.withColumn("n_prefix", n_prefix).where("n_prefix > 0")))
+
+
+def _least_overlap(threshold: Fraction) -> Column:
+    return F.expr(f"(size * {threshold.numerator} - 1) div {threshold.denominator} + 1")
+
+
 def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text, as bounds and values."""
     words = Words.of(texts, fold_case=True)
@@ -144,128 +156,3 @@ def _set_postings(width: int, batch: pa.RecordBatch) -> Postings:
     sizes = np.diff(bounds)[firsts]
     keys = shingles[ranges(bounds[firsts], sizes)]
     return Postings(arrow_structs(set_id=set_ids, size=sizes), bounds_of(sizes), {"key": keys})
-
-
-def _least_overlap(threshold: Fraction) -> Column:
-    return F.expr(f"(size * {threshold.numerator} - 1) div {threshold.denominator} + 1")
-
-
-def _shared_shingles(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that share enough shingles with others to link, with those as ``tokens``."""
-    n_postings = sets.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
-    extract = partial(_set_postings, similarity.shingle_words)
-    shared = repeated_postings(texts.select("text"), extract, n_postings, _SET_SCHEMA)
-    shared = shared.where(F.size("key") >= _least_overlap(similarity.fraction))
-    return settle(shared.groupBy("set_id").agg(F.first("key").alias("tokens")))
-
-
-def _rare_first(shared: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Order ``tokens`` by how many of these sets hold each; add ``n_prefix`` and ``home``.
-
-    The home is the first of the most common tokens in a set's prefix. Sets with one home are
-    candidates for each other, and near copies nearly always have the same.
-    """
-    held = shared.select("set_id", F.explode("tokens").alias("token"))
-    counts = settle(held.groupBy("token").count().where("count > 1"))
-    rarity = F.shiftleft(F.ceil(F.log2("count")), _RARITY_SHIFT)
-    place = rarity + F.shiftrightunsigned("token", 64 - _RARITY_SHIFT)
-    records = lookup(held, counts, "token").groupBy("set_id")
-    records = records.agg(F.sort_array(F.collect_list(place)).alias("tokens")).join(sets, "set_id")
-    n_prefix = (F.size("tokens") - _least_overlap(threshold) + 1).cast("int")
-    records = records.withColumn("n_prefix", n_prefix).where("n_prefix > 0")
-
-    def first_with(rarity: Column) -> Column:
-        return F.filter("tokens", lambda token: F.shiftright(token, _RARITY_SHIFT) == rarity)[0]
-
-    home = let(F.shiftright(F.get("tokens", F.col("n_prefix") - 1), _RARITY_SHIFT), first_with)
-    return settle(records.withColumns({"home": home, "connected": F.lit(None).cast("long")}))
-
-
-def _homes(records: DataFrame) -> DataFrame:
-    load = F.greatest(F.size("tokens") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))
-    return settle(records.groupBy("home").agg(F.ceil(F.sum(load)).alias("n_blocks")))
-
-
-def _mark_connected(records: DataFrame, threshold: Fraction) -> DataFrame:
-    """Connect the sets of crowded homes through a linear number of block pairs.
-
-    Each group found so gets a home of its own, and ``connected`` names it. Links inside it can
-    change no component, so later steps look only for those that lead out of it.
-    """
-    crowded = _homes(records).where("n_blocks > 2")
-    if crowded.count() == 0:
-        return records
-    probed = lookup(records, crowded, "home").where("n_blocks IS NOT NULL").drop("n_blocks")
-    links = _links(settle(probed), threshold, neighbours_only=True)
-    marked = lookup(records, connected_components(links.select("node", "root")), "node")
-    home = F.when(F.col("component").isNull(), F.col("home")).otherwise(F.xxhash64("home", "component"))
-    return settle(marked.withColumns({"home": home, "connected": F.col("component")}).drop("component"))
-
-
-def _links(records: DataFrame, threshold: Fraction, neighbours_only: bool = False) -> DataFrame:
-    """Per pair of blocks and linked set: its ``node``, a ``root`` it reaches, and its ``partners``."""
-    homes = _homes(records)
-    dealt = lookup(records, homes, "home")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "n_blocks"))
-    blocks = dealt.groupBy(block.alias("block"))
-    blocks = settle(blocks.agg(F.collect_list(F.struct("node", "copies", "size", "tokens"))))
-
-    pairs = _neighbouring_blocks(homes) if neighbours_only else _candidate_blocks(dealt, threshold)
-    for side in ("x", "y"):
-        contents = runtime.spread(blocks.toDF(side, f"{side}_sets"), side)
-        pairs = runtime.spread(pairs, side).join(contents.hint("shuffle_hash"), side)
-    apart = F.col("x") != F.col("y")
-    both = F.when(apart, F.concat("x_sets", "y_sets")).otherwise(F.col("x_sets")).alias("sets")
-    work = pairs.select(both, F.size("x_sets").alias("n_first"))
-    return settle(work.mapInArrow(partial(_verify, threshold), "node long, root long, partners long"))
-
-
-def _candidate_blocks(records: DataFrame, threshold: Fraction) -> DataFrame:
-    """Join the homes on prefix tokens, then list the pairs of their blocks as ``x`` and ``y``."""
-    prefix = F.posexplode(F.slice("tokens", 1, F.col("n_prefix"))).alias("position", "token")
-    postings = records.select("*", prefix).groupBy("token", "home", "n_blocks", "connected")
-    left_over = F.max(F.size("tokens") - F.col("position")).alias("left_over")
-    postings = settle(postings.agg(F.min("size").alias("size"), left_over))
-    # The length and positional filters, for the most favourable sets of the two homes.
-    top, bottom = threshold.numerator, threshold.denominator
-    may_link = f"""
-        x.token = y.token AND x.home <= y.home AND (x.connected = y.connected) IS NOT TRUE
-        AND least(x.left_over, y.left_over) * {top + bottom}L >= (x.size + y.size) * {top}
-    """
-    pairs = postings.alias("x").join(postings.alias("y"), F.expr(may_link))
-    pairs = pairs.select("x.home", "x.n_blocks", "y.home", "y.n_blocks")
-    pairs = pairs.toDF("x_home", "x_blocks", "y_home", "y_blocks").distinct()
-    pairs = runtime.spread(pairs.selectExpr("*", "explode(sequence(0, x_blocks - 1)) AS x_number"))
-    return _block_pairs(pairs, "sequence(if(x_home = y_home, x_number, 0), y_blocks - 1)")
-
-
-def _neighbouring_blocks(homes: DataFrame) -> DataFrame:
-    """Each block with itself and with its parent, taking a home's blocks as a binary tree."""
-    numbers = "explode(sequence(0, n_blocks - 1)) AS x_number"
-    blocks = homes.selectExpr("home AS x_home", "home AS y_home", numbers)
-    return _block_pairs(blocks, "array_distinct(array(x_number, x_number div 2))")
-
-
-def _block_pairs(rows: DataFrame, y_numbers: str) -> DataFrame:
-    pairs = rows.selectExpr("*", f"explode({y_numbers}) AS y_number")
-    return pairs.selectExpr("xxhash64(x_home, x_number) AS x", "xxhash64(y_home, y_number) AS y")
-
-
-def _verify(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        work = zip(batch["sets"], batch["n_first"].to_pylist(), strict=True)
-        found = [_verify_blocks(threshold, sets.values, n_first) for sets, n_first in work]
-        yield pa.record_batch(list(np.hstack(found)), ["node", "root", "partners"])
-
-
-def _verify_blocks(threshold: Fraction, members: pa.StructArray, n_first: int) -> np.ndarray:
-    *scalars, tokens = members.flatten()
-    nodes, copies, sizes = (column.to_numpy() for column in scalars)
-    bounds, tokens = unpack_lists(tokens)
-    x, y = np.triu_indices(len(nodes), 1)
-    if n_first < len(nodes):
-        across = (x < n_first) & (y >= n_first)
-        x, y = x[across], y[across]
-    x, y = similar_pairs(SortedSets(sizes, bounds, tokens.to_numpy()), x, y, threshold)
-    partners = np.bincount(x, copies[y], len(nodes)) + np.bincount(y, copies[x], len(nodes))
-    return np.stack([nodes, smallest_reachable(nodes, x, y), partners.astype(np.int64)])[:, partners > 0]

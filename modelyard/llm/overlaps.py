@@ -35,7 +35,7 @@ class SortedSets:
 def similar_pairs(
     sets: SortedSets, x: np.ndarray, y: np.ndarray, threshold: Fraction
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Of the pairs of sets numbered ``x`` and ``y``, those whose similarity reaches the threshold."""
+    """Of the pairs of sets numbered ``x`` and ``y``, those that reach the threshold."""
     top, bottom = threshold.numerator, threshold.denominator
     sizes, starts, ends = sets.sizes, sets.bounds[:-1], sets.bounds[1:]
     vocabulary, ranks = np.unique(sets.tokens, return_inverse=True)
@@ -90,7 +90,8 @@ def _overlaps(
     several = np.bincount(ranks) > 1
     owners, bits = _where(several[ranks], owners, np.cumsum(several)[ranks] - 1)
     bitmaps = np.zeros((n_sets, several.sum() // 64 + 1), np.uint64)
-    np.add.at(bitmaps.ravel(), owners * bitmaps.shape[1] + (bits >> 6), 1 << (bits & 63).astype("u8"))
+    cells = owners * bitmaps.shape[1] + (bits >> 6)
+    np.add.at(bitmaps.ravel(), cells, 1 << (bits & 63).astype(np.uint64))
     counts, step = np.empty(len(x), np.int64), _COMPARED_WORDS // bitmaps.shape[1] + 1
     for start in range(0, len(x), step):
         pairs = slice(start, start + step)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modelyard.llm import jaccard, postings, queries
+from modelyard.llm import blocks, postings, queries
 from modelyard.llm.arrays import bounds_of
 from modelyard.llm.components import connected_components
 from modelyard.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
@@ -29,7 +29,7 @@ def smallest_reachable(nodes, links):
 
 def brute_force(texts, width, percent):
     words = {doc_id: folded_words(text) for doc_id, text in texts.items()}
-    sets = {i: set(runs_of(own, min(width, len(own)))) if own else set() for i, own in words.items()}
+    sets = {i: set(runs_of(own, min(width, len(own)))) - {()} for i, own in words.items()}
     links = [
         (a, b)
         for a, b in combinations(sets, 2)
@@ -64,13 +64,14 @@ def test_no_filter_loses_a_pair(drawn, threshold):
     packed = SortedSets(np.array(sizes), bounds_of(list(map(len, sets))), np.concatenate(sets))
     x, y = similar_pairs(packed, *np.triu_indices(len(sets), 1), threshold)
     overlaps = {(a, b): len({*sets[a]} & {*sets[b]}) for a, b in combinations(range(len(sets)), 2)}
-    expected = [(a, b) for (a, b), n in overlaps.items() if n >= threshold * (sizes[a] + sizes[b] - n)]
+    unions = {(a, b): sizes[a] + sizes[b] - common for (a, b), common in overlaps.items()}
+    expected = [pair for pair, common in overlaps.items() if common >= threshold * unions[pair]]
     assert list(zip(x.tolist(), y.tolist(), strict=True)) == expected
 
 
 @pytest.mark.parametrize(("width", "percent", "count_links"), [(4, 85, True), (5, 80, False)])
-def test_crowded_groups_in_small_blocks(spark, as_if_large, monkeypatch, width, percent, count_links):
-    monkeypatch.setattr(jaccard, "BLOCK_SETS", 6)
+def test_crowds_in_small_blocks(spark, as_if_large, monkeypatch, width, percent, count_links):
+    monkeypatch.setattr(blocks, "BLOCK_SETS", 6)
     monkeypatch.setattr(postings, "BUCKET_POSTINGS", 3_000)
     texts = families(width)
     result = jaccard_join(numbered(spark, texts), Similarity(width, percent / 100), count_links)
@@ -78,6 +79,23 @@ def test_crowded_groups_in_small_blocks(spark, as_if_large, monkeypatch, width,
     assert tuples(result) == [row[: 3 + count_links] for row in expected]
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_work_on_a_crowd_of_close_copies_is_linear(spark, monkeypatch, count_links):
+    words = made_up_words(200, 0)
+    texts = [" ".join([*words[: n % 200], f"own{n}", *words[n % 200 + 1 :]]) for n in range(3_000)]
+    n_pairs, verify = [], blocks._verified
+
+    def counting(contents, pairs, threshold):
+        n_pairs.append(pairs.count())
+        return verify(contents, pairs, threshold)
+
+    monkeypatch.setattr(blocks, "BLOCK_SETS", 10)
+    monkeypatch.setattr(blocks, "_verified", counting)
+    result = jaccard_join(numbered(spark, texts + texts[:5]), count_links=count_links)
+    assert set(tuples(result.drop("doc_id"))) == {(196, 0, 3_004)[: 2 + count_links]}
+    assert sum(n_pairs) < 3 * len(texts) / blocks.BLOCK_SETS
+
+
 def test_a_pair_exactly_on_the_threshold_links(spark):
     first, second = made_up_words(23, 1), made_up_words(22, 2)
     texts = [" ".join(words) for words in (first, first[:20], second, second[:19])]
@@ -86,21 +104,22 @@ def test_a_pair_exactly_on_the_threshold_links(spark):
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
-    nodes = random.Random(0).sample(range(60), 60)
-    links = [*zip(nodes, nodes[1:]), *((leaf, 500) for leaf in range(100, 400))]
+    nodes = random.Random(0).sample(range(3_000), 3_000)
+    links = [*zip(nodes, nodes[1:]), *((leaf, 9_000) for leaf in range(5_000, 6_000))]
     edges = literal_rows(spark, [*links, *links[:5], (7, 7), (None, 3)], "a long, b long")
-    expected = smallest_reachable({node for link in links for node in link}, links)
+    expected = {node: 0 if node < 3_000 else 5_000 for link in links for node in link}
     assert dict(connected_components(edges).collect()) == expected
 
 
 def test_odd_rows_and_clashing_columns(odd_docs):
     docs = with_clashes(odd_docs, "size", "owner", "component_id", "_first")
     rows = {row[0]: row[1:] for row in tuples(jaccard_join(docs))}
-    assert [rows[n] for n in (1, 2, 3, 4, 5)] == [(0, 1, 0), (0, 2, 0), (0, 3, 0), *[(76, 4, 1)] * 2]
+    assert all(rows[n] == (0, n, 0) for n in (1, 2, 3)) and rows[4] == rows[5] == (76, 4, 1)
     assert (rows[None], rows[7], rows[9]) == ((66, None, 0), (59_996, 7, 0), (1, 9, 0))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [row[0] for row in tuples(kept, "doc_id")] == [None, -(2**62), 1, 2, 3, 4, 7, 8, 9, 2**62]
+    ids = [doc_id for (doc_id,) in tuples(kept, "doc_id")]
+    assert ids == [None, -(2**62), 1, 2, 3, 4, 7, 8, 9, 2**62]
 
 
 def test_no_rows_give_no_rows(no_docs):
