@@ -31,7 +31,8 @@ class Alignment(NamedTuple):
         gained = other.matched + min(*gaps, 0)
         if gained <= 0 or max(gaps) > max_gap:
             return None
-        return self._replace(end=other.end, source_end=other.source_end, matched=self.matched + gained)
+        matched = self.matched + gained
+        return Alignment(self.start, other.end, self.source_start, other.source_end, matched)
 
 
 def exact_matches(ours: np.ndarray, theirs: np.ndarray, start: int, shift: int) -> list[Alignment]:

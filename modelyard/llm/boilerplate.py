@@ -22,7 +22,7 @@ _BLANKS = " \t\r\x0b\x0c"
 
 @dataclass(frozen=True)
 class SpreadRule:
-    """A line on ``min_sites`` sites or more is boilerplate. Sketches have ``2 ** sketch_bits`` cells.
+    """A line on ``min_sites`` sites or more is boilerplate. A sketch has 2^sketch_bits cells.
 
     With ``keep_first``, the document with the smallest id keeps such a line, so that an article
     which many sites reprint is left in the corpus once.
@@ -45,19 +45,19 @@ def boilerplate_lines(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The boilerplate by ``line_hash``, with ``n_sites``, whether it ``is_exact``, and ``first_id``."""
+    """Per boilerplate ``line_hash``: ``n_sites``, whether that ``is_exact``, and ``first_id``."""
     holders = docs.select(named(doc_id), F.xxhash64(named(site)), named(text))
     lines = _lines(holders.toDF("doc_id", "site", "text"))
-    sketches = lines.groupBy("line_hash").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", rule.sketch_bits)).alias("n_sites"),
-        F.min("doc_id").alias("first_id"),
-    )
+    first_id = F.min("doc_id").alias("first_id")
+    # Each task sketches its own lines, and the shuffle merges the sketches.
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", rule.sketch_bits))
+    sketches = lines.groupBy("line_hash").agg(estimate.alias("n_sites"), first_id)
     widespread = settle(sketches.where(F.col("n_sites") >= rule.min_sites - rule.margin))
     is_close = F.col("n_sites") <= rule.min_sites + rule.margin
 
     close = widespread.where(is_close).select("line_hash", F.lit(True).alias("is_exact"))
     counted = lookup(lines, close, "line_hash").where("is_exact").groupBy("line_hash", "is_exact")
-    counted = counted.agg(F.count_distinct("site").alias("n_sites"), F.min("doc_id").alias("first_id"))
+    counted = counted.agg(F.count_distinct("site").alias("n_sites"), first_id)
     certain = widespread.where(~is_close).withColumn("is_exact", F.lit(False))
     return settle(certain.unionByName(counted.where(F.col("n_sites") >= rule.min_sites)))
 
@@ -99,7 +99,8 @@ def _lines(rows: DataFrame) -> DataFrame:
     """In place of ``text``, the ``position`` and ``line_hash`` of each line that is not blank."""
     lines = rows.select("*", F.posexplode(F.split("text", "\n")).alias("position", "line"))
     content = F.btrim("line", F.lit(_BLANKS))
-    return lines.where(content != "").withColumn("line_hash", F.xxhash64(content)).drop("text", "line")
+    hashed = lines.where(content != "").withColumn("line_hash", F.xxhash64(content))
+    return hashed.drop("text", "line")
 
 
 def _without(text: Column, positions: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import arrow_structs, bounds_of
 from modelyard.llm.frames import from_texts, named, sample_texts, with_fields
-from modelyard.llm.linear import SPARSE_SCHEMA, Ftrl, SparseRows, fit_temperature, softmax
+from modelyard.llm.linear import Ftrl, SparseRows, fit_temperature, softmax, sparse_column
 from modelyard.llm.words import text_chunks
 
 UNDETERMINED = "und"
@@ -100,7 +100,7 @@ def fit_language_model(
 
     number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
     rates = [settings.sample_rows / len(languages) / sizes[name] for name in languages]
-    vector = from_texts(lambda t: _tf_idf(settings, idf, t).to_arrow(), SPARSE_SCHEMA, F.col("text"))
+    vector = sparse_column(partial(_tf_idf, settings, idf), F.col("text"))
     sample = sample_texts(rows, F.get(F.lit(rates), number), settings.sample_rows)
     sample = sample.select(number, F.xxhash64("text"), vector).toDF("label", "hash", "vector")
     sample = sample.toArrow().sort_by([("label", "ascending"), ("hash", "ascending")])

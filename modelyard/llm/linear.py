@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from modelyard.llm.arrays import arrow_lists, arrow_structs, list_sums, unpack_lists
-
-SPARSE_SCHEMA = "features array<int>, values array<float>"
+from modelyard.llm.frames import from_texts
 
 
 @dataclass(frozen=True)
@@ -22,13 +23,13 @@ class SparseRows:
 
     @classmethod
     def from_arrow(cls, rows: pa.ChunkedArray) -> SparseRows:
-        """Read a column of ``SPARSE_SCHEMA``."""
+        """Read a column that ``to_arrow`` made."""
         features, values = rows.combine_chunks().flatten()
         bounds, features = unpack_lists(features)
         return cls(bounds, features.to_numpy(), values.flatten().to_numpy())
 
     def to_arrow(self) -> pa.Array:
-        """The rows as a column of ``SPARSE_SCHEMA``."""
+        """The rows as an Arrow column."""
         return arrow_structs(
             features=arrow_lists(self.bounds, self.features.astype(np.int32)),
             values=arrow_lists(self.bounds, self.values.astype(np.float32)),
@@ -47,6 +48,12 @@ class SparseRows:
         return np.column_stack(scores).astype(np.float64)
 
 
+def sparse_column(featurize: Callable[[pa.Array], SparseRows], text: Column) -> Column:
+    """Each text's features, in the form that ``SparseRows.from_arrow`` reads."""
+    schema = "features array<int>, values array<float>"
+    return from_texts(lambda texts: featurize(texts).to_arrow(), schema, text)
+
+
 @dataclass(frozen=True)
 class Ftrl:
     """Follow-the-regularised-leader with per-feature step sizes and an elastic-net penalty.
@@ -76,7 +83,8 @@ class Ftrl:
             weights = self._weights(own_pull, own_scale)
             gradient = np.outer(values, softmax(values @ weights) - targets[row].astype(np.float32))
             scale[features] = grown = np.sqrt(own_scale**2 + gradient**2)
-            pull[features] = own_pull + gradient - (grown - own_scale) / self.learning_rate * weights
+            stiffening = (grown - own_scale) / self.learning_rate
+            pull[features] = own_pull + gradient - stiffening * weights
         return np.ascontiguousarray(self._weights(pull, scale).T)
 
     def _weights(self, pull: np.ndarray, scale: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Mixing sources to target weights by proportionate-fair (Pfair) scheduling, all in Spark SQL.
 
 Each source's documents are shuffled, laid end to end and cut into blocks of one size. With share
-``w``, block ``j`` (from 0) is released at slot ``floor(j / w)`` and due before ``ceil((j + 1) / w)``.
+w, block j (from 0) is released at slot ``floor(j / w)`` and due before ``ceil((j + 1) / w)``.
 Every slot takes the released block with the earliest deadline. After any number of slots, each
 source is then less than one block away from its share.
 

@@ -38,8 +38,8 @@ from modelyard.llm.arrays import (
     true_runs,
     unpack_lists,
 )
-from modelyard.llm.frames import attach, from_texts, named, settle, unused_name
-from modelyard.llm.postings import Postings, repeated_postings
+from modelyard.llm.frames import attach, from_texts, ids_and_texts, named, settle, unused_name
+from modelyard.llm.postings import Batches, Postings, repeated_postings
 from modelyard.llm.windows import compact_windows, deep_overlaps, touches
 from modelyard.llm.words import Words
 from modelyard.operators.skew import lookup
@@ -98,8 +98,7 @@ def remove_repeated_passages(
     Rows with the same id are copies of one document and do not repeat each other. Long texts are
     read whole.
     """
-    texts = docs.select(named(doc_id).cast("long"), named(text).cast("string")).toDF("doc_id", "text")
-    texts = texts.dropna()
+    texts = ids_and_texts(docs, doc_id, text).dropna()
     leads = _window_leads(texts, rule)
     more_leads = _exact_leads(texts, leads.where("source IS NULL"), rule)
     evidence = _evidence(texts, leads.where("source IS NOT NULL").unionByName(more_leads), rule)
@@ -108,7 +107,8 @@ def remove_repeated_passages(
     found = F.col(name)
     schema = f"text string, n_removed_words long, passages {_PASSAGES}"
     # Only texts with something to verify are handed to Python.
-    verified = from_texts(partial(_cut, rule), schema, F.when(found.isNotNull(), named(text)), found)
+    suspect = F.when(found.isNotNull(), named(text))
+    verified = from_texts(partial(_cut, rule), schema, suspect, found)
     rows = attach(docs, named(doc_id).cast("long"), evidence, name).withColumn(name, verified)
     changes = {
         text: F.coalesce(found["text"], named(text)),
@@ -127,7 +127,8 @@ def _window_leads(texts: DataFrame, rule: PassageRule) -> DataFrame:
     # Tied minima leave the alignment open, so such a window is a crowd by itself.
     matched = _with_earliest(windows, crowded="count(*) > 2 OR bool_or(tied)")
     own = F.collect_list(F.struct("source", "shift", "start", "end", "crowded")).alias("windows")
-    return settle(matched.groupBy("doc_id").agg(own).mapInArrow(partial(_join_intervals, rule), _LEAD))
+    by_document = matched.groupBy("doc_id").agg(own)
+    return settle(by_document.mapInArrow(partial(_join_intervals, rule), _LEAD))
 
 
 def _exact_leads(texts: DataFrame, crowded: DataFrame, rule: PassageRule) -> DataFrame:
@@ -143,11 +144,12 @@ def _exact_leads(texts: DataFrame, crowded: DataFrame, rule: PassageRule) -> Dat
 
 
 def _with_earliest(places: DataFrame, **totals: str) -> DataFrame:
-    """The places whose key several documents hold, with the earliest as ``source`` and ``shift``."""
+    """The places whose key several documents hold, with ``source`` and ``shift`` to the first."""
+    # One number in place of the pair (doc_id, centre) keeps this a hash aggregate.
+    packed = f"cast(doc_id AS decimal(19)) * {2**31} + centre"
     keys = places.groupBy("key").agg(
         F.min("doc_id").alias("source"),
-        # One number in place of the pair (doc_id, centre) keeps this a hash aggregate.
-        F.expr(f"int(pmod(min(cast(doc_id AS decimal(19)) * {2**31} + centre), {2**31})) AS anchor"),
+        F.expr(f"int(pmod(min({packed}), {2**31})) AS anchor"),
         F.max("doc_id").alias("latest"),
         *(F.expr(total).alias(name) for name, total in totals.items()),
     )
@@ -169,7 +171,8 @@ def _evidence(texts: DataFrame, leads: DataFrame, rule: PassageRule) -> DataFram
     schema = "excerpts array<struct<shift: long, start: long, shingles: array<int>>>"
     fetched = from_texts(partial(_excerpts, rule), schema, F.col("text"), F.col("spans"))
     rows = lookup(wanted, sources, "source").withColumn("fetched", fetched)
-    return settle(rows.groupBy("doc_id").agg(F.collect_list(F.struct("source", "fetched.excerpts"))))
+    own = F.collect_list(F.struct("source", "fetched.excerpts"))
+    return settle(rows.groupBy("doc_id").agg(own))
 
 
 def _windows(rule: PassageRule, batch: pa.RecordBatch) -> Postings:
@@ -189,16 +192,17 @@ def _windows(rule: PassageRule, batch: pa.RecordBatch) -> Postings:
         "end": (np.minimum(last, right - rule.width) + 1 - origin).astype(np.int32),
         "tied": last > first,
     }
-    return Postings(arrow_structs(doc_id=batch["doc_id"]), np.searchsorted(first, words.bounds), values)
+    owners = arrow_structs(doc_id=batch["doc_id"])
+    return Postings(owners, np.searchsorted(first, words.bounds), values)
 
 
-def _join_intervals(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_intervals(rule: PassageRule, batches: Batches) -> Batches:
     for batch in batches:
         for chunk in chunks(batch["windows"].value_lengths().to_numpy(), _CHUNK_WINDOWS):
             yield from _leads_of(rule, batch["doc_id"][chunk].to_numpy(), batch["windows"][chunk])
 
 
-def _leads_of(rule: PassageRule, ids: np.ndarray, lists: pa.Array) -> Iterator[pa.RecordBatch]:
+def _leads_of(rule: PassageRule, ids: np.ndarray, lists: pa.Array) -> Batches:
     bounds, windows = unpack_lists(lists)
     source, shift, start, end, crowded = (np.asarray(c, np.int64) for c in windows.flatten())
     # Each document gets its own stretch of one axis, so that a single sweep serves them all.
@@ -222,7 +226,9 @@ def _leads_of(rule: PassageRule, ids: np.ndarray, lists: pa.Array) -> Iterator[p
     yield leads(source[kept][firsts], shift[kept][firsts], *hull)
 
 
-def _places(words: Words, number: np.ndarray, start: Any, end: Any, run: int) -> tuple[np.ndarray, ...]:
+def _places(
+    words: Words, number: np.ndarray, start: np.ndarray, end: np.ndarray, run: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Bounds and indices of the words in ranges of texts at which a ``run`` of words still fits."""
     sizes = np.maximum(np.minimum(end, words.counts[number] - run + 1) - start, 0)
     return bounds_of(sizes), ranges(words.bounds[number] + start, sizes)
@@ -256,14 +262,15 @@ def _cut(rule: PassageRule, texts: pa.Array, evidence: pa.Array) -> pa.Array:
     words = Words.of(texts, fold_case=True)
     shingles = words.shingles(rule.shingle_words).astype(np.int32)
     found = [
-        sorted(_verified(rule, shingles[first : end - rule.shingle_words + 1], sources.values or ()))
+        sorted(_verified(rule, shingles[first:end], sources.values or ()))
         for (first, end), sources in zip(pairwise(words.bounds), evidence, strict=True)
     ]
     bounds = bounds_of([len(own) for own in found])
     layout = [*((name, np.int64) for name in _PASSAGE_FIELDS), ("similarity", np.float64)]
     passages = np.array([passage for own in found for passage in own], layout)
     origin = words.bounds[owners_of(bounds)]
-    removed = overlap_counts(origin + passages["start"], origin + passages["end"], len(shingles)) > 0
+    starts, ends = origin + passages["start"], origin + passages["end"]
+    removed = overlap_counts(starts, ends, len(shingles)) > 0
     rest = [_without(words, number, removed) if own else None for number, own in enumerate(found)]
     return arrow_structs(
         text=pa.array(rest, pa.string()),
@@ -279,7 +286,8 @@ def _verified(rule: PassageRule, ours: np.ndarray, sources: pa.Array) -> Iterato
         matches = []
         for excerpt in source["excerpts"]:
             theirs = excerpt["shingles"].values.to_numpy()
-            matches += exact_matches(ours, theirs, excerpt["start"].as_py(), excerpt["shift"].as_py())
+            start, shift = excerpt["start"].as_py(), excerpt["shift"].as_py()
+            matches += exact_matches(ours[: max(len(ours) - tail, 0)], theirs, start, shift)
         for match in chain(matches, rule.threshold, rule.max_edit_words + tail):
             if match.end - match.start >= rule.width:
                 origin = source["source"].as_py(), match.source_start, match.source_end + tail

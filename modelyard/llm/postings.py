@@ -42,16 +42,19 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class Postings(NamedTuple):
-    """A struct per owner, and within ``bounds`` each one's 64-bit ``key`` and payload ``values``."""
+    """A struct per owner, and within ``bounds`` its 64-bit ``key`` and other ``values``."""
 
     owners: pa.StructArray
     bounds: np.ndarray
     values: Mapping[str, np.ndarray]
 
 
+Extract = Callable[[pa.RecordBatch], Postings]
+
+
 def repeated_postings(
     docs: DataFrame,
-    extract: Callable[[pa.RecordBatch], Postings],
+    extract: Extract,
     n_postings: int,
     owner_schema: str,
     payload: Mapping[str, str] | None = None,
@@ -67,11 +70,12 @@ def repeated_postings(
     types = {"key": "long", **(payload or {})}
     values = ", ".join(f"{name} array<{data_type}>" for name, data_type in types.items())
     packed = f"chunk long, owners array<struct<{owner_schema}>>, place array<smallint>, {values}"
+    dealt = f"{packed}, known array<boolean>, bucket int"
     n_buckets = max(runtime.task_count(docs.sparkSession), math.ceil(n_postings / BUCKET_POSTINGS))
     return (
         # A task that is run again must make the same chunks, however its rows reach it.
         docs.sortWithinPartitions(F.xxhash64(*docs.columns))
-        .mapInArrow(partial(_deal, extract, n_buckets), f"{packed}, known array<boolean>, bucket int")
+        .mapInArrow(partial(_deal, extract, n_buckets), dealt)
         .repartitionById(n_buckets, "bucket")
         .mapInArrow(_sift, packed)
         .repartition(n_buckets, "chunk")
@@ -80,7 +84,7 @@ def repeated_postings(
     )
 
 
-def _deal(extract: Callable[[pa.RecordBatch], Postings], n_buckets: int, batches: Batches) -> Batches:
+def _deal(extract: Extract, n_buckets: int, batches: Batches) -> Batches:
     chunk = TaskContext.get().partitionId() << 32
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()

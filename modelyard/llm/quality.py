@@ -10,6 +10,7 @@ from __future__ import annotations
 import string
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import GOLDEN, arrow_structs, list_sums, opens_run, scramble
 from modelyard.llm.frames import from_texts, named, sample_texts, with_fields
-from modelyard.llm.linear import SPARSE_SCHEMA, Ftrl, SparseRows, softmax
+from modelyard.llm.linear import Ftrl, SparseRows, softmax, sparse_column
 from modelyard.llm.weak_labels import BAD, GOOD, LabelModel, votes
 from modelyard.llm.words import Words
 
@@ -126,7 +127,7 @@ def fit_quality_model(
 
     bits = settings.feature_bits
     rate = F.lit(settings.sample_rows / max(labels.n_rows, 1))
-    vector = from_texts(lambda t: _hashed_features(bits, t).to_arrow(), SPARSE_SCHEMA, F.col("text"))
+    vector = sparse_column(partial(_hashed_features, bits), F.col("text"))
     sample = _with_signals(sample_texts(texts, rate, settings.sample_rows))
     sample = sample.select(F.xxhash64("text"), votes(labellers), vector)
     sample = sample.toDF("hash", "votes", "vector").toArrow().sort_by("hash")

@@ -91,7 +91,8 @@ def likeness(left: Column, right: Column) -> Column:
 
     def share(pairs: Column) -> Column:
         def follows(pair: Column, index: Column) -> Column:
-            return (index == 0) | (anchor_position(pair) >= anchor_position(F.get(pairs, index - 1)))
+            before = F.get(pairs, index - 1)
+            return (index == 0) | (anchor_position(pair) >= anchor_position(before))
 
         return F.size(F.filter(pairs, follows)) / (F.size(left) + F.size(right) - F.size(pairs))
 

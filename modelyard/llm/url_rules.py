@@ -109,7 +109,8 @@ def judge_urls(
     tokens = addresses.withColumn("token", F.explode(_tokens(F.col("address"))))
     candidates = lookup(tokens, index_rules(rules, addresses), "token")
     rank = F.struct(F.col("kind") == SITE, F.length("rule"), "verdict", "rule", "kind")
-    winners = candidates.where(F.regexp_like("address", "regex")).groupBy("address").agg(F.max(rank))
+    fitting = candidates.where(F.regexp_like("address", "regex"))
+    winners = fitting.groupBy("address").agg(F.max(rank))
 
     winner = unused_name(pages, "_winner")
     judged = attach(pages, address, settle(winners), winner)

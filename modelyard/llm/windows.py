@@ -44,7 +44,7 @@ def compact_windows(
     return windows[:, np.argsort(windows[1])]
 
 
-def deep_overlaps(starts: np.ndarray, ends: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def deep_overlaps(starts: np.ndarray, ends: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
     """The stretches that at least ``depth`` of the half-open intervals cover, in order."""
     borders, index = np.unique(np.concatenate([starts, ends]), return_inverse=True)
     covering = overlap_counts(index[: len(starts)], index[len(starts) :], len(borders))

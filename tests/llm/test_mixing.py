@@ -4,8 +4,6 @@ from collections import Counter
 from fractions import Fraction
 from math import ceil, floor
 
-import pytest
-
 from modelyard.llm import queries
 from modelyard.llm.mixing import MixSettings, capped_weights, mix_sources
 from modelyard.llm.words import word_count
@@ -35,7 +33,7 @@ def assert_fair(schedule, shares):
 
 
 def test_the_schedule_equals_slot_by_slot_scheduling(spark, either_size):
-    # With one heavy and many light sources, sorting by deadline alone would let the heavy run ahead.
+    # With one heavy and many light sources, sorting by deadline alone lets the heavy one run ahead.
     weights = {"heavy": 29, "medium": 11, **{f"light{n}": 2 for n in range(10)}}
     shares = {name: Fraction(weight, 60) for name, weight in weights.items()}
     names = [name for name, weight in weights.items() for _ in range(weight * 12)]
@@ -66,7 +64,8 @@ def test_sources_without_weight_or_rows_and_tiny_ones_do_not_end_the_mix(spark):
     weights = {"big": 1, "tiny": 1e-6, "off": 0, "absent": 5}
     parts = mix_sources(docs, weights, "n", MixSettings(block_size=1, resolution=10))
     counts = tuples(parts.groupBy("source", "selected").count())
-    assert counts == [("big", True, 500), ("off", False, 1), ("tiny", True, 1), ("unlisted", False, 1)]
+    assert counts[0::2] == [("big", True, 500), ("tiny", True, 1)]
+    assert counts[1::2] == [("off", False, 1), ("unlisted", False, 1)]
 
 
 def test_only_large_sources_are_capped(spark):

@@ -22,7 +22,7 @@ COSTS = {8: 12.0, 16: 18.0, 32: 40.0}
 @pytest.fixture(scope="module")
 def encoding():
     ranks = Tokenizer.load().ranks
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def assert_valid(pieces, lengths, capacities):
@@ -58,7 +58,8 @@ def test_shards_follow_the_given_order_whatever_the_partitions(spark, either_siz
     assert_valid(pieces, lengths, COSTS)
     assert set(pieces.capacity) == set(COSTS)
     assert pieces.doc_id.corr(pieces.sequence_id) < -0.98
-    assert tuples(pack_documents(docs.repartition(3), "n", rules, order=["place"])) == tuples(packed)
+    again = pack_documents(docs.repartition(3), "n", rules, order=["place"])
+    assert tuples(again) == tuples(packed)
 
 
 def test_odd_rows_come_back_from_the_assembled_sequences(odd_docs, no_docs, encoding):

@@ -33,10 +33,11 @@ def assert_complete_and_sound(rows, texts):
         seen.update(runs)
         for passage in row.passages:
             source = words[passage.source_id][passage.source_start : passage.source_end]
-            ours, theirs = (Counter(runs_of(w, 5)) for w in (own[passage.start : passage.end], source))
+            ours = Counter(runs_of(own[passage.start : passage.end], 5))
+            theirs = Counter(runs_of(source, 5))
             assert passage.source_id < row.doc_id and passage.end - passage.start >= 50
             assert (ours & theirs).total() / (ours | theirs).total() >= passage.similarity >= 0.8
-        left = [word for place, word in enumerate(words_of(texts[row.doc_id])) if place not in removed]
+        left = [word for n, word in enumerate(words_of(texts[row.doc_id])) if n not in removed]
         assert words_of(row.text) == left and row.n_removed_words == len(removed)
         assert removed or row.text == texts[row.doc_id]
 
@@ -108,4 +109,5 @@ def test_odd_rows_and_clashing_columns(odd_docs, no_docs):
 
 
 def test_the_sample_corpus(spark, data_dir, corpus):
-    assert_complete_and_sound(queries.passage_dedup(spark, data_dir).collect(), corpus.text.to_dict())
+    rows = queries.passage_dedup(spark, data_dir).collect()
+    assert_complete_and_sound(rows, corpus.text.to_dict())

@@ -12,7 +12,8 @@ def compare(spark, pairs):
     texts = [(" ".join(a), " ".join(b)) for a, b in pairs]
     rows = literal_rows(spark, texts, "a string, b string")
     rows = rows.select(*(syncmers.fingerprint(F.col(name)) for name in "ab")).toDF("x", "y")
-    return rows.select(syncmers.likeness(rows.x, rows.y), syncmers.matches(rows.x, rows.y)).collect()
+    rows = rows.select(syncmers.likeness(rows.x, rows.y), syncmers.matches(rows.x, rows.y))
+    return rows.collect()
 
 
 @pytest.mark.parametrize(("k", "s"), [(5, 2), (8, 1)])
@@ -31,8 +32,8 @@ def test_anchors_equal_brute_force(spark, k, s):
 
 def test_seven_shared_words_always_give_a_match_at_the_right_places(spark):
     pairs = [
-        (made_up_words(n, 1) + made_up_words(7, -n - 9), made_up_words(30, 2) + made_up_words(7, n + 9))
-        for n in range(60)
+        (made_up_words(n, 1) + passage, made_up_words(30, 2) + passage)
+        for n, passage in enumerate(made_up_words(7, seed) for seed in range(9, 69))
     ]
     for n, (_, matches) in enumerate(compare(spark, pairs)):
         assert matches and all(right - left == 30 - n for left, right in matches)

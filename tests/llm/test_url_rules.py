@@ -86,6 +86,6 @@ def test_ties_block_and_empty_tables_are_fine(spark):
 def test_the_sample_pages(spark, data_dir):
     urls = pd.read_parquet(f"{data_dir}/pages.parquet").set_index("page_id").url
     rows = queries.url_verdicts(spark, data_dir).collect()
-    found = {row.page_id: (row.host, row.path, row.rule or row.pattern, row.verdict) for row in rows}
+    found = {r.page_id: (r.host, r.path, r.rule or r.pattern, r.verdict) for r in rows}
     assert found == {page: judge(url, url_rules.COMMON_PATTERNS) for page, url in urls.items()}
     assert any(row.pattern for row in rows)
