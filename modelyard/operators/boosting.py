@@ -1,28 +1,35 @@
-"""The gradient-boosted tree classifier: MLlib's, with missing values handled."""
+"""The gradient-boosted tree classifier.
+
+Trees grow level by level from histograms over all training rows. MLlib's boosting is not used
+because it cannot wait for the validation AUC to improve, be cut at its best round, limit a split's
+summed gain, or route missing values.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard import runtime
-from modelyard.functions.columns import finite_number_sql
-from modelyard.operators.sampling import VALIDATION
-from modelyard.operators.skew import repeat_rows
-from modelyard.sources.folders import Folder
-
-# Stands in for a value that is often missing. It is below all real ones, so a split can isolate it.
-MISSING_MARKER = -1e30
-# A smaller gain than this is rounding noise, on which no node should split.
-MIN_GAIN = 1e-9
+from modelyard.functions import trees
+from modelyard.functions.columns import finite_number_sql, random_draw
+from modelyard.functions.matrices import to_lists, to_matrix
+from modelyard.operators.gradients import Batches, RowBlock, RowTable, Sampling
+from modelyard.operators.sampling import VALIDATION, sample_for_tuning
+from modelyard.sources.store import Table
+
 # The fewest and the most rows per task. Every tree level is a job, so small tasks are all overhead.
 TASK_ROW_RANGE = (10_000, 1_000_000)
+# Of rows that come without a side, this share is held out to find the number of rounds.
+HELD_OUT_SHARE = 0.2
 
 _log = logging.getLogger(__name__)
 
@@ -31,153 +38,235 @@ _log = logging.getLogger(__name__)
 class BoostingParams:
     """How the trees are grown.
 
-    Each level of each tree is one pass over the data. Boosting ends with the first tree that lowers
-    the validation loss by less than the share ``stop_tolerance``, or after ``blind_trees`` if there
-    are no validation rows.
+    Boosting ends when ``patience`` rounds in a row have not raised the validation AUC, or after
+    ``max_trees``, and the trees up to the best round are kept. A split must gain ``min_split_gain``
+    over its rows, and leave each side a summed curvature of ``min_child_weight``. The cuts to try
+    are ``max_bins`` quantiles of at most ``quantile_rows`` rows.
     """
 
     learning_rate: float = 0.1
     max_depth: int = 10
     max_trees: int = 1000
+    patience: int = 20
     row_share: float = 0.8
     feature_share: float = 0.6
-    min_leaf_rows: int = 16
-    max_bins: int = 32
-    stop_tolerance: float = 0.01
-    blind_trees: int = 20
+    min_split_gain: float = 0.3
+    min_child_weight: float = 4.0
+    l2: float = 1.0
+    max_bins: int = 64
+    quantile_rows: int = 20_000
 
     def __post_init__(self) -> None:
-        for name in ("learning_rate", "row_share", "feature_share"):
-            if not 0 < getattr(self, name) <= 1:
-                raise ValueError(f"{name} must lie in (0, 1], not {getattr(self, name)}")
-        for name in ("max_depth", "max_trees", "blind_trees", "min_leaf_rows", "max_bins"):
-            if getattr(self, name) < 1:
-                raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}")
+        highest = {"learning_rate": 1, "row_share": 1, "feature_share": 1, "max_bins": 2**15 - 1}
+        for name, value in vars(self).items():
+            if not 0 < value <= highest.get(name, math.inf):
+                raise ValueError(f"{name} must lie in (0, {highest.get(name, math.inf)}]: {value}")
+
+
+class Round(NamedTuple):
+    """One round's smallest split gain, and the validation AUC of the trees up to it."""
+
+    least_gain: float | None
+    val_auc: float | None
 
 
 @dataclass(frozen=True)
 class BoostedClassifier:
-    """Fitted trees, and for each feature in order the number that replaces a missing value."""
+    """The kept trees, the log-odds that they start from, and the ``history`` of all rounds."""
 
-    trees: GBTClassificationModel
-    fill_values: Mapping[str, float]
+    features: Sequence[str]
+    base_margin: float = 0.0
+    forest: Sequence[np.ndarray] = ()
+    history: Sequence[Round] = ()
 
     @classmethod
     def fit(
         cls, rows: DataFrame, features: Sequence[str], label: str, params: BoostingParams, seed: int
     ) -> BoostedClassifier:
-        """Fit to rows labelled 0 or 1. Those whose ``side`` is validation only decide the stop."""
-        held_out = F.col("side") == VALIDATION if "side" in rows.columns else F.lit(False)
-        rows = rows.select(*features, F.col(label).alias("_label"), held_out.alias("_held_out"))
-        n_train, n_held_out, fill_values = _profile(rows, features, params)
-        if not n_train:
-            _log.warning("no labelled rows to train on; the model will score every row 0.5")
-            return cls(_for_scoring(_undecided(rows.sparkSession, len(features))), fill_values)
-        estimator = GBTClassifier(
-            featuresCol="_features",
-            labelCol="_label",
-            stepSize=params.learning_rate,
-            maxDepth=params.max_depth,
-            maxIter=params.max_trees if n_held_out else min(params.max_trees, params.blind_trees),
-            subsamplingRate=params.row_share,
-            featureSubsetStrategy=str(float(params.feature_share)),
-            minInstancesPerNode=params.min_leaf_rows,
-            minInfoGain=MIN_GAIN,
-            maxBins=params.max_bins,
-            validationTol=params.stop_tolerance,
-            seed=seed,
-        )
-        if n_held_out:
-            estimator.setValidationIndicatorCol("_held_out")
-        examples = rows.select(_feature_array(fill_values), "_label", "_held_out")
-        examples = _laid_out(examples, n_train + n_held_out)
-        vectors = examples.withColumn("_features", array_to_vector("_features"))
-        return cls(_for_scoring(estimator.fit(runtime.materialize(vectors))), fill_values)
+        """Fit to rows labelled 0 or 1. Those whose ``side`` is validation only decide the stop.
+
+        Without that column, a random part decides the number of rounds, and as many are then
+        fitted to all rows. Without training rows the model is not ``trained`` and scores 0.5.
+        """
+        examples = _distinct_examples(rows, features, label, seed)
+        if "side" in rows.columns:
+            model = _fit(examples, features, params, seed)
+            return replace(model, forest=model.forest[: model.best_round])
+        held_out = random_draw(seed, "stop", "draw") < HELD_OUT_SHARE
+        trial = _fit(examples.withColumn("held_out", held_out), features, params, seed)
+        n_rounds = max(trial.best_round, 1)
+        fixed_length = replace(params, max_trees=n_rounds, patience=n_rounds)
+        return replace(_fit(examples, features, fixed_length, seed), history=trial.history)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedClassifier:
         """Load a model stored by ``save``."""
-        fill_values = Folder(spark, path).read_record("fill_values.json")
-        return cls(GBTClassificationModel.load(f"{path}/trees"), fill_values)
+        table = Table(spark, path)
+        notes = table.version().notes
+        stored = table.read().toArrow().sort_by("number")
+        nodes = np.zeros(len(stored), trees.NODE)
+        for name in trees.NODE.names:
+            nodes[name] = stored[name].to_numpy()
+        forest = np.split(nodes, np.flatnonzero(nodes["depth"] == 0))[1:]
+        history = [Round(*entry) for entry in notes["history"]]
+        return cls(notes["features"], notes["base_margin"], forest, history)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in a new folder."""
-        self.trees.save(f"{path}/trees")
-        Folder(spark, path).add_record("fill_values.json", dict(self.fill_values))
-
-    @property
-    def features(self) -> list[str]:
-        """The feature columns, in the model's order."""
-        return list(self.fill_values)
+        """Store the model as a table of nodes, with everything else in its notes."""
+        nodes = self._nodes
+        columns = {name: nodes[name].copy() for name in trees.NODE.names}
+        rows = spark.createDataFrame(pa.table({"number": np.arange(len(nodes)), **columns}))
+        notes = {name: value for name, value in vars(self).items() if name != "forest"}
+        Table(spark, path).replace(rows, **notes)
 
     @property
     def n_trees(self) -> int:
         """How many trees were kept."""
-        return self.trees.getNumTrees
+        return len(self.forest)
+
+    @property
+    def best_round(self) -> int:
+        """The last round, from 1, that raised the validation AUC; 0 without any rounds."""
+        return _best_round([entry.val_auc for entry in self.history])
+
+    @property
+    def trained(self) -> bool:
+        """False if there were no rows to learn from."""
+        return self.n_trees > 0
 
     def feature_array(self) -> Column:
-        """A row's features as the trees see them."""
-        return _feature_array(self.fill_values)
+        """A row's features as the trees see them: infinity unless finite."""
+        return _feature_array(self.features)
+
+    def predict(self, values: np.ndarray) -> np.ndarray:
+        """The probability of class 1 for a matrix of feature arrays."""
+        margins = np.full(len(values), self.base_margin)
+        for tree in self.forest:
+            margins += tree["value"][trees.leaf_of(tree, values, np.inf)]
+        return trees.probability(margins)
 
     def score(
         self, rows: DataFrame, name: str = "pred_score", features: Column | None = None
     ) -> DataFrame:
         """Add the probability of class 1, from the feature columns or a ready feature array."""
+
+        def predict(arrays: pa.Array) -> pa.Array:
+            return pa.array(self.predict(to_matrix(arrays)))
+
         array = self.feature_array() if features is None else features
-        scored = self.trees.transform(rows.withColumn("_features", array_to_vector(array)))
-        probability = vector_to_array(F.col("_probability"))[1]
-        return scored.withColumn(name, probability).drop("_features", "_probability")
+        return rows.withColumn(name, F.arrow_udf(predict, "double")(array))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain from all splits."""
-        return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
-
-
-def _for_scoring(trees: GBTClassificationModel) -> GBTClassificationModel:
-    return trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
-
-
-def _undecided(spark: SparkSession, n_features: int) -> GBTClassificationModel:
-    """A single leaf with even odds. As a challenger it can beat no champion."""
-    zeros = array_to_vector(F.array_repeat(F.lit(0.0), n_features))
-    one_of_each = spark.range(2).select(F.col("id").alias("label"), zeros.alias("_features"))
-    return GBTClassifier(featuresCol="_features", maxIter=1, maxDepth=0).fit(one_of_each)
-
+        nodes = self._nodes
+        gains = np.bincount(nodes["feature"], nodes["gain"], len(self.features))
+        return dict(zip(self.features, (gains / (gains.sum() or 1)).tolist(), strict=True))
 
-def _feature_array(fill_values: Mapping[str, float]) -> Column:
-    cells = (f"coalesce({finite_number_sql(n)}, {fill!r}D)" for n, fill in fill_values.items())
-    return F.expr(f"array({', '.join(cells)})").alias("_features")
-
-
-def _profile(
-    rows: DataFrame, features: Sequence[str], params: BoostingParams
-) -> tuple[int, int, dict[str, float]]:
-    """Count training and held-out rows, and choose each feature's stand-in for missing values.
-
-    Gaps frequent enough to fill a bin get the marker and are learned from. Rarer ones would pass
-    for the lowest real values, so they get the mean.
-    """
-    values = [f"if(_held_out, NULL, {finite_number_sql(name)})" for name in features]
-    n_train, n_held_out, present, means = rows.selectExpr(
-        "count_if(NOT _held_out)",
-        "count_if(_held_out)",
-        f"array({', '.join(f'count({value})' for value in values)})",
-        f"array({', '.join(f'avg({value})' for value in values)})",
-    ).first()
-    enough = n_train * (1 - 1 / params.max_bins)
-    # Six digits of the mean do not depend on the order in which tasks finish.
-    fills = [float(f"{m:.6g}") if n > enough else MISSING_MARKER for n, m in zip(present, means)]
-    return n_train, n_held_out, dict(zip(features, fills))
-
-
-def _laid_out(examples: DataFrame, n_rows: int) -> DataFrame:
-    """Partition and sort the rows by their content.
-
-    MLlib samples rows by their position, so the same data must lie the same way to give the same
-    model. Equal rows are numbered first, which keeps a heap of them from landing on one task.
-    """
-    tasks = runtime.partitions_for(examples.sparkSession, n_rows, *TASK_ROW_RANGE)
-    heaps = examples.groupBy(*examples.columns).count()
-    numbered = repeat_rows(heaps, examples.columns, F.col("count"), "_copy")
-    dealt = numbered.repartition(tasks, "_features", "_copy").select(*examples.columns)
-    return dealt.sortWithinPartitions(*examples.columns)
+    @property
+    def _nodes(self) -> np.ndarray:
+        return np.concatenate([np.zeros(0, trees.NODE), *self.forest])
+
+
+def _feature_array(features: Sequence[str]) -> Column:
+    cells = (f"coalesce({finite_number_sql(name)}, double('inf'))" for name in features)
+    return F.expr(f"array({', '.join(cells)})")
+
+
+def _distinct_examples(
+    rows: DataFrame, features: Sequence[str], label: str, seed: int
+) -> DataFrame:
+    """Equal rows become one with its ``copies`` before the shuffle, so a heap overloads no task."""
+    held_out = F.col("side") == VALIDATION if "side" in rows.columns else F.lit(False)
+    examples = rows.select(_feature_array(features), F.col(label).cast("int"), held_out)
+    heaps = examples.toDF("values", "label", "held_out").groupBy("values", "label", "held_out")
+    draw = F.xxhash64(F.lit(seed), "values", "label").alias("draw")
+    return runtime.materialize(heaps.agg(F.count("*").alias("copies")).select("*", draw))
+
+
+def _fit(
+    examples: DataFrame, features: Sequence[str], params: BoostingParams, seed: int
+) -> BoostedClassifier:
+    class_sizes = (f"sum(if(label = {label} AND NOT held_out, copies, 0))" for label in (0, 1))
+    n_rows, n_negative, n_positive = examples.selectExpr("count(*)", *class_sizes).first()
+    if not (n_negative or n_positive):
+        _log.warning("no labelled rows to train on; the model will score every row 0.5")
+        return BoostedClassifier(list(features))
+    base_margin = math.log((n_positive + 1) / (n_negative + 1))
+    edges = _bin_edges(examples, params, seed)
+    grown = _grow(_binned(examples, edges, base_margin), n_rows, len(features), params, seed)
+
+    forest, history = [], []
+    for binned_tree, auc in grown:
+        tree, splits = binned_tree.copy(), trees.is_split(binned_tree)
+        tree["cut"][splits] = edges[tree["feature"][splits], tree["cut"][splits].astype(int)]
+        forest.append(tree)
+        history.append(Round(min(tree["gain"][splits].tolist(), default=None), auc))
+    return BoostedClassifier(list(features), base_margin, forest, history)
+
+
+def _bin_edges(examples: DataFrame, params: BoostingParams, seed: int) -> np.ndarray:
+    """Per feature, the greatest value of each bin. The last bin takes all finite values."""
+    sample = sample_for_tuning(examples, "draw", params.quantile_rows, seed)
+    columns = to_matrix(sample.select("values").toArrow()["values"]).T
+    edges = np.full((len(columns), params.max_bins), np.finfo(float).max)
+    shares = np.arange(1, params.max_bins) / params.max_bins
+    for own, values in zip(edges, columns, strict=True):
+        if (present := values[values < np.inf]).size:
+            own[:-1] = np.quantile(present, shares, method="lower")
+    return edges
+
+
+def _binned(examples: DataFrame, edges: np.ndarray, base_margin: float) -> DataFrame:
+    def to_bins(arrays: pa.Array) -> pa.Array:
+        bins = np.column_stack(list(map(np.searchsorted, edges, to_matrix(arrays).T)))
+        return to_lists(bins.astype(np.int16).ravel(), len(bins))
+
+    bins = F.arrow_udf(to_bins, "array<smallint>")("values").alias("bins")
+    margin = F.lit(base_margin).alias("margin")
+    return examples.select(bins, "label", "copies", "draw", "held_out", margin)
+
+
+def _grow(
+    rows: DataFrame, n_rows: int, n_features: int, params: BoostingParams, seed: int
+) -> list[tuple[np.ndarray, float | None]]:
+    """Rows that fit one task save the job per tree level. Both plans give the very same trees."""
+    if n_rows > runtime.TASK_ROWS:
+        tasks = runtime.partitions_for(rows.sparkSession, n_rows, *TASK_ROW_RANGE)
+        table = RowTable(rows.repartition(tasks, "draw"), params.max_bins)
+        return list(_rounds(table, n_features, params, seed))
+
+    def grow_in_task(batches: Batches) -> Batches:
+        block = RowBlock(pa.Table.from_batches(batches), params.max_bins)
+        forest, aucs = zip(*_rounds(block, n_features, params, seed), strict=True)
+        nodes = [tree.tobytes() for tree in forest]
+        yield pa.record_batch({"nodes": nodes, "auc": pa.array(aucs, pa.float64())})
+
+    grown = rows.repartition(1).mapInArrow(grow_in_task, "nodes binary, auc double").collect()
+    return [(np.frombuffer(nodes, trees.NODE), auc) for nodes, auc in grown]
+
+
+def _rounds(
+    rows: RowBlock | RowTable, n_features: int, params: BoostingParams, seed: int
+) -> Iterator[tuple[np.ndarray, float | None]]:
+    """Each round's tree, which cuts at bins, and the validation AUC after it."""
+    random = np.random.default_rng(seed)
+    n_drawn = max(round(params.feature_share * n_features), 1)
+    limits = params.l2, params.min_split_gain, params.min_child_weight
+    aucs: list[float | None] = []
+    while len(aucs) < min(params.max_trees, _best_round(aucs) + params.patience):
+        features = np.sort(random.choice(n_features, n_drawn, replace=False))
+        sampling = Sampling(features, params.row_share, random.integers(2**64, dtype=np.uint64) | 1)
+        tree = trees.leaves(0, 0, np.zeros((2, 1)), params.l2)
+        for depth in range(params.max_depth):
+            tree = trees.with_next_level(tree, rows.histograms(tree, sampling), features, *limits)
+            if tree["depth"][-1] == depth:
+                break
+        tree["value"] *= params.learning_rate
+        rows.add(tree)
+        aucs.append(rows.validation_auc())
+        yield tree, aucs[-1]
+
+
+def _best_round(aucs: Sequence[float | None]) -> int:
+    """The first round, from 1, with the highest AUC."""
+    return 1 + max(range(len(aucs)), key=lambda place: aucs[place] or 0, default=-1)

@@ -2,11 +2,14 @@
 
 import itertools
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from modelyard.operators import explanations, metrics
+from modelyard import runtime
+from modelyard.functions import trees
+from modelyard.operators import explanations, gradients, metrics
 from modelyard.operators.boosting import BoostedClassifier, BoostingParams
 from modelyard.operators.sampling import with_side
 from modelyard.queries import classification
@@ -14,7 +17,7 @@ from modelyard.runtime import materialize
 from tests.helpers import pairwise_auc, read_pandas, tuples
 
 FEATURES = ["signal", "gappy", "noise", "constant"]
-FEW_TREES = BoostingParams(max_depth=3, max_trees=6, feature_share=1.0, stop_tolerance=0.0)
+FEW_TREES = BoostingParams(max_depth=3, max_trees=6, feature_share=1.0)
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +52,35 @@ def test_saved_and_refitted_models_score_alike(spark, store, planted, model):
     loaded = BoostedClassifier.load(spark, path)
     assert tuples(loaded.score(planted), "id", "pred_score") == expected
     refitted = BoostedClassifier.fit(planted.repartition(5), FEATURES, "y", FEW_TREES, 0)
-    assert np.allclose(tuples(refitted.score(planted), "id", "pred_score"), expected)
+    assert tuples(refitted.score(planted), "id", "pred_score") == expected
+    assert loaded.history == refitted.history == model.history
+
+
+def test_rows_in_many_tasks_give_the_very_same_trees(planted, model, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 100)
+    monkeypatch.setattr(gradients, "CHECKPOINT_ROUNDS", 4)
+    spread_out = BoostedClassifier.fit(planted, FEATURES, "y", FEW_TREES, 0)
+    assert spread_out.history == model.history
+    assert [tree.tolist() for tree in spread_out.forest] == [tree.tolist() for tree in model.forest]
+
+
+def test_gain_and_leaves_of_a_hand_computed_stump(spark):
+    # Even odds at first, so each row has curvature 1/4 and slope 1/2 or -1/2.
+    rows = spark.range(40).selectExpr("id AS x", "int(id >= 20) AS y", "'train' AS side")
+    params = BoostingParams(max_depth=1, max_trees=1, row_share=1.0)
+    (stump,) = BoostedClassifier.fit(rows, ["x"], "y", params, 0).forest
+    assert (stump["cut"][0], stump["gain"][0]) == pytest.approx((19, 2 * 10**2 / (5 + 1)))
+    assert stump["value"][1:] == pytest.approx([-0.1 * 10 / 6, 0.1 * 10 / 6])
+    demanding = BoostedClassifier.fit(rows, ["x"], "y", replace(params, min_split_gain=34), 0)
+    assert demanding.history == [(None, None)]
+
+
+def test_without_a_side_the_held_out_rounds_are_refitted_on_all_rows(planted):
+    params = BoostingParams(row_share=1.0, patience=5)
+    refit = BoostedClassifier.fit(planted.drop("side"), FEATURES, "y", params, 0)
+    assert refit.n_trees == refit.best_round == len(refit.history) - 5 > 1
+    share = trees.probability(refit.base_margin)
+    assert refit.forest[0]["weight"][0] == pytest.approx(1_500 * share * (1 - share), rel=1e-4)
 
 
 def test_one_class_gives_no_splits_and_no_rows_even_odds(planted):
@@ -57,6 +88,7 @@ def test_one_class_gives_no_splits_and_no_rows_even_odds(planted):
     assert set(flat.importances().values()) == {0.0}
     blank = BoostedClassifier.fit(planted.limit(0), FEATURES, "y", FEW_TREES, 0)
     assert tuples(blank.score(planted).select("pred_score").distinct()) == [(0.5,)]
+    assert flat.trained and not blank.trained
 
 
 def test_rows_that_are_mostly_equal_can_still_be_split(spark):
@@ -72,21 +104,22 @@ def test_shuffling_an_unused_feature_costs_nothing(planted, model):
     assert drops["signal"] > 0.1 and drops["gappy"] > 0.1
 
 
-def test_shapley_values_equal_the_average_over_all_orders(spark, store, model):
-    path = store.new_folder("models")
-    model.save(spark, path)
-    leaves = explanations.read_leaves(spark, model, path)
+def test_shapley_values_equal_the_average_over_all_orders(model):
+    def expected_value(tree, node, row, known):
+        if not trees.is_split(node):
+            return node["value"]
+        children, value = tree[node["left"] :][:2], row[node["feature"]]
+        below = [expected_value(tree, child, row, known) for child in children]
+        if node["feature"] not in known:
+            return np.average(below, weights=children["weight"])
+        return below[not (node["missing_left"] if value == np.inf else value <= node["cut"])]
 
     def worth(row, known):
-        total = 0.0
-        for leaf in leaves:
-            passes = (row[leaf.features] > leaf.above) & (row[leaf.features] <= leaf.up_to)
-            reached = np.where(np.isin(leaf.features, known), passes, leaf.shares).prod()
-            total += leaf.log_odds * reached
-        return total
+        return sum(expected_value(tree, tree[0], row, known) for tree in model.forest)
 
     rows = np.random.default_rng(0).normal(size=(3, 4))
-    for row, values in zip(rows, explanations.shapley_values(leaves, rows)):
+    rows[0, :2] = np.inf
+    for row, values in zip(rows, explanations.shapley_values(model, rows)[1]):
         expected = np.zeros(4)
         for order in itertools.permutations(range(4)):
             expected[list(order)] += np.diff([worth(row, order[:n]) for n in range(5)])
@@ -103,6 +136,14 @@ def test_deep_trees_on_payments(spark, data_dir):
     assert 1 < scored["n_rounds"][0] < 1000
 
 
+def test_boosting_stops_only_after_twenty_rounds_without_a_better_auc(spark, data_dir):
+    curve = classification.boosting_validation_curve(spark, data_dir).toPandas().set_index("round")
+    best = curve["val_auc"].idxmax()
+    assert list(curve.index) == list(range(1, best + 21)) and set(curve["best_round"]) == {best}
+    assert curve["saved_auc"][1] == pytest.approx(curve["val_auc"][best], abs=1e-9)
+    assert curve["val_auc"][best] > 0.95 and curve["least_gain"].min() >= 0.3
+
+
 def test_gain_and_shuffling_agree_on_the_strongest_payment_feature(spark, data_dir):
     gains = classification.feature_importance(spark, data_dir).toPandas().sort_values("rank")
     assert list(gains["rank"]) == list(range(1, 29))
@@ -114,7 +155,12 @@ def test_gain_and_shuffling_agree_on_the_strongest_payment_feature(spark, data_d
 
 
 def test_attributions_add_up_to_each_score(spark, awkward_dir):
-    parts = classification.score_attributions(spark, awkward_dir).toPandas().groupby("txn_id")
+    result = classification.score_attributions(spark, awkward_dir).toPandas()
+    shown = result.pivot(index="txn_id", columns="feature", values="feature_value")
+    given = read_pandas(awkward_dir, "card_transactions").drop_duplicates("txn_id")
+    given = given.set_index("txn_id").loc[shown.index, shown.columns]
+    assert np.array_equal(shown, given, equal_nan=True) and given.isna().any(axis=None)
+    parts = result.groupby("txn_id")
     assert set(parts.size()) == {28}
     log_odds = parts["contribution"].sum() + parts["base_value"].first()
     assert np.allclose(1 / (1 + np.exp(-log_odds)), parts["pred_score"].first())
