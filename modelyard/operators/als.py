@@ -1,34 +1,37 @@
 """Alternating least squares over user-item pairs, with explicit or implicit feedback.
 
-MLlib's ALS gathers all pairs of an item, and the vectors of all its users, in one task. That suits
-a huge catalog, but not very many users who share a few popular items. If the catalog fits a task,
-users therefore stay where they are: each task solves for its own users and adds up their share of
-every item's normal equations, and only those sums are shuffled. Both ways minimize the same loss,
-that of Hu, Koren and Volinsky (2008) for implicit feedback, with weighted regularization.
+MLlib's ALS gathers all pairs of an item in one task, which fails when very many users share a few
+popular items. Here users stay where they are, in blocks: each task solves for its own users and
+adds up their share of the normal equations of the items that they rated. Only those sums are
+shuffled, so an item costs one row per block however popular it is. The loss is that of Hu, Koren
+and Volinsky (2008) for implicit feedback, with weighted regularization.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard import runtime
-from modelyard.functions.columns import quoted
+from modelyard.functions.columns import random_draw
 from modelyard.functions.matrices import to_lists, to_matrix
-from modelyard.operators.encoding import build_vocabularies, vocabulary_of
-from modelyard.operators.skew import lookup
-from modelyard.runtime import materialize, partitions_for, spread
+from modelyard.operators.skew import fits_broadcast
+from modelyard.runtime import materialize, partitions_for, union_all
 
-# The fewest and the most pairs per task.
-TASK_PAIR_RANGE = (50_000, 5_000_000)
-# A task may hold this many times the broadcast limit in sums for the items.
-SUMS_PER_BROADCAST = 8
+# The fewest and the most pairs per block of users, and items per task that solves for them.
+TASK_PAIR_RANGE = (50_000, 1_000_000)
+TASK_ITEM_RANGE = (1_000, 20_000)
+# Equations are set up for this many ids, or for ids with this many pairs, at a time.
+_CHUNK_IDS, _CHUNK_PAIRS = 2_048, 100_000
+_ITEM_SCHEMA = "item string, shard int, x array<double>"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -50,147 +53,174 @@ class FactorParams:
             raise ValueError(f"invalid factorization settings: {self}")
 
 
+class _Block(NamedTuple):
+    """One task's ids, its pairs by the places of their ids, and its users' solved vectors."""
+
+    users: pa.Array
+    items: pa.Table
+    user_places: np.ndarray
+    item_places: np.ndarray
+    targets: np.ndarray
+    vectors: np.ndarray
+
+
+BlockWork = Callable[[_Block], Batches]
+BlockPass = Callable[[DataFrame, BlockWork, str], DataFrame]
+
+
 def factorize(
     pairs: DataFrame, rank: int, params: FactorParams, seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """The users and the items with their ``features``, for distinct (user, item, ``target``) rows.
 
-    The pairs are read several times, so they should be cheap to compute.
+    Item vectors start from a hash of their id. They reach the blocks whole if they fit a broadcast,
+    and otherwise each block gets those of its own items; the result is the same.
     """
     user, item, _ = pairs.columns
-    sizes = materialize(pairs.groupBy(item).count())
+    pairs = pairs.toDF("user", "item", "target")
+    sizes = materialize(pairs.groupBy("item").count())
     n_items, n_pairs = sizes.agg(F.count("*"), F.sum("count")).first()
-    if not n_items:
-        no_features = F.array().cast("array<float>").alias("features")
-        return pairs.select(user, no_features), pairs.select(item, no_features)
-    items = _numbered(sizes, item, "_item")
-    indexed = lookup(pairs, items, item).select(user, "_item", "target")
-    tasks = partitions_for(pairs.sparkSession, n_pairs, *TASK_PAIR_RANGE)
-    if 8 * n_items * rank * (rank + 1) <= SUMS_PER_BROADCAST * runtime.BROADCAST_BYTES:
-        start = np.random.default_rng(seed).normal(0, rank**-0.5, (n_items, rank))
-        user_factors, item_factors = _fit_by_user(indexed, start, params, tasks)
-    else:
-        user_factors, item_factors = _fit_in_blocks(indexed, rank, params, seed, tasks)
-    return user_factors, items.join(item_factors, "_item").drop("_item")
-
-
-def _numbered(rows: DataFrame, column: str, number: str) -> DataFrame:
-    """The column's distinct ids, numbered from 0."""
-    vocabulary = vocabulary_of(build_vocabularies({column: rows}), column, number)
-    return materialize(vocabulary.withColumn(number, F.col(number) - 1))
-
-
-def _fit_in_blocks(
-    pairs: DataFrame, rank: int, params: FactorParams, seed: int, blocks: int
-) -> tuple[DataFrame, DataFrame]:
-    user = pairs.columns[0]
-    users = _numbered(pairs, user, "_user")
-    model = ALS(
-        userCol="_user",
-        itemCol="_item",
-        ratingCol="target",
-        rank=rank,
-        implicitPrefs=params.confidence is not None,
-        alpha=params.confidence or 0.0,
-        regParam=params.regularization,
-        maxIter=params.iterations,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).fit(lookup(pairs, users, user))
-    user_factors = users.join(model.userFactors.toDF("_user", "features"), "_user").drop("_user")
-    return user_factors, model.itemFactors.toDF("_item", "features")
-
-
-def _fit_by_user(
-    pairs: DataFrame, items: np.ndarray, params: FactorParams, tasks: int
-) -> tuple[DataFrame, DataFrame]:
-    """A user's history has each item at most once, so it is no larger than the checked catalog."""
-    spark = pairs.sparkSession
-    user = pairs.columns[0]
-    history = F.sort_array(F.collect_list(F.struct("_item", "target"))).alias("history")
-    histories = materialize(pairs.repartition(tasks, user).groupBy(user).agg(history))
-    for _ in range(params.iterations):
-        items = _next_items(histories.select("history"), items, params)
+    n_blocks = partitions_for(pairs.sparkSession, n_pairs or 0, *TASK_PAIR_RANGE)
+    n_shards = partitions_for(pairs.sparkSession, n_items, *TASK_ITEM_RANGE)
 
-    def solve_users(batches: Batches) -> Batches:
-        for batch in batches:
-            vectors = _solve(_user_equations(batch["history"], items, params)).astype(np.float32)
-            features = to_lists(vectors.ravel(), len(batch))
-            yield batch.drop_columns("history").append_column("features", features)
+    def first_guess(axis: Column) -> Column:
+        return (random_draw(seed, "factor", "item", axis) - 0.5) * math.sqrt(12 / rank)
 
-    features = to_lists(items.astype(np.float32).ravel(), len(items))
+    start = F.transform(F.sequence(F.lit(1), F.lit(rank)), first_guess).alias("x")
+    items = sizes.select("item", F.pmod(F.hash("item"), n_shards).alias("shard"), start)
+    plan = _with_all_items if fits_broadcast(items) else _with_own_items
+    pairs = pairs.withColumn("block", F.pmod(F.hash("user"), n_blocks))
+    over_blocks = plan(pairs, n_blocks, params)
+    for _ in range(params.iterations):
+        sums = over_blocks(items, partial(_item_sums, params, n_shards), _ITEM_SCHEMA)
+        by_shard = sums.repartitionById(n_shards, "shard")
+        items = by_shard.mapInArrow(partial(_solve_items, rank), _ITEM_SCHEMA)
+    items = materialize(items)
+    users = over_blocks(items, _user_vectors, "user string, x array<double>")
+    features = F.col("x").cast("array<float>")
     return (
-        histories.mapInArrow(solve_users, f"{quoted(user)} string, features array<float>"),
-        spark.createDataFrame(pa.table({"_item": np.arange(len(items)), "features": features})),
+        users.select("user", features).toDF(user, "features"),
+        items.select("item", features).toDF(item, "features"),
     )
 
 
-def _next_items(histories: DataFrame, items: np.ndarray, params: FactorParams) -> np.ndarray:
-    """One iteration in one pass: solve for the users, then for the items."""
-    n_items, rank = items.shape
-    shape = (n_items, rank, rank + 1)
+def _with_all_items(pairs: DataFrame, n_blocks: int, params: FactorParams) -> BlockPass:
+    blocks = materialize(pairs.repartitionById(n_blocks, "block"))
 
-    def add_up_users(batches: Batches) -> Batches:
-        sums = np.zeros(shape)
-        for batch in batches:
-            users = _solve(_user_equations(batch["history"], items, params))
-            sums += _item_equations(batch["history"], users, n_items, params)
-        yield pa.record_batch({"item": np.arange(n_items), "x": to_lists(sums.ravel(), n_items)})
+    def over_blocks(items: DataFrame, work: BlockWork, schema: str) -> DataFrame:
+        vectors = items.toArrow()
 
-    def solve_items(batches: Batches) -> Batches:
-        sums = {}
-        for batch in batches:
-            for item, part in zip(batch["item"].to_pylist(), to_matrix(batch["x"])):
-                sums[item] = sums.get(item, 0) + part
-        vectors = _solve(np.reshape(list(sums.values()), (len(sums), *shape[1:])))
-        solved = pa.array(list(sums), pa.int64())
-        yield pa.record_batch({"item": solved, "x": to_lists(vectors.ravel(), len(sums))})
+        def run(batches: Batches) -> Batches:
+            if batches := list(batches):
+                own = pa.Table.from_batches(batches)
+                yield from work(_solve_users(own, vectors, _gram(to_matrix(vectors["x"])), params))
+
+        return blocks.mapInArrow(run, schema)
 
-    schema = "item bigint, x array<double>"
-    partial_sums = spread(histories.mapInArrow(add_up_users, schema), "item")
-    return to_matrix(partial_sums.mapInArrow(solve_items, schema).toArrow().sort_by("item")["x"])
+    return over_blocks
 
 
-def _user_equations(histories: pa.ListArray, items: np.ndarray, params: FactorParams) -> np.ndarray:
-    rated, targets = (column.to_numpy() for column in histories.flatten().flatten())
-    return _equations(histories.value_lengths().to_numpy(), rated, targets, items, params)
+def _with_own_items(pairs: DataFrame, n_blocks: int, params: FactorParams) -> BlockPass:
+    pairs = materialize(pairs)
+    wanted = materialize(pairs.select("item", "block").distinct())
 
+    def partial_grams(batches: Batches) -> Batches:
+        for batch in batches:
+            gram = _gram(to_matrix(batch["x"])).ravel()
+            yield pa.record_batch({"cell": np.arange(len(gram)), "value": gram})
+
+    def over_blocks(items: DataFrame, work: BlockWork, schema: str) -> DataFrame:
+        items = materialize(items)
+        cells = items.mapInArrow(partial_grams, "cell long, value double").groupBy("cell")
+        gram = np.array([value for _, value in sorted(cells.sum("value").collect())])
+
+        def run(batches: Batches) -> Batches:
+            if batches := list(batches):
+                rows, is_pair = pa.Table.from_batches(batches), pc.field("x").is_null()
+                own, vectors = rows.filter(is_pair), rows.filter(~is_pair)
+                yield from work(_solve_users(own, vectors, gram, params))
+
+        together = union_all([pairs, wanted.join(items, "item")])
+        return together.repartitionById(n_blocks, "block").mapInArrow(run, schema)
+
+    return over_blocks
+
+
+def _solve_users(
+    pairs: pa.Table, items: pa.Table, gram: np.ndarray, params: FactorParams
+) -> _Block:
+    users = pairs["user"].combine_chunks().dictionary_encode()
+    item_places = pc.index_in(pairs["item"], items["item"].combine_chunks()).to_numpy()
+    links = users.indices.to_numpy(), item_places, pairs["target"].to_numpy()
+    item_vectors = to_matrix(items["x"])
+    rank = item_vectors.shape[1]
+    absent_pairs = gram.reshape(rank, -1) * (params.confidence is not None)
+    vectors = np.empty((len(users.dictionary), rank))
+    for places, equations in _equations(*links, item_vectors, params):
+        vectors[places] = _solve(equations + absent_pairs)
+    return _Block(users.dictionary, items.select(["item", "shard"]), *links, vectors)
+
+
+def _user_vectors(block: _Block) -> Batches:
+    vectors = to_lists(block.vectors.ravel(), len(block.users))
+    yield pa.record_batch({"user": block.users, "x": vectors})
+
+
+def _item_sums(params: FactorParams, n_shards: int, block: _Block) -> Batches:
+    """The block's share of its items' equations, and with a null item the share that all have."""
+    links = block.item_places, block.user_places, block.targets
+    for places, equations in _equations(*links, block.vectors, params):
+        item, shard = (column.combine_chunks() for column in block.items.take(places).columns)
+        sums = to_lists(equations.ravel(), len(places))
+        yield pa.record_batch({"item": item, "shard": shard, "x": sums})
+    if params.confidence is not None:
+        grams = to_lists(np.tile(_gram(block.vectors).ravel(), n_shards), n_shards)
+        shards = np.arange(n_shards, dtype=np.int32)
+        no_item = pa.nulls(n_shards, pa.string())
+        yield pa.record_batch({"item": no_item, "shard": shards, "x": grams})
 
-def _item_equations(
-    histories: pa.ListArray, users: np.ndarray, n_items: int, params: FactorParams
-) -> np.ndarray:
-    rated, targets = (column.to_numpy() for column in histories.flatten().flatten())
-    raters = np.repeat(np.arange(len(users)), histories.value_lengths().to_numpy())
-    by_item = np.argsort(rated, kind="stable")
-    sizes = np.bincount(rated, minlength=n_items)
-    return _equations(sizes, raters[by_item], targets[by_item], users, params)
+
+def _solve_items(rank: int, batches: Batches) -> Batches:
+    sums, shard = {}, None
+    for batch in batches:
+        shard = batch["shard"][0]
+        for item, part in zip(batch["item"].to_pylist(), to_matrix(batch["x"])):
+            sums[item] = sums.get(item, 0) + part
+    absent_pairs = sums.pop(None, 0)
+    if sums:
+        vectors = _solve((np.array(list(sums.values())) + absent_pairs).reshape(-1, rank, rank + 1))
+        columns = [list(sums), pa.repeat(shard, len(sums)), to_lists(vectors.ravel(), len(sums))]
+        yield pa.record_batch(columns, ["item", "shard", "x"])
 
 
 def _equations(
-    sizes: np.ndarray,
+    ids: np.ndarray,
     partners: np.ndarray,
     targets: np.ndarray,
     vectors: np.ndarray,
     params: FactorParams,
-) -> np.ndarray:
-    """The augmented normal equations of ids whose pairs lie in consecutive runs of ``sizes``.
-
-    Every term is a sum over pairs or over ``vectors``, so the equations of several batches add up.
-    """
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Chunks of ids with their present pairs' terms of the augmented normal equations."""
     rank = vectors.shape[1]
-    starts = np.cumsum(sizes) - sizes
-    equations = np.zeros((len(sizes), rank, rank + 1))
-    for size in np.unique(sizes):
-        ids = np.flatnonzero(sizes == size)
-        entries = starts[ids, None] + np.arange(size)
-        seen = vectors[partners[entries]]
-        equations[ids] = seen.mT @ np.concatenate([seen, targets[entries, None]], axis=2)
-    if params.confidence is not None:
-        equations *= params.confidence + (np.arange(rank + 1) == rank)
-        equations[:, :, :rank] += vectors.T @ vectors
-    equations[:, range(rank), range(rank)] += params.regularization * sizes[:, None]
-    return equations
+    order = np.argsort(ids, kind="stable")
+    present, starts, sizes = np.unique(ids[order], return_index=True, return_counts=True)
+    chunk_of = starts // _CHUNK_PAIRS + np.arange(len(starts)) // _CHUNK_IDS
+    for chunk in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(chunk_of)) + 1):
+        equations = np.empty((len(chunk), rank, rank + 1))
+        for size in np.unique(sizes[chunk]):
+            alike = np.flatnonzero(sizes[chunk] == size)
+            entries = order[starts[chunk[alike], None] + np.arange(size)]
+            seen = vectors[partners[entries]]
+            equations[alike] = seen.mT @ np.concatenate([seen, targets[entries, None]], axis=2)
+        if params.confidence is not None:
+            equations *= params.confidence + (np.arange(rank + 1) == rank)
+        equations[:, range(rank), range(rank)] += params.regularization * sizes[chunk, None]
+        yield present[chunk], equations
+
+
+def _gram(vectors: np.ndarray) -> np.ndarray:
+    """What absent pairs with all these partners add to an id's augmented equations."""
+    return np.pad(vectors.T @ vectors, ((0, 0), (0, 1)))
 
 
 def _solve(equations: np.ndarray) -> np.ndarray:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import inner_product
-from modelyard.operators.skew import lookup
+from modelyard.operators.skew import fits_broadcast, lookup
 from modelyard.runtime import concurrently, spread
 from modelyard.sources.store import Table
 
@@ -34,10 +34,18 @@ class EmbeddingTable:
 
     def of_distinct(self, rows: DataFrame) -> DataFrame:
         """The rows' distinct non-null ids, with ``embedding`` and whether each is ``known``."""
-        ids = spread(rows.select(self.id_column).dropna().distinct())
+        ids = spread(rows.select(self.id_column).dropna().distinct(), self.id_column)
         added = {"known": F.col("embedding").isNotNull(), "embedding": self._filled}
         return ids.join(self._usable, self.id_column, "left").withColumns(added)
 
+    def narrowed_to(self, rows: DataFrame) -> EmbeddingTable:
+        """Only the vectors that a few rows need, picked at the scan so no others are shuffled."""
+        ids = rows.select(self.id_column)
+        if not fits_broadcast(ids):
+            return self
+        wanted = ids.union(rows.sparkSession.range(1).select(F.lit(UNKNOWN_ID)))
+        return replace(self, rows=self.rows.join(F.broadcast(wanted), self.id_column, "left_semi"))
+
     def attach(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's vector as ``name``. Ids may repeat any number of times."""
         found = lookup(rows, self._usable, self.id_column)

@@ -20,11 +20,19 @@ from modelyard.operators.sampling import sample_for_tuning
 from modelyard.operators.skew import fits_broadcast
 from modelyard.sources.store import Table
 
-# Bounds the cell descriptions, which every task gets.
-MAX_CELLS = 4096
-KMEANS_ITERATIONS = 6
-# The number of cells to search is tuned on this many users.
-TUNING_USERS = 1024
+
+@dataclass(frozen=True)
+class IndexParams:
+    """How an index is built. Every item is indexed, whatever these are.
+
+    A user searches as many cells as ``tuning_users`` sampled ones need to find the share ``recall``
+    of their true best items. ``max_cells`` bounds the cell descriptions, which every task gets.
+    """
+
+    recall: float = 0.92
+    max_cells: int = 4096
+    tuning_users: int = 1024
+    iterations: int = 6
 
 
 @dataclass(frozen=True)
@@ -61,17 +69,18 @@ class ItemIndex:
 
     @staticmethod
     def build(
-        path: str, items: DataFrame, users: DataFrame, k: int, seed: int, recall: float = 0.92
+        path: str,
+        items: DataFrame,
+        users: DataFrame,
+        k: int,
+        seed: int,
+        params: IndexParams = IndexParams(),
     ) -> None:
-        """Index items, an id and its ``embedding``, and save the index at ``path``.
-
-        It will search as many cells as a sample of the users needs to find the share ``recall``
-        of their true best items.
-        """
+        """Index items, an id and its ``embedding``, and save the index at ``path``."""
         spark = items.sparkSession
-        members = Table(spark, f"{path}/items").replace(_clustered(items, seed))
+        members = Table(spark, f"{path}/items").replace(_clustered(items, seed, params))
         described = runtime.materialize(_describe(members))
-        probes = _probes_needed(members, Cells.of(described), users, k, seed, recall)
+        probes = _probes_needed(members, Cells.of(described), users, k, seed, params)
         # No cell is empty, so k cells always hold k items.
         Table(spark, f"{path}/cells").replace(described, probes=max(probes, k), k=k)
 
@@ -123,20 +132,20 @@ class ItemIndex:
         routed = routed.withColumn("cell", F.explode("cell"))
         routed = routed.withColumn("shard", F.explode(F.sequence(F.lit(0), pieces - 1)))
         dealt = self.items.withColumn("shard", F.pmod(F.hash(self.items.columns[0]), pieces))
-        shard = F.col("shard") * MAX_CELLS + F.col("cell")
+        shard = F.col("shard") * (int(self.cells.ids.max()) + 1) + F.col("cell")
         routed, dealt = (side.withColumn("shard", shard).drop("cell") for side in (routed, dealt))
         return retrieval.search_shards(routed, dealt, self.k, users.count())
 
 
-def _clustered(items: DataFrame, seed: int) -> DataFrame:
+def _clustered(items: DataFrame, seed: int, params: IndexParams) -> DataFrame:
     """Cells are fitted to the distinct vectors, since all unknown items share a single one."""
     features = array_to_vector("embedding").alias("features")
     distinct = runtime.materialize(items.select("embedding").distinct().select(features))
     n_vectors = distinct.count()
-    n_cells = min(2 * math.isqrt(n_vectors), MAX_CELLS)
+    n_cells = min(2 * math.isqrt(n_vectors), params.max_cells)
     if n_cells >= n_vectors:
         return items.withColumn("cell", F.lit(0))
-    means = KMeans(k=n_cells, initMode="random", maxIter=KMEANS_ITERATIONS, seed=seed)
+    means = KMeans(k=n_cells, initMode="random", maxIter=params.iterations, seed=seed)
     model = means.setPredictionCol("cell").fit(distinct)
     return model.transform(items.select("*", features)).drop("features")
 
@@ -156,19 +165,19 @@ def _describe(members: DataFrame) -> DataFrame:
 
 
 def _probes_needed(
-    members: DataFrame, cells: Cells, users: DataFrame, k: int, seed: int, recall: float
+    members: DataFrame, cells: Cells, users: DataFrame, k: int, seed: int, params: IndexParams
 ) -> int:
-    """How deep in their ranking of the cells sampled users must go to reach ``recall``."""
+    """How deep in their ranking of the cells sampled users must go to reach the recall."""
     user = users.columns[0]
     discerning = users.where(F.exists("embedding", lambda x: x != 0))
-    sample = sample_for_tuning(discerning, user, TUNING_USERS, seed)
+    sample = sample_for_tuning(discerning, user, params.tuning_users, seed)
     sample = sample.select(user, "embedding", F.col("embedding").alias("query"))
     truth = retrieval.ExactSearch(members, k).best(sample).select("query", "best.cell").toArrow()
     if not (len(truth) and len(cells.ids)):
         return len(cells.ids)
     rankings = cells.most_promising(to_matrix(truth["query"]), len(cells.ids))
     depths = (rankings[:, None] == to_matrix(truth["cell"], np.int32)[:, :, None]).argmax(axis=2)
-    return int(np.quantile(depths, recall, method="higher")) + 1
+    return int(np.quantile(depths, params.recall, method="higher")) + 1
 
 
 def _search_cells(

@@ -19,7 +19,7 @@ from modelyard.functions.columns import inner_product
 from modelyard.functions.matrices import best_columns, row_blocks, to_lists, to_matrix
 from modelyard.operators.embeddings import Embeddings
 from modelyard.operators.metrics import CHALLENGER, CHAMPION, ROLES, winner
-from modelyard.operators.skew import measured_bytes
+from modelyard.operators.skew import lookup, measured_bytes
 
 # The list lengths at which hit rates are measured.
 HIT_DEPTHS = (1, 5, 10, 50, 100)
@@ -144,21 +144,27 @@ def top_candidates(model: Embeddings, users: DataFrame, catalog: DataFrame, k: i
     return ranked_rows(search.best(model.users.of_distinct(users)))
 
 
+def rated_pairs(model: Embeddings, ratings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The number of ratings per group, user and item, stored once for all models to be judged."""
+    ids = [model.users.id_column, model.items.id_column]
+    pairs = ratings.dropna(subset=ids).groupBy(*keys, *ids).agg(F.count("*").alias("_n"))
+    return runtime.materialize(pairs)
+
+
 def hit_counts(
-    model: Embeddings, ratings: DataFrame, catalog: DataFrame, keys: Sequence[str] = ()
+    model: Embeddings, pairs: DataFrame, catalog: DataFrame, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group: ``n_ratings``, and ``hits``, one count for each of the ``HIT_DEPTHS``.
+    """Per group of ``rated_pairs``: ``n_ratings``, and ``hits`` for each of the ``HIT_DEPTHS``.
 
     A rating is a hit at depth k if its item scores no lower than the user's k-th best catalog item.
     The catalog is searched once per user, however many ratings the user has.
     """
-    user, item = model.users.id_column, model.items.id_column
-    rated = ratings.select(*keys, user, item).dropna(subset=[user, item])
+    user = model.users.id_column
     search = ExactSearch(catalog_vectors(model, catalog).select("embedding"), max(HIT_DEPTHS))
-    users = model.users.of_distinct(rated).select(user, "embedding", F.expr("embedding AS _user"))
+    users = model.users.of_distinct(pairs).select(user, "embedding", F.expr("embedding AS _user"))
     bars = F.array(*(F.get("best", depth - 1)["score"] for depth in HIT_DEPTHS))
-    pairs = rated.groupBy(*keys, user, item).agg(F.count("*").alias("_n"))
-    pairs = pairs.join(search.best(users).select(user, "_user", bars.alias("_bars")), user, "left")
+    per_user = runtime.materialize(search.best(users).select(user, "_user", bars.alias("_bars")))
+    pairs = lookup(pairs, per_user, user)
     hits = ", ".join(
         f"coalesce(sum(if(_own < _bars[{i}] - {TIE_TOLERANCE} * abs(_own), 0, _n)), 0)"
         for i in range(len(HIT_DEPTHS))
@@ -182,9 +188,10 @@ def judge_retrieval(
 
     The challenger wins if it is no worse at any depth. A missing champion has no hits.
     """
-    counts = hit_counts(challenger, ratings, catalog, keys).withColumn("role", F.lit(CHALLENGER))
+    pairs = rated_pairs(challenger, ratings, keys)
+    counts = hit_counts(challenger, pairs, catalog, keys).withColumn("role", F.lit(CHALLENGER))
     if champion:
-        rival = hit_counts(champion, ratings, catalog, keys)
+        rival = hit_counts(champion, pairs, catalog, keys)
         counts = counts.unionByName(rival.withColumn("role", F.lit(CHAMPION)))
     depths = range(len(HIT_DEPTHS))
     no_hits = f"array_repeat(0L, {len(HIT_DEPTHS)})"

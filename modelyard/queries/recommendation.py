@@ -95,9 +95,11 @@ def retrieval_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each saved model has the rated title among the user's best ``k``."""
     ratings, catalog = _ratings_and_catalog(spark, data_dir)
     per_depth = F.inline(F.arrays_zip(F.lit(list(retrieval.HIT_DEPTHS)), "hits")).alias("k", "hits")
+    models = {role: saved_embeddings(spark, data_dir, role) for role in ROLES}
+    pairs = retrieval.rated_pairs(models[CHAMPION], ratings)
 
     def measure(role: str) -> DataFrame:
-        counts = retrieval.hit_counts(saved_embeddings(spark, data_dir, role), ratings, catalog)
+        counts = retrieval.hit_counts(models[role], pairs, catalog)
         return counts.select(F.lit(role).alias("model"), "n_ratings", per_depth)
 
     return union_all(map(measure, ROLES)).selectExpr(

@@ -104,16 +104,20 @@ UNKNOWN_USER_FALLBACK = """
 """
 
 RATING_ERROR = """
-    WITH predicted AS (
-        SELECT rating_date, user_rating,
-               avg(user_rating) OVER (PARTITION BY movie_title ORDER BY rating_date
-                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS title_mean,
-               avg(user_rating) OVER (ORDER BY rating_date
-                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS overall_mean
-        FROM movie_ratings
+    WITH usable AS (
+        SELECT rating_date, movie_title, user_rating FROM movie_ratings
         WHERE rating_date IS NOT NULL AND movie_title IS NOT NULL AND isfinite(user_rating)
+    ), earlier AS (
+        SELECT d.rating_date, u.movie_title, sum(u.user_rating) AS total, count(*) AS n
+        FROM (SELECT DISTINCT rating_date FROM usable) d
+        JOIN usable u ON u.rating_date < d.rating_date GROUP BY ALL
+    ), predicted AS (
+        SELECT rating_date, user_rating, total / n AS title_mean, overall_mean
+        FROM usable LEFT JOIN earlier USING (rating_date, movie_title)
+        JOIN (SELECT rating_date, sum(total) / sum(n) AS overall_mean FROM earlier GROUP BY ALL)
+        USING (rating_date)
     )
     SELECT rating_date, count(*) AS n_ratings, count(*) - count(title_mean) AS n_unseen,
            avg((user_rating - coalesce(title_mean, overall_mean)) ** 2) AS mse, sqrt(mse) AS rmse
-    FROM predicted WHERE overall_mean IS NOT NULL GROUP BY rating_date
+    FROM predicted GROUP BY rating_date
 """

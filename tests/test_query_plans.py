@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from modelyard.queries import classification, features, forecasting, monitoring
+from modelyard import runtime
+from modelyard.queries import classification, features, forecasting, monitoring, recommendation
 
 
 def plan_of(rows, capsys):
@@ -47,3 +48,17 @@ def test_one_narrow_scan_and_no_python(spark, small_dir, capsys, query, pushed,
 )
 def test_shuffle_counts(spark, small_dir, capsys, query, shuffles):
     assert operators(plan_of(query(spark, small_dir), capsys)).count("Exchange") == shuffles
+
+
+def test_hit_rates_read_the_ratings_once(spark, small_dir, as_if_large, capsys, monkeypatch):
+    plans, materialize = [], runtime.materialize
+
+    def recording(rows):
+        plans.append(plan_of(rows, capsys))
+        return materialize(rows)
+
+    monkeypatch.setattr(runtime, "materialize", recording)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 2_000_000)
+    plans.append(plan_of(recommendation.retrieval_hit_rates(spark, small_dir), capsys))
+    assert "".join(plans).count("movie_ratings.parquet") == 1
+    assert operators(plans[-1]).count("Exchange") == 2

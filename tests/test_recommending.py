@@ -1,11 +1,13 @@
 """Exact and indexed search against brute force, and the learned models on held-out ratings."""
 
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
 
-from modelyard.operators import retrieval
+from modelyard import runtime
+from modelyard.operators import als, ranking, retrieval
 from modelyard.operators.als import FactorParams, factorize
 from modelyard.operators.factorization import fit_rating_model, fit_retrieval
 from modelyard.operators.item_index import ItemIndex
@@ -85,7 +87,7 @@ def test_learned_retrieval_beats_popularity_on_the_next_day(spark, data_dir):
 
 
 @pytest.mark.parametrize("confidence", [None, 3.0])
-def test_both_ways_to_factorize_reach_a_minimum_of_the_same_loss(spark, either_size, confidence):
+def test_both_plans_reach_a_minimum_of_the_loss(spark, either_size, confidence):
     random = np.random.default_rng(0)
     present = random.random((40, 120)) < 0.3
     present[0] = present[:, 0] = True
@@ -102,6 +104,38 @@ def test_both_ways_to_factorize_reach_a_minimum_of_the_same_loss(spark, either_s
         assert np.linalg.norm(pull - penalty) < 0.02 * np.linalg.norm(penalty)
 
 
+def test_the_plan_for_a_large_catalog_gives_the_same_lists(spark, small_dir, monkeypatch):
+    def lists():
+        found = recommendation.retrieval_model(spark, small_dir)
+        return tuples(found, "user_id", "rank", "movie_title")
+
+    expected = lists()
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 100_000)
+    monkeypatch.setattr(als, "TASK_PAIR_RANGE", (100, 400))
+    assert lists() == expected
+
+
+def test_an_item_with_a_third_of_the_pairs_costs_one_row_per_block(spark):
+    item = "if(id % 3 = 0, 'hit', string(id)) AS item"
+    columns = "string(id DIV 3) AS user", item, "1D AS target"
+    pairs = spark.range(3_000).selectExpr(*columns, "int(id DIV 3 % 4) AS block")
+    items = pairs.selectExpr("item", "0 AS shard", "array(1D, 2D) AS x").distinct()
+    over_blocks = als._with_own_items(pairs, 4, FactorParams(0.1))
+    work = partial(als._item_sums, FactorParams(0.1), 1)
+    sums = over_blocks(items, work, als._ITEM_SCHEMA)
+    sums = sums.selectExpr("item", "spark_partition_id() AS task").toPandas()
+    assert (sums["item"] == "hit").sum() == 4 and sums["task"].value_counts().max() < 600
+
+
+def test_errors_of_the_earlier_means_by_hand(spark):
+    rows = zip((1, 1, 1, 2, 2, 2), "aabaca", (4.0, 2.0, 6.0, 5.0, 3.0, None))
+    dated = [(date(2022, 1, day), title, stars) for day, title, stars in rows]
+    ratings = literal_rows(spark, dated, "day date, title string, stars double")
+    # Title a is predicted its mean of 3 and the unseen c the overall mean of 4.
+    errors = ranking.running_mean_errors(ratings, "title", "stars", "day")
+    assert tuples(errors) == [(date(2022, 1, 2), 2, 1, (2**2 + 1**2) / 2, 2.5**0.5)]
+
+
 def test_unseen_ids_get_the_shared_slots(spark):
     rows = [(f"u{u}", f"t{t}", 1.0 + t) for u in range(6) for t in range(4) if (u + t) % 3]
     rows += [(None, "t0", 5.0), ("u0", None, 5.0), ("u0", "t0", np.nan), ("<unknown>", "t1", 5.0)]
