@@ -1,37 +1,61 @@
 """Nearest neighbours within groups, without comparing all pairs of a large group.
 
-Rows are compared only inside cells of bounded size. A group that fits one cell is searched exactly.
-A larger one is sorted by which side of random hyperplanes each row lies on, which puts near rows
-close together, and cut into equal cells; dense regions and heaps of equal rows cannot overfill one.
-Independent orderings are added until most neighbours have been found more than once. As in
-capture and recapture, few single finds mean that few were missed.
+Rows are compared only inside cells of bounded size, and a small group is simply one cell. Others
+are sorted by which side of random hyperplanes each row lies on, which puts near rows close
+together, and cut into equal cells; dense regions and heaps of equal rows cannot overfill one. A
+group gets further independent orderings until most of its neighbours have been found more than
+once. As in capture and recapture, few single finds mean that few were missed.
 """
 
 from __future__ import annotations
 
-import itertools
+import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import quoted
+from modelyard import runtime
+from modelyard.functions.columns import quoted, random_draw
 from modelyard.functions.matrices import best_columns, row_blocks, to_lists, to_matrix
-from modelyard.operators.ordered import OrderedGroups, largest_group_size
-from modelyard.operators.sampling import sample_for_tuning
-from modelyard.runtime import materialize, spread
+from modelyard.operators.ordered import OrderedGroups
+from modelyard.operators.skew import lookup
+from modelyard.runtime import materialize, spread, union_all
 
-CELL_ROWS = 4096
 SIGNATURE_BITS = 62
-# Hyperplanes are fitted to this many rows.
-PLANE_SAMPLE = 1024
 # For placing hyperplanes only, each categorical column is hashed to this many axes.
 CATEGORY_AXES = 32
-# The search ends when at most this share of every group's neighbours was found only once.
-SINGLE_FIND_SHARE = 0.25
+
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class SearchParams:
+    """How hard neighbours are looked for.
+
+    A group is searched until the share ``recall`` of its true neighbours is estimated to be found,
+    or with a warning for ``max_attempts``. A cell has at most ``cell_rows``, and a group's
+    hyperplanes are placed among about ``plane_rows`` of its rows.
+    """
+
+    recall: float = 0.9
+    cell_rows: int = 4096
+    plane_rows: int = 1024
+    max_attempts: int = 20
+
+    def __post_init__(self) -> None:
+        sizes_fit = 2 <= self.cell_rows < 2**15 and self.plane_rows >= 64 and self.max_attempts > 0
+        if not (0 < self.recall < 1 and sizes_fit):
+            raise ValueError(f"invalid search settings: {self}")
+
+    @property
+    def single_find_share(self) -> float:
+        """The share of found neighbours that are found only once, if finds are Poisson."""
+        return -(1 - self.recall) * math.log(1 - self.recall) / self.recall
 
 
 def as_point(
@@ -94,29 +118,45 @@ def _coordinates(points: pa.StructArray) -> np.ndarray:
     return np.hstack([numbers, one_hot * mismatch[:, None] / math.sqrt(2)])
 
 
-def _cut_into_cells(
-    points: DataFrame, keys: Sequence[str], id_column: str, orderings: int, seed: int
-) -> DataFrame:
-    """Each point once per ``_ordering``, with its ``_cell`` there."""
-    drawn = sample_for_tuning(points, id_column, PLANE_SAMPLE, seed)
-    sample = _coordinates(drawn.select("point").toArrow()["point"].combine_chunks())
-    ends = np.random.default_rng(seed).integers(len(sample), size=(2, orderings * SIGNATURE_BITS))
-    planes = (sample[ends[0]] - sample[ends[1]]).T
-    offsets = np.median(sample @ planes, axis=0)
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+def _signatures(points: DataFrame, id_column: str, params: SearchParams, seed: int) -> DataFrame:
+    """Each point's sides of its group's hyperplanes, as one ``_signature`` per ``_ordering``.
+
+    A group is signed in chunks of bounded size, each of which gets the same sample of the group.
+    """
+
+    def sign(chunk: pa.Table, drawn: pa.Table) -> pa.Table:
+        sample = _coordinates(drawn.sort_by(id_column)["point"].combine_chunks())
+        n_planes = drawn["_orderings"][0].as_py() * SIGNATURE_BITS
+        ends = np.random.default_rng(seed).integers(len(sample), size=(2, n_planes))
+        planes = (sample[ends[0]] - sample[ends[1]]).T
+        offsets = np.median(sample @ planes, axis=0)
+        signatures = [np.zeros(0, np.int64)]
+        for batch in filter(len, chunk.to_batches(params.cell_rows)):
             sides = _coordinates(batch["point"]) @ planes > offsets
-            signatures = sides.reshape(-1, SIGNATURE_BITS) @ (1 << np.arange(SIGNATURE_BITS))
-            per_point = to_lists(signatures, len(batch))
-            yield batch.drop_columns("point").append_column("_all", per_point)
-
-    signed = points.mapInArrow(sign, f"{points.drop('point').schema.toDDL()}, _all array<bigint>")
-    signed = signed.select(*keys, id_column, F.posexplode("_all").alias("_ordering", "_signature"))
-    ordered = OrderedGroups.of(signed, [*keys, "_ordering"], ["_signature", id_column])
-    places = ordered.accumulate("_place", totals={"_rows": (F.sum, F.lit(1))}).rows
-    cell_size = f"ceil(_rows / ceil(_rows / {CELL_ROWS}))"
-    cells = places.select(id_column, "_ordering", F.expr(f"(_place - 1) DIV {cell_size} AS _cell"))
+            signatures.append(sides.reshape(-1, SIGNATURE_BITS) @ (1 << np.arange(SIGNATURE_BITS)))
+        return chunk.select(kept).append_column("_all", to_lists(np.hstack(signatures), len(chunk)))
+
+    kept = ["_group", "_rows", id_column]
+    n_chunks = F.ceil(F.col("_rows") / runtime.TASK_ROWS)
+    draw = random_draw(seed, "planes", id_column)
+    drawn = points.where(draw * F.col("_rows") < params.plane_rows)
+    sides = (
+        points.withColumn("_chunk", F.pmod(F.xxhash64(id_column), n_chunks)),
+        drawn.withColumn("_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1))),
+    )
+    # Naming the columns anew lets Spark tell the two sides of the same rows apart.
+    chunks, samples = (side.toDF(*side.columns).groupBy("_group", "_chunk") for side in sides)
+    schema = f"{points.select(*kept).schema.toDDL()}, _all array<bigint>"
+    signed = chunks.cogroup(samples).applyInArrow(sign, schema)
+    return signed.select(*kept, F.posexplode("_all").alias("_ordering", "_signature"))
+
+
+def _in_cells(points: DataFrame, id_column: str, params: SearchParams, seed: int) -> DataFrame:
+    """Each point of a group with several cells once per ``_ordering``, with its ``_cell`` there."""
+    signed = materialize(_signatures(points, id_column, params, seed))
+    ordered = OrderedGroups.of(signed, ["_group", "_ordering"], ["_signature", id_column])
+    cell = F.expr(f"(_place - 1) DIV ceil(_rows / ceil(_rows / {params.cell_rows})) AS _cell")
+    cells = ordered.accumulate("_place").rows.select(id_column, "_ordering", cell)
     return cells.join(points, id_column)
 
 
@@ -126,40 +166,50 @@ def nearest_neighbours(
     k: int,
     seed: int,
     keys: Sequence[str] = (),
-    group_bound: int | None = None,
+    params: SearchParams = SearchParams(),
 ) -> DataFrame:
     """Each row's ``k`` nearest others of its group: ``neighbour_id``, ``distance`` and ``rank``.
 
     ``points`` has one row per id and a column made by ``as_point``. It is read several times, so
     it should be stored or materialized. Distances are true ones, and ties go to the smaller id.
-    A known ``group_bound`` on a group's rows saves counting them.
     """
 
     def nearest(found: DataFrame, *tie_break: str) -> DataFrame:
         by_distance = Window.partitionBy(id_column).orderBy("distance", *tie_break, "neighbour_id")
         return found.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k)
 
-    points = points.select(*keys, id_column, "point")
-    largest = group_bound or largest_group_size(points, keys)
-    if largest <= CELL_ROWS:
-        points = points.withColumn("_cell", F.lit(0))
-        return nearest(_search_cells(points, [*keys, "_cell"], id_column, k)).drop("_cell")
-
-    pair = [*keys, id_column, "neighbour_id", "distance"]
-    orderings = 2 + math.ceil(math.log2(largest / CELL_ROWS))
-    best = None
-    for attempt in itertools.count():
-        cells = _cut_into_cells(points, keys, id_column, orderings, seed + attempt)
-        found = _search_cells(cells, [*keys, "_ordering", "_cell"], id_column, k)
+    points = points.select(*keys, id_column, "point", F.xxhash64(F.lit(0), *keys).alias("_group"))
+    n_cells = F.col("_rows") / params.cell_rows
+    groups = points.groupBy("_group").agg(F.count("*").alias("_rows"))
+    groups = materialize(groups.withColumn("_orderings", 2 + F.ceil(F.log2(n_cells))))
+    any_cut = not groups.where(n_cells > 1).isEmpty()
+
+    pair = [*keys, "_group", id_column, "neighbour_id", "distance"]
+    cell = [*keys, "_group", "_ordering", "_cell"]
+    finished, in_doubt = [], []
+    for attempt in range(params.max_attempts):
+        members = lookup(points, groups, "_group")
+        cells = [members.where(n_cells <= 1).selectExpr("*", "0 AS _ordering", "0 AS _cell")]
+        if any_cut:
+            cells.append(_in_cells(members.where(n_cells > 1), id_column, params, seed + attempt))
+        found = _search_cells(union_all(cells), cell, id_column, k)
+        if not any_cut:
+            return nearest(found.select(*pair)).drop("_group")
         found = found.select(*pair, F.expr("1L AS _finds"), F.lit(attempt).alias("_since"))
-        found = found if best is None else found.unionByName(best)
         tally = F.sum("_finds").alias("_finds"), F.min("_since").alias("_since")
-        merged = spread(found, id_column).groupBy(*pair).agg(*tally)
+        merged = spread(union_all([found, *in_doubt]), id_column).groupBy(*pair).agg(*tally)
         best = materialize(nearest(merged, "_since")).drop("rank")
         # Single finds fall evenly on the attempts, so the last one's stand for all. Among them are
         # none that merely tie with an earlier find, of which there could be no end.
         single = F.expr(f"int(_finds = 1 AND _since = {attempt} AND distance > 0)")
-        doubt = best.groupBy(*keys).agg((F.avg(single) * (attempt + 1)).alias("share"))
-        if doubt.where(F.col("share") > SINGLE_FIND_SHARE).isEmpty():
+        doubt = best.groupBy("_group").agg((F.avg(single) * (attempt + 1)).alias("share"))
+        doubt = doubt.where(F.col("share") > params.single_find_share)
+        groups = materialize(groups.where(n_cells > 1).join(doubt, "_group", "left_semi"))
+        best = lookup(best, groups, "_group")
+        finished.append(best.where("_rows IS NULL"))
+        in_doubt = [best.where("_rows IS NOT NULL")]
+        if groups.isEmpty():
             break
-    return nearest(best.select(*pair))
+    else:
+        _log.warning("%d groups may fall short of recall %s", groups.count(), params.recall)
+    return nearest(union_all([*finished, *in_doubt]).select(*pair)).drop("_group")

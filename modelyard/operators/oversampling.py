@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import all_finite, quoted, random_draw
-from modelyard.operators.neighbours import as_point, nearest_neighbours
+from modelyard.operators.neighbours import SearchParams, as_point, nearest_neighbours
 from modelyard.operators.ordered import OrderedGroups, largest_group_size
 from modelyard.operators.sampling import class_distribution
 from modelyard.operators.skew import lookup, repeat_rows
@@ -34,6 +34,7 @@ class Oversampler:
     keys: Sequence[str] = ()
     seed: int = 0
     n_neighbours: int = 5
+    search: SearchParams = SearchParams()
 
     def balance(self, rows: DataFrame) -> DataFrame:
         """The original rows and the synthetic ones. Only the latter have a ``sample_no``."""
@@ -103,13 +104,13 @@ class Oversampler:
         return (
             OrderedGroups.of(bases, self._strata, ["_draw", "base_id"], bound)
             .accumulate("_turn", totals={"_donors": (F.sum, F.lit(1))})
-            .rows.join(self._neighbourhoods(donors, bound), "base_id")
+            .rows.join(self._neighbourhoods(donors), "base_id")
         )
 
-    def _neighbourhoods(self, donors: DataFrame, group_bound: int) -> DataFrame:
+    def _neighbourhoods(self, donors: DataFrame) -> DataFrame:
         """Per base: its neighbours in ``_near``, nearest first, and their commonest categories."""
         pairs = nearest_neighbours(
-            donors, self.id_column, self.n_neighbours, self.seed, self._strata, group_bound
+            donors, self.id_column, self.n_neighbours, self.seed, self._strata, self.search
         ).select(F.col(self.id_column).alias("base_id"), "rank", F.col("neighbour_id").alias("id"))
         others = donors.select(
             F.col(self.id_column).alias("id"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import all_finite, category_text
 from modelyard.operators import encoding, neighbours, sampling, scaling
+from modelyard.operators.neighbours import SearchParams
 from modelyard.operators.oversampling import Oversampler
 from modelyard.plans.projects import FRAUD, INCOME, INCOME_NUMBERS, MOVIES
 from modelyard.queries.inputs import INCOME_DAYS, PAYMENT_DAYS, labelled_payments, on_days
@@ -98,20 +99,26 @@ def _stored_synthetic_rows(rows: DataFrame, sampler: Oversampler) -> DataFrame:
     )
 
 
-def oversample_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+def oversample_numeric(
+    spark: SparkSession, data_dir: str, search: SearchParams = FRAUD.neighbour_search
+) -> DataFrame:
     """Balance each day of payments with SMOTE; returns the synthetic rows."""
-    sampler = Oversampler("txn_id", FRAUD.label, FRAUD.features, keys=["dt"], seed=FRAUD.seed)
+    numeric = FRAUD.features
+    sampler = Oversampler("txn_id", FRAUD.label, numeric, (), ["dt"], FRAUD.seed, search=search)
     payments = _complete_payments(spark, data_dir)
     return _stored_synthetic_rows(payments, sampler).drop("neighbour_ids")
 
 
-def oversample_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def oversample_mixed(
+    spark: SparkSession, data_dir: str, search: SearchParams = INCOME.neighbour_search
+) -> DataFrame:
     """Balance each income day with SMOTE-NC; returns the synthetic rows."""
     numeric = INCOME_NUMBERS
     categorical = INCOME.categorical
     texts = (category_text(name).alias(name) for name in categorical)
     records = _income_days(spark, data_dir).select("record_id", "dt", "label", *numeric, *texts)
-    sampler = Oversampler("record_id", "label", numeric, categorical, ["dt"], INCOME.seed)
+    seed = INCOME.seed
+    sampler = Oversampler("record_id", "label", numeric, categorical, ["dt"], seed, search=search)
     return _stored_synthetic_rows(records.dropna().distinct(), sampler)
 
 

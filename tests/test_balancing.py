@@ -7,7 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from modelyard import runtime
 from modelyard.operators import neighbours, sampling
+from modelyard.operators.neighbours import SearchParams
 from modelyard.operators.oversampling import Oversampler
 from modelyard.operators.scaling import standard_scale
 from modelyard.plans.projects import FRAUD, INCOME, INCOME_NUMBERS
@@ -63,6 +65,13 @@ def complete_payments(folder):
     return rows[usable & np.isfinite(rows[V]).all(axis=1)].sort_index()
 
 
+def complete_records(folder):
+    records = read_pandas(folder, "income_records").drop_duplicates("record_id")
+    records = records.dropna(subset=[*INCOME_NUMBERS, "income_bracket"]).set_index("record_id")
+    records["education_num"] = records["education_num"].astype("Int64").astype("string")
+    return records.fillna(dict.fromkeys(INCOME.categorical, "None"))
+
+
 def distance_table(rows, numeric, categorical=()):
     """All distances between the rows, by id; a row is infinitely far from itself."""
     squares = sum(np.subtract.outer(*[rows[name].to_numpy(float)] * 2) ** 2 for name in numeric)
@@ -86,12 +95,14 @@ def test_neighbours_of_fraud_cases_are_the_true_ones(spark, data_dir):
 
 
 def test_large_groups_are_searched_in_cells_with_high_recall(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 200)
+    monkeypatch.setattr(runtime, "TASK_ROWS", 1_000)
     table = pd.DataFrame(np.random.default_rng(0).normal(size=(3_000, 28)), columns=V)
     table.iloc[:1_000] = table.iloc[0]
     table["g"] = ["large"] * 2_997 + ["pair", "pair", "alone"]
     rows = spark.createDataFrame(table.reset_index()).select("g", "index", neighbours.as_point(V))
-    found = neighbours.nearest_neighbours(materialize(rows), "index", 5, 0, ["g"]).toPandas()
+    params = SearchParams(cell_rows=200)
+    found = neighbours.nearest_neighbours(materialize(rows), "index", 5, 0, ["g"], params)
+    found = found.toPandas()
     assert found["g"].value_counts().to_dict() == {"large": 5 * 2_997, "pair": 2}
     found = found[found["g"] == "large"]
     truth = distance_table(table[:2_997], V).to_numpy()
@@ -101,13 +112,49 @@ def test_large_groups_are_searched_in_cells_with_high_recall(spark, monkeypatch)
     assert near_enough[found["index"] >= 1_000].mean() > 0.85
 
 
-def test_the_search_ends_when_all_rows_are_equally_far_apart(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 20)
+def test_the_search_ends_when_all_rows_are_equally_far_apart(spark):
     points = spark.range(2_000).select("id", neighbours.as_point([], ["id"]))
-    found = neighbours.nearest_neighbours(points, "id", 5, 0)
+    found = neighbours.nearest_neighbours(points, "id", 5, 0, params=SearchParams(cell_rows=20))
     assert tuples(found.groupBy("distance").count()) == [(1.0, 10_000)]
 
 
+def test_only_groups_in_doubt_are_searched_again(spark, monkeypatch):
+    searched, search = [], neighbours._search_cells
+
+    def recording(cells, *arguments):
+        searched.append(dict(cells.groupBy("g").count().collect()))
+        return search(cells, *arguments)
+
+    monkeypatch.setattr(neighbours, "_search_cells", recording)
+    table = pd.DataFrame(np.random.default_rng(0).normal(size=(1_050, 28)), columns=V)
+    table["g"] = ["cloud"] * 800 + ["line"] * 200 + ["few"] * 50
+    table.loc[table["g"] == "line", V[1:]] = 0.0
+    rows = spark.createDataFrame(table.reset_index()).select("g", "index", neighbours.as_point(V))
+    params = SearchParams(cell_rows=100, max_attempts=2)
+    found = neighbours.nearest_neighbours(materialize(rows), "index", 5, 0, ["g"], params)
+    assert searched == [{"cloud": 5 * 800, "line": 3 * 200, "few": 50}, {"cloud": 5 * 800}]
+    assert found.count() == 5 * len(table)
+
+
+def share_among_five_nearest(made, table):
+    places = table.rank(axis=1, method="min")
+    return np.mean([places.at[pair] <= 5 for pair in zip(made["base_id"], made["neighbour_id"])])
+
+
+def test_smote_finds_near_neighbours_in_small_cells_too(spark, data_dir):
+    synthetic = features.oversample_numeric(spark, data_dir, SearchParams(cell_rows=24)).toPandas()
+    for day, rows in complete_payments(data_dir).query("class_label == 1").groupby("dt"):
+        made = synthetic[synthetic["dt"] == day]
+        assert share_among_five_nearest(made, distance_table(rows, V)) > 0.8
+
+    synthetic = features.oversample_mixed(spark, data_dir, SearchParams(cell_rows=64)).toPandas()
+    for day, made in synthetic.groupby("dt"):
+        rows = complete_records(data_dir).query("dt == @day")
+        minority = rows[rows["income_bracket"].str.strip() == ">50K"]
+        table = distance_table(minority, INCOME_NUMBERS, INCOME.categorical).round(9)
+        assert share_among_five_nearest(made, table) > 0.8
+
+
 def assert_between_base_and_neighbour(made, minority, numeric):
     base, other = (minority.loc[made[c], numeric].to_numpy() for c in ("base_id", "neighbour_id"))
     assert np.allclose(made[numeric], base + made[["gap"]].to_numpy() * (other - base))
@@ -124,17 +171,13 @@ def test_smote_fills_the_minority_between_near_neighbours(spark, request, folder
         assert sorted(made["sample_no"]) == list(range(1, len(rows) - 2 * len(minority) + 1))
         assert np.ptp(made["base_id"].value_counts().reindex(minority.index, fill_value=0)) <= 1
         assert_between_base_and_neighbour(made, minority, V)
-        places = distance_table(minority, V).rank(axis=1, method="min")
-        assert all(places.at[pair] <= 5 for pair in zip(made["base_id"], made["neighbour_id"]))
+        assert share_among_five_nearest(made, distance_table(minority, V)) == 1
 
 
 def test_mixed_smote_takes_the_neighbours_most_frequent_categories(spark, data_dir):
     numeric = list(INCOME_NUMBERS)
     categorical = list(INCOME.categorical)
-    records = read_pandas(data_dir, "income_records").drop_duplicates("record_id")
-    records = records.dropna(subset=[*numeric, "income_bracket"]).set_index("record_id")
-    records["education_num"] = records["education_num"].astype("Int64").astype("string")
-    records[categorical] = records[categorical].fillna("None")
+    records = complete_records(data_dir)
     synthetic = features.oversample_mixed(spark, data_dir).toPandas()
     for day in INCOME_DAYS:
         rows = records[records["dt"] == day]
