@@ -141,7 +141,7 @@ def prediction_export(spark: SparkSession, data_dir: str) -> DataFrame:
     export(forecasts, run_date)
     export(forecasts, run_date)
     exported = union_all(
-        export.table(spark, name, run_date).read().withColumn("file_format", F.lit(name))
+        export.read(spark, name, run_date).withColumn("file_format", F.lit(name))
         for name in export.formats
     )
     return exported.groupBy("file_format", "table_name", "model").agg(

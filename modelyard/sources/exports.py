@@ -6,11 +6,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from modelyard.runtime import concurrently, materialize
-from modelyard.sources.store import Table
+from modelyard.sources.folders import Folder
 
 # Options under which text comes back as written: blanks, quotes, line breaks and empty strings.
 FORMAT_OPTIONS = {
@@ -28,6 +30,9 @@ FORMAT_OPTIONS = {
     },
 }
 
+# Every exported folder holds its schema under this name, which file readers skip.
+SCHEMA_RECORD = "_schema.json"
+
 Export = Callable[[DataFrame, date], None]
 
 
@@ -35,7 +40,9 @@ Export = Callable[[DataFrame, date], None]
 class FileExport:
     """An export hook that writes the user's transform of the predictions to dated folders.
 
-    Exporting a run date again replaces what readers of that date get, and touches no other date.
+    ``<root>/<format>/<run date>`` holds plain files that any system can read, and appears only when
+    complete. Exporting a date again replaces that folder alone. Nothing is deleted: the earlier
+    export is kept under ``<root>/_replaced``, and a folder that is no export is an error.
     """
 
     root: str
@@ -51,10 +58,27 @@ class FileExport:
         rows = self.transform(predictions) if self.transform else predictions
         if len(self.formats) > 1:
             rows = materialize(rows)
-        tables = [self.table(spark, file_format, run_date) for file_format in self.formats]
-        concurrently(spark, *(partial(table.replace, rows) for table in tables))
+        concurrently(spark, *(partial(self._write, rows, name, run_date) for name in self.formats))
+
+    def folder(self, file_format: str, run_date: date) -> str:
+        """Where one run date's files of one format lie."""
+        return f"{self.root}/{file_format}/{run_date}"
+
+    def read(self, spark: SparkSession, file_format: str, run_date: date) -> DataFrame:
+        """Read an exported folder with the schema that was declared when writing it."""
+        folder = Folder(spark, self.folder(file_format, run_date))
+        schema = StructType.fromJson(folder.read_record(SCHEMA_RECORD))
+        return spark.read.load(folder.path, file_format, schema, **FORMAT_OPTIONS[file_format])
 
-    def table(self, spark: SparkSession, file_format: str, run_date: date) -> Table:
-        """One exported folder. It is read with the schema that was declared when writing it."""
-        path = f"{self.root}/{file_format}/{run_date}"
-        return Table(spark, path, file_format=file_format, options=FORMAT_OPTIONS[file_format])
+    def _write(self, rows: DataFrame, file_format: str, run_date: date) -> None:
+        spark, name = rows.sparkSession, f"{file_format}-{run_date}-{uuid4().hex}"
+        dates = Folder(spark, f"{self.root}/{file_format}")
+        earlier = Folder(spark, self.folder(file_format, run_date))
+        if dates.has(str(run_date)) and not earlier.has(SCHEMA_RECORD):
+            raise FileExistsError(f"{earlier.path} is not an earlier export")
+        draft = Folder(spark, f"{self.root}/_drafts/{name}")
+        rows.write.save(draft.path, file_format, **FORMAT_OPTIONS[file_format])
+        draft.add_record(SCHEMA_RECORD, rows.schema.jsonValue())
+        if earlier.has(SCHEMA_RECORD):
+            Folder(spark, f"{self.root}/_replaced").receive(earlier.path, name)
+        dates.receive(draft.path, str(run_date))

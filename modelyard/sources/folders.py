@@ -62,6 +62,7 @@ class Folder:
 
     def receive(self, source: str, name: str) -> None:
         """Bring a finished file or folder in under ``name``, in one step."""
+        self.create()
         if self.has(name) or not self._files.rename(self._hadoop_path(source), self._entry(name)):
             raise FileExistsError(f"{self.path}/{name}")
 

@@ -20,6 +20,8 @@ from modelyard.sources.store import Store, Table
 Sources = Mapping[str, DataFrame]
 
 DAY_PATTERN = r"\A\d\d\d\d-\d\d-\d\d\z"
+# What Spark can escape into a folder name on any file system, and does not read back as null.
+FOLDER_PATTERN = r"\A(?!__HIVE_DEFAULT_PARTITION__\z)[ -~]{1,80}\z"
 
 
 def days_query(source: str, leave_out: Sequence[str] = ()) -> str:
@@ -56,12 +58,12 @@ def build_datamodel(store: Store, name: str, statement: str, sources: Sources) -
 def store_by_day(table: Table, rows: DataFrame) -> DataFrame:
     """Store rows in one folder per ``dt``, so that an import reads only its own days.
 
-    Text that is no yyyy-MM-dd day need not be a legal folder name. Those rows share the folder of
-    the null day and keep their text in ``malformed_dt``.
+    Rows whose ``dt`` cannot name a folder, being empty, very long or not ASCII, share the folder
+    of the null day and keep their text in ``malformed_dt``.
     """
-    is_day = F.col("dt").rlike(DAY_PATTERN)
-    filed = rows.withColumn("malformed_dt", F.when(~is_day, F.col("dt")))
-    return table.replace(filed.withColumn("dt", F.when(is_day, F.col("dt"))), folders_by=["dt"])
+    fits = F.col("dt").rlike(FOLDER_PATTERN)
+    filed = rows.withColumn("malformed_dt", F.when(~fits, F.col("dt")))
+    return table.replace(filed.withColumn("dt", F.when(fits, F.col("dt"))), folders_by=["dt"])
 
 
 def collect_results(table: Table, folder: str, key_schema: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
 from uuid import uuid4
@@ -49,8 +49,6 @@ class Table:
     spark: SparkSession
     path: str
     audit: Audit | None = None
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether any version was committed."""
@@ -93,11 +91,25 @@ class Table:
         """Commit a version without rows."""
         self._commit(Version(self._newest_number() + 1, {}, StructType.fromDDL(schema), {}))
 
-    def append(self, rows: DataFrame, part: str) -> None:
-        """Add ``rows`` as a named part, unless the table has it: a replay adds nothing."""
+    def append(self, rows: DataFrame, part: str, replacing: Sequence[str] = ()) -> None:
+        """Add ``rows`` as a named part in place of others. A replay finds it and adds nothing."""
         base, parts = self._current_parts()
         if part not in parts:
-            self._commit(Version(base + 1, {**parts, part: self._write(rows)}, rows.schema, {}))
+            kept = {name: folder for name, folder in parts.items() if name not in replacing}
+            self._commit(Version(base + 1, {**kept, part: self._write(rows)}, rows.schema, {}))
+
+    def point_to(self, sibling: Table) -> None:
+        """Commit a version made of the current files of a table in the same parent folder."""
+        version, name = sibling.version(), sibling.path.rpartition("/")[2]
+        parts = {part: f"../{name}/{folder}" for part, folder in version.parts.items()}
+        self._commit(replace(version, number=self._newest_number() + 1, parts=parts))
+
+    def folder_of(self, version: Version, part: str = WHOLE) -> str:
+        """Where the files of a part lie."""
+        folder = version.parts[part]
+        if folder.startswith("../"):
+            return self.path.rpartition("/")[0] + folder.removeprefix("..")
+        return f"{self.path}/{folder}"
 
     def replace_parts(self, rows: DataFrame, part_column: str) -> None:
         """Replace just the parts that ``part_column`` names, in one commit."""
@@ -134,8 +146,7 @@ class Table:
 
     def _write(self, rows: DataFrame, folders_by: Sequence[str] = ()) -> str:
         folder = uuid4().hex
-        writer = rows.write.format(self.file_format).options(**self.options)
-        writer.partitionBy(*folders_by).save(f"{self.path}/{folder}")
+        rows.write.partitionBy(*folders_by).parquet(f"{self.path}/{folder}")
         return folder
 
     def _commit(self, version: Version) -> None:
@@ -149,14 +160,17 @@ class Table:
         wanted = [name for name in version.parts if parts is None or name in parts]
         if not wanted:
             return literal_rows(self.spark, [], version.schema)
-        reader = self.spark.read.format(self.file_format).schema(version.schema)
-        folders = [f"{self.path}/{version.parts[name]}" for name in wanted]
-        return reader.options(**self.options).load(folders)
+        folders = (self.folder_of(version, name) for name in wanted)
+        return self.spark.read.schema(version.schema).parquet(*folders)
 
 
 @dataclass(frozen=True)
 class Store:
-    """A root folder on shared storage, and the catalog database that its tables are named in."""
+    """A root folder on shared storage, and the catalog database that its tables are named in.
+
+    Published names are kept in the folder and entered into the session's catalog when the store is
+    opened, so they outlive the session that made them even without a metastore.
+    """
 
     spark: SparkSession
     root: str
@@ -166,6 +180,8 @@ class Store:
     def __post_init__(self) -> None:
         # Paths go into the catalog and the registries, which would misread a relative one.
         object.__setattr__(self, "root", Folder(self.spark, self.root).absolute_path())
+        for name in Folder(self.spark, f"{self.root}/published").names():
+            self._enter(name)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -183,17 +199,18 @@ class Store:
 
     def publish(self, rows: DataFrame, name: str, *other_names: str, **notes: Any) -> Table:
         """Store ``rows`` once and make them readable under each name, replacing its old table."""
+        for each in (name, *other_names):
+            self._catalog_location(each)
         table = self.files_of(name)
         table.replace(rows, **notes)
-        version = table.version()
-        location = text_literal(self.root)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
+        for other in other_names:
+            self.files_of(other).point_to(table)
         for each in (name, *other_names):
-            self._point(self.catalog_name(each), f"{table.path}/{version.parts[WHOLE]}", rows)
+            self._enter(each)
         return table
 
     def files_of(self, name: str) -> Table:
-        """The stored table that was published with ``name`` as its first name."""
+        """The stored table that was published under this name."""
         return self.table(f"published/{name}")
 
     def catalog_name(self, name: str) -> str:
@@ -201,17 +218,35 @@ class Store:
         return f"{self.database}.{re.sub(r'[^0-9a-z]', '_', name.lower())}"
 
     def published(self, name: str) -> DataFrame:
-        """Read a published table through the catalog."""
+        """Read a published table through the catalog, as it is now, whichever session wrote it."""
+        self._enter(name)
         return self.spark.table(self.catalog_name(name))
 
-    def _point(self, name: str, folder: str, rows: DataFrame) -> None:
-        """Point an external table at a folder. Its old files stay where they are."""
-        catalog = self.spark.catalog
-        if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is not an external table; replacing it would lose data")
-            if self.spark.table(name).dtypes == rows.dtypes:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {text_literal(folder)}")
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        catalog.createTable(name, folder, "parquet", rows.schema)
+    def _enter(self, name: str) -> None:
+        """Point the name's external table at its current folder. Its old files stay."""
+        table, in_catalog = self.files_of(name), self.catalog_name(name)
+        if not table.exists():
+            return
+        version = table.version()
+        folder, location = table.folder_of(version), self._catalog_location(name)
+        if location == folder:
+            return
+        if location is None:
+            root = text_literal(self.root)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {root}")
+        elif self.spark.table(in_catalog).schema.simpleString() == version.schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {in_catalog} SET LOCATION {text_literal(folder)}")
+            return
+        else:
+            self.spark.sql(f"DROP TABLE {in_catalog}")
+        self.spark.catalog.createTable(in_catalog, folder, "parquet", version.schema)
+
+    def _catalog_location(self, name: str) -> str | None:
+        """Where the catalog has the name's table, if at all; ValueError unless it is external."""
+        in_catalog = self.catalog_name(name)
+        if not self.spark.catalog.tableExists(in_catalog):
+            return None
+        facts = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {in_catalog}").collect())
+        if facts.get("Type") != "EXTERNAL":
+            raise ValueError(f"{in_catalog} is not an external table; replacing it would lose data")
+        return facts["Location"]

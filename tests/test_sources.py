@@ -11,7 +11,8 @@ from modelyard.functions.dates import Period, same_day
 from modelyard.queries.recovery import Stopped, stopping_at
 from modelyard.runtime import literal_rows
 from modelyard.sources import imports
-from modelyard.sources.exports import FileExport
+from modelyard.sources.exports import FORMAT_OPTIONS, FileExport
+from modelyard.sources.folders import Folder
 from modelyard.sources.store import Store
 from tests.helpers import tuples
 
@@ -80,6 +81,22 @@ def test_published_names_share_files_and_are_replaced_one_by_one(spark, store):
     assert store.published("set_2022-07-05T02_00_00").count() == 2
 
 
+def test_names_outlive_the_catalog_that_they_were_published_in(spark, tmp_path):
+    writer = Store(spark, f"{tmp_path}/a store", "forgotten")
+    writer.publish(spark.range(2), "set_2022-07-05T02_00_00", "set")
+    writer.publish(spark.range(3), "set_2022-07-06T02_00_00", "set")
+    imports.build_datamodel(writer, "doubled", "SELECT 2 * id AS id FROM forgotten.set", {})
+    for table in spark.catalog.listTables("forgotten"):
+        spark.sql(f"DROP TABLE forgotten.{table.name}")
+
+    reader = Store(spark.newSession(), writer.root, "forgotten")
+    query = "FROM forgotten.set_2022_07_05t02_00_00 UNION ALL FROM forgotten.doubled"
+    imported = imports.run_query(reader.spark, query, {}, same_day(DAY))
+    assert tuples(imported) == [(0,), (0,), (1,), (2,), (4,)]
+    assert reader.spark.table("forgotten.set").count() == reader.files_of("set").read().count() == 3
+    assert not list((tmp_path / "a store/published/set").rglob("*.parquet"))
+
+
 def test_a_relative_store_root_is_made_absolute(spark):
     assert Store(spark, "some/folder").root.startswith("file:/")
 
@@ -97,6 +114,7 @@ def test_an_import_reads_only_its_folders_and_keeps_its_query(spark, store):
     rows = literal_rows(spark, enumerate(days), "id int, dt string")
     filed = imports.store_by_day(store.table("filed"), rows)
     assert tuples(filed.selectExpr("id", "coalesce(dt, malformed_dt)")) == tuples(rows)
+    assert tuples(filed.where("dt IS NULL"), "id") == [(4,), (5,), (6,)]
 
     query = imports.days_query("filed", ["malformed_dt"])
     period = Period(date(2022, 6, 17), DAY)
@@ -135,8 +153,22 @@ def test_exports_round_trip_and_replace_only_their_date(spark, store, file_forma
     export(rows, date(2022, 6, 17))
     export(rows, DAY)
     replace(export, transform=lambda predictions: predictions.where("name = '#x'"))(rows, DAY)
-    assert tuples(export.table(spark, file_format, date(2022, 6, 17)).read()) == tuples(rows)
-    assert tuples(export.table(spark, file_format, DAY).read()) == [("#x", 0.1 + 0.2)]
+    assert tuples(export.read(spark, file_format, date(2022, 6, 17))) == tuples(rows)
+    plain_reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
+    assert tuples(plain_reader.load(f"{export.root}/{file_format}/{DAY}"), "name") == [("#x",)]
+
+
+def test_an_export_destroys_nothing(spark, store):
+    export = FileExport(store.new_folder("exports"))
+    export(spark.range(3), DAY)
+    export(spark.range(0), DAY)
+    assert export.read(spark, "parquet", DAY).count() == 0
+    (earlier,) = Folder(spark, f"{export.root}/_replaced").names()
+    assert spark.read.parquet(f"{export.root}/_replaced/{earlier}").count() == 3
+
+    spark.range(1).write.parquet(export.folder("parquet", date(2022, 1, 1)))
+    with pytest.raises(FileExistsError, match="not an earlier export"):
+        export(spark.range(3), date(2022, 1, 1))
 
 
 def test_unknown_export_formats_are_rejected():
