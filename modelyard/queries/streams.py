@@ -94,15 +94,14 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current count of every table and day, kept up as late and corrected counts arrive."""
     store = Store.scratch(spark)
-    current = store.table("current_counts")
+    current = upkeep.CurrentValues(store.table("current_counts"), GROWTH.layout, GROWTH.precedence)
 
     def job(stream: DataFrame) -> DataStreamWriter:
-        named = stream.withColumn("table_name", F.expr(TABLE_NAME_SQL))
-        return upkeep.upsert_arrivals(named, GROWTH.layout, GROWTH.precedence, current)
+        return current.follow(stream.withColumn("table_name", F.expr(TABLE_NAME_SQL)))
 
     replay(store, read_table(spark, data_dir, "table_snapshots"), job)
     schema = "table_name string, snapshot_date date, row_count bigint, loaded_at timestamp_ntz"
-    return current.read_or_empty(schema).select(*GROWTH.layout.columns, *GROWTH.precedence)
+    return current.read(schema).select(*GROWTH.layout.columns, *GROWTH.precedence)
 
 
 def stream_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Quality and drift reports that stay current as rows arrive.
 
 Rows count towards their own ``dt`` however late they are, so there is no watermark. The state is
-counts per day, which grow with the calendar and the categories but not with the rows.
+counts per day, which grow with the calendar and the categories but not with the rows. A batch
+rewrites only the days that it changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from modelyard.operators.quality import missing_value_counts
 from modelyard.runtime import materialize
 from modelyard.sources.store import Table
 from modelyard.streaming.inbox import each_batch
+from modelyard.streaming.sinks import merge_counts, replace_days
 
 QUALITY_SCHEMA = "dt string, n_rows bigint, n_missing bigint, n_bad_rows bigint, passed boolean"
 DRIFT_SCHEMA = "dt string, feature string, n_values bigint, drift double, alert boolean"
@@ -28,7 +31,7 @@ HISTOGRAM_SCHEMA = "dt string, feature string, bin int, n_values bigint"
 def monitor_quality(stream: DataFrame, columns: Sequence[str], report: Table) -> DataStreamWriter:
     """Keep each day's row count and missing values in ``report``. A null day counts as ''."""
     counts = missing_value_counts(stream.fillna({"dt": ""}), ["dt"], columns)
-    return each_batch(counts, report, lambda totals, _: report.replace(totals), "complete")
+    return each_batch(counts, report, lambda totals, _: replace_days(report, totals), "update")
 
 
 def monitor_categories(
@@ -39,22 +42,24 @@ def monitor_categories(
     expected = materialize(expected.select("feature", "value", F.col("p").alias("q")))
     expected_totals = materialize(expected.groupBy("feature").agg(F.sum("q").alias("q_values")))
 
-    def write(counts: DataFrame, _: int) -> None:
+    def write(changed: DataFrame, _: int) -> None:
+        counts = merge_counts(replace(report, path=f"{report.path}/counts"), changed, "p")
         drift = hellinger(F.col("overlap"), F.col("n_values"), F.col("q_values"))
-        report.replace(
+        replace_days(
+            report,
             counts.join(expected, ["feature", "value"], "left")
             .fillna({"q": 0})
             .groupBy("dt", "feature")
             .agg(count_overlap(), F.expr("sum(if(value IS NULL, 0, p)) AS n_values"))
             .join(expected_totals, "feature", "left")
             .select("dt", "feature", "n_values", drift.alias("drift"))
-            .withColumn("alert", F.coalesce(F.col("drift") >= limit, F.lit(False)))
+            .withColumn("alert", F.coalesce(F.col("drift") >= limit, F.lit(False))),
         )
 
     texts = [F.col(name).cast("string").alias(name) for name in baseline.columns]
     cells = stream.where("dt IS NOT NULL").unpivot("dt", texts, "feature", "value")
     counts = cells.groupBy("dt", "feature", "value").agg(F.count("*").alias("p"))
-    return each_batch(counts, report, write, "complete")
+    return each_batch(counts, report, write, "update")
 
 
 def monitor_histograms(stream: DataFrame, baseline: DataFrame, report: Table) -> DataStreamWriter:
@@ -72,4 +77,6 @@ def monitor_histograms(stream: DataFrame, baseline: DataFrame, report: Table) ->
         .groupBy("dt", "feature", bin_number)
         .agg(F.count("*").alias("n_values"))
     )
-    return each_batch(counts, report, lambda totals, _: report.replace(totals), "complete")
+    return each_batch(
+        counts, report, lambda changed, _: merge_counts(report, changed, "n_values"), "update"
+    )

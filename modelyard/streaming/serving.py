@@ -16,8 +16,10 @@ from modelyard.operators.boosting import BoostedClassifier
 from modelyard.operators.embeddings import Embeddings
 from modelyard.operators.metrics import SCORE_THRESHOLD
 from modelyard.operators.retrieval import ExactSearch, catalog_vectors, wide_rows
+from modelyard.runtime import materialize
 from modelyard.sources.store import Table
 from modelyard.streaming.inbox import each_batch
+from modelyard.streaming.sinks import append_batch
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,7 +48,7 @@ def score_arrivals(
 
     def write(fresh: DataFrame, batch: int) -> None:
         flagged = F.col("pred_score") >= SCORE_THRESHOLD
-        scores.append(fresh.withColumn("flagged", flagged), str(batch))
+        append_batch(scores, fresh.withColumn("flagged", flagged), batch)
 
     return each_batch(first_sightings(scored, [id_column, *kept]), scores, write, "update")
 
@@ -59,8 +61,9 @@ def recommend_to_newcomers(
     search = ExactSearch(catalog_vectors(model, catalog), k)
 
     def write(newcomers: DataFrame, batch: int) -> None:
-        found = search.best(model.users.of_distinct(newcomers).drop("known"))
-        candidates.append(wide_rows(found, model.items.id_column, k), str(batch))
+        newcomers = materialize(newcomers)
+        found = search.best(model.users.narrowed_to(newcomers).of_distinct(newcomers).drop("known"))
+        append_batch(candidates, wide_rows(found, model.items.id_column, k), batch)
 
     users = first_sightings(stream.select(user).dropna(), [user])
     return each_batch(users, candidates, write, "update")

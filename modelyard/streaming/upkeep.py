@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from modelyard.operators.encoding import MAPPING_SCHEMA, encode, extend_mapping
 from modelyard.operators.series import SeriesLayout, settle
 from modelyard.sources.store import Table
 from modelyard.streaming.inbox import each_batch
+from modelyard.streaming.sinks import append_batch
 
 
 def encode_arrivals(
@@ -25,31 +26,35 @@ def encode_arrivals(
 
     def write(rows: DataFrame, batch: int) -> None:
         codes = mapping.update(lambda known: extend_mapping(known, rows, features), MAPPING_SCHEMA)
-        encoded.append(encode(rows, codes, features), str(batch))
+        append_batch(encoded, encode(rows, codes, features), batch)
 
     return each_batch(stream, encoded, write)
 
 
-def upsert_observations(
-    rows: DataFrame, layout: SeriesLayout, precedence: Sequence[str], current: Table
-) -> None:
-    """Merge observations into a table with one value per series and step.
+@dataclass(frozen=True)
+class CurrentValues:
+    """A stored table with one value per series and step, kept as settled deltas.
 
-    Only the months that the rows touch are rewritten. Stored and new rows compete on equal terms,
-    so neither the order of batches nor a repeated batch changes the outcome.
+    A batch writes only its own rows. Old and new rows compete on equal terms when they are read or
+    compacted, so neither the order of batches nor a repeated batch changes the outcome.
     """
-    month = F.date_format(layout.snapped(F.col(layout.time)), "yyyy-MM").alias("month")
-    contenders = rows.select(*layout.columns, *precedence)
-    if current.exists():
-        touched = [row["month"] for row in contenders.dropna().select(month).distinct().collect()]
-        contenders = contenders.unionByName(current.read(parts=touched))
-    current.replace_parts(settle(contenders, layout, precedence).select("*", month), "month")
 
+    deltas: Table
+    layout: SeriesLayout
+    precedence: Sequence[str] = ()
 
-def upsert_arrivals(
-    stream: DataFrame, layout: SeriesLayout, precedence: Sequence[str], current: Table
-) -> DataStreamWriter:
-    """Upsert every batch into ``current``. The table itself is all the state there is."""
-    return each_batch(
-        stream, current, lambda rows, _: upsert_observations(rows, layout, precedence, current)
-    )
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Merge a batch of observations in. Batches are numbered in rising order."""
+        observed = rows.select(*self.layout.columns, *self.precedence)
+        append_batch(self.deltas, observed, batch, self._settled)
+
+    def follow(self, stream: DataFrame) -> DataStreamWriter:
+        """Upsert every batch of a stream. The table itself is all the state there is."""
+        return each_batch(stream, self.deltas, self.upsert)
+
+    def read(self, schema: str) -> DataFrame:
+        """The current values; before the first batch, no rows of ``schema``."""
+        return self._settled(self.deltas.read_or_empty(schema))
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        return settle(rows, self.layout, self.precedence)

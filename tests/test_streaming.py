@@ -10,7 +10,7 @@ from modelyard.queries import streams
 from modelyard.queries.features_sql import CATEGORY_CODES_EXTEND
 from modelyard.queries.recovery import stopping_at
 from modelyard.runtime import literal_rows
-from modelyard.streaming import monitors, serving, upkeep
+from modelyard.streaming import monitors, serving, sinks, upkeep
 from modelyard.streaming.inbox import catch_up, each_batch, read_inbox
 from tests.helpers import pairwise_auc, read_pandas, sql_frame, tuples
 
@@ -60,20 +60,38 @@ def test_first_sightings_resume_after_a_stop(spark, store):
     assert run_with_a_stop(spark, store, job, "seen") == [("blue", "d1"), ("red", "d1")]
 
 
-def test_upserts_ignore_stale_and_repeated_batches_and_spare_other_months(spark, store):
-    current = store.table("current")
-    january = date(2022, 1, 5)
-    march = date(2022, 3, 5)
-
-    def upsert(*rows):
-        batch = literal_rows(spark, rows, "k string, t date, v bigint, loaded int")
-        upkeep.upsert_observations(batch, SeriesLayout("k", "t", "v"), ["loaded"], current)
-        return current.version().parts["2022-01"]
-
-    folder = upsert(("a", january, 1, 1), ("a", march, 2, 1))
-    for row in (("a", march, 3, 5), ("a", march, 9, 4), ("a", march, 3, 5), ("a", march, None, 9)):
-        assert upsert(row) == folder
-    assert tuples(current.read(), "t", "v") == [(january, 1), (march, 3)]
+def test_upserts_ignore_stale_and_repeated_batches_and_write_only_their_own_rows(spark, store):
+    current = upkeep.CurrentValues(store.table("current"), SeriesLayout("k", "t", "v"), ["loaded"])
+    schema, day = "k string, t date, v bigint, loaded int", date(2022, 3, 5)
+    current.upsert(literal_rows(spark, [(f"k{n}", day, 2, 1) for n in range(500)], schema), 0)
+    for batch, (value, loaded) in enumerate([(3, 5), (9, 4), (3, 5), (None, 9)], start=1):
+        late = literal_rows(spark, [("k0", day, value, loaded)], schema)
+        current.upsert(late, batch)
+        current.upsert(late, batch)
+        assert current.deltas.read(parts=[str(batch)]).count() == (value is not None)
+    assert current.deltas.version().number == 5
+    assert tuples(current.read(schema).groupBy("v").count()) == [(2, 499), (3, 1)]
+
+
+def test_appended_batches_are_compacted_and_never_doubled(spark, store, monkeypatch):
+    monkeypatch.setattr(sinks, "FAN_IN", 3)
+    table, n_parts = store.table("numbers"), []
+    for batch in range(10):
+        sinks.append_batch(table, spark.range(batch, batch + 1, numPartitions=1), batch)
+        sinks.append_batch(table, spark.range(99), batch // 2)
+        n_parts.append(len(table.version().parts))
+    assert n_parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert tuples(table.read()) == [(number,) for number in range(10)]
+
+
+def test_grown_counts_rewrite_only_their_day(spark, store):
+    table, schema = store.table("counts"), "dt string, bin int, n bigint"
+    first = literal_rows(spark, [("a/", 1, 1), ("a/", 2, 1), ("", 1, 4)], schema)
+    sinks.merge_counts(table, first, "n")
+    before = table.version().parts
+    day = sinks.merge_counts(table, literal_rows(spark, [("a/", 2, 7)], schema), "n")
+    assert tuples(day) == [("a/", 1, 1), ("a/", 2, 7)]
+    assert len(before.items() & table.version().parts.items()) == 1 and table.read().count() == 3
 
 
 def test_streamed_codes_extend_the_stored_ones_without_holes(spark, awkward_dir):
