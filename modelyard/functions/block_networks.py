@@ -7,8 +7,8 @@ et al. (AAAI 2023). The networks of equally long series are trained side by side
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -85,20 +85,27 @@ def block_network(
     season: int,
     architecture: str,
     lookback: int,
+    min_lookback: int = 2,
     chunk: int = 7,
     width: int = 24,
     depth: int = 2,
-    updates: int = 120,
+    max_epochs: int = 100,
+    patience: int = 4,
+    tolerance: float = 0.005,
     batch_size: int = 32,
     learning_rate: float = 0.01,
+    max_move: float | None = 1.0,
 ) -> Forecast:
-    """Train on each min-max scaled series' windows, then predict ``chunk`` steps at a time.
+    """Train on all windows of each min-max scaled series, then predict ``chunk`` steps at a time.
 
-    A short series gets a shorter lookback. Training lowers the absolute error by RMSProp.
+    An epoch that lowers a series' loss by less than the share ``tolerance`` halves its learning
+    rate, and its training ends after ``patience`` such epochs. A series too short for ``lookback``
+    gets a shorter one, down to ``min_lookback``. So that errors cannot feed on themselves, a chunk
+    moves at most ``max_move`` times as far as any did in the history; None allows any move.
     """
     lookback = min(lookback, (history.shape[1] - chunk) // 2)
-    if lookback < 2:
-        raise ValueError("the series is too short for its chunks")
+    if lookback < min_lookback:
+        raise ValueError("the series is too short for its lookback and chunk")
     low = history.min(axis=1, keepdims=True)
     span = np.ptp(history, axis=1, keepdims=True)
     scaled = (history - low) / np.where(span > 0, span, 1.0)
@@ -109,28 +116,62 @@ def block_network(
     windows = (windows / unit[:, :, None]).astype(np.float32)
 
     random = np.random.default_rng(0)
-    weights = []
     blocks = _blocks(architecture, lookback, chunk, season)
-    for block in blocks:
-        sizes = (block.pooling.shape[1], *[width] * depth, len(block.basis))
-        first = [np.float32(random.normal(0, a**-0.5, (a + 1, b))) for a, b in pairwise(sizes)]
-        first[-1][:] = 0
-        weights.append([np.tile(layer, (len(history), 1, 1)) for layer in first])
-    layers = [layer for block_layers in weights for layer in block_layers]
-    squares = [np.zeros_like(layer) for layer in layers]
-    for update in range(updates):
-        batch = windows[:, random.integers(windows.shape[1], size=batch_size)]
-        forecast, inputs = _forward(blocks, weights, batch[..., :lookback])
-        gradients = _gradients(blocks, weights, inputs, np.sign(forecast - batch[..., lookback:]))
-        rate = learning_rate * (1 - update / updates) * (1 - 0.9 ** (update + 1)) ** 0.5
-        for layer, square, gradient in zip(layers, squares, gradients):
-            square += 0.1 * (gradient**2 - square)
-            layer -= rate * gradient / (np.sqrt(square) + 1e-8)
+    weights = [_first_weights(block, [width] * depth, len(history), random) for block in blocks]
+    squares = [np.zeros_like(layer) for layers in weights for layer in layers]
+    lowest, stalls = np.full(len(history), np.inf), np.zeros(len(history), np.float32)
+    n_batches = -(-windows.shape[1] // batch_size)
+    for epoch in range(max_epochs):
+        live = np.flatnonzero(stalls < patience)
+        if not len(live):
+            break
+        batches = np.array_split(random.permutation(windows.shape[1]), n_batches)
+        numbered = enumerate((windows[np.ix_(live, batch)] for batch in batches), epoch * n_batches)
+        loss = _epoch(blocks, weights, squares, live, numbered, learning_rate / 2 ** stalls[live])
+        stalls[live] += loss >= (1 - tolerance) * lowest[live]
+        lowest[live] = np.minimum(lowest[live], loss)
 
-    # No chunk may move further than any in the history did, or errors could feed on themselves.
     reach = np.abs(windows[..., lookback:]).max(axis=(1, 2))[:, None]
+    reach = np.inf if max_move is None else max_move * reach
     while scaled.shape[1] < history.shape[1] + horizon:
         window = (scaled[:, -lookback:] - scaled[:, [-1]]) / unit
         change = np.clip(_forward(blocks, weights, window[:, None])[0][:, 0], -reach, reach)
         scaled = np.hstack([scaled, scaled[:, [-1]] + unit * change])
     return Forecast(low + span * scaled[:, history.shape[1] :][:, :horizon])
+
+
+def _first_weights(
+    block: Block, widths: list[int], n_series: int, random: np.random.Generator
+) -> list[np.ndarray]:
+    """The same start for every series. The last layer is 0, so the first forecast is no change."""
+    sizes = (block.pooling.shape[1], *widths, len(block.basis))
+    layers = [np.float32(random.normal(0, a**-0.5, (a + 1, b))) for a, b in pairwise(sizes)]
+    layers[-1][:] = 0
+    return [np.tile(layer, (n_series, 1, 1)) for layer in layers]
+
+
+def _epoch(
+    blocks: Sequence[Block],
+    weights: list,
+    squares: list,
+    live: np.ndarray,
+    batches: Iterable[tuple[int, np.ndarray]],
+    rates: np.ndarray,
+) -> np.ndarray:
+    """Lower the ``live`` series' absolute error by an RMSProp step per batch; returns its sum."""
+    lookback = len(blocks[0].pooling)
+    own = [[layer[live] for layer in layers] for layers in weights]
+    own_layers, own_squares = list(chain(*own)), [square[live] for square in squares]
+    loss = np.zeros(len(live))
+    for update, batch in batches:
+        forecast, inputs = _forward(blocks, own, batch[..., :lookback])
+        errors = forecast - batch[..., lookback:]
+        loss += np.abs(errors).sum(axis=(1, 2))
+        gradients = _gradients(blocks, own, inputs, np.sign(errors))
+        steps = rates[:, None, None] * (1 - 0.9 ** (update + 1)) ** 0.5
+        for layer, square, gradient in zip(own_layers, own_squares, gradients):
+            square += 0.1 * (gradient**2 - square)
+            layer -= steps * gradient / (np.sqrt(square) + 1e-8)
+    for whole, part in zip(chain(*weights, squares), own_layers + own_squares):
+        whole[live] = part
+    return loss

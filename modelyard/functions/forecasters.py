@@ -16,18 +16,21 @@ from numpy.lib.stride_tricks import sliding_window_view
 LEVEL_WEIGHTS = (0.05, 0.2, 0.4, 0.6, 0.8, 1.0)
 TREND_WEIGHTS = (0.0, 0.01, 0.05)
 SEASON_WEIGHTS = (0.0, 0.1, 0.3)
+# The penalties tried on a trend's changes of slope; the last leaves it all but straight.
+STIFFNESSES = (0.01, 0.3, 1e4)
 # Days also follow the year, and hours the week.
 LONG_SEASONS = {7: 365.25, 24: 168}
 
 
 class Forecast(NamedTuple):
-    """Forecast values, and whole-number choices made for each series, such as model orders."""
+    """Forecast values and, where a model has them, its orders and each step's seasonal factor."""
 
     values: np.ndarray
     orders: np.ndarray | None = None
+    factors: np.ndarray | None = None
 
 
-def _usable_season(history: np.ndarray, season: int) -> int:
+def usable_season(history: np.ndarray, season: int) -> int:
     """A season that the history does not cover twice cannot be told from the trend."""
     if history.shape[1] < 3:
         raise ValueError("a trend needs at least 3 steps")
@@ -59,7 +62,7 @@ def smoothing(history: np.ndarray, horizon: int, season: int) -> Forecast:
     n = history.shape[1]
     rows = np.arange(len(history))
     alpha, beta, gamma = np.array(list(product(LEVEL_WEIGHTS, TREND_WEIGHTS, SEASON_WEIGHTS))).T
-    season = _usable_season(history, season)
+    season = usable_season(history, season)
     average, centres = _local_level(history, season)
     pattern = _by_phase(centres - average, season, season // 2)
     each_weight = np.ones_like(alpha)
@@ -80,7 +83,7 @@ def smoothing(history: np.ndarray, horizon: int, season: int) -> Forecast:
 
 def _season_factors(history: np.ndarray, horizon: int, season: int) -> np.ndarray:
     """Multiplicative factors over history and horizon; 1 unless positive and clearly seasonal."""
-    season = _usable_season(history, season)
+    season = usable_season(history, season)
     positive = np.where((history > 0).all(axis=1, keepdims=True), history, 1.0)
     average, centres = _local_level(positive, season)
     pattern = _by_phase(centres / average, season, season // 2)
@@ -138,22 +141,66 @@ def trend_season(
     history covers it twice.
     """
     n = history.shape[1]
-    steps = np.arange(n + horizon)[:, None]
-    bends = np.maximum(steps / n - np.linspace(0, 0.8, changepoints + 1)[1:], 0)
-    columns = [bends, np.ones_like(steps), steps / n]
+    waves = []
     for period in (season, LONG_SEASONS.get(season, np.inf)):
         if n >= 2 * period:
             orders = np.arange(1, min(harmonics, (period - 1) // 2) + 1)
-            angles = 2 * np.pi * steps * orders / period
-            columns += [np.sin(angles), np.cos(angles)]
-    design = np.hstack(columns)
-    penalty = np.diag(stiffness * (np.arange(design.shape[1]) < changepoints))
-    projection = design[n:] @ np.linalg.solve(design[:n].T @ design[:n] + penalty, design[:n].T)
+            angles = 2 * np.pi * np.arange(n + horizon)[:, None] * orders / period
+            waves += [np.sin(angles), np.cos(angles)]
     last = history[:, [-1]]
-    return Forecast(last + (history - last) @ projection.T)
+    projection = _trend_projection(n, horizon, changepoints, stiffness, *waves)
+    return Forecast(last + (history - last) @ projection[n:].T)
+
+
+def _trend_projection(
+    n: int, horizon: int, changepoints: int, stiffness: float, *waves: np.ndarray
+) -> np.ndarray:
+    """The matrix that turns a history into its ridge fit over that history and the horizon."""
+    steps = np.arange(n + horizon)[:, None] / n
+    bends = np.maximum(steps - np.linspace(0, 0.8, changepoints + 1)[1:], 0)
+    design = np.hstack([bends, np.ones_like(steps), steps, *waves])
+    penalty = np.diag(stiffness * (np.arange(design.shape[1]) < changepoints))
+    return design @ np.linalg.solve(design[:n].T @ design[:n] + penalty, design[:n].T)
+
 
+def multiplicative(
+    history: np.ndarray, horizon: int, season: int, changepoints: int = 25
+) -> Forecast:
+    """A piecewise linear trend times factors that repeat every season and average 1.
 
-def _lags(values: np.ndarray, count: int) -> np.ndarray:
+    Each series gets the stiffness of least BIC, so a noisy one keeps a straight trend.
+    """
+    n = history.shape[1]
+    pattern = _shrunk_factors(history, usable_season(history, season))
+    factors = pattern[:, np.arange(n + horizon) % pattern.shape[1]]
+    adjusted = history / factors[:, :n]
+    last = adjusted[:, [-1]]
+    trends, bics = [], []
+    for stiffness in STIFFNESSES:
+        projection = _trend_projection(n, horizon, changepoints, stiffness)
+        trends.append(last + (adjusted - last) @ projection.T)
+        squares = ((trends[-1][:, :n] - adjusted) ** 2).sum(axis=1)
+        bics.append(n * np.log(squares + 1e-300) + np.trace(projection) * np.log(n))
+    trend = np.array(trends)[np.argmin(bics, axis=0), np.arange(len(history))]
+    return Forecast((trend * factors)[:, n:], factors=factors[:, n:])
+
+
+def _shrunk_factors(history: np.ndarray, season: int) -> np.ndarray:
+    """Each phase's ratio to the local level, pulled towards 1 as far as noise explains it."""
+    average, centres = _local_level(history, season)
+    ratios = np.divide(centres, average, out=np.ones_like(average), where=average != 0)
+    pattern = _by_phase(ratios, season, season // 2)
+    scatter = np.abs(ratios - pattern[:, (np.arange(ratios.shape[1]) + season // 2) % season])
+    # The variance of a median of normal values, from their median absolute deviation.
+    noise = 3.45 * np.median(scatter, axis=1, keepdims=True) ** 2 * season / ratios.shape[1]
+    signal = pattern.var(axis=1, keepdims=True)
+    trust = np.divide(signal - noise, signal, out=np.zeros_like(signal), where=signal > noise)
+    # A phase that is always empty must not turn the adjusted series into a division by 0.
+    shrunk = np.maximum(1 + trust * (pattern - pattern.mean(axis=1, keepdims=True)), 0.01)
+    return shrunk / shrunk.mean(axis=1, keepdims=True)
+
+
+def lagged_values(values: np.ndarray, count: int) -> np.ndarray:
     """For each step and the one after the last, the values before it, newest first; else zeros."""
     padded = np.pad(values, ((0, 0), (count, 0)))
     return sliding_window_view(padded, count, axis=1)[:, :, ::-1]
@@ -178,9 +225,9 @@ def arima(
     scale = changes.std(axis=1, keepdims=True)
     values = (changes - drift) / np.where(scale > 0, scale, 1.0)
     n, target = values.shape[1], values[:, :, None]
-    long = _lags(values, min(2 * max(max_ar, max_ma, season), n // 4))[:, :n].copy()
+    long = lagged_values(values, min(2 * max(max_ar, max_ma, season), n // 4))[:, :n].copy()
     shocks = values - (long @ _regress(long.mT @ long, long.mT @ target))[:, :, 0]
-    lagged = np.concatenate([_lags(values, max_ar), _lags(shocks, max_ma)], axis=2)
+    lagged = np.dstack([lagged_values(values, max_ar), lagged_values(shocks, max_ma)])
     gram = lagged[:, :n].mT @ lagged[:, :n]
     moments = lagged[:, :n].mT @ target
 

@@ -23,6 +23,7 @@ from modelyard.functions import forecasters
 from modelyard.functions.block_networks import block_network
 from modelyard.functions.forecasters import Forecast
 from modelyard.functions.matrices import to_matrix
+from modelyard.functions.seasonal_arima import seasonal_arima
 from modelyard.operators.accuracy import ERROR_METRICS, array_errors
 from modelyard.operators.series import SEASON_LENGTHS, SeriesLayout, training_length
 from modelyard.runtime import spread
@@ -32,7 +33,9 @@ FORECASTERS: Mapping[str, Callable[..., Forecast]] = {
     "theta": forecasters.theta,
     "four_theta": forecasters.four_theta,
     "trend_season": forecasters.trend_season,
+    "multiplicative": forecasters.multiplicative,
     "arima": forecasters.arima,
+    "seasonal_arima": seasonal_arima,
     "nbeats_generic": partial(block_network, architecture="generic", lookback=30),
     "nbeats_interpretable": partial(block_network, architecture="interpretable", lookback=30),
     "nhits": partial(block_network, architecture="hierarchical", lookback=14),
@@ -43,18 +46,28 @@ FIT_BATCH = 64
 Models = Mapping[str, Mapping[str, Any]]
 Forecaster = Callable[[np.ndarray, int], Forecast]
 
-_FITS = "array<struct<model: string, forecast: array<double>, orders: array<int>>>"
+# The fields of a ``Forecast`` as columns.
+_FIT_FIELDS = {"forecast": "array<double>", "orders": "array<int>", "factors": "array<double>"}
+_FITS = f"array<struct<model: string, {', '.join(map(': '.join, _FIT_FIELDS.items()))}>>"
 
 
 def bind_models(models: Models, layout: SeriesLayout) -> dict[str, Forecaster]:
-    """Turn model names and their settings into forecasters; ValueError for an unknown one."""
+    """Turn model names and their settings into forecasters; ValueError for an unknown one.
+
+    A model without a ``season`` among its settings or defaults gets that of the calendar.
+    """
     if not models or set(models) - set(FORECASTERS):
         raise ValueError(f"models must be among {list(FORECASTERS)}, not {list(models)}")
     bound = {}
     for name, settings in models.items():
-        keywords = {"season": SEASON_LENGTHS[layout.step], **settings}
+        signature = inspect.signature(FORECASTERS[name])
+        own = signature.parameters["season"].default
+        keywords = {"season": SEASON_LENGTHS[layout.step] if own is signature.empty else own}
+        keywords |= settings
+        if not isinstance(keywords["season"], int) or keywords["season"] < 1:
+            raise ValueError(f"the season of {name} must be a whole number of steps")
         try:
-            inspect.signature(FORECASTERS[name]).bind(None, None, **keywords)
+            signature.bind(None, None, **keywords)
         except TypeError as error:
             raise ValueError(f"invalid settings for {name}: {error}") from error
         bound[name] = partial(FORECASTERS[name], **keywords)
@@ -65,14 +78,15 @@ def _fit_together(forecaster: Forecaster, histories: np.ndarray, horizon: int) -
     """One result per series. A series on which the model fails gets none, and only that series."""
     try:
         with np.errstate(all="ignore"):
-            values, orders = forecaster(histories, horizon)
+            fitted = forecaster(histories, horizon)
     except (ValueError, ArithmeticError):
         if len(histories) == 1:
             return [{}]
         return [_fit_together(forecaster, one[None], horizon)[0] for one in histories]
+    given = {name: part for name, part in zip(_FIT_FIELDS, fitted) if part is not None}
     return [
-        {"forecast": values[i], "orders": None if orders is None else orders[i]} if finite else {}
-        for i, finite in enumerate(np.isfinite(values).all(axis=1))
+        {name: part[row] for name, part in given.items()} if finite else {}
+        for row, finite in enumerate(np.isfinite(fitted.values).all(axis=1))
     ]
 
 
@@ -109,28 +123,28 @@ def backtest(
 ) -> DataFrame:
     """Fit every model on each series' first ``n_train`` steps and score it on the rest.
 
-    Adds ``n_train``, ``trials`` (per model its name, forecast, orders and errors, all null but the
-    name if the fit failed) and ``model``, the winner: lowest ``metric``, nulls last, ties by name.
+    Adds ``n_train``, ``trials`` (per model its name, forecast and errors, all null but the name if
+    the fit failed) and ``model``, the winner: lowest ``metric``, nulls last, ties as listed.
     """
     history, n_train = F.col("history"), F.col("n_train")
     n_val = F.size(history) - n_train
     fitted = _with_fits(
         spread(packed).withColumn("n_train", training_length(F.size(history), train_size)),
         bind_models(models, layout),
-        F.lit(sorted(models)),
+        F.lit(list(models)),
         F.slice(history, 1, n_train),
         n_val,
     ).withColumn("_actuals", F.slice(history, n_train + 1, n_val))
 
     def scored(fit: Column) -> Column:
         errors = array_errors(F.col("_actuals"), fit["forecast"])
-        kept = {name: fit[name] for name in ("model", "forecast", "orders")}
+        kept = {name: fit[name] for name in ("model", *_FIT_FIELDS)}
         return F.struct(*(value.alias(name) for name, value in (kept | errors).items()))
 
-    standing = f"struct(t.forecast IS NULL, t.{metric} IS NULL, t.{metric}, t.model AS model)"
+    standing = f"struct(t.forecast IS NULL, t.{metric} IS NULL, t.{metric}, i, t.model AS model)"
     return (
         fitted.withColumn("trials", F.transform("fits", scored))
-        .withColumn("model", F.expr(f"array_min(transform(trials, t -> {standing})).model"))
+        .withColumn("model", F.expr(f"array_min(transform(trials, (t, i) -> {standing})).model"))
         .drop("fits", "_actuals")
     )
 
@@ -180,15 +194,17 @@ def validation_rows(tested: DataFrame, layout: SeriesLayout, models: Models) ->
     none = F.array().cast("array<double>")
     forecasts = {
         name: F.coalesce(F.col("trials")[place]["forecast"], none)
-        for place, name in enumerate(sorted(models))
+        for place, name in enumerate(models)
     }
     return _held_out_steps(tested, layout, [], forecasts)
 
 
 def trial_rows(tested: DataFrame, layout: SeriesLayout) -> DataFrame:
-    """One row per model and validation step, with ``actual``, ``forecast`` and ``orders``."""
+    """One row per model and validation step, with ``actual``, ``forecast`` and its details."""
     trials = tested.select(layout.key, "start", "history", "n_train", F.inline("trials"))
-    steps = _held_out_steps(trials, layout, ["model", "orders"], {"forecast": F.col("forecast")})
+    factors = F.coalesce("factors", F.array().cast("array<double>"))
+    arrays = {"forecast": F.col("forecast"), "factor": factors}
+    steps = _held_out_steps(trials, layout, ["model", "orders"], arrays)
     return steps.withColumnRenamed(layout.value, "actual")
 
 

@@ -14,18 +14,30 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelyard.functions.calendars import CALENDARS
 from modelyard.functions.columns import is_finite, ratio_or_zero
 from modelyard.functions.dates import Period
 from modelyard.operators.sampling import TRAIN, VALIDATION
 from modelyard.runtime import spread
 
 # The supported calendar steps, and how many of them make one season.
-SEASON_LENGTHS = {"hour": 24, "day": 7, "week": 52, "month": 12}
+SEASON_LENGTHS = {
+    "hour": 24,
+    "day": 7,
+    "business_day": 5,
+    "week": 52,
+    "month": 12,
+    "quarter_end": 4,
+}
 
 
 @dataclass(frozen=True)
 class SeriesLayout:
-    """The columns of a long series table and the step of its calendar."""
+    """The columns of a long series table and the step of its calendar.
+
+    An hour, day, week or month takes the last value observed in it. Business days and quarter ends
+    are single dates, and values of other dates are dropped.
+    """
 
     key: str = "table_name"
     time: str = "snapshot_date"
@@ -46,10 +58,10 @@ class SeriesLayout:
         return len(period.days()) * (24 if self.step == "hour" else 1)
 
     def snapped(self, moment: Column) -> Column:
-        """The start of the step that a moment falls in."""
+        """The start of the step that a moment falls in; for a calendar of dates, its day."""
         if self.step == "hour":
             return F.date_trunc("hour", moment).cast("timestamp_ntz")
-        return moment.cast("date") if self.step == "day" else F.trunc(moment, self.step)
+        return F.trunc(moment, self.step) if self.step in ("week", "month") else moment.cast("date")
 
     def last_step(self, day: date) -> Column:
         """The step in which a day ends."""
@@ -57,6 +69,8 @@ class SeriesLayout:
 
     def shifted(self, start: Column | str, steps: Column) -> Column:
         """The time so many steps later."""
+        if calendar := CALENDARS.get(self.step):
+            return calendar.date_of(calendar.number_of(start) + steps)
         if self.step == "hour":
             return F.timestamp_add("hour", steps, start)
         if self.step == "month":
@@ -65,7 +79,13 @@ class SeriesLayout:
 
     def steps_between(self, start: Column | str, end: Column | str) -> Column:
         """The number of whole steps from one time to another."""
-        if self.step == "day":
+        if calendar := CALENDARS.get(self.step):
+            return calendar.number_of(end) - calendar.number_of(start)
+        return self.elapsed(start, end)
+
+    def elapsed(self, start: Column | str, end: Column | str) -> Column:
+        """The time that interpolation goes by: steps, but all days for a calendar of dates."""
+        if self.step == "day" or self.step in CALENDARS:
             return F.datediff(end, start)
         return F.timestamp_diff(self.step, start, end).cast("int")
 
@@ -85,33 +105,45 @@ def settle(rows: DataFrame, layout: SeriesLayout, precedence: Sequence[str] = ()
     )
 
 
-def fill_gaps(settled: DataFrame, layout: SeriesLayout, end: date) -> DataFrame:
+def fill_gaps(
+    settled: DataFrame, layout: SeriesLayout, end: date, gap_value: float | None = None
+) -> DataFrame:
     """Put settled series on a full calendar from their first observation to ``end``.
 
-    Gaps are interpolated linearly and the last value is carried on. Each observation emits the
-    steps up to the next one, so no calendar has to be built and joined.
+    Gaps take ``gap_value``, or else are interpolated linearly, with the first value carried back
+    and the last carried on. A series with no value on its calendar stays null. Each observation
+    emits the steps up to the next one, so no calendar has to be built and joined.
     """
     time = F.col(layout.time)
     value = F.col(layout.value)
     last = layout.last_step(end)
     in_order = Window.partitionBy(layout.key).orderBy(layout.time)
-    to_next = layout.steps_between(time, F.lead(time).over(in_order))
-    stretches = (
-        spread(settled.where(time <= last), layout.key)
-        .withColumn(layout.value, value.cast("double"))
-        .select(
-            *layout.columns,
-            F.coalesce(to_next, layout.steps_between(time, last) + 1).alias("_length"),
-            F.coalesce(F.lead(value).over(in_order), value).alias("_next"),
-        )
-    )
-    offset, length = F.col("_offset"), F.col("_length")
-    return stretches.withColumn("_offset", F.explode(F.sequence(F.lit(0), length - 1))).select(
+    points = spread(settled.where(time <= last), layout.key)
+    points = points.withColumn(layout.value, value.cast("double"))
+    start = time
+    if layout.step in CALENDARS:
+        # Of the days off the calendar only a series' first stays, without its value, as its start.
+        on_calendar = layout.shifted(time, F.lit(0)) == time
+        points = points.withColumn(layout.value, F.when(on_calendar, value))
+        points = points.withColumn("_place", F.row_number().over(in_order))
+        points = points.where(value.isNotNull() | (F.col("_place") == 1))
+        start = layout.shifted(time, value.isNull().cast("int"))
+    stretches = points.select(
         layout.key,
-        layout.shifted(time, offset).alias(layout.time),
-        (value + (F.col("_next") - value) * offset / length).alias(layout.value),
-        (offset == 0).alias("observed"),
+        start.alias("_start"),
+        F.coalesce(F.lead(time).over(in_order), layout.shifted(last, F.lit(1))).alias("_end"),
+        value,
+        F.coalesce(F.lead(value).over(in_order), value).alias("_next"),
     )
+    length, offset = layout.steps_between("_start", "_end"), F.col("_offset")
+    offsets = F.when(length > 0, F.sequence(F.lit(0), length - 1))
+    steps = stretches.withColumn("_offset", F.explode(offsets))
+    moment, observed = layout.shifted("_start", offset), (offset == 0) & value.isNotNull()
+    rise = (F.col("_next") - value) * layout.elapsed("_start", moment)
+    filled = F.coalesce(value + rise / layout.elapsed("_start", "_end"), "_next")
+    if gap_value is not None:
+        filled = F.when(observed, value).otherwise(float(gap_value))
+    return steps.select(layout.key, moment, filled, observed).toDF(*layout.columns, "observed")
 
 
 def training_length(n_steps: Column, train_size: float) -> Column:
@@ -159,7 +191,6 @@ def linear_trend(filled: DataFrame, layout: SeriesLayout, end: date, horizon: in
 def pack(filled: DataFrame, layout: SeriesLayout, min_length: int) -> DataFrame:
     """One row per series of at least ``min_length`` steps: its ``start`` and ``history`` array."""
     points = F.sort_array(F.collect_list(F.struct(layout.time, layout.value)))
-    packed = filled.groupBy(layout.key).agg(
-        F.min(layout.time).alias("start"), points[layout.value].alias("history")
-    )
+    series = filled.dropna(subset=[layout.value]).groupBy(layout.key)
+    packed = series.agg(F.min(layout.time).alias("start"), points[layout.value].alias("history"))
     return packed.where(F.size("history") >= min_length)

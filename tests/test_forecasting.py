@@ -5,6 +5,7 @@ from datetime import date, datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from modelyard.functions import block_networks
 from modelyard.operators import forecasting, series
@@ -38,6 +39,22 @@ def test_gaps_are_filled_on_every_calendar(spark, step, later, end, expected):
     assert [row[1] for row in tuples(series.fill_gaps(settled, layout, end), "t", "v")] == expected
 
 
+def test_business_days_drop_weekend_values_but_count_the_days(spark):
+    # January 1st and 8th are Saturdays, the 7th is a Friday.
+    days = zip("aaaaab", (1, 4, 7, 8, 11, 8), (99.0, 1.0, 4.0, 99.0, 8.0, 1.0))
+    rows = [(key, date(2022, 1, day), value) for key, day, value in days]
+    layout = SeriesLayout("k", "t", "v", "business_day")
+    table = literal_rows(spark, rows, "k string, t date, v double")
+    filled = series.fill_gaps(table, layout, date(2022, 1, 12))
+    values = {(key, day.day): value for key, day, value, _ in tuples(filled)}
+    of_a = {3: 1, 4: 1, 5: 2, 6: 3, 7: 4, 10: 7, 11: 8, 12: 8}
+    assert values == {("a", d): v for d, v in of_a.items()} | {("b", d): None for d in (10, 11, 12)}
+    packed = series.pack(filled, layout, 3).withColumn("model", F.lit("theta"))
+    forecast = forecasting.extrapolate(packed, layout, {"theta": {}}, 3)
+    ahead = forecasting.prediction_rows(forecast, layout)
+    assert [day.day for (day,) in tuples(ahead, "t")] == [*of_a, 13, 14, 17]
+
+
 @pytest.mark.parametrize("name", FORECASTERS)
 def test_constants_stay_constant_and_series_do_not_affect_each_other(name):
     histories = np.array([np.full(30, 7e9), np.zeros(30), WEEKLY[:30], -WEEKLY[:30]])
@@ -70,6 +87,42 @@ def test_arima_finds_the_order_of_an_autoregression():
     assert fitted.orders.tolist() == [[2, 0]]
 
 
+def test_seasonal_arima_finds_the_orders_and_forecasts_of_a_known_model():
+    shocks = np.random.default_rng(2).normal(size=800)
+    response = np.convolve([1, -0.5], [1, *[0] * 11, -0.6])
+    steps = np.convolve(np.pad(shocks, (13, 6)), response)[:819]
+    for step in range(12, len(steps)):
+        steps[step] += steps[step - 12]
+    fitted = forecasting.bind_models({"seasonal_arima": {}}, SeriesLayout())["seasonal_arima"](
+        steps.cumsum()[None, :-6], 6
+    )
+    assert fitted.orders.tolist() == [[0, 1, 0, 1]]
+    assert fitted.values[0] == pytest.approx(steps.cumsum()[-6:], abs=0.3)
+
+
+def test_a_season_that_grows_with_the_trend_becomes_factors():
+    factors = np.array([1.3, 1.1, 1.0, 0.6])[STEPS % 4]
+    values = (100 + 5 * STEPS) * factors
+    fitted = FORECASTERS["multiplicative"](values[None, :230], 10, season=4)
+    assert fitted.factors[0] == pytest.approx(factors[230:], abs=0.005)
+    assert fitted.factors[0, :4].mean() == pytest.approx(1)
+    assert fitted.values[0] == pytest.approx(values[230:], rel=0.01)
+
+
+def test_every_epoch_sees_every_window_and_training_ends_on_the_loss(monkeypatch):
+    epochs, train = [], block_networks._epoch
+
+    def recording(blocks, weights, squares, live, batches, rates):
+        batches = list(batches)
+        epochs.append({window.tobytes() for _, batch in batches for window in batch[0]})
+        return train(blocks, weights, squares, live, batches, rates)
+
+    monkeypatch.setattr(block_networks, "_epoch", recording)
+    FORECASTERS["nhits"](np.random.default_rng(0).normal(size=(1, 5_000)), 7, season=7)
+    assert {len(windows) for windows in epochs} == {5_000 - (14 + 7) + 1}
+    assert 4 < len(epochs) < 100
+
+
 @pytest.mark.parametrize("architecture", ["generic", "interpretable", "hierarchical"])
 def test_network_gradients_equal_finite_differences(architecture):
     random = np.random.default_rng(0)
