@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="modelyard", description=__doc__)
     add = parser.add_argument
     add("job", choices=JOBS)
-    add("project", help="fraud, income, growth, movies, or your own settings as module:NAME")
+    add("project", help="fraud, income, growth, demand, movies, or your own as module:NAME")
     add("--data", required=True, help="folder of the source tables, each as <name>.parquet")
     add("--store", required=True, help="shared folder for tables, models and the registry")
     add("--run-date", type=as_date, default=datetime.now(timezone.utc).date(), help="yyyy-MM-dd")
@@ -62,6 +62,8 @@ def _settings(options: argparse.Namespace) -> JobSettings:
     settings = pkgutil.resolve_name(options.project if ":" in options.project else sample)
     if not isinstance(settings, JOBS[options.job][1]):
         raise ValueError(f"{options.project} has no {options.job} job")
+    if options.reset_registry and (options.resume or options.job == "predict"):
+        raise ValueError("--reset-registry would drop the entry that this run depends on")
     for assignment in options.set:
         name, _, text = assignment.partition("=")
         try:

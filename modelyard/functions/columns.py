@@ -54,11 +54,15 @@ def finite_number_sql(name: str) -> str:
     return f"if(abs({number_sql(name)}) < double('inf'), {number_sql(name)}, NULL)"
 
 
+def missing_sql(rows: DataFrame, name: str) -> str:
+    """SQL for whether a cell is null or NaN."""
+    floating = rows.schema[name].dataType.typeName() in ("float", "double")
+    return f"isnull(nanvl({quoted(name)}, NULL))" if floating else f"isnull({quoted(name)})"
+
+
 def missing_cells(rows: DataFrame, names: Sequence[str]) -> Column:
     """How many of a row's named cells are null or NaN."""
-    floating = {name for name, data_type in rows.dtypes if data_type in ("float", "double")}
-    cells = [f"nanvl({quoted(n)}, NULL)" if n in floating else quoted(n) for n in names]
-    flags = ", ".join(f"isnull({cell})" for cell in cells)
+    flags = ", ".join(missing_sql(rows, name) for name in names)
     return F.expr(f"size(array_remove(array(false, {flags}), false))")
 
 

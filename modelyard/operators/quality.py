@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import missing_cells, ratio_or_zero
+from modelyard.functions.columns import missing_cells, missing_sql, ratio_or_zero, text_literal
 from modelyard.operators.comparison import IS_CURRENT, Comparison
 
 
@@ -52,3 +52,18 @@ def missing_value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence
         )
         .withColumn("passed", F.col("n_missing") == 0)
     )
+
+
+def missing_by_feature(comparison: Comparison) -> DataFrame:
+    """Per check and feature, each side's null or NaN cells; null where P lacks the column."""
+    rows = comparison.rows
+
+    def counts(name: str) -> str:
+        missing = missing_sql(rows, name)
+        in_p = "NULL" if name in comparison.absent else f"count_if({IS_CURRENT} AND {missing})"
+        in_q = f"count_if(NOT {IS_CURRENT} AND {missing})"
+        return f"struct({text_literal(name)}, bigint({in_p}) AS p_missing, {in_q} AS q_missing)"
+
+    totals = F.expr(f"array({', '.join(map(counts, comparison.features))})").alias("_totals")
+    per_feature = F.inline("_totals").alias("feature", "p_missing", "q_missing")
+    return rows.groupBy(*comparison.keys).agg(totals).select(*comparison.keys, per_feature)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -24,8 +25,10 @@ from modelyard.operators.metrics import (
     judge_challenger,
     scores_by_role,
 )
+from modelyard.operators.neighbours import SearchParams
 from modelyard.operators.oversampling import Oversampler
 from modelyard.operators.profile import categorical_features
+from modelyard.operators.quality import missing_by_feature
 from modelyard.operators.registry import CLASSIFIER_SCHEMA, record_prediction
 from modelyard.operators.sampling import TRAIN, VALIDATION, side_of, undersample, with_side
 from modelyard.plans.runs import ContestRun, JobSettings, Result
@@ -40,6 +43,8 @@ OUTCOME_SCHEMA = (
     + "best_model string, tag string"
 )
 
+_log = logging.getLogger(__name__)
+
 
 class NoProductionModel(LookupError):
     """Scoring was asked of a project whose registry has no production row."""
@@ -61,6 +66,7 @@ class ClassifierSettings(JobSettings):
     features: Sequence[str]
     categorical: Sequence[str] | None = None
     balance: str | None = "over_sampling"
+    neighbour_search: SearchParams = SearchParams()
     seed: int = 0
     drift: DriftPolicy = DriftPolicy()
     boosting: BoostingParams = BoostingParams()
@@ -112,21 +118,35 @@ class _ClassifierRun(ContestRun):
             chosen.replace(literal_rows(self.spark, zip(names), "feature string"))
         return sorted(row["feature"] for row in chosen.read().collect())
 
-    def _check(self, current: DataFrame, previous_path: str | None, coded: Sequence[str]) -> Result:
-        """Write the drift report and the verdict on quality and drift; return the verdict."""
+    def _check(
+        self,
+        current: DataFrame,
+        previous_path: str | None,
+        coded: Sequence[str],
+        also: Sequence[str] = (),
+        **facts: bool,
+    ) -> Result:
+        """Write the report per feature and the verdict on quality and drift; return the verdict.
+
+        The columns in ``also`` are checked like features, and ``facts`` are added to the verdict.
+        """
         policy = self.settings.drift
 
         def features_of(rows: DataFrame) -> DataFrame:
-            names = [name for name in self.settings.features if name in rows.columns]
+            names = [name for name in (*self.settings.features, *also) if name in rows.columns]
             return rows.select(*(F.col(n).cast("string") if n in coded else n for n in names))
 
         previous = self.read_or_like(previous_path, current)
         comparison = compare(features_of(current), features_of(previous))
-        report = self.output("drift_report").replace(drift_report(comparison, policy))
+        report = drift_report(comparison, policy).join(missing_by_feature(comparison), "feature")
+        kind = F.when(~F.col("feature").isin(comparison.absent), F.col("feature_type"))
+        report = self.output("drift_report").replace(report.withColumn("feature_type", kind))
         if self.settings.diagnostics:
             for name, rows in report_details(comparison, report).items():
                 self.output(name).replace(rows)
-        return self.output("verdict").replace(retrain_decision(report, [], policy)).first().asDict()
+        verdict = retrain_decision(report, [], policy)
+        verdict = verdict.select("*", *(F.lit(value).alias(name) for name, value in facts.items()))
+        return self.output("verdict").replace(verdict).first().asDict()
 
 
 class TrainingRun(_ClassifierRun):
@@ -169,7 +189,8 @@ class TrainingRun(_ClassifierRun):
         training = side_of(sided, TRAIN)
         if settings.balance == "over_sampling":
             numeric = [name for name in settings.features if name not in categorical]
-            sampler = Oversampler(id_column, label, numeric, categorical, seed=seed)
+            search = settings.neighbour_search
+            sampler = Oversampler(id_column, label, numeric, categorical, seed=seed, search=search)
             training = sampler.balance(training)
         elif settings.balance == "under_sampling":
             training = undersample(training, id_column, label, seed)
@@ -240,8 +261,9 @@ class PredictionRun(_ClassifierRun):
         self.step("import", lambda: self._import(self.settings.prediction_period))
         categorical = self.step("preprocess", self._preprocess)["categorical"]
         rows = self.output("preprocess").read()
-        self.step("drift", lambda: self._check(rows, champion["pred_bq_path"], categorical))
-        path = self.step("score", lambda: self._score(rows, champion["model_path"]))["path"]
+        model = BoostedClassifier.load(self.spark, champion["model_path"])
+        self.step("drift", lambda: self._report(rows, champion["pred_bq_path"], categorical, model))
+        path = self.step("score", lambda: self._score(rows, model))["path"]
         self.step("register", lambda: self._record(path))
         predictions = Table(self.spark, path).read()
         self.step("export", lambda: self.export(predictions))
@@ -252,8 +274,16 @@ class PredictionRun(_ClassifierRun):
         self.output("preprocess").replace(rows)
         return {"categorical": categorical}
 
-    def _score(self, rows: DataFrame, model_path: str) -> Result:
-        model = BoostedClassifier.load(self.spark, model_path)
+    def _report(
+        self, rows: DataFrame, previous: str | None, coded: Sequence[str], model: BoostedClassifier
+    ) -> Result:
+        """Check the rows against the last predictions. The verdict also has ``model_trained``."""
+        if not model.trained:
+            _log.warning("%s: the production model had no rows to learn from", self.job_id)
+        also = self.settings.label, "pred_score"
+        return self._check(rows, previous, coded, also, model_trained=model.trained)
+
+    def _score(self, rows: DataFrame, model: BoostedClassifier) -> Result:
         return {"path": self.publish("prediction", model.score(rows))}
 
     def _record(self, path: str) -> None:

@@ -36,14 +36,16 @@ class ForecastSettings(JobSettings):
 
     After ``preprocess`` the rows have the ``layout``'s columns and those of ``precedence``, which
     settle repeated observations. ``skip_date_shards`` leaves out series whose name ends in a date.
-    ``models`` maps each allowed model to its settings. The series are fitted in ``waves`` equal
-    parts, each stored on its own, so that a stop loses one part at most.
+    Steps without an observation are interpolated, unless a ``gap_value`` such as 0 is given.
+    ``models`` maps each allowed model to its settings, in the order that breaks ties. The series
+    are fitted in ``waves`` equal parts, each stored on its own, so that a stop loses one at most.
     """
 
     import_query: str
     layout: SeriesLayout = SeriesLayout()
     precedence: Sequence[str] = ()
     skip_date_shards: bool = False
+    gap_value: float | None = None
     history_months: int = 12
     horizon: int = 180
     min_length: int = 38
@@ -111,7 +113,7 @@ class ForecastRun(Run):
         if settings.skip_date_shards:
             named = named.where(~is_date_sharded(layout.key))
         settled = series.settle(named.where(F.col(layout.key) != ""), layout, settings.precedence)
-        filled = series.fill_gaps(settled, layout, self.run_date)
+        filled = series.fill_gaps(settled, layout, self.run_date, settings.gap_value)
         self.output("series").replace(series.pack(filled, layout, settings.min_length))
 
     @cached_property

@@ -1,21 +1,18 @@
-"""Four sample projects. Copy one, or change it with ``dataclasses.replace``, to start your own."""
+"""Five sample projects. Copy one, or change it with ``dataclasses.replace``, to start your own."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from modelyard.functions.columns import binary_label
-from modelyard.operators.boosting import BoostingParams
 from modelyard.operators.drift import DriftPolicy
+from modelyard.operators.series import SeriesLayout
 from modelyard.plans.classification import ClassifierSettings
 from modelyard.plans.forecasting import ForecastSettings
 from modelyard.plans.recommendation import RecommenderSettings
 from modelyard.sources.imports import days_query
 from modelyard.sources.tables import PAYMENT_FEATURES
 
-# Every tree level is a pass over the data, and daily runs gain no AUC from deeper trees.
-DAILY_TREE_DEPTH = 4
-
 # How much the drift of each payment feature matters, for v1 to v28 in order.
 PAYMENT_WEIGHTS = (
     0, 1, 5, 4, 3, 7, 50, 9, 8, 90, 60, 33, 45, 100, 36, 15, 28, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13
@@ -29,7 +26,6 @@ FRAUD = ClassifierSettings(
     features=PAYMENT_FEATURES,
     categorical=(),
     drift=DriftPolicy(weights=dict(zip(PAYMENT_FEATURES, PAYMENT_WEIGHTS, strict=True))),
-    boosting=BoostingParams(max_depth=DAILY_TREE_DEPTH),
 )
 
 # The income features, and how much the drift of each matters.
@@ -63,8 +59,6 @@ INCOME = ClassifierSettings(
     features=tuple(INCOME_WEIGHTS),
     categorical=tuple(name for name in INCOME_WEIGHTS if name not in INCOME_NUMBERS),
     drift=DriftPolicy(weights=INCOME_WEIGHTS, category_threshold=50),
-    # Most of this target's loss is noise, so a useful tree removes a smaller share of it.
-    boosting=BoostingParams(max_depth=DAILY_TREE_DEPTH, stop_tolerance=0.003),
 )
 
 # The name of a monitored warehouse table; null if any of its parts is.
@@ -82,6 +76,23 @@ GROWTH = ForecastSettings(
     precedence=("loaded_at",),
 )
 
+DEMAND = ForecastSettings(
+    project="demand",
+    import_query="""
+        SELECT l_suppkey, trunc(l_shipdate, 'month') AS month, sum(double(l_quantity)) AS quantity
+        FROM {lineitem}
+        WHERE date(l_shipdate) >= trunc(:start, 'month') AND date(l_shipdate) <= date(:end)
+          AND l_suppkey IS NOT NULL AND abs(l_quantity) < double('inf')
+        GROUP BY ALL
+    """,
+    layout=SeriesLayout("l_suppkey", "month", "quantity", step="month"),
+    gap_value=0.0,
+    history_months=81,
+    horizon=6,
+    models={"multiplicative": {"season": 12}, "seasonal_arima": {"season": 12}},
+    metric="wmape",
+)
+
 MOVIES = RecommenderSettings(
     project="movies",
     import_queries={

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.functions.dates import Period, as_date, format_stamp
-from modelyard.operators.registry import PRODUCTION, apply_training_runs
+from modelyard.operators.registry import apply_training_runs, champions
 from modelyard.runtime import concurrently, literal_rows
 from modelyard.sources.exports import Export
 from modelyard.sources.folders import Folder
@@ -151,7 +151,7 @@ class Run:
     def publish(self, kind: str, rows: DataFrame) -> str:
         """Publish rows as this run's dated table and as the latest copy; returns their path."""
         names = self.settings.table_name(kind, self.started_at), self.settings.table_name(kind)
-        return self.store.publish(rows, *names).path
+        return self.store.publish(rows, *names, run_date=str(self.run_date)).path
 
     def export(self, predictions: DataFrame) -> None:
         """Hand predictions to the user's export, if there is one."""
@@ -176,8 +176,11 @@ class ContestRun(Run):
 
     def champion(self) -> Row | None:
         """The production row, from the registry as it is now."""
-        serving = self.registry.read().where(F.col("tag") == PRODUCTION)
-        return serving.orderBy(F.desc("src_run_dt")).first()
+        registry = self.registry.read()
+        others = registry.drop("project_name", "src_run_dt").columns
+        # Model paths come first, so that they break a tie as they do in any other lookup.
+        columns = sorted(others, key=lambda name: not name.endswith("model_path"))
+        return champions(registry, "project_name", columns).where("n_production > 0").first()
 
     def own_entry(self) -> Row | None:
         """This run's registry row, once it has one."""

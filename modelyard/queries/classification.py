@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators import explanations, metrics
-from modelyard.operators.boosting import BoostedClassifier, BoostingParams
+from modelyard.operators.boosting import BoostedClassifier
 from modelyard.operators.metrics import METRICS, ROLES
-from modelyard.operators.sampling import VALIDATION, side_of, with_side
+from modelyard.operators.sampling import TRAIN, VALIDATION, side_of, with_side
 from modelyard.plans.classification import ClassifierSettings, PredictionRun, TrainingRun
 from modelyard.plans.projects import FRAUD, INCOME
 from modelyard.queries import inputs
 from modelyard.queries.inputs import RUN_KEYS, nightly_start
-from modelyard.runtime import materialize, union_all
+from modelyard.runtime import literal_rows, materialize, union_all
 from modelyard.sources.exports import FileExport
 from modelyard.sources.imports import Sources
 from modelyard.sources.store import Store
@@ -31,9 +31,9 @@ def split_payments(payments: DataFrame) -> DataFrame:
     return with_side(payments, [FRAUD.id_column], FRAUD.train_size, FRAUD.seed)
 
 
-def fit_fraud_model(rows: DataFrame, params: BoostingParams = FRAUD.boosting) -> BoostedClassifier:
+def fit_fraud_model(rows: DataFrame) -> BoostedClassifier:
     """Boosted trees on the payment features."""
-    return BoostedClassifier.fit(rows, FRAUD.features, FRAUD.label, params, FRAUD.seed)
+    return BoostedClassifier.fit(rows, FRAUD.features, FRAUD.label, FRAUD.boosting, FRAUD.seed)
 
 
 def _distinct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +50,32 @@ def _save(spark: SparkSession, model: BoostedClassifier) -> str:
 def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit deep boosted trees with early stopping, and score all payments with the saved copy."""
     payments = _distinct_payments(spark, data_dir)
-    model = BoostedClassifier.load(spark, _save(spark, fit_fraud_model(payments, BoostingParams())))
+    model = BoostedClassifier.load(spark, _save(spark, fit_fraud_model(payments)))
     n_rounds = F.lit(model.n_trees).alias("n_rounds")
     return model.score(payments).select("txn_id", "class_label", "side", "pred_score", n_rounds)
 
 
+def boosting_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every boosting round's validation AUC, beside that of the model saved at the best round."""
+    store = Store.scratch(spark)
+    payments = _distinct_payments(spark, data_dir)
+    path = store.new_folder("models")
+    fit_fraud_model(payments).save(spark, path)
+    model = BoostedClassifier.load(spark, path)
+    scores = model.score(side_of(payments, VALIDATION), "score")
+    scores = scores.selectExpr("txn_id", "class_label AS label", "score")
+    scores = store.table("validation_scores").replace(scores)
+    sizes = dict(payments.groupBy("side").count().collect())
+    n_rows = sizes.get(TRAIN, 0), sizes.get(VALIDATION, 0)
+    saved = model.n_trees, metrics.evaluate(scores, []).first()["auc"]
+    return literal_rows(
+        spark,
+        [(number, *n_rows, *entry, *saved) for number, entry in enumerate(model.history, start=1)],
+        "round int, n_train bigint, n_val bigint, least_gain double, val_auc double, "
+        "best_round int, saved_auc double",
+    )
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the payment features by their share of the gain of trees fitted on all payments."""
     model = fit_fraud_model(_distinct_payments(spark, data_dir).drop("side"))
@@ -119,12 +140,15 @@ def _train(store: Store, sources: Sources, settings: ClassifierSettings, *days:
 
 
 def _train_and_predict(
-    store: Store, sources: Sources, settings: ClassifierSettings, day: str
-) -> DataFrame:
+    store: Store, sources: Sources, settings: ClassifierSettings, *days: str
+) -> PredictionRun:
     """Without balancing, the scores are probabilities at the true share of the classes."""
     settings = replace(settings, balance=None, export=FileExport(store.new_folder("exports")))
-    _train(store, sources, settings, day)
-    return PredictionRun(store, sources, settings, day, nightly_start(day, hour=6)).execute()
+    _train(store, sources, settings, days[0])
+    for day in days:
+        run = PredictionRun(store, sources, settings, day, nightly_start(day, hour=6))
+        run.execute()
+    return run
 
 
 def _income_store(spark: SparkSession, data_dir: str) -> Store:
@@ -143,10 +167,24 @@ def fraud_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_prediction_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a fraud model into production, then run the prediction job on the last day."""
     sources = inputs.sources(spark, data_dir, "card_transactions")
-    predictions = _train_and_predict(Store.scratch(spark), sources, FRAUD, inputs.PAYMENT_DAYS[-1])
+    run = _train_and_predict(Store.scratch(spark), sources, FRAUD, inputs.PAYMENT_DAYS[-1])
+    predictions = run.store.published(FRAUD.table_name("prediction"))
     return predictions.select("txn_id", "class_label", "pred_score")
 
 
+def prediction_drift_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict two days in a row; the second run's report against the first one's predictions."""
+    store = Store.scratch(spark)
+    sources = inputs.sources(spark, data_dir, "card_transactions")
+    run = _train_and_predict(store, sources, FRAUD, *inputs.PAYMENT_DAYS[-2:])
+    return run.output("drift_report").read().select(
+        *("feature", "p_rows", "q_rows", "p_missing", "q_missing"),
+        *("feature_type", "drift", "reason", "importance", "quadrant"),
+        F.lit(run.output("verdict").read().first()["retrain"]).alias("drifted"),
+        F.lit(len(run.champion()["pred_bq_paths"])).alias("n_recorded"),
+    )
+
+
 def income_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the income training job on three days from an empty registry; one outcome per run."""
     store = _income_store(spark, data_dir)
@@ -158,6 +196,7 @@ def income_prediction_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put an income model into production, then score the last day with the same mapping."""
     store = _income_store(spark, data_dir)
     sources = inputs.sources(spark, data_dir, "income_records")
-    predictions = _train_and_predict(store, sources, INCOME, inputs.INCOME_DAYS[-1])
+    _train_and_predict(store, sources, INCOME, inputs.INCOME_DAYS[-1])
+    predictions = store.published(INCOME.table_name("prediction"))
     codes = (f"{name} AS {name}_code" for name in ("workclass", "occupation", "native_country"))
     return predictions.selectExpr("record_id", "label", *codes, "pred_score")

@@ -3,28 +3,42 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.calendars import CALENDARS
 from modelyard.operators import accuracy, forecasting, series
 from modelyard.operators.registry import champions
 from modelyard.operators.sampling import TRAIN, VALIDATION, side_of
-from modelyard.plans.forecasting import REGISTERED_METRICS, ForecastRun
-from modelyard.plans.projects import GROWTH
+from modelyard.plans.forecasting import REGISTERED_METRICS, ForecastRun, ForecastSettings
+from modelyard.plans.projects import DEMAND, GROWTH, TABLE_NAME_SQL
+from modelyard.plans.tracking import track_forecasts
 from modelyard.queries import inputs
 from modelyard.queries.inputs import FORECAST_START, SERIES_PERIOD, filled_series
-from modelyard.runtime import concurrently, materialize, spread
+from modelyard.runtime import concurrently, materialize, spread, union_all
 from modelyard.sources.exports import FileExport
+from modelyard.sources.imports import Sources, build_datamodel
 from modelyard.sources.store import Store
 from modelyard.sources.tables import read_table
 
 LAYOUT = GROWTH.layout
 RUN_DATE = SERIES_PERIOD.end
 STATISTICAL_MODELS = {"arima": {}, "smoothing": {}, "theta": {}, "trend_season": {}}
+FULL_MODELS = {"trend_season": {}, "smoothing": {}, "nhits": {}, "nbeats_interpretable": {}}
 # For series whose registered model is missing or was fitted elsewhere.
 DEFAULT_MODEL = "smoothing"
+# The last day of the last complete month of order lines.
+DEMAND_RUN_DATE = date(2001, 10, 31)
+
+OBSERVATIONS_STATEMENT = f"""
+    SELECT {TABLE_NAME_SQL} AS table_name, snapshot_date,
+           max(struct(loaded_at, row_count)).row_count AS row_count
+    FROM {{table_snapshots}}
+    WHERE {TABLE_NAME_SQL} IS NOT NULL AND snapshot_date IS NOT NULL AND row_count IS NOT NULL
+    GROUP BY ALL
+"""
 
 
 def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +53,17 @@ def series_weekly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.fill_gaps(settled, weekly, RUN_DATE)
 
 
+def series_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series on the calendar of business days, and on that of quarter ends."""
+    days = materialize(inputs.settled_series(spark, data_dir))
+
+    def filled(step: str) -> DataFrame:
+        rows = series.fill_gaps(days, replace(LAYOUT, step=step), RUN_DATE)
+        return rows.select(F.lit(step).alias("freq"), "*")
+
+    return union_all(map(filled, CALENDARS))
+
+
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.split_in_time(filled_series(spark, data_dir), LAYOUT, GROWTH.train_size)
 
@@ -105,8 +130,8 @@ def _packed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trials(spark: SparkSession, data_dir: str, models: list[str], *details: str) -> DataFrame:
-    """Back-test models with default settings; one row per series, model and validation day."""
-    settings = {name: {} for name in models}
+    """Back-test models with a weekly season; one row per series, model and validation day."""
+    settings = {name: {"season": 7} for name in models}
     tested = forecasting.backtest(_packed(spark, data_dir), LAYOUT, settings, GROWTH.train_size)
     rows = forecasting.trial_rows(tested, LAYOUT)
     return rows.selectExpr("table_name", "snapshot_date", *details, "actual", "forecast")
@@ -132,6 +157,12 @@ def forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trials(spark, data_dir, ["arima"], "orders[0] AS ar_order", "orders[1] AS ma_order")
 
 
+def forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-test seasonal ARIMA, with its orders, and a trend times a weekly factor."""
+    details = "model", "orders", "forecast / factor AS trend", "factor"
+    return _trials(spark, data_dir, ["seasonal_arima", "multiplicative"], *details)
+
+
 def forecast_neural(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-test interpretable N-BEATS and N-HiTS on every series."""
     return _trials(spark, data_dir, ["nbeats_interpretable", "nhits"], "model")
@@ -201,3 +232,56 @@ def forecast_rerun_with_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = rerun.output("drift_report").read().select("table_name", "action")
     after = _winners(store, rerun_start).select("table_name", "model", "mape")
     return actions.join(after, "table_name").join(before, "table_name", "left")
+
+
+def _winners_past_and_future(
+    store: Store, sources: Sources, settings: ForecastSettings, run_date: date
+) -> DataFrame:
+    """Run the job, and from its tables list each winner's back-test and then its forecasts."""
+    key, time, value = settings.layout.columns
+    run = ForecastRun(store, sources, settings, run_date, inputs.nightly_start(run_date))
+    future = run.execute()
+    board, tested = (store.published(settings.table_name(kind)) for kind in ("board", "val"))
+    errors = (F.max(F.when(F.col("model") == name, F.col("wmape"))) for name in settings.models)
+    winners = board.groupBy(key).agg(
+        F.max_by("model", "is_best").alias("model"),
+        F.max_by("wmape", "is_best").alias("wmape"),
+        F.array(*errors).alias("board_wmape"),
+    )
+    steps = union_all([tested, future.where("forecast IS NOT NULL").drop("model")])
+    backtests = (F.when(F.col("model") == name, F.col(name)) for name in settings.models)
+    return steps.join(winners, key).select(
+        *(key, time, "model", "wmape", "board_wmape"),
+        F.col(value).alias("actual"),
+        F.coalesce("forecast", *backtests).alias("forecast"),
+    )
+
+
+def forecast_run_by_wmape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the forecasting job with the neural models too, choosing by the weighted error."""
+    store = Store.scratch(spark)
+    export = FileExport(store.new_folder("exports"))
+    settings = replace(GROWTH, models=FULL_MODELS, metric="wmape", export=export)
+    sources = inputs.snapshot_sources(spark, data_dir)
+    return _winners_past_and_future(store, sources, settings, RUN_DATE)
+
+
+def monthly_demand_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the forecasting job on each supplier's shipped quantity per month."""
+    sources = {"lineitem": spark.read.parquet(f"{data_dir}/lineitem.parquet")}
+    rows = _winners_past_and_future(Store.scratch(spark), sources, DEMAND, DEMAND_RUN_DATE)
+    return rows.withColumn("l_suppkey", F.col("l_suppkey").cast("long"))
+
+
+def published_forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast in two weeks, then track both runs from a session that knows only the folder."""
+    store = Store.scratch(spark)
+    sources = inputs.snapshot_sources(spark, data_dir)
+    for run_date in (RUN_DATE - timedelta(weeks=1), RUN_DATE):
+        ForecastRun(store, sources, GROWTH, run_date, inputs.nightly_start(run_date)).execute()
+    build_datamodel(store, "observations", OBSERVATIONS_STATEMENT, sources)
+
+    # Sessions of one application share their databases, so the reader takes one of its own.
+    reader = Store(spark.newSession(), store.root, f"{store.database}_reader")
+    track_forecasts(reader, GROWTH, f"SELECT * FROM {reader.catalog_name('observations')}")
+    return store.published(GROWTH.table_name("tracking"))

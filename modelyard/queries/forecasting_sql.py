@@ -15,6 +15,20 @@ SERIES_GAP_FILL = f"WITH {_FILLED} SELECT * FROM filled"
 
 SERIES_WEEKLY_GAP_FILL = f"WITH {filled_series('weeks', step='week')} SELECT * FROM weeks"
 
+SERIES_CALENDAR_FILL = f"""
+    WITH {_FILLED}, dates AS (
+        SELECT 'business_day' AS freq, * FROM filled_calendar WHERE isodow(day) <= 5
+        UNION ALL
+        SELECT 'quarter_end', * FROM filled_calendar WHERE quarter(day) != quarter(day + 1)
+    ), kept AS (SELECT * FROM dates JOIN filled_days USING (table_name, day))
+    SELECT c.freq, c.table_name, c.day AS snapshot_date,
+           coalesce(a.v + (b.v - a.v) * (c.day - a.day) / (b.day - a.day), a.v, b.v) AS row_count,
+           coalesce(c.day = a.day, false) AS observed
+    FROM dates c
+    ASOF LEFT JOIN kept a ON c.freq = a.freq AND c.table_name = a.table_name AND c.day >= a.day
+    ASOF LEFT JOIN kept b ON c.freq = b.freq AND c.table_name = b.table_name AND c.day < b.day
+"""
+
 SERIES_SPLIT = f"""
     WITH {_SPLIT}
     SELECT table_name, (count(*) FILTER (training))::INT AS n_train,

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,10 +13,10 @@ from modelyard.operators.boosting import BoostingParams
 from modelyard.operators.metrics import METRICS
 from modelyard.plans.classification import NoProductionModel, PredictionRun, TrainingRun
 from modelyard.plans.forecasting import ForecastRun
-from modelyard.plans.projects import FRAUD, GROWTH, INCOME, MOVIES
+from modelyard.plans.projects import DEMAND, FRAUD, GROWTH, INCOME, MOVIES
 from modelyard.queries import classification, forecasting, inputs, recommendation, recovery
 from modelyard.queries.forecasting_sql import SERIES_GAP_FILL
-from modelyard.queries.monitoring_sql import SERIES_DRIFT
+from modelyard.queries.monitoring_sql import NUMERIC_DRIFT, SERIES_DRIFT
 from modelyard.queries.recovery import Stopped, stopping_at
 from modelyard.runtime import literal_rows
 from modelyard.sources.exports import FileExport
@@ -41,6 +42,7 @@ def at(hour):
         (GROWTH, {"metric": "rmse"}),
         (GROWTH, {"horizon": 0}),
         (GROWTH, {"models": {"crystal_ball": {}}}),
+        (GROWTH, {"models": {"seasonal_arima": {"season": 0}}}),
         (MOVIES, {"top_n": 0}),
         (MOVIES, {"import_queries": {}}),
     ],
@@ -96,6 +98,59 @@ def test_life_of_a_classifier_project(spark, store, awkward_dir, balance):
     assert scoring.champion() is None
 
 
+def test_a_challenger_replaces_a_champion_that_the_data_has_left_behind(spark, store):
+    # On the second day the feature has moved, and with it the border between the classes.
+    rows = spark.range(4_000).selectExpr(
+        "id AS txn_id",
+        "concat('2022-06-1', id % 2) AS dt",
+        "id % 1000 / 1000 + id % 2 * 0.3 AS v1",
+        "int(if(id % 2 = 0, v1 < 0.5, v1 > 0.8)) AS class_label",
+    )
+    settings = replace(FRAUD, features=["v1"], balance=None, boosting=BoostingParams(1.0))
+    mostly_fraud = "class_label = 1 OR txn_id % 3 = 0"
+    settings = replace(settings, preprocess=lambda day: day.where(mostly_fraud))
+    for hour, day in enumerate(("2022-06-11", "2022-06-12")):
+        run = TrainingRun(store, {"card_transactions": rows}, settings, day, at(hour))
+        outcome = run.execute().first()
+    assert not outcome["cold_start"] and 0 < outcome["champion_auc"] < outcome["challenger_auc"]
+    assert dict(tuples(run.registry.read(), "tag", "src_run_dt")) == {
+        "archived": at(0),
+        "production": at(1),
+    }
+
+
+def test_predictions_of_a_model_without_training_rows_say_so(spark, store, small_dir):
+    sources = inputs.sources(spark, small_dir, "card_transactions")
+    TrainingRun(store, sources, replace(FRAUD, balance=None), "2030-01-01", at(1)).execute()
+    scoring = PredictionRun(store, sources, FRAUD, "2022-06-18", at(2))
+    scoring.execute()
+    assert tuples(scoring.output("verdict").read(), "model_trained") == [(False,)]
+
+
+def test_tied_production_rows_give_the_greater_model_path(spark, store):
+    run = TrainingRun(store, {}, FRAUD, "2022-06-17", at(1))
+    rows = [("fraud", at(0), "production", *names, *[None] * 6) for names in ("za", "ac", "mb")]
+    run.registry.replace(literal_rows(spark, rows, run.registry_schema))
+    assert run.champion()["model_path"] == "c"
+
+
+def test_the_second_prediction_run_reports_drift_from_the_first(spark, data_dir):
+    report = classification.prediction_drift_runs(spark, data_dir).toPandas().set_index("feature")
+    drift = sql_frame(data_dir, NUMERIC_DRIFT).query("dt == '2022-06-18'").set_index("feature")
+    numerical = report[report["feature_type"] == "numerical"]
+    assert len(numerical) > 20
+    assert np.allclose(numerical["drift"], drift["drift"][numerical.index], atol=1.1e-6)
+    days = read_pandas(data_dir, "card_transactions").drop(columns="txn_id").groupby("dt")
+    for side, day in (("p", "2022-06-18"), ("q", "2022-06-17")):
+        missing = days.get_group(day).drop(columns="dt").isna().sum()
+        assert set(report[f"{side}_rows"]) == {len(days.get_group(day))}
+        assert report[f"{side}_missing"].drop("pred_score").to_dict() == missing.to_dict()
+    assert report["feature_type"]["class_label"] == "categorical"
+    assert report["reason"].dropna().to_dict() == {"pred_score": "missing_column"}
+    assert report.loc["pred_score", ["p_missing", "feature_type", "drift", "quadrant"]].isna().all()
+    assert set(report["n_recorded"]) == {2}
+
+
 def test_statements_run_first_and_diagnostics_are_stored(spark, store, small_dir):
     store.publish(inputs.sources(spark, small_dir, "income_records")["income_records"], "records")
     view = store.catalog_name("prepared")
@@ -213,6 +268,56 @@ def test_forecast_run(spark, request, folder):
         assert (step.abs() < 0.1).mean() > 0.8 and by_series["mape"].first().median() < 3
 
 
+def checked_winners(result, key, time, models, histories, horizon):
+    """Each series has its held-out values, then the horizon, and the first model of least error."""
+    assert np.isfinite(result["forecast"]).all() and set(result[key]) == set(histories)
+    for name, rows in result.sort_values(time).groupby(key):
+        tested, first = rows[:-horizon], rows.iloc[0]
+        assert np.allclose(tested["actual"], histories[name][len(histories[name]) * 4 // 5 :])
+        assert rows["actual"][-horizon:].isna().all()
+        if squares := (tested["actual"] ** 2).sum():
+            errors = (tested["actual"] * (tested["actual"] - tested["forecast"])).abs()
+            assert first["wmape"] == pytest.approx(100 * errors.sum() / squares, abs=0.0051)
+            assert first["model"] == list(models)[np.nanargmin(first["board_wmape"])]
+    return result.drop_duplicates(key)
+
+
+def test_neural_models_can_win_by_the_weighted_error(spark, data_dir):
+    result = forecasting.forecast_run_by_wmape(spark, data_dir).toPandas()
+    histories = {name: days.to_numpy() for name, days in long_series(data_dir)}
+    models = forecasting.FULL_MODELS
+    winners = checked_winners(result, "table_name", "snapshot_date", models, histories, 180)
+    assert winners["wmape"].median() < 2 and set(winners["model"]) == set(models)
+
+
+def test_monthly_demand_counts_months_without_orders_as_zero(spark, data_dir):
+    lines = read_pandas(data_dir, "lineitem").query("'1995-01-01' <= l_shipdate < '2001-11-01'")
+    histories = {}
+    for supplier, own in lines.groupby("l_suppkey"):
+        totals = own.resample("MS", on="l_shipdate")["l_quantity"].sum()
+        months = pd.date_range(totals.index[0], "2001-10-01", freq="MS")
+        histories[supplier] = totals.reindex(months, fill_value=0).to_numpy()
+    result = forecasting.monthly_demand_run(spark, data_dir).toPandas()
+    winners = checked_winners(result, "l_suppkey", "month", DEMAND.models, histories, 6)
+    assert winners["wmape"].median() < 38 and result["month"].max() == date(2002, 4, 1)
+
+
+def test_tracking_sets_both_runs_against_later_counts(spark, data_dir):
+    tracked = forecasting.published_forecast_tracking(spark, data_dir).toPandas()
+    counts = read_pandas(data_dir, "table_snapshots").dropna()
+    counts = counts.sort_values(["loaded_at", "row_count"])
+    names = counts["project_id"] + "." + counts["dataset_id"] + "." + counts["table_id"]
+    observed = counts.groupby([names, "snapshot_date"])["row_count"].last()
+    places = list(zip(tracked["table_name"], tracked["snapshot_date"]))
+    assert list(tracked["actual"]) == list(observed[places])
+    (first_date, first), (second_date, second) = tracked.groupby("run_date")
+    assert (first_date, second_date) == (date(2022, 5, 5), date(2022, 5, 12))
+    assert set(first["days_ahead"]) == set(range(1, 16))
+    assert first[first["days_ahead"] <= 7]["latest_forecast"].isna().all()
+    assert second["latest_forecast"].equals(second["forecast"])
+    assert max(first["pct_error"].median(), second["pct_error"].median()) < 3
+
+
 def test_a_rerun_refits_exactly_the_series_that_changed(spark, data_dir):
     result = forecasting.forecast_rerun_with_reuse(spark, data_dir).toPandas()
     drift = sql_frame(data_dir, SERIES_DRIFT).set_index("table_name").query("p_days >= 38")
@@ -291,13 +396,22 @@ def test_the_command_line_runs_a_job(spark, small_dir, tmp_path):
     options = "--run-date 2022-05-12 --set horizon=2 --set runner=dev --export-format csv".split()
     cli.main(["forecast", "growth", *folders, *options])
     n_series = Store(spark, f"{tmp_path}/store").table("dev_registry_growth").read().count()
-    exported = FileExport(f"{tmp_path}/out").table(spark, "csv", date(2022, 5, 12)).read()
+    exported = FileExport(f"{tmp_path}/out").read(spark, "csv", date(2022, 5, 12))
     assert exported.where("forecast IS NOT NULL").count() == 2 * n_series > 0
 
 
 @pytest.mark.parametrize(
     "arguments",
-    ["train growth", "train nobody", "train fraud --set drift.x=3", "train fraud --run-date soon"],
+    [
+        "train growth",
+        "train nobody",
+        "train fraud --set drift.x=3",
+        "train fraud --set boosting.patience=0",
+        "train fraud --run-date soon",
+        "train fraud --reset-registry --resume 2022-06-17T02_00_00",
+        "predict fraud --reset-registry",
+        "forecast growth --set layout.step=fortnight",
+    ],
 )
 def test_the_command_line_rejects_bad_arguments(arguments):
     with pytest.raises(SystemExit):
