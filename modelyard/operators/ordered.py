@@ -7,9 +7,12 @@ summed on its own, and the sums of the slices before it are added as an offset.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ Totals = Mapping[str, tuple[Callable[[Column], Column], Column]]
 
 _SLICE = "_slice"
 _SERIAL = "_serial"
+_OPENS = "_opens_slice"
 _FIRST = Window.unboundedPreceding
 _LAST = Window.unboundedFollowing
 
@@ -41,6 +45,7 @@ class OrderedGroups:
     _keys: Sequence[str]
     _order: Sequence[Column | str]
     _sliced: bool
+    _sums_in_place: bool = False
 
     @classmethod
     def of(
@@ -50,12 +55,15 @@ class OrderedGroups:
         order: Sequence[Column | str],
         group_bound: int | None = None,
         n_groups: int = 1,
+        jvm_only: bool = False,
     ) -> OrderedGroups:
         """Arrange rows whose ``order`` has no ties within a group.
 
         ``group_bound`` is a proven upper bound on a group's rows. Where it fits one task, plain
         windows do the work and the slicing is saved. A task may take ten times as many rows if
         there are enough such groups, ``n_groups``, to keep every other task just as busy.
+        Running sums over slices are taken in Python where the slices lie; ``jvm_only`` pays a
+        second shuffle for a window instead.
         """
         all_busy = bool(keys) and n_groups >= runtime.task_count(rows.sparkSession)
         if group_bound is not None and group_bound <= runtime.TASK_ROWS * (10 if all_busy else 1):
@@ -63,7 +71,8 @@ class OrderedGroups:
         arranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
         places = {_SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
         # Range borders come from a sample; written down once, every reader sees the same slices.
-        return cls(runtime.materialize(arranged.withColumns(places)), keys, order, True)
+        slices = runtime.materialize(arranged.withColumns(places))
+        return cls(slices, keys, order, True, not jvm_only)
 
     @property
     def rows(self) -> DataFrame:
@@ -78,12 +87,13 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Add columns that look across the group.
 
-        ``number`` names the row's position from 1. ``running`` maps names to non-null values that
+        ``number`` names the row's position from 1. ``running`` maps names to non-null integers that
         are summed up to and including the row. ``totals`` maps names to ``F.sum``, ``F.min`` or
         ``F.max`` and the value that it is taken of over the whole group.
         """
-        add = self._across_slices if self._sliced else self._within_task
-        return replace(self, _rows=add(number, running or {}, totals or {}))
+        if self._sliced:
+            return self._across_slices(number, running or {}, totals or {})
+        return replace(self, _rows=self._within_task(number, running or {}, totals or {}))
 
     def _within_task(self, number: str | None, running: Running, totals: Totals) -> DataFrame:
         group = Window.partitionBy(*self._keys).orderBy(*self._order)
@@ -95,7 +105,7 @@ class OrderedGroups:
             added[number] = F.row_number().over(group).cast("long")
         return self._rows.withColumns(added)
 
-    def _across_slices(self, number: str | None, running: Running, totals: Totals) -> DataFrame:
+    def _across_slices(self, number: str | None, running: Running, totals: Totals) -> OrderedGroups:
         place = [_SLICE, *self._keys]
         slices = self._rows.groupBy(*place).agg(
             F.count("*").alias("_size"),
@@ -113,16 +123,43 @@ class OrderedGroups:
             offsets[number] = F.sum("_size").over(so_far) - F.col("_size") - F.col(_SERIAL) + 1
         slices = slices.select(
             *(F.col(name).alias(f"_of_{name}") for name in place),
+            F.col(_SERIAL).alias(_OPENS),
             *(offset.alias(name) for name, offset in offsets.items()),
         )
         slices = runtime.materialize(slices)
-        if fits_broadcast(slices):
-            slices = F.broadcast(slices)
+        fits = fits_broadcast(slices)
         same_place = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in place]
-        rows = self._rows.join(slices, same_place, "left").drop(*(f"_of_{n}" for n in place))
-
-        in_slice = Window.partitionBy(*place).orderBy(*self._order).rowsBetween(_FIRST, 0)
-        added = {name: F.col(name) + F.sum(value).over(in_slice) for name, value in running.items()}
-        if number:
-            added[number] = F.col(number) + F.col(_SERIAL)
-        return rows.withColumns(added) if added else rows
+        rows = self._rows.join(F.broadcast(slices) if fits else slices, same_place, "left")
+        rows = rows.drop(*(f"_of_{name}" for name in place))
+
+        # Only a broadcast join leaves the rows where and as they were sorted.
+        in_place = self._sums_in_place and fits
+        if in_place and running:
+            summed = {f"_own_{name}": value.cast("long") for name, value in running.items()}
+            rows = rows.withColumns({**summed, _OPENS: F.col(_OPENS) == F.col(_SERIAL)})
+            rows = rows.mapInArrow(partial(_sum_within_slices, list(summed)), rows.schema)
+            within = {name: F.col(f"_own_{name}") for name in running}
+        else:
+            in_slice = Window.partitionBy(*place).orderBy(*self._order).rowsBetween(_FIRST, 0)
+            within = {name: F.sum(value).over(in_slice) for name, value in running.items()}
+        within |= {number: F.col(_SERIAL)} if number else {}
+        rows = rows.withColumns({name: F.col(name) + value for name, value in within.items()})
+        rows = rows.drop(_OPENS, *(f"_own_{name}" for name in running))
+        return replace(self, _rows=rows, _sums_in_place=in_place)
+
+
+def _sum_within_slices(
+    names: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace the named columns by their running sums, which start anew with every slice."""
+    carried = dict.fromkeys(names, 0)
+    for batch in batches:
+        opens = np.append(True, batch[_OPENS])
+        opened_at = np.maximum.accumulate(opens * np.arange(len(opens)))
+        for name in names:
+            values = np.append(carried[name], batch[name])
+            totals = values.cumsum()
+            sums = (totals - (totals - values)[opened_at])[1:]
+            carried[name] = sums[-1]
+            batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(sums))
+        yield batch

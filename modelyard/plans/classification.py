@@ -195,7 +195,8 @@ class TrainingRun(_ClassifierRun):
         elif settings.balance == "under_sampling":
             training = undersample(training, id_column, label, seed)
         training = training.select(*rows.columns, F.lit(TRAIN).alias("side"))
-        self.output("split").replace(training.unionByName(sided.where(F.col("side") == VALIDATION)))
+        both = training.unionByName(sided.where(F.col("side") == VALIDATION))
+        self.output("split").replace(both, folders_by=["side"])
 
     def _gate(self, categorical: Sequence[str]) -> Result:
         champion = self.champion()

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from modelyard.operators.ordered import OrderedGroups, largest_group_size
-from modelyard.operators.skew import lookup, repeat_rows
+from modelyard.operators.skew import lookup, measured_bytes, repeat_rows
 from modelyard.runtime import literal_rows
 from tests.helpers import tuples
 
@@ -15,14 +16,23 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_accumulating_equals_pandas(spark, either_size):
+@pytest.fixture
+def short_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.parametrize("jvm_only", [False, True])
+def test_accumulating_equals_pandas(spark, either_size, short_batches, jvm_only):
     random = np.random.default_rng(0)
     keys = random.choice(np.array(["hot"] * 7 + ["a", "b", None]), 900)
     weights = random.integers(9, size=900)
     table = pd.DataFrame({"k": keys, "x": random.permutation(900), "w": weights})
     rows = spark.createDataFrame(table).repartition(5)
+    bound = largest_group_size(rows, ["k"])
     result = (
-        OrderedGroups.of(rows, ["k"], [F.desc("x")], largest_group_size(rows, ["k"]))
+        OrderedGroups.of(rows, ["k"], [F.desc("x")], bound, jvm_only=jvm_only)
         .accumulate("n", {"so_far": F.col("w")}, {"top": (F.max, F.col("x"))})
         .accumulate(totals={"all": (F.sum, F.col("n"))})
         .rows.toPandas()
@@ -55,6 +65,11 @@ def test_lookup_equals_a_left_join_and_spreads_the_hot_key(spark, either_size):
     assert largest_task_share(joined) < 0.5
 
 
+def test_nested_values_count_towards_a_tables_size(spark):
+    nested = "array(struct(array_repeat(id, 1000), repeat('x', 2000)), NULL) AS `a.b`"
+    assert 100_000 < measured_bytes(spark.range(10).selectExpr(nested)) < 105_000
+
+
 def test_a_huge_repeat_count_is_spread(spark, as_if_large):
     rows = literal_rows(spark, [("none", 0), ("few", 2), ("many", 4_001)], "k string, n int")
     repeated = repeat_rows(rows, ["k"], F.col("n"), "copy")

@@ -62,3 +62,12 @@ def test_hit_rates_read_the_ratings_once(spark, small_dir, as_if_large, capsys,
     plans.append(plan_of(recommendation.retrieval_hit_rates(spark, small_dir), capsys))
     assert "".join(plans).count("movie_ratings.parquet") == 1
     assert operators(plans[-1]).count("Exchange") == 2
+
+
+@pytest.mark.parametrize("query", [monitoring.numeric_drift, classification.auc_gini])
+def test_sorted_slices_are_summed_where_they_lie(spark, small_dir, as_if_large, capsys, query):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runtime, "BROADCAST_BYTES", 2_000_000)
+        patch.setattr(runtime, "TASK_ROWS", 2)
+        steps = operators(plan_of(query(spark, small_dir), capsys))
+    assert steps.count("Exchange") == 1 and "Window" not in steps
