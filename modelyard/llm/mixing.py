@@ -74,7 +74,7 @@ def mix_sources(
     rows = rows.toDF("doc_id", "source", "length").groupBy("source", "doc_id")
     rows = rows.agg(F.max("length").cast("long").alias("length"))
     rows = rows.withColumn("draw", F.xxhash64(F.lit(settings.seed), "doc_id"))
-    streams = OrderedGroups.of(rows, ["source"], ["draw", "doc_id"])
+    streams = OrderedGroups.of(rows, ["source"], ["draw", "doc_id"], jvm_only=True)
     size = F.lit(settings.block_size)
 
     if isinstance(weights, Mapping):
