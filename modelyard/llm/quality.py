@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import GOLDEN, arrow_structs, list_sums, opens_run, scramble
-from modelyard.llm.frames import from_texts, named, sample_texts, with_fields
+from modelyard.llm.frames import from_texts, named, sample_texts, settle, with_fields
 from modelyard.llm.linear import Ftrl, SparseRows, softmax, sparse_column
 from modelyard.llm.weak_labels import BAD, GOOD, LabelModel, votes
 from modelyard.llm.words import Words
@@ -129,8 +129,10 @@ def fit_quality_model(
     rate = F.lit(settings.sample_rows / max(labels.n_rows, 1))
     vector = sparse_column(partial(_hashed_features, bits), F.col("text"))
     sample = _with_signals(sample_texts(texts, rate, settings.sample_rows))
-    sample = sample.select(F.xxhash64("text"), votes(labellers), vector)
-    sample = sample.toDF("hash", "votes", "vector").toArrow().sort_by("hash")
+    # Two Python steps in one stage would double the workers that every executor then keeps.
+    sample = settle(sample.select("text", votes(labellers).alias("votes")))
+    sample = sample.select(F.xxhash64("text").alias("hash"), "votes", vector.alias("vector"))
+    sample = sample.toArrow().sort_by("hash")
 
     patterns = np.array(sample["votes"].to_pylist()).reshape(-1, len(labellers))
     good, voted = labels.chance_good(patterns), np.flatnonzero(patterns.any(axis=1))
