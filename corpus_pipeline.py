@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that the one before it kept.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``, and pass any others through unchanged whatever
+their names. Every stage reads long texts whole, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from modelyard.runtime import shared_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null and blank texts."""
+    """Drop what the quality classifier rejects, which includes null and blank texts.
+
+    Only the text counts, so nulls elsewhere do not matter and repeated rows stay or go together.
+    """
     rows = docs.select("text", F.struct("*").alias("row"))
     return fit_quality_model(rows).score(rows).where("kept").select("row.*")
 
@@ -31,7 +35,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a line that many sources hold in its first document only, and update ``n_chars``.
 
-    A document that this leaves without a word goes; all others stay.
+    A document that this leaves without a word goes. All others stay, also repeated rows and those
+    whose text was null or blank before. Null sources count as one, and a null id is never first.
     """
     others = [name for name in docs.columns if name != "text"]
     rows = docs.select("doc_id", "source", "text", F.struct(*map(named, others)).alias("row"))
@@ -43,12 +48,19 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id.
+
+    One of its repeated rows stays. Rows without words or without an id link with nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that begin inside the mix, whole and in the order of the mix."""
+    """Keep the documents that begin inside the mix, whole and in the order of the mix.
+
+    Null is a source like any other, and rows equal in source and id, null included, share a place.
+    A document without words has no place and goes.
+    """
     firsts = mix_by_words(docs).where("selected AND doc_offset = 0")
     identity, place = F.struct("doc_id", "source"), unused_name(docs, "_place")
     places = settle(firsts.select(identity, F.struct("slot", "block_offset")))
@@ -57,7 +69,10 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out every document's tokens in sequences, following the order of the stored rows."""
+    """Lay out every document's tokens in sequences, following the order of the stored rows.
+
+    Rows with one id, null included, count once. A null or empty text has a row without a sequence.
+    """
     rows = docs.select(
         "doc_id",
         "text",
