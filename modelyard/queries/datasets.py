@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import is_date_sharded
 from modelyard.functions.dates import as_date
 from modelyard.operators.accuracy import usable_forecasts
+from modelyard.operators.skew import lookup
 from modelyard.plans.projects import FRAUD, GROWTH, INCOME, MOVIES
 from modelyard.queries import inputs
 from modelyard.runtime import concurrently, materialize, union_all
@@ -85,10 +86,9 @@ def ratings_import(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, query in MOVIES.import_queries.items()
     )
     history, users, catalog = concurrently(spark, *imports)
+    pairs = materialize(history.groupBy("user_id", "movie_title").agg(F.count("*").alias("n")))
     profiles = (
-        history.groupBy("user_id", "movie_title")
-        .agg(F.count("*").alias("n"))
-        .join(catalog.distinct().withColumn("listed", F.lit(True)), "movie_title", "left")
+        lookup(pairs, catalog.distinct().withColumn("listed", F.lit(True)), "movie_title")
         .groupBy("user_id")
         .agg(
             F.sum("n").alias("n_ratings"),

@@ -165,7 +165,9 @@ def histories(data_dir):
     return {name: history.to_numpy() for name, history in values if len(history) >= 38}
 
 
-@pytest.mark.parametrize("family", ["smoothing", "theta", "trend_season", "arima", "neural"])
+@pytest.mark.parametrize(
+    "family", ["smoothing", "theta", "trend_season", "arima", "seasonal", "neural"]
+)
 def test_backtests_beat_repeating_the_last_value(spark, data_dir, histories, family):
     result = getattr(queries, f"forecast_{family}")(spark, data_dir).toPandas()
     assert np.isfinite(result["forecast"]).all()
@@ -180,6 +182,19 @@ def test_backtests_beat_repeating_the_last_value(spark, data_dir, histories, fam
         assert np.mean(wins) > 0.7
 
 
+def test_seasonal_backtests_show_their_orders_and_factors(spark, data_dir):
+    result = queries.forecast_seasonal(spark, data_dir).toPandas().sort_values("snapshot_date")
+    (_, scaled), (_, arima) = result.groupby("model")
+    orders = np.stack(arima["orders"])
+    assert orders.shape[1] == 4 and orders.max() <= 8 and orders[:, 2:].any()
+    assert arima[["trend", "factor"]].isna().all(axis=None) and scaled["orders"].isna().all()
+    assert scaled["factor"].max() > 1.05
+    for _, days in scaled.groupby("table_name"):
+        factors, trend = days["factor"].to_numpy(), days["trend"].to_numpy()
+        assert (factors[7:] == factors[:-7]).all() and factors[:7].mean() == pytest.approx(1)
+        assert trend == pytest.approx(np.linspace(trend[0], trend[-1], len(trend)))
+
+
 def test_the_board_scores_the_same_forecasts_and_marks_the_best(spark, data_dir, histories):
     board = queries.series_backtest(spark, data_dir).toPandas()
     assert len(board) == 4 * len(histories)
