@@ -10,6 +10,14 @@ import numpy as np
 from modelyard.llm.arrays import true_runs
 
 
+class Excerpt(NamedTuple):
+    """A source's shingles, which lie ``shift`` further on than the text's from ``start``."""
+
+    shift: int
+    start: int
+    shingles: np.ndarray
+
+
 class Alignment(NamedTuple):
     """Half-open ranges of shingles in a text and in its source, and how many match in order."""
 
@@ -35,8 +43,9 @@ class Alignment(NamedTuple):
         return Alignment(self.start, other.end, self.source_start, other.source_end, matched)
 
 
-def exact_matches(ours: np.ndarray, theirs: np.ndarray, start: int, shift: int) -> list[Alignment]:
-    """Where a text's shingles from ``start`` on equal a source's, which lie ``shift`` further."""
+def exact_matches(ours: np.ndarray, excerpt: Excerpt) -> list[Alignment]:
+    """The stretches in which a text's shingles equal the excerpt's."""
+    shift, start, theirs = excerpt
     ours = ours[start : start + len(theirs)]
     opens, closes = (edges + start for edges in true_runs(ours == theirs[: len(ours)]))
     runs = zip(opens.tolist(), closes.tolist(), strict=True)

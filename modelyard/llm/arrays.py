@@ -63,7 +63,9 @@ def closes_run(opens: np.ndarray) -> np.ndarray:
 
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and exclusive ends of the stretches of True."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    padded = np.zeros(len(flags) + 2, bool)
+    padded[1:-1] = flags
+    edges = np.flatnonzero(padded[1:] != padded[:-1])
     return edges[0::2], edges[1::2]
 
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.alignment import chain, exact_matches
+from modelyard.llm.alignment import Excerpt, chain, exact_matches
 from modelyard.llm.arrays import (
     GOLDEN,
     arrow_lists,
@@ -31,7 +30,6 @@ from modelyard.llm.arrays import (
     bounds_of,
     chunks,
     opens_run,
-    overlap_counts,
     owners_of,
     ranges,
     scramble,
@@ -91,8 +89,8 @@ def remove_repeated_passages(
 
     Adds or replaces ``n_removed_words`` and ``passages``. Each passage gives its half-open range
     of words, the ``source_id`` and range that it was verified against, and their ``similarity``.
-    A stretch may be listed with several sources. A to Z are compared without case and white space
-    is ignored; the white space around a cut stays.
+    Of several sources the earliest is listed. A to Z are compared without case and white space is
+    ignored; the white space around a cut stays.
 
     Every row and column stays. Null, empty and short texts and rows without an id are unchanged.
     Rows with the same id are copies of one document and do not repeat each other. Long texts are
@@ -261,37 +259,49 @@ def _excerpts(rule: PassageRule, texts: pa.Array, spans: pa.Array) -> pa.Array:
 def _cut(rule: PassageRule, texts: pa.Array, evidence: pa.Array) -> pa.Array:
     words = Words.of(texts, fold_case=True)
     shingles = words.shingles(rule.shingle_words).astype(np.int32)
-    found = [
-        sorted(_verified(rule, shingles[first:end], sources.values or ()))
-        for (first, end), sources in zip(pairwise(words.bounds), evidence, strict=True)
-    ]
-    bounds = bounds_of([len(own) for own in found])
+    removed = np.zeros(len(shingles), bool)
+    found: list[list[tuple]] = [[] for _ in words.texts]
+    for number, source, excerpts in _by_source(evidence):
+        own = slice(words.bounds[number], words.bounds[number + 1])
+        found[number] += _verified(rule, shingles[own], removed[own], source, excerpts)
+
     layout = [*((name, np.int64) for name in _PASSAGE_FIELDS), ("similarity", np.float64)]
-    passages = np.array([passage for own in found for passage in own], layout)
-    origin = words.bounds[owners_of(bounds)]
-    starts, ends = origin + passages["start"], origin + passages["end"]
-    removed = overlap_counts(starts, ends, len(shingles)) > 0
+    passages = np.array([passage for own in found for passage in sorted(own)], layout)
+    passages = arrow_structs(**{name: passages[name] for name, _ in layout})
     rest = [_without(words, number, removed) if own else None for number, own in enumerate(found)]
     return arrow_structs(
         text=pa.array(rest, pa.string()),
         n_removed_words=words.per_text(removed),
-        passages=arrow_lists(bounds, arrow_structs(**{name: passages[name] for name, _ in layout})),
+        passages=arrow_lists(bounds_of([len(own) for own in found]), passages),
     )
 
 
-def _verified(rule: PassageRule, ours: np.ndarray, sources: pa.Array) -> Iterator[tuple]:
-    """The passages of one text, in words, with the fields of ``_PASSAGES``."""
+def _by_source(evidence: pa.Array) -> Iterator[tuple[int, int, list[Excerpt]]]:
+    """The number of a text, one of its sources and that source's excerpts; earliest first."""
+    by_text, sources = unpack_lists(evidence)
+    ids, lists = sources.flatten()
+    by_source, excerpts = unpack_lists(lists)
+    shifts, starts, shingles = excerpts.flatten()
+    parts = shifts.to_pylist(), starts.to_pylist(), shingles.to_numpy(zero_copy_only=False)
+    excerpts, ids, numbers = list(map(Excerpt, *parts)), ids.to_numpy(), owners_of(by_text)
+    for place in np.argsort(ids):
+        yield numbers[place], ids[place], excerpts[by_source[place] : by_source[place + 1]]
+
+
+def _verified(
+    rule: PassageRule, ours: np.ndarray, removed: np.ndarray, source: int, excerpts: list[Excerpt]
+) -> Iterator[tuple]:
+    """The passages that add words to a text's ``removed`` ones, as fields of ``_PASSAGES``."""
     tail = rule.shingle_words - 1
-    for source in sources:
-        matches = []
-        for excerpt in source["excerpts"]:
-            theirs = excerpt["shingles"].values.to_numpy()
-            start, shift = excerpt["start"].as_py(), excerpt["shift"].as_py()
-            matches += exact_matches(ours[: max(len(ours) - tail, 0)], theirs, start, shift)
-        for match in chain(matches, rule.threshold, rule.max_edit_words + tail):
-            if match.end - match.start >= rule.width:
-                origin = source["source"].as_py(), match.source_start, match.source_end + tail
-                yield match.start, match.end + tail, *origin, match.similarity
+    if all(removed[start : start + len(theirs) + tail].all() for _, start, theirs in excerpts):
+        return
+    whole = ours[: max(len(ours) - tail, 0)]
+    matches = (match for excerpt in excerpts for match in exact_matches(whole, excerpt))
+    for match in chain(matches, rule.threshold, rule.max_edit_words + tail):
+        start, end = match.start, match.end + tail
+        if end - start >= rule.min_words and not removed[start:end].all():
+            removed[start:end] = True
+            yield start, end, source, match.source_start, match.source_end + tail, match.similarity
 
 
 def _without(words: Words, number: int, removed: np.ndarray) -> bytes:
