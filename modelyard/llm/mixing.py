@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import is_finite
-from modelyard.llm.frames import let, named, settle
+from modelyard.llm.frames import attach, let, named, settle
 from modelyard.operators.ordered import OrderedGroups
 
 
@@ -26,8 +26,8 @@ from modelyard.operators.ordered import OrderedGroups
 class MixSettings:
     """``block_size`` is in the unit of the lengths, and ``seed`` fixes each source's order.
 
-    Shares are rounded down to multiples of ``1 / resolution``, but to no less than that, and
-    ``resolution`` also bounds the number of weighted sources.
+    Shares are rounded down to multiples of ``1 / resolution``. All sources with less than that are
+    pooled and scheduled as one, with at least one slot per period, so there may be any number.
     """
 
     block_size: int = 2_048
@@ -62,8 +62,8 @@ def mix_sources(
     One row per document and block it reaches into: ``doc_id``, ``source``, ``target_share``,
     ``block`` with its ``release``, ``deadline`` and ``slot``, the part's ``block_offset``, its
     ``doc_offset`` and ``length``, and ``selected``. The mix ends at the first slot that a source
-    cannot fill; later parts keep their slots but are not selected. A source whose share had to be
-    raised to the minimum leaves its slots empty instead. A source's last block may be short.
+    cannot fill; later parts keep their slots but are not selected. The pool of tiny sources leaves
+    its slots empty instead. A source's last block may be short.
 
     A null source is a source like any other. Rows equal in source and id, null included, count
     once, with their greatest length. A document without a positive length, or from a source
@@ -72,21 +72,27 @@ def mix_sources(
     """
     rows = docs.select(named(doc_id), named(source), F.greatest(named(length), F.lit(0)))
     rows = rows.toDF("doc_id", "source", "length").groupBy("source", "doc_id")
-    rows = rows.agg(F.max("length").cast("long").alias("length"))
-    rows = rows.withColumn("draw", F.xxhash64(F.lit(settings.seed), "doc_id"))
-    streams = OrderedGroups.of(rows, ["source"], ["draw", "doc_id"], jvm_only=True)
-    size = F.lit(settings.block_size)
-
+    rows = settle(rows.agg(F.max("length").cast("long").alias("length")))
     if isinstance(weights, Mapping):
         weights = _weight_table(docs, weights)
-    supply = streams.rows.groupBy("source").agg(_ceil_div(F.sum("length"), size).alias("n_blocks"))
-    plan = settle(_one_period(_quotas(supply, weights, settings.resolution)))
+    sources = _streams(rows, weights, settings.resolution)
+
+    size = F.lit(settings.block_size)
+    quotas = sources.groupBy("stream").agg(
+        _ceil_div(F.sum("length"), size).alias("n_blocks"),
+        F.greatest(F.floor(F.sum("slots")), F.lit(1)).alias("quota"),
+    )
+    plan = settle(_one_period(quotas))
     dry_slot = _slot(F.col("n_blocks"))
-    end = F.coalesce(F.min(F.when(~F.col("raised"), dry_slot)), F.max(dry_slot), F.lit(0))
-    n_slots = plan.agg(end).first()[0]
+    first_dry = F.min(F.when(~F.col("stream.pooled"), dry_slot))
+    n_slots = plan.agg(F.coalesce(first_dry, F.max(dry_slot), F.lit(0))).first()[0]
 
-    placed = streams.accumulate(running={"end": F.col("length")}).rows
-    placed = placed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")), "left")
+    rows = attach(rows, F.struct("source"), sources.select(F.struct("source"), "stream"), "stream")
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(settings.seed), "doc_id"))
+    in_order = OrderedGroups.of(rows, ["stream"], ["draw", "doc_id", "source"], jvm_only=True)
+    placed = in_order.accumulate(running={"end": F.col("length")}).rows
+    # The plan has at most one row and one number per slot of the period.
+    placed = placed.join(F.broadcast(plan), "stream", "left")
     start, block = F.col("end") - F.col("length"), F.col("block")
     blocks = F.sequence(_div(start, size), _div(F.col("end") - 1, size))
     scheduled = (F.col("length") > 0) & F.col("quota").isNotNull()
@@ -113,20 +119,17 @@ def _weight_table(docs: DataFrame, weights: Mapping[str | None, float]) -> DataF
     return docs.sparkSession.range(1).select(F.inline(F.arrays_zip(sources, values)))
 
 
-def _quotas(supply: DataFrame, weights: DataFrame, resolution: int) -> DataFrame:
-    """Each source's slots per period, for the sources that have both blocks and a weight."""
+def _streams(rows: DataFrame, weights: DataFrame, resolution: int) -> DataFrame:
+    """For the sources with both a ``length`` and a weight: ``slots`` per period, and ``stream``."""
     weights = weights.where(is_finite("weight") & (F.col("weight") > 0))
     weights = weights.groupBy(F.col("source").alias("name")).agg(F.max("weight").alias("weight"))
-    same_source = F.col("source").eqNullSafe(F.col("name"))
-    sources = settle(supply.where("n_blocks > 0").join(weights, same_source))
-    n_sources, total = sources.agg(F.count("*"), F.sum("weight")).first()
-    if n_sources > resolution:
-        raise ValueError(f"{n_sources} sources need a resolution of at least as many slots")
-    # The small addend keeps a share such as 0.3 from losing a slot to binary rounding.
-    slots = F.floor(F.col("weight") / (total or 1) * resolution + 1e-9)
-    return sources.select(
-        "name", "n_blocks", F.greatest(slots, F.lit(1)).alias("quota"), (slots < 1).alias("raised")
-    )
+    supply = rows.groupBy("source").agg(F.sum("length").alias("length")).where("length > 0")
+    sources = settle(supply.join(weights, F.col("source").eqNullSafe(F.col("name"))))
+    total = sources.agg(F.sum("weight")).first()[0] or 1
+    # The small factor keeps a share such as 0.3 from losing a slot to binary rounding.
+    slots = F.col("weight") / total * resolution * (1 + 1e-12)
+    stream = F.struct((slots < 1).alias("pooled"), F.when(slots >= 1, F.col("source")).alias("own"))
+    return sources.select("source", "length", slots.alias("slots"), stream.alias("stream"))
 
 
 def _one_period(quotas: DataFrame) -> DataFrame:

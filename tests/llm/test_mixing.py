@@ -68,6 +68,14 @@ def test_sources_without_weight_or_rows_and_tiny_ones_do_not_end_the_mix(spark):
     assert counts[1::2] == [("off", False, 1), ("unlisted", False, 1)]
 
 
+def test_more_sources_than_slots_share_one_stream(spark):
+    docs = sized(spark, [(0, "big", 100), *((n, f"small{n}", 2) for n in range(1, 51))])
+    weights = {"big": 50, **{f"small{n}": 1 for n in range(1, 51)}}
+    parts = mix_sources(docs, weights, "n", MixSettings(block_size=1, resolution=10))
+    schedule = [source == "big" for _, source in tuples(parts.where("selected"), "slot", "source")]
+    assert schedule == [True, False] * 100
+
+
 def test_only_large_sources_are_capped(spark):
     docs = sized(spark, [(1, "a", 70), (2, "b", 20), (3, None, 10), (4, "b", None)])
     assert tuples(capped_weights(docs, "n", 0.25)) == [(None, 10.0), ("a", 25.0), ("b", 20.0)]
