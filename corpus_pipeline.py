@@ -7,6 +7,7 @@ their names. Every stage reads long texts whole, and gives no rows for no rows.
 
 from __future__ import annotations
 
+import argparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from modelyard.llm.quality import fit_quality_model
 from modelyard.llm.queries import mix_by_words
 from modelyard.llm.tokens import Tokenizer
 from modelyard.llm.words import WORD_PATTERN
-from modelyard.runtime import shared_folder
+from modelyard.runtime import build_session, shared_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -101,3 +102,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("out", help="new folder for the layout of the sequences")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
