@@ -17,7 +17,11 @@ from modelyard.operators.skew import lookup
 from modelyard.sources.folders import Folder
 from modelyard.sources.tables import ROW_GROUP_BYTES
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,13 +68,15 @@ def settle(rows: DataFrame) -> DataFrame:
     Nothing can need those shuffles again, so a job's disk use is that of its largest step.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
-        # A frame takes the setting when it is made, hence the new one.
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
+        # A frame takes the settings when it is made, hence the new one.
         return runtime.materialize(rows.select("*"))
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
