@@ -29,8 +29,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Only the text counts, so nulls elsewhere do not matter and repeated rows stay or go together.
     """
-    rows = docs.select("text", F.struct("*").alias("row"))
-    return fit_quality_model(rows).score(rows).where("kept").select("row.*")
+    rows = _with_others_packed(docs, "text")
+    return _unpacked(fit_quality_model(rows).score(rows).where("kept"), docs.columns)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,13 +39,10 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A document that this leaves without a word goes. All others stay, also repeated rows and those
     whose text was null or blank before. Null sources count as one, and a null id is never first.
     """
-    others = [name for name in docs.columns if name != "text"]
-    rows = docs.select("doc_id", "source", "text", F.struct(*map(named, others)).alias("row"))
+    rows = _with_others_packed(docs.drop("n_chars"), "doc_id", "source", "text")
     cleaned = remove_boilerplate(rows, SpreadRule(keep_first=True))
     cleaned = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD_PATTERN))
-    values = {name: F.col("row")[name] for name in others}
-    values |= {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cleaned.select(*(values[name].alias(name) for name in docs.columns))
+    return _unpacked(cleaned.withColumn("n_chars", F.length("text").cast("long")), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,6 +82,17 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return pack_documents(counted, "n_tokens", order=("file", "split", "row"))
 
 
+def _with_others_packed(docs: DataFrame, *names: str) -> DataFrame:
+    """The named columns, and the rest in ``others``, where no added column can replace them."""
+    others = F.struct(*(named(name) for name in docs.columns if name not in names))
+    return docs.select(*names, others.alias("others"))
+
+
+def _unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    packed = rows.schema["others"].dataType.names
+    return rows.select(*(F.col("others")[n].alias(n) if n in packed else n for n in columns))
+
+
 STAGES = [
     ("quality_classifier", keep_good_documents),
     ("line_dedup", remove_shared_lines),
