@@ -220,6 +220,7 @@ class Store:
     def published(self, name: str) -> DataFrame:
         """Read a published table through the catalog, as it is now, whichever session wrote it."""
         self._enter(name)
+        self.spark.catalog.refreshTable(self.catalog_name(name))
         return self.spark.table(self.catalog_name(name))
 
     def _enter(self, name: str) -> None:

@@ -95,6 +95,8 @@ def test_names_outlive_the_catalog_that_they_were_published_in(spark, tmp_path):
     assert tuples(imported) == [(0,), (0,), (1,), (2,), (4,)]
     assert reader.spark.table("forgotten.set").count() == reader.files_of("set").read().count() == 3
     assert not list((tmp_path / "a store/published/set").rglob("*.parquet"))
+    writer.publish(spark.range(4), "set_2022-07-07T02_00_00", "set")
+    assert reader.published("set").count() == 4
 
 
 def test_a_relative_store_root_is_made_absolute(spark):
