@@ -17,11 +17,10 @@ from modelyard.operators.skew import lookup
 from modelyard.sources.folders import Folder
 from modelyard.sources.tables import ROW_GROUP_BYTES
 
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch on its way to Python is held several times over, outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+# A batch on its way to Python is held several times over, outside the heap.
+SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+_RELEASE_SHUFFLES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+_STEP_SETTINGS = dict([SMALL_BATCHES, _RELEASE_SHUFFLES])
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
