@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm.boilerplate import SpreadRule, remove_boilerplate
-from modelyard.llm.frames import attach, named, read_corpus_table, settle, unused_name
+from modelyard.llm.frames import (
+    SMALL_BATCHES,
+    attach,
+    named,
+    read_corpus_table,
+    settle,
+    unused_name,
+)
 from modelyard.llm.jaccard import drop_near_duplicates
 from modelyard.llm.packing import pack_documents
 from modelyard.llm.quality import fit_quality_model
@@ -28,7 +35,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop what the quality classifier rejects, which includes null and blank texts.
 
     Only the text counts, so nulls elsewhere do not matter and repeated rows stay or go together.
+    As the first stage, this also sets the session to hand Python small batches.
     """
+    spark.conf.set(*SMALL_BATCHES)
     rows = _with_others_packed(docs, "text")
     return _unpacked(fit_quality_model(rows).score(rows).where("kept"), docs.columns)
 
