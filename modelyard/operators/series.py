@@ -7,11 +7,11 @@ many rows it came with.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.calendars import CALENDARS
@@ -95,29 +95,63 @@ def settle(rows: DataFrame, layout: SeriesLayout, precedence: Sequence[str] = ()
 
     The latest time within the step wins, then the greatest ``precedence``, then the greatest value.
     """
-    contenders = rows.select(*layout.columns, *precedence).dropna().where(is_finite(layout.value))
     kept = [*precedence, layout.value]
     return (
-        contenders.groupBy(layout.key, layout.snapped(F.col(layout.time)).alias("_step"))
+        _by_step(rows, layout, precedence)
         .agg(F.max(F.struct(layout.time, *kept)).alias("_best"))
         .select(layout.key, "_step", *(F.col("_best")[name] for name in kept))
         .toDF(layout.key, layout.time, *kept)
     )
 
 
+def settle_versions(
+    rows: DataFrame,
+    layout: SeriesLayout,
+    versions: Mapping[str, Column],
+    precedence: Sequence[str] = (),
+) -> DataFrame:
+    """Like ``settle``, in one pass, for each ``version``: the rows that meet its condition.
+
+    A condition may use the layout's columns and those of ``precedence``.
+    """
+    contender = F.struct(layout.time, *precedence, layout.value)
+    winners = [
+        F.struct(F.lit(name).alias("version"), F.max(F.when(holds, contender)).alias("_best"))
+        for name, holds in versions.items()
+    ]
+    return (
+        _by_step(rows, layout, precedence)
+        .agg(F.inline(F.array(*winners)))
+        .where("_best IS NOT NULL")
+        .select("version", layout.key, "_step", F.col("_best")[layout.value])
+        .toDF("version", *layout.columns)
+    )
+
+
+def _by_step(rows: DataFrame, layout: SeriesLayout, precedence: Sequence[str]) -> GroupedData:
+    contenders = rows.select(*layout.columns, *precedence).dropna().where(is_finite(layout.value))
+    return contenders.groupBy(layout.key, layout.snapped(F.col(layout.time)).alias("_step"))
+
+
 def fill_gaps(
-    settled: DataFrame, layout: SeriesLayout, end: date, gap_value: float | None = None
+    settled: DataFrame,
+    layout: SeriesLayout,
+    end: date,
+    gap_value: float | None = None,
+    apart_by: Sequence[str] = (),
 ) -> DataFrame:
     """Put settled series on a full calendar from their first observation to ``end``.
 
     Gaps take ``gap_value``, or else are interpolated linearly, with the first value carried back
     and the last carried on. A series with no value on its calendar stays null. Each observation
-    emits the steps up to the next one, so no calendar has to be built and joined.
+    emits the steps up to the next one, so no calendar has to be built and joined. Versions of a
+    series that the columns in ``apart_by`` tell apart are filled separately, in the same task.
     """
     time = F.col(layout.time)
     value = F.col(layout.value)
     last = layout.last_step(end)
-    in_order = Window.partitionBy(layout.key).orderBy(layout.time)
+    series = [*apart_by, layout.key]
+    in_order = Window.partitionBy(*series).orderBy(layout.time)
     points = spread(settled.where(time <= last), layout.key)
     points = points.withColumn(layout.value, value.cast("double"))
     start = time
@@ -129,7 +163,7 @@ def fill_gaps(
         points = points.where(value.isNotNull() | (F.col("_place") == 1))
         start = layout.shifted(time, value.isNull().cast("int"))
     stretches = points.select(
-        layout.key,
+        *series,
         start.alias("_start"),
         F.coalesce(F.lead(time).over(in_order), layout.shifted(last, F.lit(1))).alias("_end"),
         value,
@@ -143,7 +177,8 @@ def fill_gaps(
     filled = F.coalesce(value + rise / layout.elapsed("_start", "_end"), "_next")
     if gap_value is not None:
         filled = F.when(observed, value).otherwise(float(gap_value))
-    return steps.select(layout.key, moment, filled, observed).toDF(*layout.columns, "observed")
+    steps = steps.select(*series, moment, filled, observed)
+    return steps.toDF(*apart_by, *layout.columns, "observed")
 
 
 def training_length(n_steps: Column, train_size: float) -> Column:

@@ -49,28 +49,32 @@ def labelled_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_transactions").where("class_label IN (0, 1)")
 
 
+def loaded_on_time() -> Column:
+    """True for the row counts that came in time for the forecasting run."""
+    return F.col("loaded_at") < F.lit(LATE_FROM).cast("timestamp_ntz")
+
+
 def snapshot_sources(spark: SparkSession, data_dir: str, with_late_rows: bool = True) -> Sources:
     """The row counts as they are now, or as they were before the late ones came."""
     rows = read_table(spark, data_dir, "table_snapshots")
-    on_time = F.col("loaded_at") < F.lit(LATE_FROM).cast("timestamp_ntz")
-    return {"table_snapshots": rows if with_late_rows else rows.where(on_time)}
+    return {"table_snapshots": rows if with_late_rows else rows.where(loaded_on_time())}
 
 
-def imported_series(spark: SparkSession, data_dir: str, with_late_rows: bool = True) -> DataFrame:
+def imported_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period's row counts under their table's full name."""
-    snapshots = snapshot_sources(spark, data_dir, with_late_rows)
+    snapshots = snapshot_sources(spark, data_dir)
     return run_query(spark, GROWTH.import_query, snapshots, SERIES_PERIOD)
 
 
-def settled_series(spark: SparkSession, data_dir: str, with_late_rows: bool = True) -> DataFrame:
+def settled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row count per monitored table and observed day of the period."""
-    imported = imported_series(spark, data_dir, with_late_rows)
+    imported = imported_series(spark, data_dir)
     return series.settle(imported, GROWTH.layout, GROWTH.precedence)
 
 
-def filled_series(spark: SparkSession, data_dir: str, with_late_rows: bool = True) -> DataFrame:
+def filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row count per monitored table and day, from its first day to the period's end."""
-    settled = settled_series(spark, data_dir, with_late_rows)
+    settled = settled_series(spark, data_dir)
     return series.fill_gaps(settled, GROWTH.layout, SERIES_PERIOD.end)
 
 

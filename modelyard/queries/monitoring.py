@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators import distances, drift, profile, quality, summaries
-from modelyard.operators.comparison import Comparison, compare, day_over_day, days_alone
+from modelyard.operators import distances, drift, profile, quality, series, summaries
+from modelyard.operators.comparison import IS_CURRENT, Comparison, compare, day_over_day, days_alone
 from modelyard.operators.embeddings import UNKNOWN_ID
 from modelyard.operators.metrics import ROLES
 from modelyard.operators.registry import champions, day_in_path
@@ -147,12 +147,16 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _series_with_and_without_late_rows(spark: SparkSession, data_dir: str) -> Comparison:
-    layout = GROWTH.layout
-    return compare(
-        inputs.filled_series(spark, data_dir),
-        inputs.filled_series(spark, data_dir, with_late_rows=False).select(*layout.columns),
+    layout, period = GROWTH.layout, inputs.SERIES_PERIOD
+    versions = {"all": F.lit(True), "on_time": inputs.loaded_on_time()}
+    imported = inputs.imported_series(spark, data_dir)
+    settled = series.settle_versions(imported, layout, versions, GROWTH.precedence)
+    filled = series.fill_gaps(settled, layout, period.end, apart_by=["version"])
+    return Comparison(
+        filled.withColumn(IS_CURRENT, F.col("version") == "all"),
         keys=[layout.key],
-        row_bound=2 * layout.most_steps(inputs.SERIES_PERIOD),
+        features=[layout.time, layout.value],
+        row_bound=2 * layout.most_steps(period),
     )
 
 
