@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,10 @@ from modelyard.functions.dates import as_date, day_before
 from modelyard.runtime import literal_rows
 
 IS_CURRENT = "_is_current"
+# Checks that share days are counted in batches of this many, which bounds the counters per value.
+BATCH_CHECKS = 8
+
+DayChecks = Mapping[str, tuple[str, str | None]]
 
 
 class Extent(NamedTuple):
@@ -75,10 +80,58 @@ class Comparison:
 
     def _counts(self, columns: Sequence[str], value: str) -> DataFrame:
         """One scan for all features; equal values are merged before the shuffle."""
-        named = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in zip(self.features, columns)]
-        cells = self.rows.unpivot([*self.keys, IS_CURRENT], named, "feature", "value")
+        cells = self._cells(self.rows, [*self.keys, IS_CURRENT], columns)
         return cells.groupBy(*self.feature_keys, F.expr(value).alias("value")).agg(*_side_counts())
 
+    def _cells(self, rows: DataFrame, kept: list[str], columns: Sequence[str]) -> DataFrame:
+        by_name = dict(zip(self.features, columns, strict=True))
+        if self.row_bound:
+            # Small checks often come partitioned by key, which a stack keeps and an unpivot loses.
+            pairs = ", ".join(f"{text_literal(name)}, {sql}" for name, sql in by_name.items())
+            return rows.select(*kept, F.expr(f"stack({len(by_name)}, {pairs}) AS (feature, value)"))
+        named = [F.expr(sql).alias(name) for name, sql in by_name.items()]
+        return rows.unpivot(kept, named, "feature", "value")
+
+
+@dataclass(frozen=True, kw_only=True)
+class _SharedDays(Comparison):
+    """Checks with days in common. Values are counted by day first, then handed to the checks."""
+
+    by_day: DataFrame
+    checks: DayChecks
+
+    def _counts(self, columns: Sequence[str], value: str) -> DataFrame:
+        places, sides, n_places = defaultdict(list), {}, 0
+        for batch, checks in enumerate(map(dict, batched(self.checks.items(), BATCH_CHECKS))):
+            days = sorted({day for pair in checks.values() for day in pair} - {None})
+            counter = {None: "0L"}
+            for place, day in enumerate(days):
+                places[text_literal(day)].append(f"struct({batch}, {place})")
+                counter[day] = f"_n{place}"
+            sides[str(batch)] = [
+                f"struct({text_literal(check)}, {counter[p]} AS p, {counter[q]} AS q)"
+                for check, (p, q) in checks.items()
+            ]
+            n_places = max(n_places, len(days))
+
+        rows = self.by_day.select(_rows_by("dt", places).alias("_batch", "_place"), *self.features)
+        placeholders = literal_rows(rows.sparkSession, zip(range(len(sides))), "_batch int")
+        rows = rows.unionByName(placeholders, allowMissingColumns=True)
+        return (
+            self._cells(rows, ["_batch", "_place"], columns)
+            .groupBy("_batch", "feature", F.expr(value).alias("value"))
+            .agg(*(F.expr(f"count_if(_place = {n}) AS _n{n}") for n in range(n_places)))
+            .select("feature", "value", _rows_by("_batch", sides).alias(*self.keys, "p", "q"))
+            .where("p + q > 0 OR value IS NULL")
+            .select(*self.feature_keys, "value", "p", "q")
+        )
+
+
+def _rows_by(column: str, structs: Mapping[str, Sequence[str]]) -> Column:
+    """One row for each struct that is listed under the column's value; both are given as SQL."""
+    cases = (f"WHEN {value} THEN array({', '.join(own)})" for value, own in structs.items())
+    return F.inline(F.expr(f"CASE {column} {' '.join(cases)} END"))
+
 
 def _side_counts() -> list[Column]:
     return [F.count_if(IS_CURRENT).alias("p"), F.count_if(~F.col(IS_CURRENT)).alias("q")]
@@ -108,7 +161,7 @@ def describe(rows: DataFrame) -> Comparison:
 def compare_days(
     rows: DataFrame,
     features: Sequence[str],
-    checks: Mapping[str, tuple[str, str | None]],
+    checks: DayChecks,
     key: str = "dt",
     baseline_only: Sequence[str] = (),
 ) -> Comparison:
@@ -122,13 +175,15 @@ def compare_days(
         for day, is_current in zip(days, ("true", "false")):
             if day is not None:
                 roles[day].append(f"struct({text_literal(check)}, {is_current})")
-    cases = (f"WHEN {text_literal(day)} THEN array({', '.join(roles[day])})" for day in roles)
-    role = F.expr(f"inline(CASE dt {' '.join(cases)} END) AS ({quoted(key)}, {IS_CURRENT})")
-    sided = rows.where(F.col("dt").isin(list(roles))).select(role, *features, *baseline_only)
+    role = _rows_by("dt", {text_literal(day): own for day, own in roles.items()})
+    by_day = rows.where(F.col("dt").isin(list(roles)))
+    sided = by_day.select(role.alias(key, IS_CURRENT), *features, *baseline_only)
     for name in baseline_only:
         sided = sided.withColumn(name, F.when(~F.col(IS_CURRENT), F.col(name)))
     placeholders = literal_rows(rows.sparkSession, zip(checks), f"{quoted(key)} string")
     padded = sided.unionByName(placeholders, allowMissingColumns=True)
+    if not baseline_only and any(len(own) > 1 for own in roles.values()):
+        return _SharedDays(padded, [key], features, by_day=by_day, checks=checks)
     return Comparison(padded, [key], [*features, *baseline_only], baseline_only)
 
 

@@ -107,6 +107,20 @@ def test_weights_are_scaled_only_if_one_exceeds_one():
         DriftPolicy({"a": -1})
 
 
+def test_checks_that_share_days_count_as_each_would_alone(spark):
+    cells = [(f"day{n % 12}", None if n % 11 == 0 else float(n % 7)) for n in range(300)]
+    checks = {f"check{n}": (f"day{n}", f"day{n - 1}") for n in range(15)}
+    checks |= {"itself": ("day3", "day3"), "alone": ("day3", None)}
+    days = compare_days(literal_rows(spark, cells, "dt string, x double"), ["x"], checks)
+    expected = {
+        (check, "x", value, cells.count((current, value)), cells.count((baseline, value)))
+        for check, (current, baseline) in checks.items()
+        for value in {None, *(x for day, x in cells if day in (current, baseline))}
+    }
+    counts = tuples(days.number_counts())
+    assert len(counts) == len(expected) and set(counts) == expected
+
+
 def assert_estimates_hold(estimates, rows, features):
     pairs = tuples(estimates.select("dt", "base_dt").distinct())
     checks = {day + base: (day, base) for day, base in pairs}

@@ -24,6 +24,7 @@ def operators(plan):
         (monitoring.numeric_drift, "In(dt,", "txn_id"),
         (features.class_distribution, "In(dt,", "occupation"),
         (forecasting.series_gap_fill, "GreaterThanOrEqual(snapshot_date,2021-05-12)", None),
+        (monitoring.series_drift, "GreaterThanOrEqual(snapshot_date,2021-05-12)", None),
     ],
 )
 def test_one_narrow_scan_and_no_python(spark, small_dir, capsys, query, pushed, unread):
@@ -41,6 +42,7 @@ def test_one_narrow_scan_and_no_python(spark, small_dir, capsys, query, pushed,
         (monitoring.data_quality_check, 1),
         (classification.precision_recall, 1),
         (classification.auc_gini, 2),
+        (monitoring.series_drift, 2),
         (forecasting.series_gap_fill, 2),
         (forecasting.series_linear_trend, 2),
         (forecasting.forecast_theta, 3),
