@@ -31,11 +31,11 @@ from modelyard.llm.arrays import (
     chunks,
     opens_run,
     owners_of,
-    ranges,
     scramble,
     true_runs,
     unpack_lists,
 )
+from modelyard.llm.excerpts import excerpts_by_source, fetch_excerpts
 from modelyard.llm.frames import attach, from_texts, ids_and_texts, named, settle, unused_name
 from modelyard.llm.postings import Batches, Postings, repeated_postings
 from modelyard.llm.windows import compact_windows, deep_overlaps, touches
@@ -158,19 +158,9 @@ def _with_earliest(places: DataFrame, **totals: str) -> DataFrame:
 
 def _evidence(texts: DataFrame, leads: DataFrame, rule: PassageRule) -> DataFrame:
     """Per document, the shingles of each source that its leads point to."""
-    spans = leads.groupBy("doc_id", "source", "shift")
-    spans = spans.agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    wanted = spans.groupBy("doc_id", "source")
-    wanted = settle(wanted.agg(F.collect_list(F.struct("shift", "start", "end")).alias("spans")))
-
-    needed = wanted.select(F.col("source").alias("doc_id"), F.lit(True).alias("needed"))
-    sources = lookup(texts, settle(needed.distinct()), "doc_id").where("needed")
-    sources = settle(sources.select(F.col("doc_id").alias("source"), "text").distinct())
-    schema = "excerpts array<struct<shift: long, start: long, shingles: array<int>>>"
-    fetched = from_texts(partial(_excerpts, rule), schema, F.col("text"), F.col("spans"))
-    rows = lookup(wanted, sources, "source").withColumn("fetched", fetched)
-    own = F.collect_list(F.struct("source", "fetched.excerpts"))
-    return settle(rows.groupBy("doc_id").agg(own))
+    end = (F.max("end") + rule.width - 1).alias("end")
+    spans = leads.groupBy("doc_id", "source", "shift").agg(F.min("start").alias("start"), end)
+    return fetch_excerpts(texts, spans, rule.shingle_words)
 
 
 def _windows(rule: PassageRule, batch: pa.RecordBatch) -> Postings:
@@ -224,19 +214,11 @@ def _leads_of(rule: PassageRule, ids: np.ndarray, lists: pa.Array) -> Batches:
     yield leads(source[kept][firsts], shift[kept][firsts], *hull)
 
 
-def _places(
-    words: Words, number: np.ndarray, start: np.ndarray, end: np.ndarray, run: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Bounds and indices of the words in ranges of texts at which a ``run`` of words still fits."""
-    sizes = np.maximum(np.minimum(end, words.counts[number] - run + 1) - start, 0)
-    return bounds_of(sizes), ranges(words.bounds[number] + start, sizes)
-
-
 def _hash_passages(rule: PassageRule, texts: pa.Array, stretches: pa.Array) -> pa.Array:
     words = Words.of(texts, fold_case=True)
     by_text, stretches = unpack_lists(stretches)
     start, end = (column.to_numpy() for column in stretches.flatten())
-    by_stretch, places = _places(words, owners_of(by_text), start, end, rule.min_words)
+    by_stretch, places = words.places(owners_of(by_text), start, end, rule.min_words)
     in_text = places - words.bounds[words.text_numbers[places]]
     return arrow_structs(
         key=arrow_lists(by_stretch[by_text], words.shingles(rule.min_words)[places].view(np.int64)),
@@ -244,24 +226,12 @@ def _hash_passages(rule: PassageRule, texts: pa.Array, stretches: pa.Array) -> p
     )
 
 
-def _excerpts(rule: PassageRule, texts: pa.Array, spans: pa.Array) -> pa.Array:
-    words = Words.of(texts, fold_case=True)
-    by_text, spans = unpack_lists(spans)
-    shift, start, end = (column.to_numpy() for column in spans.flatten())
-    start = np.maximum(start, -shift)
-    there = start + shift, end + shift + rule.width - 1
-    by_span, places = _places(words, owners_of(by_text), *there, rule.shingle_words)
-    shingles = arrow_lists(by_span, words.shingles(rule.shingle_words)[places].astype(np.int32))
-    excerpts = arrow_structs(shift=shift, start=start, shingles=shingles)
-    return arrow_structs(excerpts=arrow_lists(by_text, excerpts))
-
-
 def _cut(rule: PassageRule, texts: pa.Array, evidence: pa.Array) -> pa.Array:
     words = Words.of(texts, fold_case=True)
     shingles = words.shingles(rule.shingle_words).astype(np.int32)
     removed = np.zeros(len(shingles), bool)
     found: list[list[tuple]] = [[] for _ in words.texts]
-    for number, source, excerpts in _by_source(evidence):
+    for number, source, excerpts in excerpts_by_source(evidence):
         own = slice(words.bounds[number], words.bounds[number + 1])
         found[number] += _verified(rule, shingles[own], removed[own], source, excerpts)
 
@@ -276,18 +246,6 @@ def _cut(rule: PassageRule, texts: pa.Array, evidence: pa.Array) -> pa.Array:
     )
 
 
-def _by_source(evidence: pa.Array) -> Iterator[tuple[int, int, list[Excerpt]]]:
-    """The number of a text, one of its sources and that source's excerpts; earliest first."""
-    by_text, sources = unpack_lists(evidence)
-    ids, lists = sources.flatten()
-    by_source, excerpts = unpack_lists(lists)
-    shifts, starts, shingles = excerpts.flatten()
-    parts = shifts.to_pylist(), starts.to_pylist(), shingles.to_numpy(zero_copy_only=False)
-    excerpts, ids, numbers = list(map(Excerpt, *parts)), ids.to_numpy(), owners_of(by_text)
-    for place in np.argsort(ids):
-        yield numbers[place], ids[place], excerpts[by_source[place] : by_source[place + 1]]
-
-
 def _verified(
     rule: PassageRule, ours: np.ndarray, removed: np.ndarray, source: int, excerpts: list[Excerpt]
 ) -> Iterator[tuple]:

@@ -100,6 +100,13 @@ class Words:
             folded += spaced[step : size + step]
         return scramble(folded[places])
 
+    def places(
+        self, number: np.ndarray, start: np.ndarray, end: np.ndarray, run: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Bounds and indices of the words in ranges of texts at which a ``run`` of words fits."""
+        sizes = np.maximum(np.minimum(end, self.counts[number] - run + 1) - start, 0)
+        return bounds_of(sizes), ranges(self.bounds[number] + start, sizes)
+
     def within_text(self, hashes: np.ndarray) -> np.ndarray:
         """Change one hash per word so that only those of the same text can be equal."""
         return hashes + scramble(self.text_numbers.astype(np.uint64))

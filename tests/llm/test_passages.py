@@ -1,5 +1,6 @@
 """Compact windows against their definition, and passage removal against exhaustive search."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -7,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from modelyard.llm import queries
+from modelyard.llm.excerpts import PAGE_SHINGLES
 from modelyard.llm.passages import remove_repeated_passages
 from modelyard.llm.windows import compact_windows
 from tests.llm.texts import (
@@ -92,6 +94,23 @@ def test_a_common_passage_is_found_behind_earlier_holders_of_its_parts(spark, as
     assert removed_from(spark, texts) == [0] * 5 + [52] * 149
 
 
+def test_recall_of_repeats_just_above_the_threshold(spark):
+    variants = []
+    for seed in range(200):
+        passage, edited = made_up_words(100, seed), random.Random(seed).sample(range(5, 95), 2)
+        variants += [passage, [f"new{n}" if n in edited else w for n, w in enumerate(passage)]]
+    removed = removed_from(spark, [inside(words, number) for number, words in enumerate(variants)])
+    assert not any(removed[0::2]) and removed[1::2].count(100) >= 190
+
+
+def test_quotations_from_a_long_text_across_its_pages(spark, as_if_large):
+    book = made_up_words(20 * PAGE_SHINGLES + 4, 0)
+    quotations = [book[n * (PAGE_SHINGLES - 5) :][:50] for n in range(12)]
+    quotations += [book[14 * PAGE_SHINGLES : 17 * PAGE_SHINGLES + 5], book[-50:]]
+    texts = [book, *(inside(words, number) for number, words in enumerate(quotations))]
+    assert removed_from(spark, texts) == [0, *map(len, quotations)]
+
+
 def test_periodic_texts(spark):
     phrase = made_up_words(7, 0)
     variants = [["same"] * 60, ["same"] * 300, phrase * 9, phrase[3:] + phrase * 30]
