@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 
 from modelyard.llm.arrays import true_runs
 
+# Keeps a range that lies exactly at a threshold from failing by binary rounding.
+_TOLERANCE = 1e-7
+
 
 class Excerpt(NamedTuple):
     """A source's shingles, which lie ``shift`` further on than the text's from ``start``."""
@@ -52,17 +58,62 @@ def exact_matches(ours: np.ndarray, excerpt: Excerpt) -> list[Alignment]:
     return [Alignment(first, end, first + shift, end + shift, end - first) for first, end in runs]
 
 
+def all_matches(ours: np.ndarray, theirs: np.ndarray) -> list[Alignment]:
+    """The stretches in which two lists of shingles are equal, at any shift."""
+    keys, firsts, counts = np.unique(theirs, return_index=True, return_counts=True)
+    index = np.searchsorted(keys[:-1], ours)
+    n_found = counts[index] * (keys[index] == ours)
+    once = np.flatnonzero(n_found == 1)
+    shifts = set((firsts[index[once]] - once).tolist())
+    # Of repeated shingles only those that open a match are paired, which keeps periodic text cheap.
+    places: dict[int, dict] = defaultdict(lambda: defaultdict(list))
+    for there in np.flatnonzero(np.isin(theirs, keys[counts > 1])).tolist():
+        places[theirs[there]][theirs[there - 1] if there else None].append(there)
+    for here in np.flatnonzero(n_found > 1).tolist():
+        for before, own in places[ours[here]].items():
+            if not here or before != ours[here - 1]:
+                shifts.update(there - here for there in own)
+    excerpts = (Excerpt(shift, max(-shift, 0), theirs[max(shift, 0) :]) for shift in sorted(shifts))
+    return [match for excerpt in excerpts for match in exact_matches(ours, excerpt)]
+
+
+def dense_ranges(places: np.ndarray, share: float, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """From each of the rising places, the longest range up to another that they fill to ``share``.
+
+    The ranges are half-open, and those narrower than ``width`` are left out.
+    """
+    surplus = np.arange(len(places)) - share * places
+    best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
+    ends = places[np.searchsorted(-best_ahead, 1 - share - surplus + _TOLERANCE, "right") - 1] + 1
+    wide = ends - places >= width
+    return places[wide], ends[wide]
+
+
 def chain(matches: Iterable[Alignment], threshold: float, max_gap: int) -> list[Alignment]:
-    """Join neighbouring matches across edits for as long as the whole stays similar enough."""
-    chains: list[Alignment] = []
+    """The longest series of neighbouring matches that are similar enough. They may overlap."""
+    paths: list[list[Alignment]] = []
     for current in sorted(matches, key=lambda match: (match.start, -match.end)):
-        if chains and current.end <= chains[-1].end:
+        if paths and current.end <= paths[-1][-1].end:
             continue
-        while chains:
-            joined = chains[-1].followed_by(current, max_gap)
-            if joined is None or joined.similarity < threshold:
-                break
-            chains.pop()
-            current = joined
-        chains.append(current)
-    return chains
+        if not paths or paths[-1][-1].followed_by(current, max_gap) is None:
+            paths.append([])
+        paths[-1].append(current)
+    return [series for path in paths for series in _longest_series(path, threshold, max_gap)]
+
+
+def _longest_series(path: list[Alignment], threshold: float, max_gap: int) -> Iterator[Alignment]:
+    def surplus(matched: int, place: int, source_place: int) -> float:
+        """A series is similar enough if this is no lower at its end than at its start."""
+        return (1 + threshold) * matched - threshold * (place + source_place)
+
+    wholes = list(accumulate(path, lambda whole, match: whole.followed_by(match, max_gap)))
+    at_ends = [surplus(whole.matched, whole.end, whole.source_end) for whole in wholes]
+    best_from_end = list(accumulate(reversed(at_ends), max))
+    reached = 0
+    for first, whole in zip(path, wholes, strict=True):
+        before = whole.matched - first.matched
+        needed = surplus(before, first.start, first.source_start) - _TOLERANCE
+        _, end, _, source_end, matched = wholes[-1 - bisect_left(best_from_end, needed)]
+        if end > reached:
+            reached = end
+            yield Alignment(first.start, end, first.source_start, source_end, matched - before)

@@ -7,7 +7,9 @@
 4. Where every min-hash of a stretch has three holders or more, the earliest of them might hold
    only a part of it. The passages there are matched by a hash of all their words as well. So no
    exact repeat is missed; a near repeat is found with high probability.
-5. Each match is verified on the shingles of both texts, and what passes is cut out.
+5. Where those matches leave words uncut and a min-hash has further holders, the stretch is compared
+   with the other earlier holders of its shingles, until none is left that could cut more.
+6. Each match is verified on the shingles of both texts, and what passes is cut out.
 """
 
 from __future__ import annotations
@@ -37,15 +39,18 @@ from modelyard.llm.arrays import (
 )
 from modelyard.llm.excerpts import excerpts_by_source, fetch_excerpts
 from modelyard.llm.frames import attach, from_texts, ids_and_texts, named, settle, unused_name
+from modelyard.llm.holders import RANGES, leads_to_holders
 from modelyard.llm.postings import Batches, Postings, repeated_postings
 from modelyard.llm.windows import compact_windows, deep_overlaps, touches
 from modelyard.llm.words import Words
 from modelyard.operators.skew import lookup
+from modelyard.runtime import union_all
 
 # A window stands for the shortest passages that start at ``start`` and before ``end``.
 _WINDOW = {"centre": "int", "start": "int", "end": "int", "tied": "boolean"}
 # A lead says that such passages may also stand in ``source``, ``shift`` words further on.
-_LEAD = "doc_id long, source long, shift long, start long, end long"
+# Without a source it marks a stretch with many holders: of all min-hashes, or ``partly`` of some.
+_LEAD = "doc_id long, source long, shift long, start long, end long, partly boolean"
 _PASSAGE_FIELDS = ("start", "end", "source_id", "source_start", "source_end")
 _PASSAGES = f"array<struct<{': long, '.join(_PASSAGE_FIELDS)}: long, similarity: double>>"
 # The bytes of a short word with its space, by which the number of windows is estimated.
@@ -97,9 +102,11 @@ def remove_repeated_passages(
     read whole.
     """
     texts = ids_and_texts(docs, doc_id, text).dropna()
-    leads = _window_leads(texts, rule)
-    more_leads = _exact_leads(texts, leads.where("source IS NULL"), rule)
-    evidence = _evidence(texts, leads.where("source IS NOT NULL").unionByName(more_leads), rule)
+    marks = _window_leads(texts, rule)
+    exact = _exact_leads(texts, marks.where("source IS NULL AND NOT partly"), rule)
+    leads = marks.where("source IS NOT NULL").drop("partly").unionByName(exact)
+    spans = settle(_hulls(leads.withColumn("end", F.col("end") + rule.width - 1)))
+    evidence = _evidence(texts, spans, marks.where("partly"), rule)
 
     name = unused_name(docs, "_repeats")
     found = F.col(name)
@@ -156,11 +163,38 @@ def _with_earliest(places: DataFrame, **totals: str) -> DataFrame:
     return matched.withColumn("shift", F.col("anchor") - F.col("centre"))
 
 
-def _evidence(texts: DataFrame, leads: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document, the shingles of each source that its leads point to."""
-    end = (F.max("end") + rule.width - 1).alias("end")
-    spans = leads.groupBy("doc_id", "source", "shift").agg(F.min("start").alias("start"), end)
-    return fetch_excerpts(texts, spans, rule.shingle_words)
+def _hulls(spans: DataFrame) -> DataFrame:
+    """One range of shingles per document, source and shift."""
+    hull = F.min("start").alias("start"), F.max("end").alias("end")
+    return spans.groupBy("doc_id", "source", "shift").agg(*hull)
+
+
+def _evidence(
+    texts: DataFrame, spans: DataFrame, crowded: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Per document, the shingles that its spans point to, and those of holders that cut more."""
+    evidence = fetch_excerpts(texts, spans, rule.shingle_words)
+    found = leads_to_holders(_crowded_stretches(texts, crowded, evidence, rule), rule)
+    if not found:
+        return evidence
+    more = union_all(found)
+    changed = settle(more.select("doc_id", F.lit(True).alias("changed")).distinct())
+    spans = lookup(spans, changed, "doc_id").where("changed").drop("changed").unionByName(more)
+    unchanged = lookup(evidence, changed, "doc_id").where("changed IS NULL").drop("changed")
+    return unchanged.union(fetch_excerpts(texts, _hulls(spans), rule.shingle_words))
+
+
+def _crowded_stretches(
+    texts: DataFrame, crowded: DataFrame, evidence: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The shingles of each crowded stretch, and the ranges of its words that the evidence cuts."""
+    own = crowded.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("own"))
+    rows = lookup(texts, settle(own), "doc_id").where("own IS NOT NULL")
+    rows = attach(rows, F.col("doc_id"), evidence, "evidence")
+    schema = f"stretches array<struct<origin: long, shingles: array<long>, cut: {RANGES}>>"
+    columns = map(F.col, ("text", "own", "evidence"))
+    hashed = from_texts(partial(_hash_stretches, rule), schema, *columns).alias("hashed")
+    return rows.select("doc_id", hashed).select("doc_id", F.inline("hashed.stretches"))
 
 
 def _windows(rule: PassageRule, batch: pa.RecordBatch) -> Postings:
@@ -197,13 +231,25 @@ def _leads_of(rule: PassageRule, ids: np.ndarray, lists: pa.Array) -> Batches:
     number = owners_of(bounds)
     start, end = (number << 32) + start, (number << 32) + end
 
-    def leads(source: Any, shift: Any, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    def leads(
+        source: Any, shift: Any, start: np.ndarray, end: np.ndarray, partly: bool = False
+    ) -> pa.RecordBatch:
         columns = [ids[start >> 32], source, shift, start & 0xFFFFFFFF, end & 0xFFFFFFFF]
-        return pa.record_batch(columns, ["doc_id", "source", "shift", "start", "end"])
+        columns.append(np.full(len(start), partly))
+        return pa.record_batch(columns, ["doc_id", "source", "shift", "start", "end", "partly"])
+
+    def marks(start: np.ndarray, end: np.ndarray, partly: bool) -> pa.RecordBatch:
+        unknown = pa.nulls(len(start), pa.int64())
+        return leads(unknown, unknown, start, end, partly)
 
-    stretches = deep_overlaps(start[crowded > 0], end[crowded > 0], rule.n_hashes)
-    unknown = pa.nulls(len(stretches[0]), pa.int64())
-    yield leads(unknown, unknown, *stretches)
+    yield marks(*deep_overlaps(start[crowded > 0], end[crowded > 0], rule.n_hashes), partly=False)
+
+    # Windows whose passages overlap make one stretch, so that a repeat is compared as a whole.
+    shared = touches(start, end, deep_overlaps(start, end, rule.min_collisions))
+    first, last = deep_overlaps(start[shared], end[shared] + rule.width - 1, 1)
+    contested = shared & (crowded > 0)
+    wanted = touches(first, last, deep_overlaps(start[contested], end[contested], 1))
+    yield marks(first[wanted], last[wanted] - rule.width + 1, partly=True)
 
     later = np.flatnonzero(source < ids[number])
     agreed = deep_overlaps(start[later], end[later], rule.min_collisions)
@@ -226,14 +272,44 @@ def _hash_passages(rule: PassageRule, texts: pa.Array, stretches: pa.Array) -> p
     )
 
 
-def _cut(rule: PassageRule, texts: pa.Array, evidence: pa.Array) -> pa.Array:
+def _hash_stretches(
+    rule: PassageRule, texts: pa.Array, stretches: pa.Array, evidence: pa.Array
+) -> pa.Array:
     words = Words.of(texts, fold_case=True)
-    shingles = words.shingles(rule.shingle_words).astype(np.int32)
+    shingles = words.shingles(rule.shingle_words)
+    removed, _ = _repeats(rule, words, shingles, evidence)
+    by_text, stretches = unpack_lists(stretches)
+    start, end = (column.to_numpy() for column in stretches.flatten())
+    number = owners_of(by_text)
+    by_stretch, places = words.places(number, start, end + rule.width - 1, rule.shingle_words)
+    extents = zip(words.bounds[number] + start, np.diff(by_stretch) + rule.shingle_words - 1)
+    runs = [np.stack(true_runs(removed[first : first + size])) for first, size in extents]
+    opens, closes = np.hstack([np.zeros((2, 0), np.int64), *runs])
+    by_run = bounds_of([own.shape[1] for own in runs])
+    hashed = arrow_structs(
+        origin=start,
+        shingles=arrow_lists(by_stretch, shingles[places].view(np.int64)),
+        cut=arrow_lists(by_run, arrow_structs(start=opens, end=closes)),
+    )
+    return arrow_structs(stretches=arrow_lists(by_text, hashed))
+
+
+def _repeats(
+    rule: PassageRule, words: Words, shingles: np.ndarray, evidence: pa.Array
+) -> tuple[np.ndarray, list[list[tuple]]]:
+    """Which words the evidence shows to be repeats, and each text's passages."""
+    shingles = shingles.astype(np.int32)
     removed = np.zeros(len(shingles), bool)
     found: list[list[tuple]] = [[] for _ in words.texts]
     for number, source, excerpts in excerpts_by_source(evidence):
         own = slice(words.bounds[number], words.bounds[number + 1])
         found[number] += _verified(rule, shingles[own], removed[own], source, excerpts)
+    return removed, found
+
+
+def _cut(rule: PassageRule, texts: pa.Array, evidence: pa.Array) -> pa.Array:
+    words = Words.of(texts, fold_case=True)
+    removed, found = _repeats(rule, words, words.shingles(rule.shingle_words), evidence)
 
     layout = [*((name, np.int64) for name in _PASSAGE_FIELDS), ("similarity", np.float64)]
     passages = np.array([passage for own in found for passage in sorted(own)], layout)

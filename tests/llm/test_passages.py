@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 from hypothesis import given, settings
@@ -94,6 +95,44 @@ def test_a_common_passage_is_found_behind_earlier_holders_of_its_parts(spark, as
     assert removed_from(spark, texts) == [0] * 5 + [52] * 149
 
 
+def edited(passage, places, mark):
+    return [f"{mark}-{n}" if n in places else word for n, word in enumerate(passage)]
+
+
+def n_repeated_words(words, earlier):
+    """Try every range against every earlier variant of the same length."""
+    removed = set()
+    for other in earlier:
+        equal = [a == b for a, b in zip(runs_of(words, 5), runs_of(other, 5), strict=True)]
+        for (i, first), (j, last) in combinations(enumerate(np.flatnonzero(equal).tolist()), 2):
+            matched, size = j - i + 1, last - first + 1
+            if size >= 46 and matched / (2 * size - matched) >= 0.8:
+                removed.update(range(first, last + 5))
+    return len(removed)
+
+
+def test_a_near_repeat_is_found_behind_earlier_holders_of_its_parts(spark, either_size):
+    variants = []
+    for seed in range(10):
+        passage = made_up_words(60, seed)
+        variants += [passage[start : start + 49] for start in range(12)]
+        variants += [passage, edited(passage, [30], "new")]
+    removed = removed_from(spark, [inside(words, number) for number, words in enumerate(variants)])
+    assert removed == ([0] * 13 + [60]) * 10
+
+
+def test_families_of_edited_copies_equal_exhaustive_search(spark):
+    variants, expected = [], []
+    for seed in range(8):
+        passage, draw = made_up_words(70, seed), random.Random(seed)
+        counts = [6] * 12 + [draw.randint(0, 3) for _ in range(15)]
+        family = [edited(passage, draw.sample(range(70), k), n) for n, k in enumerate(counts)]
+        variants += family
+        expected += [n_repeated_words(words, family[:n]) for n, words in enumerate(family)]
+    removed = removed_from(spark, [inside(words, number) for number, words in enumerate(variants)])
+    assert sum(removed) == sum(expected) > 0 and removed == expected
+
+
 def test_recall_of_repeats_just_above_the_threshold(spark):
     variants = []
     for seed in range(200):
