@@ -5,8 +5,7 @@ w, block j (from 0) is released at slot ``floor(j / w)`` and due before ``ceil((
 Every slot takes the released block with the earliest deadline. After any number of slots, each
 source is then less than one block away from its share.
 
-Shares are whole numbers of slots in a period, after which the schedule repeats. Only one period is
-worked out step by step; every block then finds its slot by arithmetic.
+Shares are never rounded, and every source is scheduled by its own, however many there are.
 """
 
 from __future__ import annotations
@@ -18,16 +17,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import is_finite
-from modelyard.llm.frames import attach, let, named, settle
+from modelyard.llm.deadlines import assign_slots
+from modelyard.llm.frames import named, settle
 from modelyard.operators.ordered import OrderedGroups
+from modelyard.operators.skew import lookup, repeat_rows
+
+# Keeps a share such as 0.3 from moving a release or deadline by binary rounding.
+_TOLERANCE = 1e-12
+# Keeps the slots of a vanishing share within 64 bits.
+_END_OF_TIME = 2**62
 
 
 @dataclass(frozen=True)
 class MixSettings:
     """``block_size`` is in the unit of the lengths, and ``seed`` fixes each source's order.
 
-    Shares are rounded down to multiples of ``1 / resolution``. All sources with less than that are
-    pooled and scheduled as one, with at least one slot per period, so there may be any number.
+    A source with less than one slot in ``resolution`` is rare. That does not change its share, only
+    how the end of the mix treats it.
     """
 
     block_size: int = 2_048
@@ -62,8 +68,9 @@ def mix_sources(
     One row per document and block it reaches into: ``doc_id``, ``source``, ``target_share``,
     ``block`` with its ``release``, ``deadline`` and ``slot``, the part's ``block_offset``, its
     ``doc_offset`` and ``length``, and ``selected``. The mix ends at the first slot that a source
-    cannot fill; later parts keep their slots but are not selected. The pool of tiny sources leaves
-    its slots empty instead. A source's last block may be short.
+    cannot fill; later parts keep their slots but are not selected. A rare source that runs dry does
+    not end the mix. As its next turn may be far off, it also keeps the parts that begin within its
+    share of the mix, even if their slot is later. A source's last block may be short.
 
     A null source is a source like any other. Rows equal in source and id, null included, count
     once, with their greatest length. A document without a positive length, or from a source
@@ -75,41 +82,36 @@ def mix_sources(
     rows = settle(rows.agg(F.max("length").cast("long").alias("length")))
     if isinstance(weights, Mapping):
         weights = _weight_table(docs, weights)
-    sources = _streams(rows, weights, settings.resolution)
+    sources = _shares(rows, weights, settings.resolution)
 
-    size = F.lit(settings.block_size)
-    quotas = sources.groupBy("stream").agg(
-        _ceil_div(F.sum("length"), size).alias("n_blocks"),
-        F.greatest(F.floor(F.sum("slots")), F.lit(1)).alias("quota"),
-    )
-    plan = settle(_one_period(quotas))
-    dry_slot = _slot(F.col("n_blocks"))
-    first_dry = F.min(F.when(~F.col("stream.pooled"), dry_slot))
-    n_slots = plan.agg(F.coalesce(first_dry, F.max(dry_slot), F.lit(0))).first()[0]
-
-    rows = attach(rows, F.struct("source"), sources.select(F.struct("source"), "stream"), "stream")
-    rows = rows.withColumn("draw", F.xxhash64(F.lit(settings.seed), "doc_id"))
-    in_order = OrderedGroups.of(rows, ["stream"], ["draw", "doc_id", "source"], jvm_only=True)
+    size, block = F.lit(settings.block_size), F.col("block")
+    plan = settle(assign_slots(_blocks(sources, size), ["stream", "block"]))
+    n_slots = plan.where("missing").agg(F.coalesce(F.min("slot"), F.lit(_END_OF_TIME))).first()[0]
+
+    draw = F.xxhash64(F.lit(settings.seed), "doc_id")
+    rows = rows.withColumns({"stream": F.struct("source"), "draw": draw})
+    in_order = OrderedGroups.of(rows, ["stream"], ["draw", "doc_id"], jvm_only=True)
     placed = in_order.accumulate(running={"end": F.col("length")}).rows
-    # The plan has at most one row and one number per slot of the period.
-    placed = placed.join(F.broadcast(plan), "stream", "left")
-    start, block = F.col("end") - F.col("length"), F.col("block")
+    placed = lookup(placed, sources.select("stream", "share", "rare"), "stream")
+    start = F.col("end") - F.col("length")
     blocks = F.sequence(_div(start, size), _div(F.col("end") - 1, size))
-    scheduled = (F.col("length") > 0) & F.col("quota").isNotNull()
+    scheduled = (F.col("length") > 0) & F.col("share").isNotNull()
     parts = placed.withColumn("block", F.explode_outer(F.when(scheduled, blocks)))
+    parts = lookup(parts, plan.drop("missing"), "stream", "block")
     part_start, part_end = F.greatest(start, block * size), F.least("end", (block + 1) * size)
+    owed = F.col("rare") & (part_start < F.col("share") * n_slots * size)
     return parts.select(
         "doc_id",
         "source",
-        F.coalesce(F.col("quota") / F.col("period"), F.lit(0.0)).alias("target_share"),
+        F.coalesce("share", F.lit(0.0)).alias("target_share"),
         "block",
-        _release(block, F.col("quota")).alias("release"),
-        _deadline(block, F.col("quota")).alias("deadline"),
-        _slot(block).alias("slot"),
+        "release",
+        "deadline",
+        "slot",
         (part_start - block * size).alias("block_offset"),
         (part_start - start).alias("doc_offset"),
         (part_end - part_start).alias("length"),
-        F.coalesce(_slot(block) < n_slots, F.lit(False)).alias("selected"),
+        (scheduled & ((F.col("slot") < n_slots) | owed)).alias("selected"),
     )
 
 
@@ -119,59 +121,35 @@ def _weight_table(docs: DataFrame, weights: Mapping[str | None, float]) -> DataF
     return docs.sparkSession.range(1).select(F.inline(F.arrays_zip(sources, values)))
 
 
-def _streams(rows: DataFrame, weights: DataFrame, resolution: int) -> DataFrame:
-    """For the sources with both a ``length`` and a weight: ``slots`` per period, and ``stream``."""
+def _shares(rows: DataFrame, weights: DataFrame, resolution: int) -> DataFrame:
+    """For the sources with both a ``length`` and a weight: ``stream``, ``share`` and ``rare``."""
     weights = weights.where(is_finite("weight") & (F.col("weight") > 0))
     weights = weights.groupBy(F.col("source").alias("name")).agg(F.max("weight").alias("weight"))
     supply = rows.groupBy("source").agg(F.sum("length").alias("length")).where("length > 0")
     sources = settle(supply.join(weights, F.col("source").eqNullSafe(F.col("name"))))
     total = sources.agg(F.sum("weight")).first()[0] or 1
-    # The small factor keeps a share such as 0.3 from losing a slot to binary rounding.
-    slots = F.col("weight") / total * resolution * (1 + 1e-12)
-    stream = F.struct((slots < 1).alias("pooled"), F.when(slots >= 1, F.col("source")).alias("own"))
-    return sources.select("source", "length", slots.alias("slots"), stream.alias("stream"))
-
-
-def _one_period(quotas: DataFrame) -> DataFrame:
-    """Add ``period``, and as ``turns`` the slots in it that earliest-deadline-first gives each."""
-    together = quotas.agg(
-        F.sort_array(F.collect_list(F.struct("*"))).alias("sources"),
-        F.sum("quota").alias("period"),
-    ).withColumn("quotas", F.col("sources.quota"))
-
-    def fill_slot(state: Column, slot: Column) -> Column:
-        def claim(served: Column, index: Column) -> Column:
-            quota = F.get("quotas", index)
-            urgency = F.struct(_deadline(served, quota).alias("deadline"), index.alias("index"))
-            return F.when(_release(served, quota) <= slot, urgency)
-
-        def serve(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda n, i: n + (i == winner).cast("int"))
-            winners = F.concat(state["winners"], F.array(winner))
-            return F.struct(served.alias("served"), winners.alias("winners"))
+    share = F.col("weight") / total
+    rare = share * resolution * (1 + _TOLERANCE) < 1
+    # Inside a struct, a null source joins like any other.
+    stream = F.struct("source").alias("stream")
+    return sources.select(stream, "length", share.alias("share"), rare.alias("rare"))
 
-        return let(F.array_min(F.transform(state["served"], claim))["index"], serve)
 
-    nothing_yet = F.struct(F.array_repeat(F.lit(0), F.size("quotas")), F.array())
-    nothing_yet = nothing_yet.cast("struct<served: array<long>, winners: array<int>>")
-    slots = F.sequence(F.lit(0), F.col("period").cast("int") - 1)
-    filled = together.withColumn("winners", F.aggregate(slots, nothing_yet, fill_slot)["winners"])
-    each = filled.select("period", "winners", F.posexplode("sources").alias("index", "source"))
-    turns = F.filter(slots, lambda slot: F.get("winners", slot) == F.col("index"))
-    return each.select("source.*", "period", turns.alias("turns"))
+def _blocks(sources: DataFrame, size: Column) -> DataFrame:
+    """Each block's release and deadline; of a source that is not rare, also one ``missing``."""
+    n_blocks, block = _ceil_div(F.col("length"), size), F.col("block")
+    blocks = repeat_rows(sources, ["stream"], n_blocks + (~F.col("rare")).cast("int"), "block")
 
+    def time_for(count: Column) -> Column:
+        return F.least(F.try_divide(count, "share"), F.lit(float(_END_OF_TIME)))
 
-def _release(block: Column, quota: Column) -> Column:
-    return _div(block * F.col("period"), quota)
-
-
-def _deadline(block: Column, quota: Column) -> Column:
-    return _ceil_div((block + 1) * F.col("period"), quota)
-
-
-def _slot(block: Column) -> Column:
-    turn = (block % F.col("quota")).cast("int")
-    return _div(block, F.col("quota")) * F.col("period") + F.get("turns", turn)
+    return blocks.select(
+        "stream",
+        "block",
+        F.floor(time_for(block * (1 + _TOLERANCE))).alias("release"),
+        F.ceil(time_for((block + 1) * (1 - _TOLERANCE))).alias("deadline"),
+        (block == n_blocks).alias("missing"),
+    )
 
 
 def _div(dividend: Column, divisor: Column) -> Column:

@@ -4,6 +4,8 @@ from collections import Counter
 from fractions import Fraction
 from math import ceil, floor
 
+import pytest
+
 from modelyard.llm import queries
 from modelyard.llm.mixing import MixSettings, capped_weights, mix_sources
 from modelyard.llm.words import word_count
@@ -76,6 +78,35 @@ def test_more_sources_than_slots_share_one_stream(spark):
     assert schedule == [True, False] * 100
 
 
+def test_every_source_is_scheduled_by_its_unrounded_share(spark, either_size):
+    weights = {"a": 101, "b": 37, "c": 29, "d": 19, "e": 7, "f": 3, "g": 1}
+    shares = {name: Fraction(weight, 197) for name, weight in weights.items()}
+    docs = sized(spark, [(n, name, 230 if name == "a" else 100) for n, name in enumerate(weights)])
+    parts = mix_sources(docs, weights, "n", MixSettings(block_size=1, resolution=10)).toPandas()
+    chosen = parts[parts.selected]
+    schedule = sorted(zip(chosen.slot, chosen.source, chosen.block, strict=True))
+    expected = list(earliest_deadline_first(shares, 500))
+    n_slots = next(slot for slot, *block in expected if block == ["a", 230])
+    assert schedule[:n_slots] == expected[:n_slots]
+    assert ((parts.release <= parts.slot) & (parts.slot < parts.deadline)).all()
+    assert parts.slot.is_unique
+    for name, own in chosen.groupby("source"):
+        assert own.target_share.tolist() == pytest.approx([float(shares[name])] * len(own))
+        assert abs(len(own) - shares[name] * n_slots) < 1
+
+
+@pytest.mark.parametrize(
+    "sizes, block_size",
+    [([21, 39] * 1_200, 3), ([400_000, *(1 + n * 37 % 150 for n in range(5_000))], 100)],
+)
+def test_a_long_tail_weighted_by_size_loses_nothing(spark, sizes, block_size):
+    docs = sized(spark, [(n, f"site{n}", size) for n, size in enumerate(sizes)])
+    parts = mix_sources(docs, capped_weights(docs, "n", 1), "n", MixSettings(block_size)).toPandas()
+    assert parts[parts.selected].length.sum() == sum(sizes)
+    shares = parts.groupby("doc_id").target_share.first().tolist()
+    assert shares == pytest.approx([size / sum(sizes) for size in sizes])
+
+
 def test_only_large_sources_are_capped(spark):
     docs = sized(spark, [(1, "a", 70), (2, "b", 20), (3, None, 10), (4, "b", None)])
     assert tuples(capped_weights(docs, "n", 0.25)) == [(None, 10.0), ("a", 25.0), ("b", 20.0)]
