@@ -39,11 +39,11 @@ class Alignment(NamedTuple):
         either = self.end - self.start + self.source_end - self.source_start - self.matched
         return self.matched / either
 
-    def followed_by(self, other: Alignment, max_gap: int) -> Alignment | None:
-        """Both as one, if ``other`` carries on in text and source after at most ``max_gap``."""
+    def followed_by(self, other: Alignment) -> Alignment | None:
+        """Both as one, if ``other`` carries on in text and source."""
         gaps = (other.start - self.end, other.source_start - self.source_end)
         gained = other.matched + min(*gaps, 0)
-        if gained <= 0 or max(gaps) > max_gap:
+        if gained <= 0:
             return None
         matched = self.matched + gained
         return Alignment(self.start, other.end, self.source_start, other.source_end, matched)
@@ -89,24 +89,24 @@ def dense_ranges(places: np.ndarray, share: float, width: int) -> tuple[np.ndarr
     return places[wide], ends[wide]
 
 
-def chain(matches: Iterable[Alignment], threshold: float, max_gap: int) -> list[Alignment]:
+def chain(matches: Iterable[Alignment], threshold: float) -> list[Alignment]:
     """The longest series of neighbouring matches that are similar enough. They may overlap."""
     paths: list[list[Alignment]] = []
     for current in sorted(matches, key=lambda match: (match.start, -match.end)):
         if paths and current.end <= paths[-1][-1].end:
             continue
-        if not paths or paths[-1][-1].followed_by(current, max_gap) is None:
+        if not paths or paths[-1][-1].followed_by(current) is None:
             paths.append([])
         paths[-1].append(current)
-    return [series for path in paths for series in _longest_series(path, threshold, max_gap)]
+    return [series for path in paths for series in _longest_series(path, threshold)]
 
 
-def _longest_series(path: list[Alignment], threshold: float, max_gap: int) -> Iterator[Alignment]:
+def _longest_series(path: list[Alignment], threshold: float) -> Iterator[Alignment]:
     def surplus(matched: int, place: int, source_place: int) -> float:
         """A series is similar enough if this is no lower at its end than at its start."""
         return (1 + threshold) * matched - threshold * (place + source_place)
 
-    wholes = list(accumulate(path, lambda whole, match: whole.followed_by(match, max_gap)))
+    wholes = list(accumulate(path, Alignment.followed_by))
     at_ends = [surplus(whole.matched, whole.end, whole.source_end) for whole in wholes]
     best_from_end = list(accumulate(reversed(at_ends), max))
     reached = 0

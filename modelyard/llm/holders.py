@@ -129,7 +129,7 @@ def _align(rule: PassageRule, batches: Batches) -> Batches:
             uncut = _uncut_before(rule, len(ours), cut)
             gained = [
                 (start, end + tail)
-                for start, end, *_ in chain(matches, rule.threshold, rule.max_edit_words + tail)
+                for start, end, *_ in chain(matches, rule.threshold)
                 if end - start >= rule.width and uncut[end + tail] > uncut[start]
             ]
             placed = (

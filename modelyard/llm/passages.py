@@ -64,14 +64,13 @@ class PassageRule:
     """Which passages are repeats, and how hard near repeats are looked for.
 
     A passage has ``min_words`` or more, and its shingles have a Jaccard similarity of at least
-    ``threshold`` with the earlier one's. No single edit in it is longer than ``max_edit_words``.
+    ``threshold`` with the earlier one's, however long a single edit in it is.
     It is verified if ``min_collisions`` of its ``n_hashes`` min-hashes occur earlier.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     threshold: float = 0.8
-    max_edit_words: int = 10
     n_hashes: int = 6
     min_collisions: int = 3
 
@@ -331,7 +330,7 @@ def _verified(
         return
     whole = ours[: max(len(ours) - tail, 0)]
     matches = (match for excerpt in excerpts for match in exact_matches(whole, excerpt))
-    for match in chain(matches, rule.threshold, rule.max_edit_words + tail):
+    for match in chain(matches, rule.threshold):
         start, end = match.start, match.end + tail
         if end - start >= rule.min_words and not removed[start:end].all():
             removed[start:end] = True

@@ -133,6 +133,15 @@ def test_families_of_edited_copies_equal_exhaustive_search(spark):
     assert sum(removed) == sum(expected) > 0 and removed == expected
 
 
+def test_only_the_similarity_limits_the_length_of_an_edit(spark):
+    variants = []
+    for seed, n_inserted in enumerate((11, 14, 15)):
+        passage = made_up_words(98, seed)
+        variants += [passage, [*passage[:49], *made_up_words(n_inserted, 9 + seed), *passage[49:]]]
+    removed = removed_from(spark, [inside(words, number) for number, words in enumerate(variants)])
+    assert removed == [0, 109, 0, 112, 0, 0]
+
+
 def test_recall_of_repeats_just_above_the_threshold(spark):
     variants = []
     for seed in range(200):
