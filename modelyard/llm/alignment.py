@@ -89,6 +89,18 @@ def dense_ranges(places: np.ndarray, share: float, width: int) -> tuple[np.ndarr
     return places[wide], ends[wide]
 
 
+def has_dense_range(filled: np.ndarray, share: float, least_ends: np.ndarray) -> np.ndarray:
+    """Which rows of flags have a range from one set flag to another that is filled to ``share``.
+
+    A half-open range counts only if it reaches the entry of ``least_ends`` for its start.
+    """
+    surplus = filled.cumsum(axis=1) - share * np.arange(filled.shape[1])
+    best_ahead = np.maximum.accumulate(np.where(filled, surplus, -np.inf)[:, ::-1], axis=1)[:, ::-1]
+    starts = np.flatnonzero(least_ends <= filled.shape[1])
+    gained = best_ahead[:, least_ends[starts] - 1] - surplus[:, starts]
+    return (filled[:, starts] & (gained >= share - 1 - _TOLERANCE)).any(axis=1)
+
+
 def chain(matches: Iterable[Alignment], threshold: float) -> list[Alignment]:
     """The longest series of neighbouring matches that are similar enough. They may overlap."""
     paths: list[list[Alignment]] = []

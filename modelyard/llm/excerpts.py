@@ -28,13 +28,16 @@ from modelyard.llm.arrays import (
 from modelyard.llm.frames import from_texts, settle
 from modelyard.llm.words import Words
 from modelyard.operators.skew import lookup
+from modelyard.sources.workspace import Workspace
 
 PAGE_SHINGLES = 1_024
 
 _PAGES = "pages array<struct<page: long, shingles: array<int>>>"
 
 
-def fetch_excerpts(texts: DataFrame, spans: DataFrame, shingle_words: int) -> DataFrame:
+def fetch_excerpts(
+    texts: DataFrame, spans: DataFrame, shingle_words: int, work: Workspace
+) -> DataFrame:
     """Per ``doc_id``, pieces of the shingles that its spans point to, for ``excerpts_by_source``.
 
     A span asks for the shingles of ``source`` from ``start + shift`` to before ``end + shift``, as
@@ -43,7 +46,7 @@ def fetch_excerpts(texts: DataFrame, spans: DataFrame, shingle_words: int) -> Da
     there = "greatest(start + shift, 0) AS low", "end + shift AS high"
     spans = spans.selectExpr("doc_id", "source", "shift", *there).where("low < high")
     touched = F.expr(f"sequence(low div {PAGE_SHINGLES}, (high - 1) div {PAGE_SHINGLES})")
-    wanted = settle(spans.withColumn("page", F.explode(touched)))
+    wanted = settle(spans.withColumn("page", F.explode(touched)), work)
 
     page_start = F.col("page") * PAGE_SHINGLES
     low = F.greatest("low", page_start)
@@ -54,8 +57,11 @@ def fetch_excerpts(texts: DataFrame, spans: DataFrame, shingle_words: int) -> Da
         (low - F.col("shift")).alias("start"),
         F.slice("shingles", skipped + 1, length).alias("shingles"),
     )
-    found = lookup(wanted, _pages(texts, wanted, shingle_words), "source", "page")
-    return settle(found.where("shingles IS NOT NULL").groupBy("doc_id").agg(F.collect_list(piece)))
+    pages = _pages(texts, wanted, shingle_words, work)
+    found = lookup(wanted, pages, "source", "page").where("shingles IS NOT NULL")
+    excerpts = settle(found.groupBy("doc_id").agg(F.collect_list(piece).alias("pieces")), work)
+    work.discard(wanted, pages)
+    return excerpts
 
 
 def excerpts_by_source(fetched: pa.Array) -> Iterator[tuple[int, int, list[Excerpt]]]:
@@ -73,15 +79,15 @@ def excerpts_by_source(fetched: pa.Array) -> Iterator[tuple[int, int, list[Excer
         yield number, source, [Excerpt(*excerpt[2:]) for excerpt in own]
 
 
-def _pages(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+def _pages(texts: DataFrame, wanted: DataFrame, shingle_words: int, work: Workspace) -> DataFrame:
     """One row with the ``shingles`` of each wanted ``source`` and ``page``."""
     by_source = wanted.groupBy(F.col("source").alias("doc_id"))
-    needed = settle(by_source.agg(F.collect_set("page").alias("pages")))
+    needed = settle(by_source.agg(F.collect_set("page").alias("pages")), work)
     sources = lookup(texts, needed, "doc_id").where("pages IS NOT NULL")
     hashed = from_texts(partial(_hash_pages, shingle_words), _PAGES, F.col("text"), F.col("pages"))
     sources = sources.select(F.col("doc_id").alias("source"), hashed.alias("hashed"))
     pages = sources.select("source", F.inline("hashed.pages")).groupBy("source", "page")
-    return settle(pages.agg(F.min("shingles").alias("shingles")))
+    return settle(pages.agg(F.min("shingles").alias("shingles")), work)
 
 
 def _hash_pages(shingle_words: int, texts: pa.Array, pages: pa.Array) -> pa.Array:

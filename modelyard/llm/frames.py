@@ -16,6 +16,7 @@ from modelyard.llm.words import text_chunks
 from modelyard.operators.skew import lookup
 from modelyard.sources.folders import Folder
 from modelyard.sources.tables import ROW_GROUP_BYTES
+from modelyard.sources.workspace import Workspace
 
 # A batch on its way to Python is held several times over, outside the heap.
 SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
@@ -61,21 +62,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, workspace: Workspace | None = None) -> DataFrame:
     """Checkpoint rows in the shared folder, and let Spark release the shuffles that made them.
 
     Nothing can need those shuffles again, so a job's disk use is that of its largest step.
+    Rows that are needed only for a while go to a ``workspace``.
     """
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _STEP_SETTINGS}
-    try:
-        for name, value in _STEP_SETTINGS.items():
-            settings.set(name, value)
+    with runtime.configured(rows.sparkSession, _STEP_SETTINGS):
         # A frame takes the settings when it is made, hence the new one.
-        return runtime.materialize(rows.select("*"))
-    finally:
-        for name, value in before.items():
-            settings.set(name, value)
+        return (workspace.store if workspace else runtime.materialize)(rows.select("*"))
 
 
 def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:

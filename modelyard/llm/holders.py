@@ -4,26 +4,29 @@ Equal stretches count once. The holders of each shingle are tried from the earli
 batches. A stretch leaves the search only when no untried holder could cut another word of it: such
 a holder can match only shingles that still have untried holders, and those must lie densely enough
 to make a passage. So neither a common line nor a crowd of close copies is compared pair by pair.
+
+Stretches with the same holders are compared in one tile, which gets the shingles of each once.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard import runtime
-from modelyard.llm.alignment import all_matches, chain, dense_ranges
-from modelyard.llm.arrays import bounds_of, overlap_counts
+from modelyard.llm.alignment import all_matches, chain, dense_ranges, has_dense_range
+from modelyard.llm.arrays import bounds_of, chunks, overlap_counts, ranges, unpack_lists
 from modelyard.llm.frames import settle
 from modelyard.llm.postings import Batches
 from modelyard.operators.ordered import OrderedGroups
 from modelyard.operators.skew import lookup
+from modelyard.sources.workspace import Workspace
 
 if TYPE_CHECKING:
     from modelyard.llm.passages import PassageRule
@@ -33,73 +36,118 @@ _ARROW_RANGES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _LEADS = "array<struct<shift: long, start: long, end: long>>"
 _ARROW_LEADS = pa.list_(pa.struct(dict.fromkeys(("shift", "start", "end"), pa.int64())))
 _STRETCH = ("doc_id", "origin")
+_ARROW_FOUND = pa.struct(
+    dict.fromkeys((*_STRETCH, "source"), pa.int64()) | {"cut": _ARROW_RANGES, "leads": _ARROW_LEADS}
+)
 # Each batch multiplies the number of a shingle's holders that have been tried by this.
 _GROWTH = 8
+# A tile compares about this many stretches with about as many holders of each of their shingles.
+_TILE_SIDE = 256
+# The shingles that a task looks up at a time.
+_CHUNK_SHINGLES = 1 << 17
 
 
-def leads_to_holders(stretches: DataFrame, rule: PassageRule) -> list[DataFrame]:
+def leads_to_holders(
+    stretches: DataFrame, rule: PassageRule, results: Workspace
+) -> list[DataFrame]:
     """Tables of the matches (doc_id, source, shift, start, end) with sources that cut more words.
 
     A stretch has a ``doc_id``, the ``shingles`` from word ``origin`` on, and as ``cut`` the ranges
     of words, counted from there, that are already known to be repeats.
     """
-    first = F.min(F.struct(*_STRETCH, "cut")).alias("first")
-    stretches = settle(stretches.groupBy("shingles").agg(first).select("first.*", "shingles"))
-    seekers = _still_open(_with_holder_counts(stretches), 0, rule)
-    if seekers.isEmpty():
-        return []
-    holders = _ranked_holders(stretches, seekers)
-    leads, n_tried = [], 0
-    while not seekers.isEmpty():
-        reach = max(n_tried, 1) * _GROWTH
-        batch = holders.where(F.col("rank").between(n_tried + 1, reach))
-        found = _compare(seekers, batch, stretches, rule)
-        leads.append(found.select("doc_id", "source", F.inline("leads")))
-        more = found.select(*_STRETCH, F.explode("cut").alias("range")).groupBy(*_STRETCH)
-        seekers = seekers.join(more.agg(F.collect_set("range").alias("more")), [*_STRETCH], "left")
-        seekers = seekers.withColumn("cut", F.expr("concat(cut, coalesce(more, array()))"))
-        seekers, n_tried = _still_open(seekers.drop("more", "probes"), reach, rule), reach
-    return leads
-
-
-def _with_holder_counts(stretches: DataFrame) -> DataFrame:
-    """Add ``shared``: the places of the shingles that occur earlier, and how often elsewhere."""
+    with Workspace(stretches.sparkSession) as work:
+        first = F.min(F.struct(*_STRETCH, "cut")).alias("first")
+        distinct = stretches.groupBy("shingles").agg(first).select("first.*", "shingles")
+        stretches = settle(distinct, work)
+        shared = _holder_counts(stretches, work)
+        seekers = lookup(stretches, shared, *_STRETCH).where("shared IS NOT NULL")
+        seekers = _still_open(seekers, 0, rule, work)
+        work.discard(shared)
+        if seekers.isEmpty():
+            return []
+        holders = _ranked_holders(stretches, seekers, work)
+        leads, n_tried = [], 0
+        while not seekers.isEmpty():
+            reach = max(n_tried, 1) * _GROWTH
+            batch = holders.where(F.col("rank").between(n_tried + 1, reach))
+            requests = _requests(seekers, batch, reach - n_tried, work)
+            found = settle(_compare(requests, seekers, stretches, rule), results)
+            leads.append(found.select("doc_id", "source", F.inline("leads")))
+            remaining = _still_open(_with_cuts(seekers, found), reach, rule, work)
+            work.discard(requests, seekers)
+            seekers, n_tried = remaining, reach
+        return leads
+
+
+def _holder_counts(stretches: DataFrame, work: Workspace) -> DataFrame:
+    """As ``shared``, the places of a stretch's shingles that occur earlier, and how often else."""
     places = stretches.select(*_STRETCH, F.posexplode("shingles").alias("place", "key"))
     totals = "min(doc_id) AS first", "max(doc_id) AS last", "count(*) - 1 AS n_others"
     keys = places.groupBy("key").agg(*map(F.expr, totals)).where("last > first").drop("last")
-    later = lookup(places, settle(keys), "key").where("first < doc_id").groupBy(*_STRETCH)
-    shared = later.agg(F.collect_list(F.struct("place", "n_others")).alias("shared"))
-    return stretches.join(shared, [*_STRETCH])
+    keys = settle(keys, work)
+    later = lookup(places, keys, "key").where("first < doc_id").groupBy(*_STRETCH)
+    shared = settle(later.agg(F.collect_list(F.struct("place", "n_others")).alias("shared")), work)
+    work.discard(keys)
+    return shared
 
 
-def _still_open(seekers: DataFrame, n_tried: int, rule: PassageRule) -> DataFrame:
+def _still_open(seekers: DataFrame, n_tried: int, rule: PassageRule, work: Workspace) -> DataFrame:
     """The stretches that an untried holder may cut, with the shingles to find it by, ``probes``."""
     schema = f"{seekers.schema.toDDL()}, probes array<long>"
-    return settle(seekers.mapInArrow(partial(_add_probes, rule, n_tried), schema))
+    return settle(seekers.mapInArrow(partial(_add_probes, rule, n_tried), schema), work)
+
 
+def _with_cuts(seekers: DataFrame, found: DataFrame) -> DataFrame:
+    more = found.select(*_STRETCH, F.explode("cut").alias("range")).groupBy(*_STRETCH)
+    seekers = seekers.join(more.agg(F.collect_set("range").alias("more")), [*_STRETCH], "left")
+    seekers = seekers.withColumn("cut", F.expr("concat(cut, coalesce(more, array()))"))
+    return seekers.drop("more", "probes")
 
-def _ranked_holders(stretches: DataFrame, seekers: DataFrame) -> DataFrame:
+
+def _ranked_holders(stretches: DataFrame, seekers: DataFrame, work: Workspace) -> DataFrame:
     """The stretches that hold each probed ``key``, with their ``rank`` from the earliest on."""
     keys = seekers.select(F.explode("probes").alias("key"), F.lit(True).alias("probed")).distinct()
+    keys = settle(keys, work)
     held = stretches.select(*_STRETCH, F.explode(F.array_distinct("shingles")).alias("key"))
-    held = lookup(held, settle(keys), "key").where("probed").drop("probed")
-    return OrderedGroups.of(held, ["key"], _STRETCH).accumulate("rank").rows
+    held = settle(lookup(held, keys, "key").where("probed").drop("probed"), work)
+    keep = partial(settle, workspace=work)
+    ordered = OrderedGroups.of(held, ["key"], _STRETCH, n_rows=held.count(), keep=keep)
+    work.discard(keys, held)
+    return ordered.accumulate("rank").rows
 
 
-def _compare(
-    seekers: DataFrame, holders: DataFrame, stretches: DataFrame, rule: PassageRule
-) -> DataFrame:
-    """Per stretch and earlier holder that cuts more of it, the ranges ``cut`` and the ``leads``."""
+def _requests(seekers: DataFrame, holders: DataFrame, n_ranks: int, work: Workspace) -> DataFrame:
+    """Each stretch's earlier ``holders``, in pieces, with the ``tile`` that compares a piece."""
     holder = F.struct(F.col("doc_id").alias("source"), F.col("origin").alias("source_origin"))
-    by_key = settle(holders.groupBy("key").agg(F.collect_list(holder).alias("holders")))
+    by_key = settle(holders.groupBy("key").agg(F.collect_list(holder).alias("holders")), work)
     probes = lookup(seekers.select(*_STRETCH, F.explode("probes").alias("key")), by_key, "key")
     pairs = probes.select(*_STRETCH, F.inline("holders")).where("source < doc_id").distinct()
-    pairs = settle(runtime.spread(pairs, *pairs.columns))
-    pairs = lookup(pairs, seekers.select(*_STRETCH, "shingles", "cut"), *_STRETCH)
-    theirs = stretches.select(*_STRETCH, "shingles").toDF("source", "source_origin", "theirs")
-    pairs = lookup(pairs, theirs, "source", "source_origin")
+    piece = F.pmod(F.xxhash64("source"), F.lit(math.ceil(n_ranks / _TILE_SIDE))).alias("piece")
+    own = F.sort_array(F.collect_list(F.struct("source", "source_origin"))).alias("holders")
+    pieces = settle(pairs.groupBy(*_STRETCH, piece).agg(own).drop("piece"), work)
+    n_tiles = max(runtime.task_count(pieces.sparkSession), math.ceil(pieces.count() / _TILE_SIDE))
+    alike = pieces.repartitionByRange(n_tiles, F.col("holders")[0], *_STRETCH)
+    requests = settle(alike.withColumn("tile", F.spark_partition_id()), work)
+    work.discard(by_key, pieces)
+    return requests
+
+
+def _compare(
+    requests: DataFrame, seekers: DataFrame, stretches: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Per stretch and earlier holder that cuts more of it, the ranges ``cut`` and the ``leads``."""
+    holders = requests.select("tile", F.inline("holders").alias(*_STRETCH)).distinct()
+    requests = requests.join(seekers.select(*_STRETCH, "cut"), [*_STRETCH], "left")
+    members = runtime.union_all([requests, holders]).groupBy("tile", *_STRETCH)
+    members = members.agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("holders", "cut")))
+    members = members.join(stretches.drop("cut").hint("merge"), [*_STRETCH])
     schema = f"doc_id long, origin long, source long, cut {RANGES}, leads {_LEADS}"
-    return settle(pairs.mapInArrow(partial(_align, rule), schema))
+
+    def align(tile: pa.Table) -> pa.Table:
+        return _align(rule, tile)
+
+    tiles = members.repartitionById(runtime.task_count(members.sparkSession), "tile")
+    return tiles.groupBy("tile").applyInArrow(align, schema)
 
 
 def _add_probes(rule: PassageRule, n_tried: int, batches: Batches) -> Batches:
@@ -116,42 +164,67 @@ def _add_probes(rule: PassageRule, n_tried: int, batches: Batches) -> Batches:
         yield batch.filter(batch["probes"].value_lengths().to_numpy() > 0)
 
 
-def _align(rule: PassageRule, batches: Batches) -> Batches:
+def _align(rule: PassageRule, tile: pa.Table) -> pa.Table:
     tail = rule.shingle_words - 1
-    for batch in batches:
-        worthwhile = map(partial(_may_cut, rule), batch["shingles"], batch["theirs"], batch["cut"])
-        batch = batch.filter(pa.array(worthwhile, pa.bool_()))
-        cuts, leads = [], []
-        origins = (batch[name].to_pylist() for name in ("origin", "source_origin"))
-        pairs = zip(batch["shingles"], batch["theirs"], batch["cut"], *origins, strict=True)
-        for ours, theirs, cut, here, there in pairs:
-            matches = all_matches(ours.values.to_numpy(), theirs.values.to_numpy())
-            uncut = _uncut_before(rule, len(ours), cut)
+    names = list(zip(*(tile[name].to_pylist() for name in _STRETCH), strict=True))
+    numbers = {name: number for number, name in enumerate(names)}
+    shingles = _TileShingles(tile["shingles"].combine_chunks())
+    found = []
+    for seeker, (holders, cut) in enumerate(zip(tile["holders"], tile["cut"], strict=True)):
+        if not len(holders):
+            continue
+        (doc_id, here), ours = names[seeker], shingles.of(seeker)
+        uncut = _uncut_before(rule, len(ours), cut)
+        # A passage that starts at a shingle must be wide enough and reach the next uncut word.
+        past_uncut = np.searchsorted(uncut, uncut[: len(ours)], "right") - tail
+        least_ends = np.maximum(np.arange(len(ours)) + rule.width, past_uncut)
+        holders = zip(*(column.to_numpy().tolist() for column in holders.values.flatten()))
+        holders = np.array([numbers[name] for name in holders])
+        for holder in shingles.may_cut(seeker, holders, rule.threshold, least_ends):
+            source, there = names[holder]
+            matches = all_matches(ours, shingles.of(holder))
             gained = [
                 (start, end + tail)
                 for start, end, *_ in chain(matches, rule.threshold)
-                if end - start >= rule.width and uncut[end + tail] > uncut[start]
+                if end >= least_ends[start]
             ]
             placed = (
                 (there + source_start - here - start, here + start, here + end)
                 for start, end, source_start, *_ in matches
             )
-            cuts.append(gained)
-            leads.append(list(placed) if gained else [])
-        found = batch.select([*_STRETCH, "source"])
-        found = found.append_column("cut", pa.array(cuts, _ARROW_RANGES))
-        found = found.append_column("leads", pa.array(leads, _ARROW_LEADS))
-        yield found.filter(found["cut"].value_lengths().to_numpy() > 0)
-
-
-def _may_cut(
-    rule: PassageRule, ours: pa.ListScalar, theirs: pa.ListScalar, cut: pa.ListScalar
-) -> bool:
-    """Whether a holder would cut more if all the shingles that it shares were in order."""
-    held = pc.is_in(ours.values, theirs.values)
-    if held.true_count / rule.width < rule.threshold:
-        return False
-    return len(_promising(rule, np.flatnonzero(held), len(ours), cut)[0]) > 0
+            if gained:
+                found.append((doc_id, here, source, gained, list(placed)))
+    return pa.Table.from_batches([pa.RecordBatch.from_struct_array(pa.array(found, _ARROW_FOUND))])
+
+
+class _TileShingles:
+    """The shingles of a tile's stretches, numbered so that they can index an array."""
+
+    def __init__(self, lists: pa.Array) -> None:
+        self._bounds, shingles = unpack_lists(lists)
+        encoded = shingles.dictionary_encode()
+        self._codes = encoded.indices.to_numpy()
+        self._places = np.full(len(encoded.dictionary), -1)
+
+    def of(self, stretch: int) -> np.ndarray:
+        return self._codes[self._bounds[stretch] : self._bounds[stretch + 1]]
+
+    def may_cut(
+        self, seeker: int, holders: np.ndarray, share: float, least_ends: np.ndarray
+    ) -> list[int]:
+        """The holders that would cut more if all the shingles that they share were in order."""
+        ours, sizes = self.of(seeker), self._bounds[holders + 1] - self._bounds[holders]
+        self._places[ours] = np.arange(len(ours))
+        kept = []
+        for chunk in chunks(sizes + len(ours), _CHUNK_SHINGLES):
+            some = holders[chunk]
+            places = self._places[self._codes[ranges(self._bounds[some], sizes[chunk])]]
+            # The last column takes the shingles that the seeker lacks.
+            held = np.zeros((len(some), len(ours) + 1), bool)
+            held[np.repeat(np.arange(len(some)), sizes[chunk]), places] = True
+            kept += some[has_dense_range(held[:, self._places[ours]], share, least_ends)].tolist()
+        self._places[ours] = -1
+        return kept
 
 
 def _promising(

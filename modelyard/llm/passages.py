@@ -45,6 +45,7 @@ from modelyard.llm.windows import compact_windows, deep_overlaps, touches
 from modelyard.llm.words import Words
 from modelyard.operators.skew import lookup
 from modelyard.runtime import union_all
+from modelyard.sources.workspace import Workspace
 
 # A window stands for the shortest passages that start at ``start`` and before ``end``.
 _WINDOW = {"centre": "int", "start": "int", "end": "int", "tied": "boolean"}
@@ -101,11 +102,10 @@ def remove_repeated_passages(
     read whole.
     """
     texts = ids_and_texts(docs, doc_id, text).dropna()
-    marks = _window_leads(texts, rule)
-    exact = _exact_leads(texts, marks.where("source IS NULL AND NOT partly"), rule)
-    leads = marks.where("source IS NOT NULL").drop("partly").unionByName(exact)
-    spans = settle(_hulls(leads.withColumn("end", F.col("end") + rule.width - 1)))
-    evidence = _evidence(texts, spans, marks.where("partly"), rule)
+    with Workspace(docs.sparkSession) as work:
+        marks = _window_leads(texts, rule, work)
+        spans = _spans(texts, marks, rule, work)
+        evidence = settle(_evidence(texts, spans, marks.where("partly"), rule, work))
 
     name = unused_name(docs, "_repeats")
     found = F.col(name)
@@ -122,32 +122,43 @@ def remove_repeated_passages(
     return rows.withColumns(changes).drop(name)
 
 
-def _window_leads(texts: DataFrame, rule: PassageRule) -> DataFrame:
+def _window_leads(texts: DataFrame, rule: PassageRule, results: Workspace) -> DataFrame:
     """Leads from colliding windows, and with a null source the stretches that are crowded."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_windows = n_bytes // _WORD_BYTES * 2 * rule.n_hashes // (rule.width + 1)
     shared = repeated_postings(texts, partial(_windows, rule), n_windows, "doc_id long", _WINDOW)
-    windows = settle(shared).select("doc_id", F.inline(F.arrays_zip("key", *_WINDOW)))
-    # Tied minima leave the alignment open, so such a window is a crowd by itself.
-    matched = _with_earliest(windows, crowded="count(*) > 2 OR bool_or(tied)")
-    own = F.collect_list(F.struct("source", "shift", "start", "end", "crowded")).alias("windows")
-    by_document = matched.groupBy("doc_id").agg(own)
-    return settle(by_document.mapInArrow(partial(_join_intervals, rule), _LEAD))
+    with Workspace(texts.sparkSession) as work:
+        windows = settle(shared, work).select("doc_id", F.inline(F.arrays_zip("key", *_WINDOW)))
+        # Tied minima leave the alignment open, so such a window is a crowd by itself.
+        matched = _with_earliest(windows, work, crowded="count(*) > 2 OR bool_or(tied)")
+        own = F.collect_list(F.struct("source", "shift", "start", "end", "crowded"))
+        by_document = matched.groupBy("doc_id").agg(own.alias("windows"))
+        return settle(by_document.mapInArrow(partial(_join_intervals, rule), _LEAD), results)
 
 
-def _exact_leads(texts: DataFrame, crowded: DataFrame, rule: PassageRule) -> DataFrame:
+def _spans(texts: DataFrame, marks: DataFrame, rule: PassageRule, results: Workspace) -> DataFrame:
+    """The ranges of shingles to compare with the earliest holders."""
+    with Workspace(texts.sparkSession) as work:
+        exact = _exact_leads(texts, marks.where("source IS NULL AND NOT partly"), rule, work)
+        leads = marks.where("source IS NOT NULL").drop("partly").unionByName(exact)
+        return settle(_hulls(leads.withColumn("end", F.col("end") + rule.width - 1)), results)
+
+
+def _exact_leads(
+    texts: DataFrame, crowded: DataFrame, rule: PassageRule, work: Workspace
+) -> DataFrame:
     """Leads from the hashes of all shortest passages that start in a crowded stretch."""
     stretches = crowded.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("own"))
     schema = "key array<long>, centre array<int>"
     hashed = from_texts(partial(_hash_passages, rule), schema, F.col("text"), F.col("own"))
-    rows = lookup(texts, settle(stretches), "doc_id").where("own IS NOT NULL")
-    rows = settle(rows.select("doc_id", hashed.alias("hashed")).select("doc_id", "hashed.*"))
-    matched = _with_earliest(rows.select("doc_id", F.inline(F.arrays_zip("key", "centre"))))
+    rows = lookup(texts, settle(stretches, work), "doc_id").where("own IS NOT NULL")
+    rows = settle(rows.select("doc_id", hashed.alias("hashed")).select("doc_id", "hashed.*"), work)
+    matched = _with_earliest(rows.select("doc_id", F.inline(F.arrays_zip("key", "centre"))), work)
     later = matched.where("source < doc_id")
     return later.selectExpr("doc_id", "source", "shift", "centre AS start", "centre + 1 AS end")
 
 
-def _with_earliest(places: DataFrame, **totals: str) -> DataFrame:
+def _with_earliest(places: DataFrame, work: Workspace, **totals: str) -> DataFrame:
     """The places whose key several documents hold, with ``source`` and ``shift`` to the first."""
     # One number in place of the pair (doc_id, centre) keeps this a hash aggregate.
     packed = f"cast(doc_id AS decimal(19)) * {2**31} + centre"
@@ -157,7 +168,7 @@ def _with_earliest(places: DataFrame, **totals: str) -> DataFrame:
         F.max("doc_id").alias("latest"),
         *(F.expr(total).alias(name) for name, total in totals.items()),
     )
-    keys = settle(keys.where("latest > source").drop("latest"))
+    keys = settle(keys.where("latest > source").drop("latest"), work)
     matched = lookup(places, keys, "key").where("source IS NOT NULL")
     return matched.withColumn("shift", F.col("anchor") - F.col("centre"))
 
@@ -169,26 +180,26 @@ def _hulls(spans: DataFrame) -> DataFrame:
 
 
 def _evidence(
-    texts: DataFrame, spans: DataFrame, crowded: DataFrame, rule: PassageRule
+    texts: DataFrame, spans: DataFrame, crowded: DataFrame, rule: PassageRule, work: Workspace
 ) -> DataFrame:
     """Per document, the shingles that its spans point to, and those of holders that cut more."""
-    evidence = fetch_excerpts(texts, spans, rule.shingle_words)
-    found = leads_to_holders(_crowded_stretches(texts, crowded, evidence, rule), rule)
+    evidence = fetch_excerpts(texts, spans, rule.shingle_words, work)
+    found = leads_to_holders(_crowded_stretches(texts, crowded, evidence, rule, work), rule, work)
     if not found:
         return evidence
     more = union_all(found)
-    changed = settle(more.select("doc_id", F.lit(True).alias("changed")).distinct())
+    changed = settle(more.select("doc_id", F.lit(True).alias("changed")).distinct(), work)
     spans = lookup(spans, changed, "doc_id").where("changed").drop("changed").unionByName(more)
     unchanged = lookup(evidence, changed, "doc_id").where("changed IS NULL").drop("changed")
-    return unchanged.union(fetch_excerpts(texts, _hulls(spans), rule.shingle_words))
+    return unchanged.union(fetch_excerpts(texts, _hulls(spans), rule.shingle_words, work))
 
 
 def _crowded_stretches(
-    texts: DataFrame, crowded: DataFrame, evidence: DataFrame, rule: PassageRule
+    texts: DataFrame, crowded: DataFrame, evidence: DataFrame, rule: PassageRule, work: Workspace
 ) -> DataFrame:
     """The shingles of each crowded stretch, and the ranges of its words that the evidence cuts."""
     own = crowded.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("own"))
-    rows = lookup(texts, settle(own), "doc_id").where("own IS NOT NULL")
+    rows = lookup(texts, settle(own, work), "doc_id").where("own IS NOT NULL")
     rows = attach(rows, F.col("doc_id"), evidence, "evidence")
     schema = f"stretches array<struct<origin: long, shingles: array<long>, cut: {RANGES}>>"
     columns = map(F.col, ("text", "own", "evidence"))

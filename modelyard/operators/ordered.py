@@ -21,6 +21,7 @@ from modelyard.operators.skew import fits_broadcast
 
 Running = Mapping[str, Column]
 Totals = Mapping[str, tuple[Callable[[Column], Column], Column]]
+Keep = Callable[[DataFrame], DataFrame]
 
 _SLICE = "_slice"
 _SERIAL = "_serial"
@@ -46,6 +47,7 @@ class OrderedGroups:
     _order: Sequence[Column | str]
     _sliced: bool
     _sums_in_place: bool = False
+    _keep: Keep | None = None
 
     @classmethod
     def of(
@@ -56,6 +58,8 @@ class OrderedGroups:
         group_bound: int | None = None,
         n_groups: int = 1,
         jvm_only: bool = False,
+        n_rows: int = 0,
+        keep: Keep | None = None,
     ) -> OrderedGroups:
         """Arrange rows whose ``order`` has no ties within a group.
 
@@ -63,16 +67,19 @@ class OrderedGroups:
         windows do the work and the slicing is saved. A task may take ten times as many rows if
         there are enough such groups, ``n_groups``, to keep every other task just as busy.
         Running sums over slices are taken in Python where the slices lie; ``jvm_only`` pays a
-        second shuffle for a window instead.
+        second shuffle for a window instead. Given ``n_rows``, the number of slices follows it.
+        ``keep`` stores the slices in place of a checkpoint, and implies ``jvm_only``.
         """
         all_busy = bool(keys) and n_groups >= runtime.task_count(rows.sparkSession)
         if group_bound is not None and group_bound <= runtime.TASK_ROWS * (10 if all_busy else 1):
             return cls(runtime.spread(rows, *keys) if all_busy else rows, keys, order, False)
-        arranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        n_slices = [runtime.task_count(rows.sparkSession, n_rows)] if n_rows else []
+        arranged = rows.repartitionByRange(*n_slices, *keys, *order)
+        arranged = arranged.sortWithinPartitions(*keys, *order)
         places = {_SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
         # Range borders come from a sample; written down once, every reader sees the same slices.
-        slices = runtime.materialize(arranged.withColumns(places))
-        return cls(slices, keys, order, True, not jvm_only)
+        slices = (keep or runtime.materialize)(arranged.withColumns(places))
+        return cls(slices, keys, order, True, not (jvm_only or keep), keep)
 
     @property
     def rows(self) -> DataFrame:
@@ -126,10 +133,10 @@ class OrderedGroups:
             F.col(_SERIAL).alias(_OPENS),
             *(offset.alias(name) for name, offset in offsets.items()),
         )
-        slices = runtime.materialize(slices)
+        slices = (self._keep or runtime.materialize)(slices)
         fits = fits_broadcast(slices)
         same_place = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in place]
-        rows = self._rows.join(F.broadcast(slices) if fits else slices, same_place, "left")
+        rows = self._rows.join(slices.hint("broadcast" if fits else "merge"), same_place, "left")
         rows = rows.drop(*(f"_of_{name}" for name in place))
 
         # Only a broadcast join leaves the rows where and as they were sorted.

@@ -59,7 +59,8 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, known_to_fit: bool = F
     dealt = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(hot, salts - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return dealt.join(copied, [*keys, "_salt"], "left").drop("_salt")
+    # Spark would judge by the compressed size, and might broadcast the table after all.
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
 def repeat_rows(rows: DataFrame, identity: Sequence[str], times: Column, number: str) -> DataFrame:

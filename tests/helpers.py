@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import math
+import os
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
 import pandas as pd
 
+from modelyard.runtime import shared_folder
 from modelyard.sources.tables import SCHEMAS
 
 # A value that is rounded may land one last digit apart when its sum is taken in another order.
 LAST_DIGIT = {"drift": 1e-6, "mape": 0.01, "best_error": 0.01}
 
 
+def shared_entries(spark):
+    """The names in the session's shared folder."""
+    return set(os.listdir(urlparse(shared_folder(spark)).path))
+
+
 def tuples(rows, *columns):
     """A DataFrame's rows as a sorted list of tuples."""
     return sorted(map(tuple, rows.select(*columns or "*").collect()), key=_order)

@@ -9,9 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from modelyard.llm import queries
+from modelyard.llm.alignment import dense_ranges, has_dense_range
 from modelyard.llm.excerpts import PAGE_SHINGLES
 from modelyard.llm.passages import remove_repeated_passages
 from modelyard.llm.windows import compact_windows
+from tests.helpers import shared_entries
 from tests.llm.texts import (
     ODD_ROWS,
     folded_words,
@@ -133,6 +135,24 @@ def test_families_of_edited_copies_equal_exhaustive_search(spark):
     assert sum(removed) == sum(expected) > 0 and removed == expected
 
 
+def test_a_search_of_all_holders_leaves_only_its_evidence_on_disk(spark):
+    passage = made_up_words(60, 0)
+    variants = [passage[start : start + 49] for start in range(12)]
+    variants += [passage, edited(passage, [30], "new")]
+    before = shared_entries(spark)
+    removed = removed_from(spark, [inside(words, number) for number, words in enumerate(variants)])
+    assert removed == [0] * 13 + [60]
+    assert len(shared_entries(spark) - before) <= 1
+
+
+@given(st.lists(st.booleans(), min_size=1, max_size=30), st.integers(1, 8))
+@settings(deadline=None, database=None)
+def test_screening_many_holders_agrees_with_the_ranges_of_each(flags, width):
+    filled = np.array([flags, np.logical_not(flags)])
+    expected = [len(dense_ranges(np.flatnonzero(row), 0.8, width)[0]) > 0 for row in filled]
+    assert has_dense_range(filled, 0.8, np.arange(len(flags)) + width).tolist() == expected
+
+
 def test_only_the_similarity_limits_the_length_of_an_edit(spark):
     variants = []
     for seed, n_inserted in enumerate((11, 14, 15)):
