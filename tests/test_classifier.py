@@ -14,7 +14,7 @@ from modelyard.operators.boosting import BoostedClassifier, BoostingParams
 from modelyard.operators.sampling import with_side
 from modelyard.queries import classification
 from modelyard.runtime import materialize
-from tests.helpers import pairwise_auc, read_pandas, tuples
+from tests.helpers import pairwise_auc, read_pandas, shared_entries, tuples
 
 FEATURES = ["signal", "gappy", "noise", "constant"]
 FEW_TREES = BoostingParams(max_depth=3, max_trees=6, feature_share=1.0)
@@ -64,6 +64,23 @@ def test_rows_in_many_tasks_give_the_very_same_trees(planted, model, monkeypatch
     assert [tree.tolist() for tree in spread_out.forest] == [tree.tolist() for tree in model.forest]
 
 
+def test_many_tasks_take_one_job_per_level_and_leave_no_scores_behind(spark, planted, monkeypatch):
+    params = replace(FEW_TREES, max_depth=5, max_trees=11, feature_share=0.75)
+    expected = BoostedClassifier.fit(planted, FEATURES, "y", params, 0)
+    monkeypatch.setattr(runtime, "TASK_ROWS", 100)
+    context, before = spark.sparkContext, shared_entries(spark)
+    context.setLocalProperty("spark.jobGroup.id", "boosting")
+    try:
+        fitted = BoostedClassifier.fit(planted, FEATURES, "y", params, 0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert fitted.history == expected.history
+    assert [tree.tolist() for tree in fitted.forest] == [tree.tolist() for tree in expected.forest]
+    n_jobs = len(context.statusTracker().getJobIdsForGroup("boosting"))
+    assert n_jobs <= params.max_trees * (params.max_depth + 1) + 20
+    assert len(shared_entries(spark) - before) <= 1
+
+
 def test_gain_and_leaves_of_a_hand_computed_stump(spark):
     # Even odds at first, so each row has curvature 1/4 and slope 1/2 or -1/2.
     rows = spark.range(40).selectExpr("id AS x", "int(id >= 20) AS y", "'train' AS side")
