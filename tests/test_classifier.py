@@ -143,6 +143,20 @@ def test_shapley_values_equal_the_average_over_all_orders(model):
         assert values == pytest.approx(expected / math.factorial(4))
 
 
+def test_shapley_integrals_are_taken_per_pattern_not_per_row(model, monkeypatch):
+    rows = np.random.default_rng(0).normal(size=(2_000, 4))
+    alone = [explanations.shapley_values(model, row[None])[1][0] for row in rows[:20]]
+    widths, tensordot = [], np.tensordot
+
+    def recording(weights, terms, axes):
+        widths.append(terms.shape[-1])
+        return tensordot(weights, terms, axes)
+
+    monkeypatch.setattr(np, "tensordot", recording)
+    assert explanations.shapley_values(model, rows)[1][:20] == pytest.approx(np.array(alone))
+    assert max(widths) <= 2**FEW_TREES.max_depth
+
+
 def test_deep_trees_on_payments(spark, data_dir):
     scored = classification.boosted_classifier(spark, data_dir).toPandas()
     labelled = read_pandas(data_dir, "card_transactions").dropna(subset="class_label")
