@@ -133,12 +133,20 @@ def _by_step(rows: DataFrame, layout: SeriesLayout, precedence: Sequence[str]) -
     return contenders.groupBy(layout.key, layout.snapped(F.col(layout.time)).alias("_step"))
 
 
+def calendar_size(rows: DataFrame, layout: SeriesLayout, end: date, *apart_by: str) -> int:
+    """The steps of all series together, each from its first observation to ``end``."""
+    starts = rows.groupBy(*apart_by, layout.key).agg(F.min(layout.time).alias("_first"))
+    steps = layout.steps_between(layout.snapped(F.col("_first")), layout.last_step(end)) + 1
+    return starts.agg(F.sum(F.greatest(steps, F.lit(0)))).first()[0] or 0
+
+
 def fill_gaps(
     settled: DataFrame,
     layout: SeriesLayout,
     end: date,
     gap_value: float | None = None,
     apart_by: Sequence[str] = (),
+    n_steps: int | None = None,
 ) -> DataFrame:
     """Put settled series on a full calendar from their first observation to ``end``.
 
@@ -146,13 +154,17 @@ def fill_gaps(
     and the last carried on. A series with no value on its calendar stays null. Each observation
     emits the steps up to the next one, so no calendar has to be built and joined. Versions of a
     series that the columns in ``apart_by`` tell apart are filled separately, in the same task.
+
+    The number of tasks follows ``n_steps``, the ``calendar_size``, which is counted unless given.
     """
+    if n_steps is None:
+        n_steps = calendar_size(settled, layout, end, *apart_by)
     time = F.col(layout.time)
     value = F.col(layout.value)
     last = layout.last_step(end)
     series = [*apart_by, layout.key]
     in_order = Window.partitionBy(*series).orderBy(layout.time)
-    points = spread(settled.where(time <= last), layout.key)
+    points = spread(settled.where(time <= last), layout.key, n_rows=n_steps)
     points = points.withColumn(layout.value, value.cast("double"))
     start = time
     if layout.step in CALENDARS:

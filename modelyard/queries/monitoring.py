@@ -151,7 +151,8 @@ def _series_with_and_without_late_rows(spark: SparkSession, data_dir: str) -> Co
     versions = {"all": F.lit(True), "on_time": inputs.loaded_on_time()}
     imported = inputs.imported_series(spark, data_dir)
     settled = series.settle_versions(imported, layout, versions, GROWTH.precedence)
-    filled = series.fill_gaps(settled, layout, period.end, apart_by=["version"])
+    n_steps = len(versions) * series.calendar_size(imported, layout, period.end)
+    filled = series.fill_gaps(settled, layout, period.end, apart_by=["version"], n_steps=n_steps)
     return Comparison(
         filled.withColumn(IS_CURRENT, F.col("version") == "all"),
         keys=[layout.key],

@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 
 # The most rows of one group that a single task is given. Larger groups are split.
 TASK_ROWS = 100_000
+# The rows per task of a shuffle whose size is known, which bounds what a task sorts or groups.
+SHUFFLE_ROWS = 250_000
 # The most measured bytes that are sent to every executor. Larger tables are shuffled.
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -89,10 +91,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def task_count(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, but at least one per core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return max(spark.sparkContext.defaultParallelism, configured)
+def task_count(spark: SparkSession, n_rows: int = 0) -> int:
+    """The configured number of shuffle partitions, or more if cores or ``n_rows`` call for it."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return max(spark.sparkContext.defaultParallelism, partitions, math.ceil(n_rows / SHUFFLE_ROWS))
 
 
 def partitions_for(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
@@ -101,12 +103,13 @@ def partitions_for(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows
     return max(2, worthwhile, math.ceil(n_rows / most_rows))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, n_rows: int = 0) -> DataFrame:
     """Deal rows that are few bytes but much work out to all cores, by key or else evenly.
 
-    Before a window or grouping on the same keys, this is the shuffle that it needs anyway.
+    Before a window or grouping on the same keys, this is the shuffle that it needs anyway. Given
+    ``n_rows``, the rows that they will work on, the tasks grow in number and not in size.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows.sparkSession, n_rows), *keys)
 
 
 def literal_rows(

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from modelyard import runtime
 from modelyard.functions import block_networks
 from modelyard.operators import forecasting, series
 from modelyard.operators.forecasting import FORECASTERS
@@ -141,6 +142,15 @@ def test_network_gradients_equal_finite_differences(architecture):
         assert ((after - before) * slope).sum() == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def test_more_filled_days_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "SHUFFLE_ROWS", 100)
+    n_tasks = 3 * runtime.task_count(spark)
+    columns = "string(id) AS table_name", "date'2022-01-01' AS snapshot_date", "1D AS row_count"
+    settled = spark.range(10 * n_tasks).selectExpr(*columns)
+    filled = series.fill_gaps(settled, SeriesLayout(), date(2022, 1, 10))
+    assert (filled.rdd.getNumPartitions(), filled.count()) == (n_tasks, 100 * n_tasks)
+
+
 def test_a_failing_fit_stops_no_other(spark):
     rows = [("short", date(2022, 1, 1), [0.0] * 20), ("long", date(2022, 1, 1), WEEKLY.tolist())]
     packed = literal_rows(spark, rows, "table_name string, start date, history array<double>")
