@@ -97,7 +97,9 @@ def _nearest_in_cell(points: pa.StructArray, k: int) -> tuple[np.ndarray, np.nda
     return picks, np.sqrt(squares + penalty * differing)
 
 
-def _search_cells(points: DataFrame, cell: Sequence[str], id_column: str, k: int) -> DataFrame:
+def _search_cells(
+    points: DataFrame, cell: Sequence[str], id_column: str, k: int, n_places: int
+) -> DataFrame:
     def search(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(id_column)
         picks, distances = _nearest_in_cell(rows["point"].combine_chunks(), min(k, len(rows) - 1))
@@ -108,7 +110,7 @@ def _search_cells(points: DataFrame, cell: Sequence[str], id_column: str, k: int
     points = points.select(*cell, id_column, "point")
     id_type = points.schema[id_column].dataType
     schema = points.drop("point").schema.add("neighbour_id", id_type).add("distance", "double")
-    return spread(points, *cell).groupBy(*cell).applyInArrow(search, schema)
+    return spread(points, *cell, n_rows=n_places).groupBy(*cell).applyInArrow(search, schema)
 
 
 def _coordinates(points: pa.StructArray) -> np.ndarray:
@@ -118,7 +120,9 @@ def _coordinates(points: pa.StructArray) -> np.ndarray:
     return np.hstack([numbers, one_hot * mismatch[:, None] / math.sqrt(2)])
 
 
-def _signatures(points: DataFrame, id_column: str, params: SearchParams, seed: int) -> DataFrame:
+def _signatures(
+    points: DataFrame, id_column: str, params: SearchParams, seed: int, n_places: int
+) -> DataFrame:
     """Each point's sides of its group's hyperplanes, as one ``_signature`` per ``_ordering``.
 
     A group is signed in chunks of bounded size, each of which gets the same sample of the group.
@@ -144,6 +148,7 @@ def _signatures(points: DataFrame, id_column: str, params: SearchParams, seed: i
         points.withColumn("_chunk", F.pmod(F.xxhash64(id_column), n_chunks)),
         drawn.withColumn("_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1))),
     )
+    sides = (spread(side, "_group", "_chunk", n_rows=n_places) for side in sides)
     # Naming the columns anew lets Spark tell the two sides of the same rows apart.
     chunks, samples = (side.toDF(*side.columns).groupBy("_group", "_chunk") for side in sides)
     schema = f"{points.select(*kept).schema.toDDL()}, _all array<bigint>"
@@ -151,12 +156,16 @@ def _signatures(points: DataFrame, id_column: str, params: SearchParams, seed: i
     return signed.select(*kept, F.posexplode("_all").alias("_ordering", "_signature"))
 
 
-def _in_cells(points: DataFrame, id_column: str, params: SearchParams, seed: int) -> DataFrame:
+def _in_cells(
+    points: DataFrame, id_column: str, params: SearchParams, seed: int, n_places: int
+) -> DataFrame:
     """Each point of a group with several cells once per ``_ordering``, with its ``_cell`` there."""
-    signed = materialize(_signatures(points, id_column, params, seed))
-    ordered = OrderedGroups.of(signed, ["_group", "_ordering"], ["_signature", id_column])
+    signed = materialize(_signatures(points, id_column, params, seed, n_places))
+    order = ["_signature", id_column]
+    ordered = OrderedGroups.of(signed, ["_group", "_ordering"], order, n_rows=n_places)
     cell = F.expr(f"(_place - 1) DIV ceil(_rows / ceil(_rows / {params.cell_rows})) AS _cell")
     cells = ordered.accumulate("_place").rows.select(id_column, "_ordering", cell)
+    cells, points = (spread(side, id_column, n_rows=n_places) for side in (cells, points))
     return cells.join(points, id_column)
 
 
@@ -182,22 +191,27 @@ def nearest_neighbours(
     n_cells = F.col("_rows") / params.cell_rows
     groups = points.groupBy("_group").agg(F.count("*").alias("_rows"))
     groups = materialize(groups.withColumn("_orderings", 2 + F.ceil(F.log2(n_cells))))
-    any_cut = not groups.where(n_cells > 1).isEmpty()
+    any_cut, n_points = groups.agg(F.bool_or(n_cells > 1), F.sum("_rows")).first()
+    places = F.col("_rows") * F.when(n_cells > 1, F.col("_orderings")).otherwise(1)
 
     pair = [*keys, "_group", id_column, "neighbour_id", "distance"]
     cell = [*keys, "_group", "_ordering", "_cell"]
     finished, in_doubt = [], []
     for attempt in range(params.max_attempts):
+        n_places = groups.agg(F.sum(places)).first()[0] or 0
         members = lookup(points, groups, "_group")
         cells = [members.where(n_cells <= 1).selectExpr("*", "0 AS _ordering", "0 AS _cell")]
         if any_cut:
-            cells.append(_in_cells(members.where(n_cells > 1), id_column, params, seed + attempt))
-        found = _search_cells(union_all(cells), cell, id_column, k)
+            large = members.where(n_cells > 1)
+            cells.append(_in_cells(large, id_column, params, seed + attempt, n_places))
+        found = _search_cells(union_all(cells), cell, id_column, k, n_places)
         if not any_cut:
-            return nearest(found.select(*pair)).drop("_group")
+            found = spread(found.select(*pair), id_column, n_rows=k * n_places)
+            return nearest(found).drop("_group")
         found = found.select(*pair, F.expr("1L AS _finds"), F.lit(attempt).alias("_since"))
         tally = F.sum("_finds").alias("_finds"), F.min("_since").alias("_since")
-        merged = spread(union_all([found, *in_doubt]), id_column).groupBy(*pair).agg(*tally)
+        merged = spread(union_all([found, *in_doubt]), id_column, n_rows=k * n_places)
+        merged = merged.groupBy(*pair).agg(*tally)
         best = materialize(nearest(merged, "_since")).drop("rank")
         # Single finds fall evenly on the attempts, so the last one's stand for all. Among them are
         # none that merely tie with an earlier find, of which there could be no end.
@@ -212,4 +226,5 @@ def nearest_neighbours(
             break
     else:
         _log.warning("%d groups may fall short of recall %s", groups.count(), params.recall)
-    return nearest(union_all([*finished, *in_doubt]).select(*pair)).drop("_group")
+    found = union_all([*finished, *in_doubt]).select(*pair)
+    return nearest(spread(found, id_column, n_rows=k * n_points)).drop("_group")

@@ -93,7 +93,7 @@ class Oversampler:
         The neighbours are attached before the rows are multiplied, so that a tiny class with a
         huge shortfall makes no hot join key.
         """
-        bound = largest_group_size(donors, self._strata)
+        bound, n_donors = largest_group_size(donors, self._strata), donors.count()
         bases = donors.select(
             *self._strata,
             "_wanted",
@@ -102,12 +102,12 @@ class Oversampler:
             random_draw(self.seed, "base", self.id_column).alias("_draw"),
         )
         return (
-            OrderedGroups.of(bases, self._strata, ["_draw", "base_id"], bound)
+            OrderedGroups.of(bases, self._strata, ["_draw", "base_id"], bound, n_rows=n_donors)
             .accumulate("_turn", totals={"_donors": (F.sum, F.lit(1))})
-            .rows.join(self._neighbourhoods(donors), "base_id")
+            .rows.join(self._neighbourhoods(donors, n_donors), "base_id")
         )
 
-    def _neighbourhoods(self, donors: DataFrame) -> DataFrame:
+    def _neighbourhoods(self, donors: DataFrame, n_donors: int) -> DataFrame:
         """Per base: its neighbours in ``_near``, nearest first, and their commonest categories."""
         pairs = nearest_neighbours(
             donors, self.id_column, self.n_neighbours, self.seed, self._strata, self.search
@@ -117,8 +117,10 @@ class Oversampler:
             "point.numbers",
             *(F.col(name).alias(f"c{i}") for i, name in enumerate(self.categorical)),
         )
+        n_pairs = n_donors * self.n_neighbours
+        pairs, others = (spread(side, "id", n_rows=n_pairs) for side in (pairs, others))
         return (
-            spread(pairs.join(others, "id"), "base_id")
+            spread(pairs.join(others, "id"), "base_id", n_rows=n_pairs)
             .groupBy("base_id")
             .agg(F.sort_array(F.collect_list(F.struct("rank", *others.columns))).alias("_near"))
             .withColumns({n: _most_frequent(f"_near.c{i}") for i, n in enumerate(self.categorical)})

@@ -211,3 +211,14 @@ def test_scaling_constant_and_empty_columns(spark):
     rows = literal_rows(spark, [(0.1, None, 1), (0.1, None, 3)] * 3, "a double, b double, c int")
     scaled = standard_scale(rows, rows.columns).distinct()
     assert tuples(scaled) == [(0.0, None, -1.0), (0.0, None, 1.0)]
+
+
+def test_more_neighbours_make_more_tasks_and_the_same_result(spark, monkeypatch):
+    n_tasks = 2 * runtime.task_count(spark)
+    rows = spark.range(20 * n_tasks).selectExpr("id", "randn(1) AS x", "randn(2) AS y")
+    points = materialize(rows.select("id", neighbours.as_point(["x", "y"])))
+    params = SearchParams(cell_rows=10 * n_tasks)
+    expected = tuples(neighbours.nearest_neighbours(points, "id", 5, 0, params=params))
+    monkeypatch.setattr(runtime, "SHUFFLE_ROWS", 100)
+    found = neighbours.nearest_neighbours(points, "id", 5, 0, params=params)
+    assert found.rdd.getNumPartitions() == n_tasks and tuples(found) == expected
