@@ -42,6 +42,10 @@ FORECASTERS: Mapping[str, Callable[..., Forecast]] = {
 }
 # Series fitted side by side; more would no longer fit the processor's cache.
 FIT_BATCH = 64
+# The series whose fits a task holds at a time.
+HELD_SERIES = 512
+# Python holds each batch several times over, outside the heap, and packed series are long rows.
+FIT_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(HELD_SERIES)}
 
 Models = Mapping[str, Mapping[str, Any]]
 Forecaster = Callable[[np.ndarray, int], Forecast]
@@ -98,7 +102,8 @@ def _with_fits(
     arrow_type = to_arrow_type(fits_type)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        parts = (b.slice(at, HELD_SERIES) for b in batches for at in range(0, len(b), HELD_SERIES))
+        for batch in parts:
             wanted, histories, horizons = batch["_request"].flatten()
             fits = [[{"model": name} for name in row] for row in wanted.to_pylist()]
             shapes = zip(histories.value_lengths().to_pylist(), horizons.to_pylist())
@@ -114,6 +119,8 @@ def _with_fits(
                         entry.update(result)
             yield batch.drop_columns("_request").append_column("fits", pa.array(fits, arrow_type))
 
+    # Only series of one length are fitted side by side, so they should arrive together.
+    series = series.sortWithinPartitions(F.struct(F.size(seen), horizon, names))
     requests = series.withColumn("_request", F.struct(names, seen, horizon))
     return requests.mapInArrow(fit, f"{series.schema.toDDL()}, fits {_FITS}")
 

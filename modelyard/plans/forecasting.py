@@ -22,7 +22,7 @@ from modelyard.operators.forecasting import Models
 from modelyard.operators.registry import SERIES_SCHEMA, apply_series_winners, champions
 from modelyard.operators.series import SeriesLayout
 from modelyard.plans.runs import JobSettings, Result, Run
-from modelyard.runtime import concurrently, spread, union_all
+from modelyard.runtime import concurrently, configured, spread, union_all
 from modelyard.sources.store import Table
 
 REGISTERED_METRICS = ("mape", "wmape")
@@ -187,7 +187,8 @@ class ForecastRun(Run):
         borders = shares and pending.select(ticket).approxQuantile("ticket", shares, 0.01 / n_waves)
         for wave, (low, high) in enumerate(pairwise([-math.inf, *borders, math.inf])):
             due = self.output("series").read().where((ticket > low) & (ticket <= high))
-            results.append(self._results(due.join(pending, key)), part=f"{self.attempt}.{wave}")
+            with configured(self.spark, forecasting.FIT_SETTINGS):
+                results.append(self._results(due.join(pending, key)), part=f"{self.attempt}.{wave}")
 
     def _results(self, due: DataFrame) -> DataFrame:
         settings = self.settings

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from modelyard import runtime
 from modelyard.functions import block_networks
+from modelyard.functions.forecasters import Forecast
 from modelyard.operators import forecasting, series
 from modelyard.operators.forecasting import FORECASTERS
 from modelyard.operators.series import SeriesLayout
@@ -151,6 +152,18 @@ def test_more_filled_days_make_more_tasks(spark, monkeypatch):
     assert (filled.rdd.getNumPartitions(), filled.count()) == (n_tasks, 100 * n_tasks)
 
 
+def test_a_task_holds_few_series_and_fits_equally_long_ones_together(spark, monkeypatch):
+    def batch_size(history, horizon, season):
+        return Forecast(np.full((len(history), horizon), float(len(history))))
+
+    monkeypatch.setitem(FORECASTERS, "batch_size", batch_size)
+    monkeypatch.setattr(forecasting, "HELD_SERIES", 10)
+    columns = "'batch_size' AS model", "array_repeat(1D, int(5 + id % 3)) AS history"
+    packed = spark.range(0, 90, numPartitions=1).selectExpr(*columns)
+    forecast = forecasting.extrapolate(packed, SeriesLayout(), {"batch_size": {}}, 7)
+    assert [row["future"] for row in forecast.collect()] == [[10.0] * 7] * 90
+
+
 def test_a_failing_fit_stops_no_other(spark):
     rows = [("short", date(2022, 1, 1), [0.0] * 20), ("long", date(2022, 1, 1), WEEKLY.tolist())]
     packed = literal_rows(spark, rows, "table_name string, start date, history array<double>")
