@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from modelyard import runtime
 from modelyard.functions import trees
@@ -81,6 +82,23 @@ def test_many_tasks_take_one_job_per_level_and_leave_no_scores_behind(spark, pla
     assert len(shared_entries(spark) - before) <= 1
 
 
+@pytest.mark.parametrize(("node_rows", "jobs_per_tree"), [(250_000, 3), (1, 8)])
+def test_small_nodes_are_finished_in_one_job_and_aucs_are_taken_in_strides(
+    spark, planted, monkeypatch, node_rows, jobs_per_tree
+):
+    params = BoostingParams(max_depth=8, max_trees=12, min_child_weight=0.5, min_split_gain=0.01)
+    expected = BoostedClassifier.fit(planted, FEATURES, "y", params, 0)
+    monkeypatch.setattr(runtime, "TASK_ROWS", 100)
+    monkeypatch.setattr(runtime, "SHUFFLE_ROWS", node_rows)
+    jobs, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rows: jobs.append(1) or collect(rows))
+    fitted = BoostedClassifier.fit(planted, FEATURES, "y", params, 0)
+    assert fitted.history == expected.history
+    assert [tree.tolist() for tree in fitted.forest] == [tree.tolist() for tree in expected.forest]
+    assert max(tree["depth"][-1] for tree in fitted.forest) == 8
+    assert len(jobs) <= params.max_trees * jobs_per_tree + 4
+
+
 def test_gain_and_leaves_of_a_hand_computed_stump(spark):
     # Even odds at first, so each row has curvature 1/4 and slope 1/2 or -1/2.
     rows = spark.range(40).selectExpr("id AS x", "int(id >= 20) AS y", "'train' AS side")
