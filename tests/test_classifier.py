@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -118,6 +119,22 @@ def test_without_a_side_the_held_out_rounds_are_refitted_on_all_rows(planted):
     assert refit.forest[0]["weight"][0] == pytest.approx(1_500 * share * (1 - share), rel=1e-4)
 
 
+def test_in_many_tasks_the_refit_runs_beside_the_trial(planted, monkeypatch):
+    rows, params = planted.drop("side"), BoostingParams(max_depth=2, max_trees=12, patience=3)
+    expected = BoostedClassifier.fit(rows, FEATURES, "y", params, 0)
+    both_begun, begin = threading.Barrier(2), gradients.RowTable.__init__
+
+    def begin_together(*given):
+        both_begun.wait(timeout=120)
+        begin(*given)
+
+    monkeypatch.setattr(runtime, "TASK_ROWS", 100)
+    monkeypatch.setattr(gradients.RowTable, "__init__", begin_together)
+    fitted = BoostedClassifier.fit(rows, FEATURES, "y", params, 0)
+    assert (fitted.history, fitted.base_margin) == (expected.history, expected.base_margin)
+    assert [tree.tolist() for tree in fitted.forest] == [tree.tolist() for tree in expected.forest]
+
+
 def test_one_class_gives_no_splits_and_no_rows_even_odds(planted):
     flat = BoostedClassifier.fit(planted.where("y = 0"), FEATURES, "y", FEW_TREES, 0)
     assert set(flat.importances().values()) == {0.0}
