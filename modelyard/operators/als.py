@@ -151,16 +151,34 @@ def _solve_users(
 ) -> _Block:
     users = pairs["user"].combine_chunks().dictionary_encode()
     item_places = pc.index_in(pairs["item"], items["item"].combine_chunks()).to_numpy()
-    links = users.indices.to_numpy(), item_places, pairs["target"].to_numpy()
+    user_places, targets = users.indices.to_numpy(), pairs["target"].to_numpy()
     item_vectors = to_matrix(items["x"])
     rank = item_vectors.shape[1]
     absent_pairs = gram.reshape(rank, -1) * (params.confidence is not None)
     vectors = np.empty((len(users.dictionary), rank))
-    for places, equations in _equations(*links, item_vectors, params):
-        vectors[places] = _solve(equations + absent_pairs)
+    for places, entries in _alike(user_places):
+        terms = item_vectors[item_places[entries]], targets[entries]
+        if entries.shape[1] < rank:
+            vectors[places] = _solve_few(*terms, absent_pairs[:, :-1], params)
+        else:
+            vectors[places] = _solve(_equations(*terms, params) + absent_pairs)
+    links = user_places, item_places, targets
     return _Block(users.dictionary, items.select(["item", "shard"]), *links, vectors)
 
 
+def _solve_few(
+    seen: np.ndarray, targets: np.ndarray, absent_pairs: np.ndarray, params: FactorParams
+) -> np.ndarray:
+    """Solve the normal equations with one unknown per pair, by the Woodbury identity."""
+    _, size, rank = seen.shape
+    extra = params.confidence
+    weight, pull = (1, 1) if extra is None else (extra, extra + 1)
+    inverse = np.linalg.inv(absent_pairs + params.regularization * size * np.eye(rank))
+    turned = seen @ inverse
+    shares = np.linalg.solve(weight * (turned @ seen.mT) + np.eye(size), pull * targets[..., None])
+    return (shares.mT @ turned)[:, 0]
+
+
 def _user_vectors(block: _Block) -> Batches:
     vectors = to_lists(block.vectors.ravel(), len(block.users))
     yield pa.record_batch({"user": block.users, "x": vectors})
@@ -168,8 +186,9 @@ def _user_vectors(block: _Block) -> Batches:
 
 def _item_sums(params: FactorParams, n_shards: int, block: _Block) -> Batches:
     """The block's share of its items' equations, and with a null item the share that all have."""
-    links = block.item_places, block.user_places, block.targets
-    for places, equations in _equations(*links, block.vectors, params):
+    for places, entries in _alike(block.item_places):
+        seen = block.vectors[block.user_places[entries]]
+        equations = _equations(seen, block.targets[entries], params)
         item, shard = (column.combine_chunks() for column in block.items.take(places).columns)
         sums = to_lists(equations.ravel(), len(places))
         yield pa.record_batch({"item": item, "shard": shard, "x": sums})
@@ -193,29 +212,26 @@ def _solve_items(rank: int, batches: Batches) -> Batches:
         yield pa.record_batch(columns, ["item", "shard", "x"])
 
 
-def _equations(
-    ids: np.ndarray,
-    partners: np.ndarray,
-    targets: np.ndarray,
-    vectors: np.ndarray,
-    params: FactorParams,
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Chunks of ids with their present pairs' terms of the augmented normal equations."""
-    rank = vectors.shape[1]
+def _alike(ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Chunks of ids with equally many pairs, and for each id a row with its pairs' places."""
     order = np.argsort(ids, kind="stable")
-    present, starts, sizes = np.unique(ids[order], return_index=True, return_counts=True)
-    chunk_of = starts // _CHUNK_PAIRS + np.arange(len(starts)) // _CHUNK_IDS
-    for chunk in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(chunk_of)) + 1):
-        equations = np.empty((len(chunk), rank, rank + 1))
-        for size in np.unique(sizes[chunk]):
-            alike = np.flatnonzero(sizes[chunk] == size)
-            entries = order[starts[chunk[alike], None] + np.arange(size)]
-            seen = vectors[partners[entries]]
-            equations[alike] = seen.mT @ np.concatenate([seen, targets[entries, None]], axis=2)
-        if params.confidence is not None:
-            equations *= params.confidence + (np.arange(rank + 1) == rank)
-        equations[:, range(rank), range(rank)] += params.regularization * sizes[chunk, None]
-        yield present[chunk], equations
+    sizes = np.bincount(ids)
+    starts = sizes.cumsum() - sizes
+    for size in np.unique(sizes[sizes > 0]):
+        alike = np.flatnonzero(sizes == size)
+        step = min(_CHUNK_IDS, math.ceil(_CHUNK_PAIRS / size))
+        for chunk in np.split(alike, range(step, len(alike), step)):
+            yield chunk, order[starts[chunk, None] + np.arange(size)]
+
+
+def _equations(seen: np.ndarray, targets: np.ndarray, params: FactorParams) -> np.ndarray:
+    """The present pairs' terms of the augmented normal equations, given each id's partners."""
+    _, size, rank = seen.shape
+    equations = seen.mT @ np.concatenate([seen, targets[..., None]], axis=2)
+    if params.confidence is not None:
+        equations *= params.confidence + (np.arange(rank + 1) == rank)
+    equations[:, range(rank), range(rank)] += params.regularization * size
+    return equations
 
 
 def _gram(vectors: np.ndarray) -> np.ndarray:

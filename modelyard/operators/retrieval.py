@@ -60,12 +60,17 @@ def in_tie_order(items: pa.Table) -> pa.Table:
 def _search(users: ArrowRows, items: pa.Table, k: int) -> ArrowRows:
     queries = to_matrix(users["embedding"])
     vectors = to_matrix(items["embedding"])
-    picks = np.empty((len(users), min(k, len(items))), dtype=np.int64)
+    picks = np.zeros((len(users), min(k, len(items))), dtype=np.int64)
     scores = np.empty(picks.shape)
     for block in row_blocks(len(users), len(items)) if picks.size else ():
         block_scores = queries[block] @ vectors.T
-        picks[block] = best_columns(block_scores, picks.shape[1])
-        scores[block] = np.take_along_axis(block_scores, picks[block], axis=1)
+        if items.num_columns == 1:
+            # Nothing describes the items, so it does not matter which of them have the best scores.
+            block_scores.partition(-picks.shape[1], axis=1)
+            scores[block] = np.sort(block_scores[:, -picks.shape[1] :], axis=1)[:, ::-1]
+        else:
+            picks[block] = best_columns(block_scores, picks.shape[1])
+            scores[block] = np.take_along_axis(block_scores, picks[block], axis=1)
     return users.drop_columns("embedding").append_column("best", as_best(items, picks, scores))
 
 
