@@ -77,12 +77,40 @@ def all_matches(ours: np.ndarray, theirs: np.ndarray) -> list[Alignment]:
     return [match for excerpt in excerpts for match in exact_matches(ours, excerpt)]
 
 
-def dense_ranges(places: np.ndarray, share: float, width: int) -> tuple[np.ndarray, np.ndarray]:
+def break_costs(places: np.ndarray, words: np.ndarray, tail: int, share: float) -> np.ndarray:
+    """For each of the rising places, the least that a source's side of the break before it costs.
+
+    Between two runs of matches a source has ``tail`` unmatched shingles of its own, each costing
+    ``share``. It has fewer only as far as the words that end one run also begin the other, and a
+    match that is given up to that end costs 1. A run that is given up whole pays for both of its
+    breaks. Shingles have ``tail + 1`` words; hashes of ``words`` that collide only lower a cost.
+    """
+    costs = np.zeros(len(places))
+    after = np.flatnonzero(np.diff(places) > 1) + 1
+    if not len(after):
+        return costs
+    runs = np.diff(after, prepend=0, append=len(places))
+    costs[after] = np.minimum(np.minimum(runs[:-1], runs[1:]) / 2, share * tail)
+    steps = np.arange(2 * tail - 1)
+    endings = words.take(places[after - 1, None] + tail - steps, mode="clip")
+    beginnings = words.take(places[after, None] + steps, mode="clip")
+    overlaps, n_unmatched = endings[:, :, None] == beginnings[:, None], tail - 1
+    while overlaps.any():
+        number, *given_up = np.nonzero(overlaps)
+        np.minimum.at(costs, after[number], sum(given_up) + share * max(n_unmatched, 0))
+        overlaps, n_unmatched = overlaps[:, 1:, :-1] & overlaps[:, :-1, 1:], n_unmatched - 1
+    return costs
+
+
+def dense_ranges(
+    places: np.ndarray, share: float, width: int, costs: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
     """From each of the rising places, the longest range up to another that they fill to ``share``.
 
-    The ranges are half-open, and those narrower than ``width`` are left out.
+    The ranges are half-open, and those narrower than ``width`` are left out. Each place but a
+    range's first counts less by its entry of ``costs``.
     """
-    surplus = np.arange(len(places)) - share * places
+    surplus = np.arange(len(places)) - share * places - np.cumsum(costs)
     best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
     ends = places[np.searchsorted(-best_ahead, 1 - share - surplus + _TOLERANCE, "right") - 1] + 1
     wide = ends - places >= width

@@ -3,7 +3,9 @@
 Equal stretches count once. The holders of each shingle are tried from the earliest on, in growing
 batches. A stretch leaves the search only when no untried holder could cut another word of it: such
 a holder can match only shingles that still have untried holders, and those must lie densely enough
-to make a passage. So neither a common line nor a crowd of close copies is compared pair by pair.
+to make a passage, counting what every break between them must cost on the holder's side too. So
+neither a common line, a medley of common lines nor a crowd of close copies is compared pair by
+pair. Holders are looked up only by the rarest shingles, of which any that cuts more must have one.
 
 Stretches with the same holders are compared in one tile, which gets the shingles of each once.
 """
@@ -11,6 +13,7 @@ Stretches with the same holders are compared in one tile, which gets the shingle
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from functools import partial
 from typing import TYPE_CHECKING
 
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard import runtime
-from modelyard.llm.alignment import all_matches, chain, dense_ranges, has_dense_range
+from modelyard.llm.alignment import all_matches, break_costs, chain, dense_ranges, has_dense_range
 from modelyard.llm.arrays import bounds_of, chunks, overlap_counts, ranges, unpack_lists
 from modelyard.llm.frames import settle
 from modelyard.llm.postings import Batches
@@ -52,11 +55,11 @@ def leads_to_holders(
 ) -> list[DataFrame]:
     """Tables of the matches (doc_id, source, shift, start, end) with sources that cut more words.
 
-    A stretch has a ``doc_id``, the ``shingles`` from word ``origin`` on, and as ``cut`` the ranges
-    of words, counted from there, that are already known to be repeats.
+    A stretch has a ``doc_id``, the ``shingles`` from word ``origin`` on, a byte of the hash of
+    each of its ``words``, and as ``cut`` the ranges of those that are already known to be repeats.
     """
     with Workspace(stretches.sparkSession) as work:
-        first = F.min(F.struct(*_STRETCH, "cut")).alias("first")
+        first = F.min(F.struct(*_STRETCH, "cut", "words")).alias("first")
         distinct = stretches.groupBy("shingles").agg(first).select("first.*", "shingles")
         stretches = settle(distinct, work)
         shared = _holder_counts(stretches, work)
@@ -66,12 +69,14 @@ def leads_to_holders(
         if seekers.isEmpty():
             return []
         holders = _ranked_holders(stretches, seekers, work)
+        sources = _narrowed_to(stretches, holders, work)
+        work.discard(stretches)
         leads, n_tried = [], 0
         while not seekers.isEmpty():
             reach = max(n_tried, 1) * _GROWTH
             batch = holders.where(F.col("rank").between(n_tried + 1, reach))
             requests = _requests(seekers, batch, reach - n_tried, work)
-            found = settle(_compare(requests, seekers, stretches, rule), results)
+            found = settle(_compare(requests, seekers, sources, rule), results)
             leads.append(found.select("doc_id", "source", F.inline("leads")))
             remaining = _still_open(_with_cuts(seekers, found), reach, rule, work)
             work.discard(requests, seekers)
@@ -116,6 +121,13 @@ def _ranked_holders(stretches: DataFrame, seekers: DataFrame, work: Workspace) -
     return ordered.accumulate("rank").rows
 
 
+def _narrowed_to(stretches: DataFrame, holders: DataFrame, work: Workspace) -> DataFrame:
+    """The shingles of just the holders, so that no batch shuffles those of other stretches."""
+    wanted = settle(holders.select(*_STRETCH, F.lit(True).alias("wanted")).distinct(), work)
+    kept = lookup(stretches, wanted, *_STRETCH).where("wanted")
+    return settle(kept.select(*_STRETCH, "shingles"), work)
+
+
 def _requests(seekers: DataFrame, holders: DataFrame, n_ranks: int, work: Workspace) -> DataFrame:
     """Each stretch's earlier ``holders``, in pieces, with the ``tile`` that compares a piece."""
     holder = F.struct(F.col("doc_id").alias("source"), F.col("origin").alias("source_origin"))
@@ -133,14 +145,14 @@ def _requests(seekers: DataFrame, holders: DataFrame, n_ranks: int, work: Worksp
 
 
 def _compare(
-    requests: DataFrame, seekers: DataFrame, stretches: DataFrame, rule: PassageRule
+    requests: DataFrame, seekers: DataFrame, sources: DataFrame, rule: PassageRule
 ) -> DataFrame:
     """Per stretch and earlier holder that cuts more of it, the ranges ``cut`` and the ``leads``."""
     holders = requests.select("tile", F.inline("holders").alias(*_STRETCH)).distinct()
     requests = requests.join(seekers.select(*_STRETCH, "cut"), [*_STRETCH], "left")
     members = runtime.union_all([requests, holders]).groupBy("tile", *_STRETCH)
     members = members.agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("holders", "cut")))
-    members = members.join(stretches.drop("cut").hint("merge"), [*_STRETCH])
+    members = members.join(sources.hint("merge"), [*_STRETCH])
     schema = f"doc_id long, origin long, source long, cut {RANGES}, leads {_LEADS}"
 
     def align(tile: pa.Table) -> pa.Table:
@@ -153,13 +165,14 @@ def _compare(
 def _add_probes(rule: PassageRule, n_tried: int, batches: Batches) -> Batches:
     for batch in batches:
         probes = []
-        for shingles, cut, shared in zip(batch["shingles"], batch["cut"], batch["shared"]):
-            shingles = shingles.values.to_numpy()
-            places, n_others = (column.to_numpy() for column in shared.values.flatten())
-            places = np.sort(places[n_others > n_tried])
-            start, end = _promising(rule, places, len(shingles), cut)
-            useful = overlap_counts(start, end, len(shingles)) > 0
-            probes.append(np.unique(shingles[places[useful[places]]]))
+        columns = (batch[name] for name in ("shingles", "words", "cut", "shared"))
+        for shingles, words, cut, shared in zip(*columns, strict=True):
+            shingles, words = shingles.values.to_numpy(), np.frombuffer(words.as_py(), np.uint8)
+            places, counts = (column.to_numpy() for column in shared.values.flatten())
+            n_others = np.zeros(len(shingles), np.int64)
+            n_others[places] = counts
+            uncut = _uncut_before(rule, len(shingles), cut)
+            probes.append(np.unique(shingles[_rarest(rule, n_others, n_tried, words, uncut)]))
         batch = batch.append_column("probes", pa.array(probes, pa.list_(pa.int64())))
         yield batch.filter(batch["probes"].value_lengths().to_numpy() > 0)
 
@@ -227,13 +240,37 @@ class _TileShingles:
         return kept
 
 
+def _rarest(
+    rule: PassageRule, n_others: np.ndarray, n_tried: int, words: np.ndarray, uncut: np.ndarray
+) -> np.ndarray:
+    """The places of the rarest shingles without which no untried holder can cut another word."""
+    places = np.flatnonzero(n_others > n_tried)
+    start, end = _promising(rule, places, uncut)
+    if len(start):
+        start, end = _promising(rule, places, uncut, words)
+    if not len(start):
+        return start
+    places = places[overlap_counts(start, end, len(n_others))[places] > 0]
+    counts = n_others[places]
+
+    def suffices(count: int) -> bool:
+        return not len(_promising(rule, places[counts > count], uncut, words)[0])
+
+    levels = np.unique(counts)
+    return places[counts <= levels[bisect_left(levels[:-1], True, key=suffices)]]
+
+
 def _promising(
-    rule: PassageRule, places: np.ndarray, n_shingles: int, cut: pa.ListScalar
+    rule: PassageRule, places: np.ndarray, uncut: np.ndarray, words: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ranges with an uncut word that matches at these places could make into a passage."""
-    start, end = dense_ranges(places, rule.threshold, rule.width)
-    uncut = _uncut_before(rule, n_shingles, cut)
-    gains = uncut[end + rule.shingle_words - 1] > uncut[start]
+    """The ranges with an uncut word that matches at these places could make into a passage.
+
+    Without ``words`` the test is quicker and lets more ranges pass.
+    """
+    tail = rule.shingle_words - 1
+    costs = 0.0 if words is None else break_costs(places, words, tail, rule.threshold)
+    start, end = dense_ranges(places, rule.threshold, rule.width, costs)
+    gains = uncut[end + tail] > uncut[start]
     return start[gains], end[gains]
 
 

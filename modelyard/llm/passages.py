@@ -201,7 +201,8 @@ def _crowded_stretches(
     own = crowded.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("own"))
     rows = lookup(texts, settle(own, work), "doc_id").where("own IS NOT NULL")
     rows = attach(rows, F.col("doc_id"), evidence, "evidence")
-    schema = f"stretches array<struct<origin: long, shingles: array<long>, cut: {RANGES}>>"
+    fields = f"origin: long, shingles: array<long>, words: binary, cut: {RANGES}"
+    schema = f"stretches array<struct<{fields}>>"
     columns = map(F.col, ("text", "own", "evidence"))
     hashed = from_texts(partial(_hash_stretches, rule), schema, *columns).alias("hashed")
     return rows.select("doc_id", hashed).select("doc_id", F.inline("hashed.stretches"))
@@ -292,13 +293,16 @@ def _hash_stretches(
     start, end = (column.to_numpy() for column in stretches.flatten())
     number = owners_of(by_text)
     by_stretch, places = words.places(number, start, end + rule.width - 1, rule.shingle_words)
-    extents = zip(words.bounds[number] + start, np.diff(by_stretch) + rule.shingle_words - 1)
-    runs = [np.stack(true_runs(removed[first : first + size])) for first, size in extents]
+    firsts, sizes = words.bounds[number] + start, np.diff(by_stretch) + rule.shingle_words - 1
+    extents = list(map(slice, firsts, firsts + sizes))
+    word_bytes = words.hashes.astype(np.uint8).tobytes()
+    runs = [np.stack(true_runs(removed[extent])) for extent in extents]
     opens, closes = np.hstack([np.zeros((2, 0), np.int64), *runs])
     by_run = bounds_of([own.shape[1] for own in runs])
     hashed = arrow_structs(
         origin=start,
         shingles=arrow_lists(by_stretch, shingles[places].view(np.int64)),
+        words=pa.array([word_bytes[extent] for extent in extents], pa.binary()),
         cut=arrow_lists(by_run, arrow_structs(start=opens, end=closes)),
     )
     return arrow_structs(stretches=arrow_lists(by_text, hashed))

@@ -8,8 +8,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modelyard.llm import queries
-from modelyard.llm.alignment import dense_ranges, has_dense_range
+from modelyard.llm import holders, queries
+from modelyard.llm.alignment import all_matches, break_costs, chain, dense_ranges, has_dense_range
 from modelyard.llm.excerpts import PAGE_SHINGLES
 from modelyard.llm.passages import remove_repeated_passages
 from modelyard.llm.windows import compact_windows
@@ -153,6 +153,43 @@ def test_screening_many_holders_agrees_with_the_ranges_of_each(flags, width):
     assert has_dense_range(filled, 0.8, np.arange(len(flags)) + width).tolist() == expected
 
 
+def test_the_cost_of_breaks_rules_out_no_passage_that_verifies():
+    draw, n_passages = random.Random(0), 0
+    for _ in range(3_000):
+        size, n_kinds = draw.randint(1, 5), draw.choice([2, 3, 6, 50])
+        share = draw.choice([0.5, 0.65, 0.8])
+        ours = draw.choices(range(n_kinds), k=50)
+        theirs = list(ours)
+        for place in draw.sample(range(40), draw.randint(1, 4)):
+            inserted = draw.choices(range(n_kinds), k=draw.randint(0, 1))
+            theirs[place : place + draw.randint(0, 5)] = inserted
+        own, other = (
+            np.array([hash(tuple(words[n : n + size])) for n in range(len(words) - size + 1)])
+            for words in (ours, theirs)
+        )
+        held_elsewhere = np.array([draw.random() < 0.1 for _ in own])
+        places = np.flatnonzero(np.isin(own, other) | held_elsewhere)
+        costs = break_costs(places, np.array(ours), size - 1, share)
+        ends = dict(zip(*dense_ranges(places, share, 1, costs), strict=True))
+        for passage in chain(all_matches(own, other), share):
+            assert ends[passage.start] >= passage.end
+            n_passages += 1
+    assert n_passages > 3_000
+
+
+def test_medleys_of_common_lines_are_not_compared_pair_by_pair(spark, monkeypatch):
+    lines = [made_up_words(22, seed) for seed in range(13)]
+    orders = [(n, n + step, n + 2 * step) for n in range(13) for step in range(1, 13)]
+    variants = [
+        [*lines[a % 13], f"first-{n}", *lines[b % 13], f"second-{n}", *lines[c % 13]]
+        for n, (a, b, c) in enumerate(orders)
+    ]
+    searches, requests = [], holders._requests
+    monkeypatch.setattr(holders, "_requests", lambda *given: searches.append(1) or requests(*given))
+    removed = removed_from(spark, [inside(words, number) for number, words in enumerate(variants)])
+    assert not any(removed) and not searches
+
+
 def test_only_the_similarity_limits_the_length_of_an_edit(spark):
     variants = []
     for seed, n_inserted in enumerate((11, 14, 15)):
