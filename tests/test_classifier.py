@@ -100,6 +100,22 @@ def test_small_nodes_are_finished_in_one_job_and_aucs_are_taken_in_strides(
     assert len(jobs) <= params.max_trees * jobs_per_tree + 4
 
 
+def level_jobs(planted, monkeypatch, params):
+    """Fit in many tasks, compare with the trees of one, and count the jobs that sum a level."""
+    expected = BoostedClassifier.fit(planted, FEATURES, "y", params, 0)
+    monkeypatch.setattr(runtime, "TASK_ROWS", 100)
+    jobs, reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda *given: jobs.append(1) or reduce(*given))
+    fitted = BoostedClassifier.fit(planted, FEATURES, "y", params, 0)
+    assert fitted.history == expected.history
+    assert [tree.tolist() for tree in fitted.forest] == [tree.tolist() for tree in expected.forest]
+    return len(jobs)
+
+
+def test_branches_start_right_below_the_root_if_they_fit_a_task(planted, monkeypatch):
+    assert level_jobs(planted, monkeypatch, BoostingParams(max_trees=3)) == 3
+
+
 def test_gain_and_leaves_of_a_hand_computed_stump(spark):
     # Even odds at first, so each row has curvature 1/4 and slope 1/2 or -1/2.
     rows = spark.range(40).selectExpr("id AS x", "int(id >= 20) AS y", "'train' AS side")
