@@ -116,6 +116,12 @@ def test_branches_start_right_below_the_root_if_they_fit_a_task(planted, monkeyp
     assert level_jobs(planted, monkeypatch, BoostingParams(max_trees=3)) == 3
 
 
+@pytest.mark.parametrize(("shuffle_rows", "fits"), [(250, True), (60, False)])
+def test_a_branch_takes_four_loads_of_rows_and_no_more(planted, monkeypatch, shuffle_rows, fits):
+    monkeypatch.setattr(runtime, "SHUFFLE_ROWS", shuffle_rows)
+    assert (level_jobs(planted, monkeypatch, BoostingParams(max_trees=3)) == 3) == fits
+
+
 def test_gain_and_leaves_of_a_hand_computed_stump(spark):
     # Even odds at first, so each row has curvature 1/4 and slope 1/2 or -1/2.
     rows = spark.range(40).selectExpr("id AS x", "int(id >= 20) AS y", "'train' AS side")
