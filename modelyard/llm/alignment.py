@@ -10,10 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from modelyard.llm.arrays import true_runs
+from modelyard.llm.arrays import opens_run, ranges, true_runs
 
 # Keeps a range that lies exactly at a threshold from failing by binary rounding.
 _TOLERANCE = 1e-7
+# Two texts with more pairs of equal shingles than this, per shingle, count as periodic.
+_PAIRS_PER_SHINGLE = 16
 
 
 class Excerpt(NamedTuple):
@@ -60,6 +62,22 @@ def exact_matches(ours: np.ndarray, excerpt: Excerpt) -> list[Alignment]:
 
 def all_matches(ours: np.ndarray, theirs: np.ndarray) -> list[Alignment]:
     """The stretches in which two lists of shingles are equal, at any shift."""
+    order = np.argsort(theirs)
+    keys = theirs[order]
+    firsts = keys.searchsorted(ours)
+    n_found = keys.searchsorted(ours, "right") - firsts
+    if n_found.sum() > _PAIRS_PER_SHINGLE * (len(ours) + len(theirs)):
+        return _periodic_matches(ours, theirs)
+    here, stride = np.arange(len(ours)).repeat(n_found), len(ours) + 1
+    # Numbered by shift and place, the pairs of one match are consecutive.
+    pairs = np.sort((order[ranges(firsts, n_found)] - here) * stride + here)
+    opens = np.flatnonzero(opens_run(pairs - np.arange(len(pairs))))
+    (shift, start), size = np.divmod(pairs[opens], stride), np.diff(opens, append=len(pairs))
+    fields = start, start + size, start + shift, start + shift + size, size
+    return list(map(Alignment, *(field.tolist() for field in fields)))
+
+
+def _periodic_matches(ours: np.ndarray, theirs: np.ndarray) -> list[Alignment]:
     keys, firsts, counts = np.unique(theirs, return_index=True, return_counts=True)
     index = np.searchsorted(keys[:-1], ours)
     n_found = counts[index] * (keys[index] == ours)
@@ -129,8 +147,11 @@ def has_dense_range(filled: np.ndarray, share: float, least_ends: np.ndarray) ->
     return (filled[:, starts] & (gained >= share - 1 - _TOLERANCE)).any(axis=1)
 
 
-def chain(matches: Iterable[Alignment], threshold: float) -> list[Alignment]:
-    """The longest series of neighbouring matches that are similar enough. They may overlap."""
+def chain(matches: Iterable[Alignment], threshold: float, width: int = 0) -> list[Alignment]:
+    """The longest series of neighbouring matches that are similar enough. They may overlap.
+
+    Series narrower than ``width`` may be left out.
+    """
     paths: list[list[Alignment]] = []
     for current in sorted(matches, key=lambda match: (match.start, -match.end)):
         if paths and current.end <= paths[-1][-1].end:
@@ -138,7 +159,8 @@ def chain(matches: Iterable[Alignment], threshold: float) -> list[Alignment]:
         if not paths or paths[-1][-1].followed_by(current) is None:
             paths.append([])
         paths[-1].append(current)
-    return [series for path in paths for series in _longest_series(path, threshold)]
+    wide = (path for path in paths if path[-1].end - path[0].start >= width)
+    return [series for path in wide for series in _longest_series(path, threshold)]
 
 
 def _longest_series(path: list[Alignment], threshold: float) -> Iterator[Alignment]:

@@ -27,8 +27,9 @@ from modelyard.llm.alignment import all_matches, break_costs, chain, dense_range
 from modelyard.llm.arrays import bounds_of, chunks, overlap_counts, ranges, unpack_lists
 from modelyard.llm.frames import settle
 from modelyard.llm.postings import Batches
+from modelyard.llm.tallies import SharedShingles
 from modelyard.operators.ordered import OrderedGroups
-from modelyard.operators.skew import lookup
+from modelyard.operators.skew import fits_broadcast, lookup
 from modelyard.sources.workspace import Workspace
 
 if TYPE_CHECKING:
@@ -38,6 +39,7 @@ RANGES = "array<struct<start: long, end: long>>"
 _ARROW_RANGES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _LEADS = "array<struct<shift: long, start: long, end: long>>"
 _ARROW_LEADS = pa.list_(pa.struct(dict.fromkeys(("shift", "start", "end"), pa.int64())))
+_SHARED = "array<struct<place: long, n_others: long>>"
 _STRETCH = ("doc_id", "origin")
 _ARROW_FOUND = pa.struct(
     dict.fromkeys((*_STRETCH, "source"), pa.int64()) | {"cut": _ARROW_RANGES, "leads": _ARROW_LEADS}
@@ -61,39 +63,31 @@ def leads_to_holders(
     with Workspace(stretches.sparkSession) as work:
         first = F.min(F.struct(*_STRETCH, "cut", "words")).alias("first")
         distinct = stretches.groupBy("shingles").agg(first).select("first.*", "shingles")
-        stretches = settle(distinct, work)
-        shared = _holder_counts(stretches, work)
-        seekers = lookup(stretches, shared, *_STRETCH).where("shared IS NOT NULL")
-        seekers = _still_open(seekers, 0, rule, work)
-        work.discard(shared)
+        stretches = settle(distinct.withColumn("serial", F.monotonically_increasing_id()), work)
+        shared = SharedShingles(stretches, work)
+        schema = f"{stretches.drop('serial').schema.toDDL()}, shared {_SHARED}, probes array<long>"
+        seekers = settle(shared.map_counted(partial(_first_probes, rule), schema), work)
         if seekers.isEmpty():
             return []
-        holders = _ranked_holders(stretches, seekers, work)
-        sources = _narrowed_to(stretches, holders, work)
-        work.discard(stretches)
+        holders = _ranked_holders(shared, seekers, work)
+        work.discard(shared.tallies)
         leads, n_tried = [], 0
         while not seekers.isEmpty():
             reach = max(n_tried, 1) * _GROWTH
-            batch = holders.where(F.col("rank").between(n_tried + 1, reach))
-            requests = _requests(seekers, batch, reach - n_tried, work)
+            requests = _requests(seekers, holders, n_tried, reach, work)
+            sources = _narrowed_to(stretches, requests, work)
             found = settle(_compare(requests, seekers, sources, rule), results)
             leads.append(found.select("doc_id", "source", F.inline("leads")))
-            remaining = _still_open(_with_cuts(seekers, found), reach, rule, work)
+            unfinished = seekers.join(requests.where("unfinished"), [*_STRETCH], "left_semi")
+            remaining = _still_open(_with_cuts(unfinished, found), reach, rule, work)
             work.discard(requests, seekers)
             seekers, n_tried = remaining, reach
         return leads
 
 
-def _holder_counts(stretches: DataFrame, work: Workspace) -> DataFrame:
-    """As ``shared``, the places of a stretch's shingles that occur earlier, and how often else."""
-    places = stretches.select(*_STRETCH, F.posexplode("shingles").alias("place", "key"))
-    totals = "min(doc_id) AS first", "max(doc_id) AS last", "count(*) - 1 AS n_others"
-    keys = places.groupBy("key").agg(*map(F.expr, totals)).where("last > first").drop("last")
-    keys = settle(keys, work)
-    later = lookup(places, keys, "key").where("first < doc_id").groupBy(*_STRETCH)
-    shared = settle(later.agg(F.collect_list(F.struct("place", "n_others")).alias("shared")), work)
-    work.discard(keys)
-    return shared
+def _first_probes(rule: PassageRule, counted: pa.Table) -> pa.Table:
+    schema = counted.schema.append(pa.field("probes", pa.list_(pa.int64())))
+    return pa.Table.from_batches(_add_probes(rule, 0, filter(len, counted.to_batches())), schema)
 
 
 def _still_open(seekers: DataFrame, n_tried: int, rule: PassageRule, work: Workspace) -> DataFrame:
@@ -109,34 +103,41 @@ def _with_cuts(seekers: DataFrame, found: DataFrame) -> DataFrame:
     return seekers.drop("more", "probes")
 
 
-def _ranked_holders(stretches: DataFrame, seekers: DataFrame, work: Workspace) -> DataFrame:
+def _ranked_holders(shared: SharedShingles, seekers: DataFrame, work: Workspace) -> DataFrame:
     """The stretches that hold each probed ``key``, with their ``rank`` from the earliest on."""
-    keys = seekers.select(F.explode("probes").alias("key"), F.lit(True).alias("probed")).distinct()
-    keys = settle(keys, work)
-    held = stretches.select(*_STRETCH, F.explode(F.array_distinct("shingles")).alias("key"))
-    held = settle(lookup(held, keys, "key").where("probed").drop("probed"), work)
+    held = settle(shared.holders_of(seekers.select(F.explode("probes").alias("key"))), work)
     keep = partial(settle, workspace=work)
     ordered = OrderedGroups.of(held, ["key"], _STRETCH, n_rows=held.count(), keep=keep)
-    work.discard(keys, held)
+    work.discard(held)
     return ordered.accumulate("rank").rows
 
 
-def _narrowed_to(stretches: DataFrame, holders: DataFrame, work: Workspace) -> DataFrame:
-    """The shingles of just the holders, so that no batch shuffles those of other stretches."""
-    wanted = settle(holders.select(*_STRETCH, F.lit(True).alias("wanted")).distinct(), work)
-    kept = lookup(stretches, wanted, *_STRETCH).where("wanted")
-    return settle(kept.select(*_STRETCH, "shingles"), work)
+def _narrowed_to(stretches: DataFrame, requests: DataFrame, work: Workspace) -> DataFrame:
+    """The shingles to compare. If the requests name few stretches, no others are shuffled."""
+    holders = requests.select(F.inline("holders").alias(*_STRETCH))
+    wanted = settle(holders.union(requests.select(*_STRETCH)).distinct(), work)
+    if fits_broadcast(wanted):
+        stretches = stretches.join(F.broadcast(wanted), [*_STRETCH], "left_semi")
+    return stretches.select(*_STRETCH, "shingles")
 
 
-def _requests(seekers: DataFrame, holders: DataFrame, n_ranks: int, work: Workspace) -> DataFrame:
-    """Each stretch's earlier ``holders``, in pieces, with the ``tile`` that compares a piece."""
-    holder = F.struct(F.col("doc_id").alias("source"), F.col("origin").alias("source_origin"))
-    by_key = settle(holders.groupBy("key").agg(F.collect_list(holder).alias("holders")), work)
+def _requests(
+    seekers: DataFrame, holders: DataFrame, n_tried: int, reach: int, work: Workspace
+) -> DataFrame:
+    """Each stretch's next earlier ``holders``, in pieces, with the ``tile`` that compares a piece.
+
+    More can follow only if one of them has the rank ``reach``; its piece is ``unfinished``.
+    """
+    batch = holders.where(F.col("rank").between(n_tried + 1, reach))
+    holder = F.expr(f"struct(doc_id AS source, origin AS source_origin, rank = {reach} AS last)")
+    by_key = settle(batch.groupBy("key").agg(F.collect_list(holder).alias("holders")), work)
     probes = lookup(seekers.select(*_STRETCH, F.explode("probes").alias("key")), by_key, "key")
-    pairs = probes.select(*_STRETCH, F.inline("holders")).where("source < doc_id").distinct()
-    piece = F.pmod(F.xxhash64("source"), F.lit(math.ceil(n_ranks / _TILE_SIDE))).alias("piece")
+    pairs = probes.select(*_STRETCH, F.inline("holders")).where("source < doc_id")
+    pairs = pairs.groupBy(*_STRETCH, "source", "source_origin").agg(F.bool_or("last").alias("last"))
+    piece = F.pmod(F.xxhash64("source"), F.lit(math.ceil((reach - n_tried) / _TILE_SIDE)))
     own = F.sort_array(F.collect_list(F.struct("source", "source_origin"))).alias("holders")
-    pieces = settle(pairs.groupBy(*_STRETCH, piece).agg(own).drop("piece"), work)
+    pieces = pairs.groupBy(*_STRETCH, piece.alias("piece"))
+    pieces = settle(pieces.agg(own, F.bool_or("last").alias("unfinished")).drop("piece"), work)
     n_tiles = max(runtime.task_count(pieces.sparkSession), math.ceil(pieces.count() / _TILE_SIDE))
     alike = pieces.repartitionByRange(n_tiles, F.col("holders")[0], *_STRETCH)
     requests = settle(alike.withColumn("tile", F.spark_partition_id()), work)
@@ -198,7 +199,7 @@ def _align(rule: PassageRule, tile: pa.Table) -> pa.Table:
             matches = all_matches(ours, shingles.of(holder))
             gained = [
                 (start, end + tail)
-                for start, end, *_ in chain(matches, rule.threshold)
+                for start, end, *_ in chain(matches, rule.threshold, rule.width)
                 if end >= least_ends[start]
             ]
             placed = (

@@ -21,7 +21,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.alignment import Excerpt, chain, exact_matches
@@ -32,6 +32,7 @@ from modelyard.llm.arrays import (
     bounds_of,
     chunks,
     opens_run,
+    overlap_counts,
     owners_of,
     scramble,
     true_runs,
@@ -105,15 +106,14 @@ def remove_repeated_passages(
     with Workspace(docs.sparkSession) as work:
         marks = _window_leads(texts, rule, work)
         spans = _spans(texts, marks, rule, work)
-        evidence = settle(_evidence(texts, spans, marks.where("partly"), rule, work))
+        repeats = settle(_all_repeats(texts, spans, marks.where("partly"), rule, work))
 
     name = unused_name(docs, "_repeats")
     found = F.col(name)
     schema = f"text string, n_removed_words long, passages {_PASSAGES}"
-    # Only texts with something to verify are handed to Python.
-    suspect = F.when(found.isNotNull(), named(text))
-    verified = from_texts(partial(_cut, rule), schema, suspect, found)
-    rows = attach(docs, named(doc_id).cast("long"), evidence, name).withColumn(name, verified)
+    # Only texts with something to cut are handed to Python.
+    cut = from_texts(_cut, schema, F.when(found.isNotNull(), named(text)), found)
+    rows = attach(docs, _text_key(named(doc_id), named(text)), repeats, name).withColumn(name, cut)
     changes = {
         text: F.coalesce(found["text"], named(text)),
         "n_removed_words": found["n_removed_words"],
@@ -179,33 +179,42 @@ def _hulls(spans: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id", "source", "shift").agg(*hull)
 
 
-def _evidence(
+def _text_key(doc_id: Column, text: Column) -> Column:
+    """Passages are cut only from the text that they were verified on, even if an id repeats."""
+    return F.struct(doc_id.cast("long").alias("id"), F.xxhash64(text.cast("string")).alias("hash"))
+
+
+def _all_repeats(
     texts: DataFrame, spans: DataFrame, crowded: DataFrame, rule: PassageRule, work: Workspace
 ) -> DataFrame:
-    """Per document, the shingles that its spans point to, and those of holders that cut more."""
-    evidence = fetch_excerpts(texts, spans, rule.shingle_words, work)
-    found = leads_to_holders(_crowded_stretches(texts, crowded, evidence, rule, work), rule, work)
-    if not found:
-        return evidence
-    more = union_all(found)
-    changed = settle(more.select("doc_id", F.lit(True).alias("changed")).distinct(), work)
-    spans = lookup(spans, changed, "doc_id").where("changed").drop("changed").unionByName(more)
-    unchanged = lookup(evidence, changed, "doc_id").where("changed IS NULL").drop("changed")
-    return unchanged.union(fetch_excerpts(texts, _hulls(spans), rule.shingle_words, work))
-
-
-def _crowded_stretches(
-    texts: DataFrame, crowded: DataFrame, evidence: DataFrame, rule: PassageRule, work: Workspace
+    """Per ``key`` of a text, its passages: by its spans, and by the holders that cut more."""
+    verified = _verify(texts, spans, crowded, rule, work)
+    if found := leads_to_holders(verified.select("doc_id", F.inline("stretches")), rule, work):
+        more = union_all(found)
+        changed = settle(more.select("doc_id", F.lit(True).alias("changed")).distinct(), work)
+        spans = lookup(spans, changed, "doc_id").where("changed").drop("changed").unionByName(more)
+        unchanged = lookup(verified, changed, "doc_id").where("changed IS NULL").drop("changed")
+        verified = unchanged.union(_verify(texts, _hulls(spans), crowded.limit(0), rule, work))
+    return verified.select("key", "passages").where("size(passages) > 0").distinct()
+
+
+def _verify(
+    texts: DataFrame, spans: DataFrame, crowded: DataFrame, rule: PassageRule, results: Workspace
 ) -> DataFrame:
-    """The shingles of each crowded stretch, and the ranges of its words that the evidence cuts."""
-    own = crowded.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("own"))
-    rows = lookup(texts, settle(own, work), "doc_id").where("own IS NOT NULL")
-    rows = attach(rows, F.col("doc_id"), evidence, "evidence")
+    """Each text's ``passages``, and its crowded ``stretches`` with the ranges that those cut."""
     fields = f"origin: long, shingles: array<long>, words: binary, cut: {RANGES}"
-    schema = f"stretches array<struct<{fields}>>"
-    columns = map(F.col, ("text", "own", "evidence"))
-    hashed = from_texts(partial(_hash_stretches, rule), schema, *columns).alias("hashed")
-    return rows.select("doc_id", hashed).select("doc_id", F.inline("hashed.stretches"))
+    schema = f"passages {_PASSAGES}, stretches array<struct<{fields}>>"
+    stretches = crowded.select("doc_id", F.struct("start", "end").alias("own"))
+    with Workspace(texts.sparkSession) as work:
+        evidence = fetch_excerpts(texts, spans, rule.shingle_words, work)
+        suspects = union_all([stretches, evidence.select("doc_id")]).groupBy("doc_id")
+        own = settle(suspects.agg(F.collect_list("own").alias("own")), work)
+        rows = lookup(texts, own, "doc_id").where("own IS NOT NULL")
+        rows = attach(rows, F.col("doc_id"), evidence, "evidence")
+        columns = map(F.col, ("text", "own", "evidence"))
+        found = from_texts(partial(_passages_and_stretches, rule), schema, *columns).alias("found")
+        rows = rows.select("doc_id", _text_key(F.col("doc_id"), F.col("text")).alias("key"), found)
+        return settle(rows.select("doc_id", "key", "found.*"), results)
 
 
 def _windows(rule: PassageRule, batch: pa.RecordBatch) -> Postings:
@@ -283,12 +292,12 @@ def _hash_passages(rule: PassageRule, texts: pa.Array, stretches: pa.Array) -> p
     )
 
 
-def _hash_stretches(
+def _passages_and_stretches(
     rule: PassageRule, texts: pa.Array, stretches: pa.Array, evidence: pa.Array
 ) -> pa.Array:
     words = Words.of(texts, fold_case=True)
     shingles = words.shingles(rule.shingle_words)
-    removed, _ = _repeats(rule, words, shingles, evidence)
+    removed, passages = _repeats(rule, words, shingles, evidence)
     by_text, stretches = unpack_lists(stretches)
     start, end = (column.to_numpy() for column in stretches.flatten())
     number = owners_of(by_text)
@@ -305,12 +314,12 @@ def _hash_stretches(
         words=pa.array([word_bytes[extent] for extent in extents], pa.binary()),
         cut=arrow_lists(by_run, arrow_structs(start=opens, end=closes)),
     )
-    return arrow_structs(stretches=arrow_lists(by_text, hashed))
+    return arrow_structs(passages=passages, stretches=arrow_lists(by_text, hashed))
 
 
 def _repeats(
     rule: PassageRule, words: Words, shingles: np.ndarray, evidence: pa.Array
-) -> tuple[np.ndarray, list[list[tuple]]]:
+) -> tuple[np.ndarray, pa.Array]:
     """Which words the evidence shows to be repeats, and each text's passages."""
     shingles = shingles.astype(np.int32)
     removed = np.zeros(len(shingles), bool)
@@ -318,21 +327,23 @@ def _repeats(
     for number, source, excerpts in excerpts_by_source(evidence):
         own = slice(words.bounds[number], words.bounds[number + 1])
         found[number] += _verified(rule, shingles[own], removed[own], source, excerpts)
-    return removed, found
-
-
-def _cut(rule: PassageRule, texts: pa.Array, evidence: pa.Array) -> pa.Array:
-    words = Words.of(texts, fold_case=True)
-    removed, found = _repeats(rule, words, words.shingles(rule.shingle_words), evidence)
-
     layout = [*((name, np.int64) for name in _PASSAGE_FIELDS), ("similarity", np.float64)]
     passages = np.array([passage for own in found for passage in sorted(own)], layout)
     passages = arrow_structs(**{name: passages[name] for name, _ in layout})
-    rest = [_without(words, number, removed) if own else None for number, own in enumerate(found)]
+    return removed, arrow_lists(bounds_of([len(own) for own in found]), passages)
+
+
+def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
+    words = Words.of(texts)
+    by_text, passages = unpack_lists(passages)
+    origins = words.bounds[owners_of(by_text)]
+    start, end = (origins + column.to_numpy() for column in passages.flatten()[:2])
+    removed = overlap_counts(start, end, len(words.starts)) > 0
+    rest = [_without(words, n, removed) if own else None for n, own in enumerate(np.diff(by_text))]
     return arrow_structs(
         text=pa.array(rest, pa.string()),
         n_removed_words=words.per_text(removed),
-        passages=arrow_lists(bounds_of([len(own) for own in found]), passages),
+        passages=arrow_lists(by_text, passages),
     )
 
 
@@ -345,7 +356,7 @@ def _verified(
         return
     whole = ours[: max(len(ours) - tail, 0)]
     matches = (match for excerpt in excerpts for match in exact_matches(whole, excerpt))
-    for match in chain(matches, rule.threshold):
+    for match in chain(matches, rule.threshold, rule.width):
         start, end = match.start, match.end + tail
         if end - start >= rule.min_words and not removed[start:end].all():
             removed[start:end] = True

@@ -8,11 +8,12 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modelyard.llm import holders, queries
+from modelyard.llm import alignment, holders, queries, tallies
 from modelyard.llm.alignment import all_matches, break_costs, chain, dense_ranges, has_dense_range
 from modelyard.llm.excerpts import PAGE_SHINGLES
 from modelyard.llm.passages import remove_repeated_passages
 from modelyard.llm.windows import compact_windows
+from modelyard.sources.workspace import Workspace
 from tests.helpers import shared_entries
 from tests.llm.texts import (
     ODD_ROWS,
@@ -190,6 +191,48 @@ def test_medleys_of_common_lines_are_not_compared_pair_by_pair(spark, monkeypatc
     assert not any(removed) and not searches
 
 
+def test_later_holders_keep_no_stretch_in_the_search(spark, monkeypatch):
+    passage = made_up_words(200, 0)
+    variants = [passage[start : start + 49] for start in range(0, 152, 15)]
+    variants += [passage, *(edited(passage, [20 + 2 * n], n) for n in range(80))]
+    searches, requests = [], holders._requests
+    monkeypatch.setattr(holders, "_requests", lambda *given: searches.append(1) or requests(*given))
+    removed = removed_from(spark, [inside(words, number) for number, words in enumerate(variants)])
+    assert removed == [0] * 12 + [200] * 80 and len(searches) == 1
+
+
+def test_packed_tallies_equal_a_plain_count(spark, monkeypatch):
+    draw = random.Random(0)
+    keys = [draw.getrandbits(64) - 2**63 for _ in range(300)]
+    rows = [(n // 2, n % 2, draw.choices(keys, k=20), n) for n in range(30)]
+    counts = Counter(key for row in rows for key in row[2])
+    firsts = {key: row[0] for row in reversed(rows) for key in row[2]}
+    cells = [(*row[:2], place, key) for row in rows for place, key in enumerate(row[2])]
+    asked = [key for key in keys[:50] if counts[key] > 1]
+    schema = "doc_id long, origin long, shingles array<long>"
+    monkeypatch.setattr(tallies, "CHUNK_SHINGLES", 100)
+    with Workspace(spark) as work:
+        shared = tallies.SharedShingles(spark.createDataFrame(rows, f"{schema}, serial long"), work)
+        counted = shared.map_counted(lambda rows: rows, f"{schema}, shared {holders._SHARED}")
+        counted = counted.selectExpr("doc_id", "origin", "inline(shared)").collect()
+        held = shared.holders_of(spark.createDataFrame(zip(asked), "key long")).collect()
+    assert sorted(counted) == [(*at, counts[key] - 1) for *at, key in cells if firsts[key] < at[0]]
+    assert sorted(held) == sorted({(*at, key) for *at, _, key in cells if key in asked})
+
+
+@given(*[st.lists(st.integers(0, 5), min_size=1, max_size=30).map(np.array)] * 2)
+@settings(deadline=None, database=None)
+def test_matches_by_pairs_equal_matches_by_shifts(ours, theirs):
+    assert all_matches(ours, theirs) == alignment._periodic_matches(ours, theirs)
+
+
+def test_of_two_texts_with_one_id_only_the_repeat_is_cut(spark):
+    passage, other = (" ".join(made_up_words(60, seed)) for seed in range(2))
+    rows = [(0, passage), (1, passage), (1, other)]
+    cut = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(cut.select("doc_id", "text").collect()) == [(0, passage), (1, ""), (1, other)]
+
+
 def test_only_the_similarity_limits_the_length_of_an_edit(spark):
     variants = []
     for seed, n_inserted in enumerate((11, 14, 15)):
