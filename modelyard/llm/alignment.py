@@ -141,10 +141,30 @@ def has_dense_range(filled: np.ndarray, share: float, least_ends: np.ndarray) ->
     A half-open range counts only if it reaches the entry of ``least_ends`` for its start.
     """
     surplus = filled.cumsum(axis=1) - share * np.arange(filled.shape[1])
-    best_ahead = np.maximum.accumulate(np.where(filled, surplus, -np.inf)[:, ::-1], axis=1)[:, ::-1]
+    return _rises(filled, surplus + share - 1, surplus, least_ends)
+
+
+def has_similar_range(
+    firsts: np.ndarray, lasts: np.ndarray, share: float, least_ends: np.ndarray
+) -> np.ndarray:
+    """Like ``has_dense_range``, but what lies between the matches in a source counts too.
+
+    Each row gives the first and the last place of every shingle in one source. The last is -1
+    where the source lacks the shingle.
+    """
+    filled = lasts >= 0
+    surplus = (1 + share) * filled.cumsum(axis=1) - share * np.arange(filled.shape[1])
+    return _rises(filled, surplus - share * lasts + share - 1, surplus - share * firsts, least_ends)
+
+
+def _rises(
+    filled: np.ndarray, at_starts: np.ndarray, at_ends: np.ndarray, least_ends: np.ndarray
+) -> np.ndarray:
+    """Which rows have a long enough range between set flags that ends no lower than it starts."""
+    best_ahead = np.maximum.accumulate(np.where(filled, at_ends, -np.inf)[:, ::-1], axis=1)[:, ::-1]
     starts = np.flatnonzero(least_ends <= filled.shape[1])
-    gained = best_ahead[:, least_ends[starts] - 1] - surplus[:, starts]
-    return (filled[:, starts] & (gained >= share - 1 - _TOLERANCE)).any(axis=1)
+    gained = best_ahead[:, least_ends[starts] - 1] - at_starts[:, starts]
+    return (filled[:, starts] & (gained >= -_TOLERANCE)).any(axis=1)
 
 
 def chain(matches: Iterable[Alignment], threshold: float, width: int = 0) -> list[Alignment]:

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,14 @@ from modelyard.sources.workspace import Workspace
 
 PAGE_SHINGLES = 1_024
 
-_PAGES = "pages array<struct<page: long, shingles: array<int>>>"
+# Spark only cuts and moves the shingles, which costs far less for bytes than for array elements.
+_PAGES = "pages array<struct<page: long, shingles: binary>>"
+_SHINGLE_BYTES = 4
+
+
+def shortened(shingles: np.ndarray) -> np.ndarray:
+    """Shingles as excerpts hold them: the low halves, in bytes that sort like signed numbers."""
+    return (shingles + 2**31).astype(">u4").view(np.int32)
 
 
 def fetch_excerpts(
@@ -50,12 +58,13 @@ def fetch_excerpts(
 
     page_start = F.col("page") * PAGE_SHINGLES
     low = F.greatest("low", page_start)
-    skipped, length = (low - page_start).cast("int"), (F.col("high") - low).cast("int")
+    extent = low - page_start, F.least(F.col("high") - low, F.lit(PAGE_SHINGLES))
+    skipped, length = ((n_shingles * _SHINGLE_BYTES).cast("int") for n_shingles in extent)
     piece = F.struct(
         "source",
         "shift",
         (low - F.col("shift")).alias("start"),
-        F.slice("shingles", skipped + 1, length).alias("shingles"),
+        F.substring("shingles", skipped + 1, length).alias("shingles"),
     )
     pages = _pages(texts, wanted, shingle_words, work)
     found = lookup(wanted, pages, "source", "page").where("shingles IS NOT NULL")
@@ -70,10 +79,11 @@ def excerpts_by_source(fetched: pa.Array) -> Iterator[tuple[int, int, list[Excer
     *scalars, shingles = pieces.flatten()
     keys = np.stack([owners_of(by_text), *(column.to_numpy() for column in scalars)])
     order = np.lexsort(keys[::-1])
-    keys, (bounds, shingles) = keys[:, order], unpack_lists(shingles.take(order))
+    keys, shingles = keys[:, order], shingles.take(order)
+    bounds = bounds_of(pc.binary_length(shingles).to_numpy() // _SHINGLE_BYTES)
     # Pieces of one text, source and shift are consecutive pages of one excerpt.
     firsts = np.flatnonzero(opens_run(*keys[:3]))
-    wholes = np.split(shingles.to_numpy(), bounds[firsts])[1:]
+    wholes = np.split(np.frombuffer(b"".join(shingles.to_pylist()), np.int32), bounds[firsts])[1:]
     excerpts = zip(*keys[:, firsts].tolist(), wholes, strict=True)
     for (number, source), own in groupby(excerpts, itemgetter(0, 1)):
         yield number, source, [Excerpt(*excerpt[2:]) for excerpt in own]
@@ -95,5 +105,6 @@ def _hash_pages(shingle_words: int, texts: pa.Array, pages: pa.Array) -> pa.Arra
     by_text, pages = unpack_lists(pages)
     start = pages.to_numpy() * PAGE_SHINGLES
     by_page, places = words.places(owners_of(by_text), start, start + PAGE_SHINGLES, shingle_words)
-    shingles = arrow_lists(by_page, words.shingles(shingle_words)[places].astype(np.int32))
+    hashes = shortened(words.shingles(shingle_words)[places])
+    shingles = pa.array([hashes[slice(*own)].tobytes() for own in pairwise(by_page)], pa.binary())
     return arrow_structs(pages=arrow_lists(by_text, arrow_structs(page=pages, shingles=shingles)))

@@ -7,13 +7,15 @@ to make a passage, counting what every break between them must cost on the holde
 neither a common line, a medley of common lines nor a crowd of close copies is compared pair by
 pair. Holders are looked up only by the rarest shingles, of which any that cuts more must have one.
 
-Stretches with the same holders are compared in one tile, which gets the shingles of each once.
+Stretches with the same holders are compared in one tile, which gets the shingles of each once and
+pairs them by the shingles that were looked up. No row is made for a pair that cuts nothing.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import partial
 from typing import TYPE_CHECKING
 
@@ -23,8 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard import runtime
-from modelyard.llm.alignment import all_matches, break_costs, chain, dense_ranges, has_dense_range
-from modelyard.llm.arrays import bounds_of, chunks, overlap_counts, ranges, unpack_lists
+from modelyard.llm.alignment import (
+    all_matches,
+    break_costs,
+    chain,
+    dense_ranges,
+    has_dense_range,
+    has_similar_range,
+)
+from modelyard.llm.arrays import bounds_of, chunks, overlap_counts, owners_of, ranges, unpack_lists
 from modelyard.llm.frames import settle
 from modelyard.llm.postings import Batches
 from modelyard.llm.tallies import SharedShingles
@@ -50,6 +59,8 @@ _GROWTH = 8
 _TILE_SIDE = 256
 # The shingles that a task looks up at a time.
 _CHUNK_SHINGLES = 1 << 17
+# Of a run of rare shingles, one in so many is looked up if that is proved to be enough.
+_PROBE_STRIDES = (7, 3)
 
 
 def leads_to_holders(
@@ -73,18 +84,23 @@ def leads_to_holders(
         work.discard(shared.tallies)
         leads, n_tried = [], 0
         while not seekers.isEmpty():
-            reach = max(n_tried, 1) * _GROWTH
-            requests = _requests(seekers, holders, n_tried, reach, work)
-            sources = _narrowed_to(stretches, requests, work)
-            found = settle(_compare(requests, seekers, sources, rule), results)
+            reach = _reach_after(n_tried)
+            batch = _batch(holders, n_tried, reach)
+            requests = _requests(seekers, batch, reach, work)
+            members = settle(_members(requests, seekers, batch), work)
+            found = settle(_compare(members, stretches, rule), results)
             leads.append(found.select("doc_id", "source", F.inline("leads")))
             unfinished = seekers.join(requests.where("unfinished"), [*_STRETCH], "left_semi")
             remaining = _still_open(_with_cuts(unfinished, found), reach, rule, work)
-            work.discard(requests, seekers)
+            work.discard(requests, members, seekers)
             seekers, n_tried = remaining, reach
         return leads
 
 
+def _reach_after(n_tried: int) -> int:
+    return max(n_tried, 1) * _GROWTH
+
+
 def _first_probes(rule: PassageRule, counted: pa.Table) -> pa.Table:
     schema = counted.schema.append(pa.field("probes", pa.list_(pa.int64())))
     return pa.Table.from_batches(_add_probes(rule, 0, filter(len, counted.to_batches())), schema)
@@ -103,64 +119,73 @@ def _with_cuts(seekers: DataFrame, found: DataFrame) -> DataFrame:
     return seekers.drop("more", "probes")
 
 
-def _ranked_holders(shared: SharedShingles, seekers: DataFrame, work: Workspace) -> DataFrame:
+def _ranked_holders(shared: SharedShingles, seekers: DataFrame, results: Workspace) -> DataFrame:
     """The stretches that hold each probed ``key``, with their ``rank`` from the earliest on."""
-    held = settle(shared.holders_of(seekers.select(F.explode("probes").alias("key"))), work)
-    keep = partial(settle, workspace=work)
-    ordered = OrderedGroups.of(held, ["key"], _STRETCH, n_rows=held.count(), keep=keep)
-    work.discard(held)
-    return ordered.accumulate("rank").rows
-
-
-def _narrowed_to(stretches: DataFrame, requests: DataFrame, work: Workspace) -> DataFrame:
-    """The shingles to compare. If the requests name few stretches, no others are shuffled."""
-    holders = requests.select(F.inline("holders").alias(*_STRETCH))
-    wanted = settle(holders.union(requests.select(*_STRETCH)).distinct(), work)
-    if fits_broadcast(wanted):
-        stretches = stretches.join(F.broadcast(wanted), [*_STRETCH], "left_semi")
-    return stretches.select(*_STRETCH, "shingles")
+    with Workspace(seekers.sparkSession) as work:
+        held = settle(shared.holders_of(seekers.select(F.explode("probes").alias("key"))), work)
+        keep = partial(settle, workspace=work)
+        ordered = OrderedGroups.of(held, ["key"], _STRETCH, n_rows=held.count(), keep=keep)
+        work.discard(held)
+        return settle(ordered.accumulate("rank").rows, results)
 
 
-def _requests(
-    seekers: DataFrame, holders: DataFrame, n_tried: int, reach: int, work: Workspace
-) -> DataFrame:
-    """Each stretch's next earlier ``holders``, in pieces, with the ``tile`` that compares a piece.
+def _batch(holders: DataFrame, n_tried: int, reach: int) -> DataFrame:
+    """The next holders of each key, each in a ``piece`` that is small enough for a tile."""
+    piece = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil((reach - n_tried) / _TILE_SIDE)))
+    return holders.where(F.col("rank").between(n_tried + 1, reach)).withColumn("piece", piece)
 
-    More can follow only if one of them has the rank ``reach``; its piece is ``unfinished``.
+
+def _requests(seekers: DataFrame, batch: DataFrame, reach: int, work: Workspace) -> DataFrame:
+    """Per stretch and ``piece``, the ``probes`` with earlier holders and the ``tile`` to meet in.
+
+    More can follow only if one of those has the rank ``reach``; the stretch is then ``unfinished``.
     """
-    batch = holders.where(F.col("rank").between(n_tried + 1, reach))
-    holder = F.expr(f"struct(doc_id AS source, origin AS source_origin, rank = {reach} AS last)")
-    by_key = settle(batch.groupBy("key").agg(F.collect_list(holder).alias("holders")), work)
+    by_key = batch.groupBy("key").agg(
+        F.min("doc_id").alias("first"),
+        F.min(F.when(F.col("rank") == reach, F.col("doc_id"))).alias("last"),
+        F.min("piece").alias("low"),
+        F.max("piece").alias("high"),
+    )
+    by_key = settle(by_key, work)
     probes = lookup(seekers.select(*_STRETCH, F.explode("probes").alias("key")), by_key, "key")
-    pairs = probes.select(*_STRETCH, F.inline("holders")).where("source < doc_id")
-    pairs = pairs.groupBy(*_STRETCH, "source", "source_origin").agg(F.bool_or("last").alias("last"))
-    piece = F.pmod(F.xxhash64("source"), F.lit(math.ceil((reach - n_tried) / _TILE_SIDE)))
-    own = F.sort_array(F.collect_list(F.struct("source", "source_origin"))).alias("holders")
-    pieces = pairs.groupBy(*_STRETCH, piece.alias("piece"))
-    pieces = settle(pieces.agg(own, F.bool_or("last").alias("unfinished")).drop("piece"), work)
-    n_tiles = max(runtime.task_count(pieces.sparkSession), math.ceil(pieces.count() / _TILE_SIDE))
-    alike = pieces.repartitionByRange(n_tiles, F.col("holders")[0], *_STRETCH)
-    requests = settle(alike.withColumn("tile", F.spark_partition_id()), work)
+    asking = probes.where("first < doc_id").groupBy(*_STRETCH).agg(
+        F.collect_list("key").alias("probes"),
+        F.min("first").alias("first"),
+        F.expr("bool_or(last < doc_id) AS unfinished"),
+        F.expr("sequence(min(low), max(high)) AS piece"),
+    )
+    pieces = settle(asking.withColumn("piece", F.explode("piece")), work)
+    n_tiles = max(math.ceil(pieces.count() / _TILE_SIDE), 1)
+    alike = pieces.repartitionByRange(n_tiles, "piece", "first", *_STRETCH)
+    requests = settle(alike.withColumn("tile", F.xxhash64(F.spark_partition_id(), "piece")), work)
     work.discard(by_key, pieces)
     return requests
 
 
-def _compare(
-    requests: DataFrame, seekers: DataFrame, sources: DataFrame, rule: PassageRule
-) -> DataFrame:
-    """Per stretch and earlier holder that cuts more of it, the ranges ``cut`` and the ``leads``."""
-    holders = requests.select("tile", F.inline("holders").alias(*_STRETCH)).distinct()
-    requests = requests.join(seekers.select(*_STRETCH, "cut"), [*_STRETCH], "left")
-    members = runtime.union_all([requests, holders]).groupBy("tile", *_STRETCH)
-    members = members.agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("holders", "cut")))
-    members = members.join(sources.hint("merge"), [*_STRETCH])
+def _members(requests: DataFrame, seekers: DataFrame, batch: DataFrame) -> DataFrame:
+    """Each tile's stretches, with ``cut``, ``probes`` and the keys ``held`` for others."""
+    asked = requests.select("tile", "piece", F.explode("probes").alias("key")).distinct()
+    holders = asked.join(batch.hint("merge"), ["key", "piece"]).groupBy("tile", *_STRETCH)
+    holders = holders.agg(F.collect_list("key").alias("held"))
+    asking = requests.select("tile", *_STRETCH, "probes")
+    asking = asking.join(seekers.select(*_STRETCH, "cut"), [*_STRETCH], "left")
+    return asking.join(holders, ["tile", *_STRETCH], "full")
+
+
+def _compare(members: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per stretch and earlier holder that cuts more of it, the ranges ``cut`` and the ``leads``.
+
+    If the tiles have few members, no other stretches are shuffled.
+    """
+    if fits_broadcast(wanted := members.select(*_STRETCH)):
+        stretches = stretches.join(F.broadcast(wanted), [*_STRETCH], "left_semi")
+    members = members.join(stretches.select(*_STRETCH, "shingles").hint("merge"), [*_STRETCH])
     schema = f"doc_id long, origin long, source long, cut {RANGES}, leads {_LEADS}"
 
     def align(tile: pa.Table) -> pa.Table:
         return _align(rule, tile)
 
-    tiles = members.repartitionById(runtime.task_count(members.sparkSession), "tile")
-    return tiles.groupBy("tile").applyInArrow(align, schema)
+    return runtime.spread(members, "tile").groupBy("tile").applyInArrow(align, schema)
 
 
 def _add_probes(rule: PassageRule, n_tried: int, batches: Batches) -> Batches:
@@ -178,36 +203,49 @@ def _add_probes(rule: PassageRule, n_tried: int, batches: Batches) -> Batches:
         yield batch.filter(batch["probes"].value_lengths().to_numpy() > 0)
 
 
+def _pairings(tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """The number of each stretch with probes, and those of their earlier holders, rising."""
+    bounds, held = unpack_lists(tile["held"].combine_chunks())
+    order, ids = np.argsort(held.to_numpy()), tile["doc_id"].to_numpy()
+    held, owners = held.to_numpy()[order], owners_of(bounds)[order]
+    bounds, probes = unpack_lists(tile["probes"].combine_chunks())
+    firsts = held.searchsorted(probes.to_numpy())
+    sizes = held.searchsorted(probes.to_numpy(), "right") - firsts
+    for seeker in np.flatnonzero(np.diff(bounds)).tolist():
+        own = slice(bounds[seeker], bounds[seeker + 1])
+        holders = np.unique(owners[ranges(firsts[own], sizes[own])])
+        yield seeker, holders[ids[holders] < ids[seeker]]
+
+
 def _align(rule: PassageRule, tile: pa.Table) -> pa.Table:
+    """Of the holders that cut the same words of a stretch, only the earliest is reported."""
     tail = rule.shingle_words - 1
+    tile = tile.sort_by([(name, "ascending") for name in _STRETCH])
     names = list(zip(*(tile[name].to_pylist() for name in _STRETCH), strict=True))
-    numbers = {name: number for number, name in enumerate(names)}
     shingles = _TileShingles(tile["shingles"].combine_chunks())
     found = []
-    for seeker, (holders, cut) in enumerate(zip(tile["holders"], tile["cut"], strict=True)):
-        if not len(holders):
-            continue
+    for seeker, holders in _pairings(tile):
         (doc_id, here), ours = names[seeker], shingles.of(seeker)
-        uncut = _uncut_before(rule, len(ours), cut)
+        uncut = _uncut_before(rule, len(ours), tile["cut"][seeker])
         # A passage that starts at a shingle must be wide enough and reach the next uncut word.
         past_uncut = np.searchsorted(uncut, uncut[: len(ours)], "right") - tail
         least_ends = np.maximum(np.arange(len(ours)) + rule.width, past_uncut)
-        holders = zip(*(column.to_numpy().tolist() for column in holders.values.flatten()))
-        holders = np.array([numbers[name] for name in holders])
+        covered = np.zeros(len(ours) + tail, bool)
         for holder in shingles.may_cut(seeker, holders, rule.threshold, least_ends):
             source, there = names[holder]
             matches = all_matches(ours, shingles.of(holder))
-            gained = [
-                (start, end + tail)
-                for start, end, *_ in chain(matches, rule.threshold, rule.width)
-                if end >= least_ends[start]
-            ]
-            placed = (
+            series = chain(matches, rule.threshold, rule.width)
+            cuts = [(start, end + tail) for start, end, *_ in series if end - start >= rule.width]
+            gained = [(start, end) for start, end in cuts if end - tail >= least_ends[start]]
+            if not gained or all(covered[start:end].all() for start, end in cuts):
+                continue
+            for start, end in cuts:
+                covered[start:end] = True
+            placed = [
                 (there + source_start - here - start, here + start, here + end)
                 for start, end, source_start, *_ in matches
-            )
-            if gained:
-                found.append((doc_id, here, source, gained, list(placed)))
+            ]
+            found.append((doc_id, here, source, gained, placed))
     return pa.Table.from_batches([pa.RecordBatch.from_struct_array(pa.array(found, _ARROW_FOUND))])
 
 
@@ -232,11 +270,18 @@ class _TileShingles:
         kept = []
         for chunk in chunks(sizes + len(ours), _CHUNK_SHINGLES):
             some = holders[chunk]
-            places = self._places[self._codes[ranges(self._bounds[some], sizes[chunk])]]
-            # The last column takes the shingles that the seeker lacks.
-            held = np.zeros((len(some), len(ours) + 1), bool)
-            held[np.repeat(np.arange(len(some)), sizes[chunk]), places] = True
-            kept += some[has_dense_range(held[:, self._places[ours]], share, least_ends)].tolist()
+            theirs = ranges(self._bounds[some], sizes[chunk])
+            places = self._places[self._codes[theirs]]
+            hits = np.flatnonzero(places >= 0)
+            cells = np.repeat(np.arange(len(some)) * len(ours), sizes[chunk])[hits] + places[hits]
+            firsts, lasts = (np.full(len(some) * len(ours), n) for n in (len(self._codes), -1))
+            np.minimum.at(firsts, cells, theirs[hits])
+            np.maximum.at(lasts, cells, theirs[hits])
+            lasts = lasts.reshape(len(some), -1)[:, self._places[ours]]
+            if (dense := has_dense_range(lasts >= 0, share, least_ends)).any():
+                firsts = firsts.reshape(len(some), -1)[dense][:, self._places[ours]]
+                similar = has_similar_range(firsts, lasts[dense], share, least_ends)
+                kept += some[dense][similar].tolist()
         self._places[ours] = -1
         return kept
 
@@ -254,11 +299,15 @@ def _rarest(
     places = places[overlap_counts(start, end, len(n_others))[places] > 0]
     counts = n_others[places]
 
-    def suffices(count: int) -> bool:
-        return not len(_promising(rule, places[counts > count], uncut, words)[0])
+    def suffices(probed: np.ndarray) -> bool:
+        return not len(_promising(rule, np.delete(places, probed), uncut, words)[0])
 
     levels = np.unique(counts)
-    return places[counts <= levels[bisect_left(levels[:-1], True, key=suffices)]]
+    level = levels[bisect_left(levels[:-1], True, key=lambda count: suffices(counts <= count))]
+    rare = np.flatnonzero(counts <= level)
+    # A later batch takes all rare shingles as tried, so only the last batch may skip some.
+    strides = _PROBE_STRIDES if level <= _reach_after(n_tried) else ()
+    return places[next(filter(suffices, (rare[::stride] for stride in strides)), rare)]
 
 
 def _promising(

@@ -38,7 +38,7 @@ from modelyard.llm.arrays import (
     true_runs,
     unpack_lists,
 )
-from modelyard.llm.excerpts import excerpts_by_source, fetch_excerpts
+from modelyard.llm.excerpts import excerpts_by_source, fetch_excerpts, shortened
 from modelyard.llm.frames import attach, from_texts, ids_and_texts, named, settle, unused_name
 from modelyard.llm.holders import RANGES, leads_to_holders
 from modelyard.llm.postings import Batches, Postings, repeated_postings
@@ -321,7 +321,7 @@ def _repeats(
     rule: PassageRule, words: Words, shingles: np.ndarray, evidence: pa.Array
 ) -> tuple[np.ndarray, pa.Array]:
     """Which words the evidence shows to be repeats, and each text's passages."""
-    shingles = shingles.astype(np.int32)
+    shingles = shortened(shingles)
     removed = np.zeros(len(shingles), bool)
     found: list[list[tuple]] = [[] for _ in words.texts]
     for number, source, excerpts in excerpts_by_source(evidence):

@@ -23,11 +23,12 @@ def compact_windows(
     as far as the nodes are ``width`` wide. Equal minima split an interval at once, so repetitive
     text makes no deep tree. Those that lie within ``width`` of each other are one window.
     """
-    found = [np.zeros((4, 0), np.int64)]
+    found, candidates = [np.zeros((4, 0), np.int64)], _local_minima(hashes, width)
     while (wide := rights - lefts >= width).any():
         lefts, rights = lefts[wide], rights[wide]
-        sizes = rights - lefts
-        places, starts = ranges(lefts, sizes), bounds_of(sizes)[:-1]
+        firsts = candidates.searchsorted(lefts)
+        sizes = candidates.searchsorted(rights) - firsts
+        places, starts = candidates[ranges(firsts, sizes)], bounds_of(sizes)[:-1]
         values = hashes[places]
         hits = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, starts), sizes))
         minima, node = places[hits], np.searchsorted(starts, hits, "right") - 1
@@ -44,6 +45,22 @@ def compact_windows(
     return windows[:, np.argsort(windows[1])]
 
 
+def _local_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The places whose hash is the smallest of some ``width`` in a row, as every wide node's is."""
+    if len(hashes) < width:
+        return np.zeros(0, np.int64)
+    minima = np.pad(_sliding(np.minimum, hashes, width), width - 1, "edge")
+    return np.flatnonzero(_sliding(np.maximum, minima, width) == hashes)
+
+
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The extreme of every ``width`` values in a row, by doubling."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = extreme(values[:-step], values[step:]), covered + step
+    return values
+
+
 def deep_overlaps(starts: np.ndarray, ends: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
     """The stretches that at least ``depth`` of the half-open intervals cover, in order."""
     borders, index = np.unique(np.concatenate([starts, ends]), return_inverse=True)

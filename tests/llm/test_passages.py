@@ -5,13 +5,16 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from modelyard.llm import alignment, holders, queries, tallies
 from modelyard.llm.alignment import all_matches, break_costs, chain, dense_ranges, has_dense_range
+from modelyard.llm.arrays import ranges
 from modelyard.llm.excerpts import PAGE_SHINGLES
-from modelyard.llm.passages import remove_repeated_passages
+from modelyard.llm.passages import PassageRule, remove_repeated_passages
 from modelyard.llm.windows import compact_windows
 from modelyard.sources.workspace import Workspace
 from tests.helpers import shared_entries
@@ -201,6 +204,69 @@ def test_later_holders_keep_no_stretch_in_the_search(spark, monkeypatch):
     assert removed == [0] * 12 + [200] * 80 and len(searches) == 1
 
 
+def shingles_of(words, size=5):
+    return np.array([hash(run) for run in runs_of(words, size)])
+
+
+def test_the_tree_of_windows_is_grown_on_few_of_the_hashes(monkeypatch):
+    n_read = []
+
+    def counting(starts, sizes):
+        n_read.append(sizes.sum())
+        return ranges(starts, sizes)
+
+    monkeypatch.setattr("modelyard.llm.windows.ranges", counting)
+    hashes = np.random.default_rng(0).integers(2**63, size=10_000)
+    assert compact_windows(hashes, np.array([0]), np.array([10_000]), 46).size
+    assert sum(n_read) < 10_000
+
+
+def test_holders_that_fail_by_their_own_edits_are_not_aligned():
+    passage = made_up_words(52, 0)
+    variants = [edited(passage, [25], n) for n in range(20)] + [passage[:25] + passage[26:]]
+    shingles = holders._TileShingles(pa.array(list(map(shingles_of, variants))))
+    assert shingles.may_cut(0, np.arange(1, 21), 0.82, np.arange(48) + 46) == [20]
+
+
+def test_screening_rules_out_no_holder_that_verifies():
+    draw, n_verified = random.Random(0), 0
+    for _ in range(2_000):
+        size, n_kinds = draw.randint(1, 5), draw.choice([2, 3, 6, 50])
+        share, width = draw.choice([0.5, 0.65, 0.8]), draw.randint(10, 45)
+        ours = draw.choices(range(n_kinds), k=50)
+        theirs = list(ours)
+        for place in draw.sample(range(40), draw.randint(1, 4)):
+            inserted = draw.choices(range(n_kinds), k=draw.randint(0, 3))
+            theirs[place : place + draw.randint(0, 3)] = inserted
+        own, other = shingles_of(ours, size), shingles_of(theirs, size)
+        if any(end - start >= width for start, end, *_ in chain(all_matches(own, other), share)):
+            shingles = holders._TileShingles(pa.array([own, other]))
+            assert shingles.may_cut(0, np.array([1]), share, np.arange(len(own)) + width) == [1]
+            n_verified += 1
+    assert n_verified > 500
+
+
+def test_a_copy_with_few_holders_is_looked_up_by_few_shingles():
+    n_others, words, uncut = np.full(200, 3), np.arange(204), np.arange(205)
+    assert 0 < len(holders._rarest(PassageRule(), n_others, 0, words, uncut)) <= 200 / 3 + 1
+
+
+def test_a_crowd_is_compared_without_a_row_per_pair(spark):
+    shingles = shingles_of(made_up_words(60, 0)).tolist()
+    stretches = spark.range(200).selectExpr("id AS doc_id", "0L AS origin")
+    stretches = stretches.withColumn("shingles", F.lit(shingles))
+    uncut = F.array().cast(holders.RANGES)
+    seekers = stretches.withColumns({"cut": uncut, "probes": F.slice("shingles", 1, 1)})
+    ranked = stretches.selectExpr("doc_id", "origin", "shingles[0] AS key", "doc_id + 1 AS rank")
+    batch = holders._batch(ranked, 0, 256)
+    with Workspace(spark) as work:
+        requests = holders._requests(seekers, batch, 256, work)
+        members = work.store(holders._members(requests, seekers, batch))
+        found = holders._compare(members, stretches, PassageRule()).select("doc_id", "source")
+        assert (requests.count(), members.count()) == (199, 200)
+        assert sorted(found.collect()) == [(n, 0) for n in range(1, 200)]
+
+
 def test_packed_tallies_equal_a_plain_count(spark, monkeypatch):
     draw = random.Random(0)
     keys = [draw.getrandbits(64) - 2**63 for _ in range(300)]
